@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souqline.session import shared_dir
+
 # Rows of one fill chunk: row_seq values [k * CHUNK, (k + 1) * CHUNK).
 FILL_CHUNK = 1 << 16
 
@@ -86,6 +88,7 @@ def global_row_number(df: DataFrame, order_cols: list[str], out_col: str = "idx"
     puts the whole table in one task.  ``order_cols`` must be a total order.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
