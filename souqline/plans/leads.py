@@ -276,6 +276,20 @@ def manager_lead_feed(spark: SparkSession, root: str) -> DataFrame:
     return manager_lead_rows(t.leads, t.agent_roster)
 
 
+def manager_dispatch_rows(dispatch: DataFrame, channel: str = "LEAD") -> DataFrame:
+    return (dispatch.filter(norm("customer_path") == channel)
+                    .select("row_seq", read_date("date").alias("date"),
+                            read_date("dispatched_date").alias("dispatched_date"),
+                            norm("country").alias("country"), norm("agent").alias("agent"),
+                            norm("delivery_agents").alias("courier"), norm("status").alias("status"),
+                            "em_number", "tracking_num", "value"))
+
+
+def manager_dispatch_feed(spark: SparkSession, root: str, channel: str = "LEAD") -> DataFrame:
+    """Dispatch feed of one sales channel for managers, with ISO dates."""
+    return manager_dispatch_rows(Tables(spark, root).dispatch, channel)
+
+
 def language_counts(leads: DataFrame) -> DataFrame:
     rows = leads.select(read_date("date").alias("date"), "tab",
                         F.coalesce(trim_ws("language"), F.lit("")).alias("language"))
@@ -479,3 +493,176 @@ def assignment_days(assignments: DataFrame) -> DataFrame:
 def lead_business_day(spark: SparkSession, root: str) -> DataFrame:
     """Repaired assignment timestamps and the business day each counts for (19:00 cut-off)."""
     return assignment_days(Tables(spark, root).assignments)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the reports above
+# ---------------------------------------------------------------------------
+
+def _strict_ok(col: str) -> str:
+    from souqline.plans import duck
+    return f"{duck.norm(col)} NOT IN {duck.in_list(SENTINELS['strict'])}"
+
+
+def _status_sql(status_expr: str, call_expr: str) -> str:
+    from souqline.plans import duck
+    parts = [f"{duck.count_if('TRUE')} AS landed"]
+    parts += [f"{duck.count_if(f'{status_expr} = ' + repr(v))} AS {n}" for n, v in LEAD_STATUSES]
+    parts.append(f"{duck.count_if(f'{call_expr} IN ' + duck.in_list(SENTINELS['unattended']))}"
+                 " AS unattended")
+    return ", ".join(parts)
+
+
+def _build_daily_lead_report_sql() -> str:
+    from souqline.plans import duck
+    measures = _status_sql("s", "c")
+    sums = ", ".join(f"CAST(sum({c}) AS BIGINT)" for c in ["landed", *STATUS_COLS, "unattended"])
+    return f"""
+WITH rows AS (
+  SELECT {duck.norm('agent')} AS agent, {duck.norm('status')} AS s, {duck.norm('call_status')} AS c
+  FROM leads
+  WHERE {duck.read_date('date')} = DATE '{DEFAULT_DAY}'
+    AND {duck.norm('customer_path')} = 'LEAD' AND {_strict_ok('agent')} AND {_strict_ok('phone_1')}
+), per_agent AS (
+  SELECT agent, {measures} FROM rows GROUP BY agent
+)
+SELECT DATE '{DEFAULT_DAY}' AS report_date, * FROM per_agent
+UNION ALL
+SELECT DATE '{DEFAULT_DAY}', 'TOTAL', {sums} FROM per_agent HAVING count(*) > 0
+"""
+
+
+def _build_lead_report_by_date_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT d AS date, agent, {_status_sql('s', 'c')}
+FROM (SELECT {duck.read_date('date')} AS d, {duck.norm('agent')} AS agent,
+             {duck.norm('status')} AS s, {duck.norm('call_status')} AS c
+      FROM leads
+      WHERE {duck.norm('customer_path')} = 'LEAD' AND {_strict_ok('phone_1')})
+WHERE d IS NOT NULL
+GROUP BY d, agent
+"""
+
+
+def _build_lead_quality_report_sql() -> str:
+    from souqline.plans import duck
+
+    def marked(c):
+        return (f"CASE WHEN {duck.norm(c)} IN {duck.in_list(SENTINELS['category'])} "
+                f"THEN 'UNMARKED' ELSE {duck.norm(c)} END")
+
+    cols = [f"{duck.count_if('TRUE')} AS total"]
+    cols += [f"{duck.count_if(f's = {v!r}')} AS {n}" for n, v in LEAD_STATUSES]
+    cols += [f"{duck.count_if(f'l = {v!r}')} AS {v.lower()}" for v in LANGUAGES]
+    cols += [f"{duck.count_if(f'c = {v!r}')} AS {n}" for n, v in CALL_STATUSES]
+    return f"""
+SELECT region, product, {', '.join(cols)}
+FROM (SELECT {marked('country')} AS region, {marked('product_1')} AS product,
+             {marked('status')} AS s, {marked('language')} AS l, {marked('call_status')} AS c
+      FROM leads
+      WHERE {duck.read_date('date')} BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
+        AND {duck.norm('customer_path')} = 'LEAD' AND {_strict_ok('agent')}
+        AND {_strict_ok('phone_1')})
+GROUP BY region, product
+"""
+
+
+def _build_language_mix_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT d AS date, tab, language, CAST(count(*) AS BIGINT) AS leads
+FROM (SELECT {duck.read_date('date')} AS d, tab,
+             coalesce({duck.trim('language')}, '') AS language FROM leads)
+WHERE d IS NOT NULL
+GROUP BY d, tab, language
+"""
+
+
+def _build_daily_funnel_sql() -> str:
+    from souqline.plans import duck
+    phone = duck.trim("phone_1")
+    return f"""
+WITH l AS (
+  SELECT {duck.read_date('date')} AS date, {duck.norm('agent')} AS agent,
+         {duck.norm('customer_path')} AS p,
+         NOT ({phone} IS NULL OR {phone} IN {duck.in_list(PHONE_MISSING)}) AS has_phone,
+         {duck.norm('status')} AS s
+  FROM leads
+), daily AS (
+  SELECT date, agent,
+         {duck.count_if("p = 'LEAD'")} AS total_lead,
+         {duck.count_if("p = 'LEAD' AND has_phone")} AS contacted,
+         {duck.count_if("p = 'LEAD' AND NOT has_phone")} AS pending,
+         {duck.count_if("p = 'MISSED LEAD'")} AS follow_up_leads,
+         {duck.count_if("p = 'MISSED LEAD' AND s = 'WON'")} AS follow_up_converted
+  FROM l WHERE date IS NOT NULL GROUP BY date, agent
+), o AS (
+  SELECT date, agent, CAST(count(status) AS BIGINT) AS orders,
+         CAST(sum(amount) AS BIGINT) AS sales_amount
+  FROM (SELECT {duck.read_date('date')} AS date, {duck.norm('agent')} AS agent, status,
+               {duck.amount('value')} AS amount
+        FROM dispatch WHERE {duck.norm('customer_path')} = 'LEAD')
+  WHERE date IS NOT NULL GROUP BY date, agent
+)
+SELECT daily.*, coalesce(o.orders, 0) AS orders, coalesce(o.sales_amount, 0) AS sales_amount
+FROM daily LEFT JOIN o USING (date, agent)
+"""
+
+
+def _build_duplicate_leads_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT phone_key, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT agent) AS BIGINT) AS agents,
+       CAST(count(DISTINCT d) AS BIGINT) AS dates, min(row_seq) AS first_row_seq
+FROM (SELECT {duck.phone_key('phone_1')} AS phone_key, {duck.norm('agent')} AS agent,
+             {duck.read_date('date')} AS d, row_seq FROM leads)
+WHERE phone_key IS NOT NULL
+GROUP BY phone_key HAVING count(*) >= 2
+"""
+
+
+def _build_late_landed_leads_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, d AS date, CAST(landed_at AS DATE) AS landed_date,
+       CAST(CAST(landed_at AS DATE) - d AS INTEGER) AS lag_days, agent
+FROM (SELECT row_seq, {duck.read_date('date')} AS d, landed_at, agent FROM leads)
+WHERE d IS NOT NULL AND CAST(landed_at AS DATE) - d > 1
+"""
+
+
+def _build_won_register_sql() -> str:
+    from souqline.plans import duck
+    cols = ", ".join(WON_REGISTER_COLUMNS)
+    return f"""
+SELECT row_seq, tab AS source_tab, {duck.read_date('date')} AS date, {cols}
+FROM leads WHERE {duck.norm('status')} = 'WON'
+"""
+
+
+def _build_agent_conversion_rates_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT month, agent, source, CAST(count(*) AS BIGINT) AS leads,
+       {duck.count_if("s = 'WON'")} AS won,
+       {duck.count_if("s IN ('SUPER HOT', 'HOT', 'WARM')")} AS potential,
+       count_if(s = 'WON') / count(*) AS conversion
+FROM (SELECT strftime({duck.read_date('date')}, '%Y-%m') AS month, {duck.norm('agent')} AS agent,
+             {duck.norm('lead_source')} AS source, {duck.norm('status')} AS s
+      FROM leads
+      WHERE {duck.read_date('date')} IS NOT NULL AND {duck.norm('customer_path')} = 'LEAD'
+        AND {_strict_ok('agent')} AND {_strict_ok('phone_1')})
+GROUP BY month, agent, source
+"""
+
+
+DAILY_LEAD_REPORT_SQL = _build_daily_lead_report_sql()
+LEAD_REPORT_BY_DATE_SQL = _build_lead_report_by_date_sql()
+LEAD_QUALITY_REPORT_SQL = _build_lead_quality_report_sql()
+LANGUAGE_MIX_SQL = _build_language_mix_sql()
+DAILY_FUNNEL_SQL = _build_daily_funnel_sql()
+DUPLICATE_LEADS_SQL = _build_duplicate_leads_sql()
+LATE_LANDED_LEADS_SQL = _build_late_landed_leads_sql()
+WON_REGISTER_SQL = _build_won_register_sql()
+AGENT_CONVERSION_RATES_SQL = _build_agent_conversion_rates_sql()
