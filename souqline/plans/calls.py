@@ -226,3 +226,68 @@ def talk_time_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_talk_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate talk-time quantiles per caller and month for answered calls."""
     return talk_time_quantiles(Tables(spark, root).calls)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above
+# ---------------------------------------------------------------------------
+
+def _staff_sql() -> str:
+    return "lower(split_part(from_party, ' (', 1)) LIKE '%sales'"
+
+
+def _build_call_summary_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT caller, answered + unanswered AS dialled, answered, unanswered,
+       round_even(secs / 60.0, 2) AS talk_minutes,
+       CASE WHEN answered > 0 THEN round_even(secs / 60.0 / answered, 2) ELSE 0.0 END
+         AS minutes_per_answered
+FROM (SELECT from_party AS caller, {duck.count_if("status = 'Answered'")} AS answered,
+             {duck.count_if("status = 'Unanswered'")} AS unanswered,
+             coalesce(sum({duck.hms_seconds('talking')}), 0) AS secs
+      FROM calls WHERE {_staff_sql()} GROUP BY from_party)
+"""
+
+
+def _build_wrong_number_calls_sql() -> str:
+    from souqline.plans import duck
+    dest = duck.trim("replace(to_party, '+', '')")
+    return f"""
+SELECT call_time, split_part(from_party, ' (', 1) AS user, {dest} AS dest, call_id
+FROM calls
+WHERE {_staff_sql()} AND ({dest} LIKE '91%' OR {dest} LIKE '0091%')
+"""
+
+
+def _build_call_destination_count_sql() -> str:
+    return f"""
+SELECT call_id, from_party, to_party, status, direction,
+       CAST(count(DISTINCT to_party) OVER (PARTITION BY call_id, from_party) AS BIGINT)
+         AS destinations
+FROM calls WHERE {_staff_sql()}
+"""
+
+
+def _build_call_history_sql() -> str:
+    from souqline.plans import duck
+    bde = f"upper({duck.trim('bde')})"
+    suffix = "regexp_extract(tab, '_([0-9]{2}-[0-9]{2}-[0-9]{2})$', 1)"
+    date = f"CAST(try_strptime(CASE WHEN {suffix} <> '' THEN {suffix} END, '%d-%m-%y') AS DATE)"
+    measures = ", ".join(f"CAST({duck.plain_decimal(src)} AS DOUBLE) AS {name}"
+                         for name, src in SNAPSHOT_MEASURES)
+    return f"""
+SELECT workbook, date, sheet_row, 'Week ' || CAST(ceil(day(date) / 7) AS INTEGER) AS week,
+       agent, {', '.join(name for name, _ in SNAPSHOT_MEASURES)}
+FROM (SELECT workbook, {date} AS date, sheet_row, {bde} AS agent, {measures}
+      FROM call_snapshots
+      WHERE sheet_row > 3 AND bde IS NOT NULL AND {duck.trim('bde')} <> ''
+        AND {bde} NOT IN ('BDE', 'TOTAL'))
+WHERE date IS NOT NULL
+"""
+
+
+CALL_SUMMARY_SQL = _build_call_summary_sql()
+WRONG_NUMBER_CALLS_SQL = _build_wrong_number_calls_sql()
+CALL_DESTINATION_COUNT_SQL = _build_call_destination_count_sql()
+CALL_HISTORY_SQL = _build_call_history_sql()

@@ -135,3 +135,36 @@ def assign_leads(spark: SparkSession, root: str) -> DataFrame:
 def agent_loads(assigned: DataFrame) -> DataFrame:
     """Customers per agent of an assignment."""
     return assigned.groupBy("agent").agg(F.count(F.lit(1)).alias("customers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above
+# ---------------------------------------------------------------------------
+
+def _build_leads_in_crm_sql() -> str:
+    from souqline.plans import duck
+    m = duck.trim("mobile")
+    return f"""
+SELECT row_seq, phone, phone IN (SELECT {m} FROM crm_export WHERE {m} <> '') IS TRUE AS in_crm
+FROM (SELECT row_seq, {duck.trim('phone_1')} AS phone FROM leads)
+"""
+
+
+def _build_untracked_leads_sql() -> str:
+    from souqline.plans import duck
+    m = duck.trim("mobile")
+    return f"""
+SELECT phone, min(row_seq) AS row_seq, arg_min(name, row_seq) AS name,
+       arg_min(agent, row_seq) AS agent, arg_min(status, row_seq) AS status,
+       arg_min(product_1, row_seq) AS product_1
+FROM (SELECT {duck.trim('phone_1')} AS phone, row_seq, name, agent, status, product_1
+      FROM leads
+      WHERE {duck.read_date('date')} = DATE '{DEFAULT_DAY}' AND name IS NOT NULL AND name <> ''
+        AND phone_1 IS NOT NULL AND phone_1 <> '')
+WHERE phone NOT IN (SELECT {m} FROM crm_export WHERE {m} IS NOT NULL AND {m} <> '')
+GROUP BY phone
+"""
+
+
+LEADS_IN_CRM_SQL = _build_leads_in_crm_sql()
+UNTRACKED_LEADS_SQL = _build_untracked_leads_sql()

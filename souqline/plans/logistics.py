@@ -537,3 +537,165 @@ def write_courier_manifests(spark: SparkSession, root: str, out: str) -> None:
     lines = manifest_lines(Tables(spark, root).order_list, Tables(spark, root).product_vendors)
     write_routed(lines.withColumnRenamed("manifest", "route")
                       .sortWithinPartitions("route", "row_seq", "line_no"), out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above
+# ---------------------------------------------------------------------------
+
+def _valid_orders_sql(need_date: bool = True) -> str:
+    from souqline.plans import duck
+    date_cond = f" AND {duck.read_date('date')} IS NOT NULL" if need_date else ""
+    return (f"{duck.norm('agent')} <> '' AND {duck.norm('em_number')} <> '' "
+            f"AND {duck.norm('product1')} <> ''{date_cond}")
+
+
+def _build_logistics_summary_sql() -> str:
+    from souqline.plans import duck
+    cols = [f"{duck.count_if('TRUE')} AS total_orders"]
+    cols += [f"{duck.count_if(f'country = {c!r}')} AS {_slug(c)}" for c in ORDER_COUNTRIES]
+    cols += [f"{duck.count_if(f'courier = {c!r}')} AS {_slug(c)}" for c in COURIERS]
+    cols += [f"{duck.count_if(f'country = {a!r} AND courier = {b!r}')} AS {_slug(a)}_{_slug(b)}"
+             for a, b in LANES]
+    cols += [f"{duck.count_if(f'status = {s!r}')} AS {_slug(s)}" for s in SUMMARY_STATUSES]
+    return f"""
+SELECT date, {', '.join(cols)}
+FROM (SELECT {duck.read_date('date')} AS date, tab AS country,
+             {duck.norm('delivery_agent')} AS courier, {duck.norm('status')} AS status
+      FROM order_list WHERE {_valid_orders_sql()})
+GROUP BY date
+"""
+
+
+def _build_order_status_queues_sql() -> str:
+    from souqline.plans import duck
+    t = duck.trim("tracking_number")
+    return f"""
+WITH o AS (
+  SELECT row_seq, em_number, {duck.norm('status')} AS status, {t} AS tracking_number,
+         coalesce({t} <> '', FALSE) AS dispatched
+  FROM order_list WHERE {_valid_orders_sql(False)}
+)
+SELECT 'ALL' AS route, row_seq, em_number, status, tracking_number FROM o
+UNION ALL
+SELECT replace(status, ' ', '_'), row_seq, em_number, status, tracking_number FROM o
+ WHERE status IN {duck.in_list(QUEUE_STATUSES)}
+UNION ALL
+SELECT 'DISPATCHED', row_seq, em_number, status, tracking_number FROM o WHERE dispatched
+UNION ALL
+SELECT 'PENDING', row_seq, em_number, status, tracking_number FROM o
+ WHERE dispatched AND status NOT IN {duck.in_list(SETTLED_STATUSES)}
+"""
+
+
+def _build_product_financials_sql() -> str:
+    from souqline.plans import duck
+    parts = [f"{duck.count_if('TRUE')} AS total_orders",
+             "CAST(sum(rev) AS BIGINT) AS total_revenue"]
+    for name, value in (("delivered", "DELIVERED AND UNPAID"), ("rto", "RTO"),
+                        ("cancelled", "CANCELLED")):
+        parts += [f"{duck.count_if(f'status = {value!r}')} AS {name}_orders",
+                  f"CAST(sum(CASE WHEN status = {value!r} THEN rev ELSE 0 END) AS BIGINT)"
+                  f" AS {name}_revenue"]
+    return f"""
+WITH v AS (
+  SELECT {duck.norm('product')} AS product, min(vendor) AS vendor FROM product_vendors
+  WHERE {duck.norm('product')} <> '' GROUP BY 1
+), o AS (
+  SELECT tab AS country, {duck.norm('delivery_agent')} AS courier, {duck.norm('product1')} AS product,
+         {duck.norm('status')} AS status, {duck.amount('total')} AS rev
+  FROM order_list WHERE {_valid_orders_sql()}
+)
+SELECT country, courier, coalesce(v.vendor, '{UNKNOWN_VENDOR}') AS vendor, o.product, {', '.join(parts)}
+FROM o LEFT JOIN v USING (product)
+GROUP BY country, courier, coalesce(v.vendor, '{UNKNOWN_VENDOR}'), o.product
+"""
+
+
+def _build_order_reference_dedupe_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT reference, max(row_seq) AS row_seq, arg_max(tab, row_seq) AS country,
+       arg_max(status, row_seq) AS status, arg_max(tracking_number, row_seq) AS tracking_number,
+       CAST(count(*) AS BIGINT) AS copies
+FROM (SELECT {duck.norm('em_number')} AS reference, row_seq, tab,
+             {duck.norm('status')} AS status, {duck.trim('tracking_number')} AS tracking_number
+      FROM order_list)
+WHERE reference <> ''
+GROUP BY reference
+"""
+
+
+def _build_rto_rate_by_courier_sql() -> str:
+    from souqline.plans import duck
+    t = duck.trim("tracking_num")
+    delivered = ("((s LIKE '%DELIVERED%' AND s NOT LIKE '%UNDELIVERED%') "
+                 "OR s IN ('DELIVERD/UNPAID', 'SALE CLOSED'))")
+    return f"""
+SELECT courier, country, month, CAST(count(*) AS BIGINT) AS shipments,
+       {duck.count_if("s LIKE '%RTO%'")} AS rto, {duck.count_if(delivered)} AS delivered,
+       {duck.count_if("s LIKE '%CANCELL%'")} AS cancelled,
+       count_if(s LIKE '%RTO%') / count(*) AS rto_rate,
+       count_if({delivered}) / count(*) AS delivered_rate
+FROM (SELECT {duck.norm('delivery_agents')} AS courier, {duck.norm('country')} AS country,
+             strftime({duck.read_date('date')}, '%Y-%m') AS month, {duck.norm('status')} AS s
+      FROM dispatch
+      WHERE {t} IS NOT NULL AND {t} <> '' AND {duck.read_date('date')} IS NOT NULL)
+GROUP BY courier, country, month
+"""
+
+
+def _build_amount_text_totals_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, total, {duck.amount('total')} AS digit_total,
+       {duck.plain_decimal('total')} AS plain_total,
+       CASE WHEN total IS NULL OR {duck.trim('total')} = '' THEN FALSE
+            ELSE coalesce({duck.plain_decimal('total')} <> {duck.amount('total')}, TRUE) END AS disagree
+FROM order_list
+"""
+
+
+def _build_shipment_aging_dispatched_sql() -> str:
+    from souqline.plans import duck
+    t = duck.trim("tracking_num")
+    return f"""
+SELECT row_seq, bucket, age_days, status, courier FROM (
+  SELECT row_seq, CAST(DATE '{DEFAULT_DAY}' - {duck.read_date('dispatched_date')} AS INTEGER) AS age_days,
+         {duck.norm('status')} AS status, {duck.norm('delivery_agents')} AS courier
+  FROM dispatch
+  WHERE {t} IS NOT NULL AND {t} <> '' AND {duck.norm('status')} <> ''
+    AND {duck.norm('status')} NOT IN {duck.in_list(DISPATCH_CLOSED)}
+) x, LATERAL (SELECT CASE WHEN age_days BETWEEN 1 AND 2 THEN '1-2 DAYS'
+                          WHEN age_days BETWEEN 3 AND 4 THEN '3-4 DAYS'
+                          WHEN age_days BETWEEN 5 AND 6 THEN '5-6 DAYS'
+                          WHEN age_days = 7 THEN '7 Days'
+                          WHEN age_days > 7 THEN 'Alert' END AS bucket)
+WHERE bucket IS NOT NULL
+"""
+
+
+def _build_courier_lead_times_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT courier, strftime(o, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS shipments,
+       avg(s - o) AS avg_days_to_dispatch, CAST(count(s - o) AS BIGINT) AS n_days_to_dispatch,
+       avg(r - o) AS avg_days_in_transit, CAST(count(r - o) AS BIGINT) AS n_days_in_transit,
+       avg(c - r) AS avg_days_to_close, CAST(count(c - r) AS BIGINT) AS n_days_to_close
+FROM (SELECT {duck.norm('delivery_agents')} AS courier, {duck.read_date('date')} AS o,
+             {duck.read_date('dispatched_date')} AS s,
+             {duck.read_date('delivered_cancelled_date_rto')} AS r,
+             {duck.read_date('del_unpaid_date')} AS c FROM dispatch)
+WHERE o IS NOT NULL
+GROUP BY courier, strftime(o, '%Y-%m')
+"""
+
+
+LOGISTICS_SUMMARY_SQL = _build_logistics_summary_sql()
+ORDER_STATUS_QUEUES_SQL = _build_order_status_queues_sql()
+PRODUCT_FINANCIALS_SQL = _build_product_financials_sql()
+ORDER_REFERENCE_DEDUPE_SQL = _build_order_reference_dedupe_sql()
+RTO_RATE_BY_COURIER_SQL = _build_rto_rate_by_courier_sql()
+AMOUNT_TEXT_TOTALS_SQL = _build_amount_text_totals_sql()
+SHIPMENT_AGING_DISPATCHED_SQL = _build_shipment_aging_dispatched_sql()
+COURIER_LEAD_TIMES_SQL = _build_courier_lead_times_sql()

@@ -427,3 +427,90 @@ def write_star_schema(spark: SparkSession, root: str, out: str) -> None:
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out, name))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above
+# ---------------------------------------------------------------------------
+
+def _blank_sql(c: str) -> str:
+    from souqline.plans import duck
+    return f"({c} IS NULL OR {duck.trim(c)} = '')"
+
+
+def _build_sales_quarantine_sql() -> str:
+    items = ", ".join(f"CASE WHEN {_blank_sql(c)} THEN '{c}' END" for c in REQUIRED_FIELDS)
+    return f"""
+SELECT row_seq, missing FROM (
+  SELECT row_seq, list_filter([{items}], lambda x: x IS NOT NULL) AS missing FROM leads)
+WHERE len(missing) > 0
+"""
+
+
+def _build_fact_dispatch_sql() -> str:
+    from souqline.plans import duck
+    s = f"coalesce(upper({duck.trim('status')}), '')"
+    return f"""
+SELECT row_seq, em_number, dispatch_date, delivered_cancelled_rto_date, del_unpaid_date,
+       dateshipment_date, followup_assigned_date, delivery_status,
+       CAST(delivery_status LIKE '%RTO%' AS INTEGER) AS rto_flag,
+       CAST(delivery_status LIKE '%DELIVERED%' AS INTEGER) AS is_delivered,
+       CAST(delivery_status LIKE '%UNPAID%' AS INTEGER) AS is_cod_unpaid,
+       CAST(delivery_status LIKE '%SALE CLOSED%' AS INTEGER) AS is_sales_closed,
+       CAST(delivered_cancelled_rto_date - dispatch_date AS INTEGER) AS days_in_transit,
+       CAST(del_unpaid_date - delivered_cancelled_rto_date AS INTEGER) AS days_delivered_to_closed
+FROM (SELECT row_seq, {duck.trim('em_number')} AS em_number,
+             {duck.read_date('date')} AS dispatch_date,
+             {duck.read_date('delivered_cancelled_date_rto')} AS delivered_cancelled_rto_date,
+             {duck.read_date('del_unpaid_date')} AS del_unpaid_date,
+             {duck.read_date('dateshipment_date')} AS dateshipment_date,
+             {duck.read_date('followup_assigned_date')} AS followup_assigned_date,
+             {s} AS delivery_status
+      FROM dispatch)
+"""
+
+
+def _stage_sql() -> str:
+    from souqline.plans import duck
+    s = f"lower({duck.trim(f'regexp_replace(status, {chr(39)}{duck.WS}+{chr(39)}, {chr(39)} {chr(39)}, {chr(39)}g{chr(39)})')})"
+    cases = " ".join(f"WHEN {s} = '{k}' THEN '{v}'" for k, v in STAGE_SYNONYMS.items())
+    return f"(CASE {cases} ELSE {s} END)"
+
+
+def _clean_sql() -> str:
+    return " AND ".join(f"NOT {_blank_sql(c)}" for c in REQUIRED_FIELDS)
+
+
+def _build_status_value_counts_sql() -> str:
+    return f"""
+SELECT stage, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT {_stage_sql()} AS stage FROM leads WHERE {_clean_sql()})
+GROUP BY stage
+"""
+
+
+def _build_dim_courier_sql() -> str:
+    return """
+SELECT courier_name, CAST(row_number() OVER (ORDER BY first_seen, courier_name) AS BIGINT) AS courier_id
+FROM (SELECT delivery_agents AS courier_name, min(row_seq) AS first_seen
+      FROM dispatch WHERE delivery_agents IS NOT NULL GROUP BY delivery_agents)
+"""
+
+
+def _build_won_not_dispatched_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, upper({duck.trim('ref_no')}) AS ref, upper({duck.trim('agent')}) AS agent,
+       {duck.read_date('date')} AS date, value
+FROM leads
+WHERE {_clean_sql()} AND {_stage_sql()} = 'won'
+  AND upper({duck.trim('ref_no')}) NOT IN (
+      SELECT upper({duck.trim('em_number')}) FROM dispatch WHERE em_number IS NOT NULL)
+"""
+
+
+SALES_QUARANTINE_SQL = _build_sales_quarantine_sql()
+FACT_DISPATCH_SQL = _build_fact_dispatch_sql()
+STATUS_VALUE_COUNTS_SQL = _build_status_value_counts_sql()
+DIM_COURIER_SQL = _build_dim_courier_sql()
+WON_NOT_DISPATCHED_SQL = _build_won_not_dispatched_sql()
