@@ -154,9 +154,9 @@ def _build_untracked_leads_sql() -> str:
     from souqline.plans import duck
     m = duck.trim("mobile")
     return f"""
-SELECT phone, min(row_seq) AS row_seq, arg_min(name, row_seq) AS name,
-       arg_min(agent, row_seq) AS agent, arg_min(status, row_seq) AS status,
-       arg_min(product_1, row_seq) AS product_1
+SELECT phone, min(row_seq) AS row_seq, arg_min_null(name, row_seq) AS name,
+       arg_min_null(agent, row_seq) AS agent, arg_min_null(status, row_seq) AS status,
+       arg_min_null(product_1, row_seq) AS product_1
 FROM (SELECT {duck.trim('phone_1')} AS phone, row_seq, name, agent, status, product_1
       FROM leads
       WHERE {duck.read_date('date')} = DATE '{DEFAULT_DAY}' AND name IS NOT NULL AND name <> ''

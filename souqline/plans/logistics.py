@@ -615,8 +615,8 @@ GROUP BY country, courier, coalesce(v.vendor, '{UNKNOWN_VENDOR}'), o.product
 def _build_order_reference_dedupe_sql() -> str:
     from souqline.plans import duck
     return f"""
-SELECT reference, max(row_seq) AS row_seq, arg_max(tab, row_seq) AS country,
-       arg_max(status, row_seq) AS status, arg_max(tracking_number, row_seq) AS tracking_number,
+SELECT reference, max(row_seq) AS row_seq, arg_max_null(tab, row_seq) AS country,
+       arg_max_null(status, row_seq) AS status, arg_max_null(tracking_number, row_seq) AS tracking_number,
        CAST(count(*) AS BIGINT) AS copies
 FROM (SELECT {duck.norm('em_number')} AS reference, row_seq, tab,
              {duck.norm('status')} AS status, {duck.trim('tracking_number')} AS tracking_number
