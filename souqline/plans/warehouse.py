@@ -340,8 +340,10 @@ def phone_quality_table(leads: DataFrame, samples: int = 10) -> DataFrame:
     raw = F.col("phone_1")
     rows = clean_sales(leads).select("row_seq", "phone_1",
                                      clean_phone("phone_1").alias("_clean"))
-    blank = raw.isNull() | (trim_ws(raw) == "")
-    unusable = F.col("_clean").isNull() & ~blank & (F.lower(trim_ws(raw)) != "nan")
+    # The text "nan" is what an empty cell becomes once a sheet is exported as
+    # text, so it counts as blank; valid + unusable + blank is every clean row.
+    blank = raw.isNull() | (trim_ws(raw) == "") | (F.lower(trim_ws(raw)) == "nan")
+    unusable = F.col("_clean").isNull() & ~blank
     counts = rows.agg(count_if(F.col("_clean").isNotNull()).alias("valid"),
                       count_if(unusable).alias("unusable"),
                       count_if(blank).alias("blank"))
