@@ -30,11 +30,20 @@ def ratcliff_ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-@F.pandas_udf(DoubleType())
-def similarity_udf(catalogue: pd.Series, observed: pd.Series) -> pd.Series:
-    """Vectorised batch scoring of candidate pairs (Arrow batches, not rows)."""
-    return pd.Series([ratcliff_ratio(c, o) for c, o in zip(catalogue, observed)],
-                     dtype="float64")
+def _similarity_udf():
+    """The batch scorer as a closure, so executors receive it by value.
+
+    Workers then need only the standard library and pandas, not this package.
+    """
+    def score(catalogue: pd.Series, observed: pd.Series) -> pd.Series:
+        import difflib as _difflib
+        import pandas as _pd
+        out = [1.0 if not c and not o
+               else _difflib.SequenceMatcher(None, c, o, autojunk=False).ratio()
+               for c, o in zip(catalogue, observed)]
+        return _pd.Series(out, dtype="float64")
+
+    return F.pandas_udf(score, DoubleType())
 
 
 def length_band(length: int, cutoff: float) -> tuple[int, int]:
@@ -67,7 +76,7 @@ def fuzzy_catalog_match(observed: DataFrame, value_col: str, catalogue: DataFram
     candidates = values.join(small_side(bands), "_len")
     scored = candidates.withColumn(
         "_score", F.when(F.col("_entry") == F.col("_value"), F.lit(1.0))
-                   .otherwise(similarity_udf(F.col("_entry"), F.col("_value"))))
+                   .otherwise(_similarity_udf()(F.col("_entry"), F.col("_value"))))
     return (scored.filter(F.col("_score") >= cutoff)
                   .groupBy("_value", "_group").agg(F.max("_score").alias("score"))
                   .select(F.col("_value").alias(value_col), F.col("_group").alias(group_col),
