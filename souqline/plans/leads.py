@@ -666,3 +666,54 @@ DUPLICATE_LEADS_SQL = _build_duplicate_leads_sql()
 LATE_LANDED_LEADS_SQL = _build_late_landed_leads_sql()
 WON_REGISTER_SQL = _build_won_register_sql()
 AGENT_CONVERSION_RATES_SQL = _build_agent_conversion_rates_sql()
+
+
+def _build_team_dashboard_sql() -> str:
+    from souqline.plans import duck
+    repaired = f"regexp_replace({duck.trim('assigned_at')}, '([0-9]{{4}})([0-9])', '\\1 \\2')"
+    ts = (f"(CASE WHEN regexp_full_match({repaired}, "
+          f"'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}} ?[AaPp][Mm]') "
+          f"THEN try_strptime(upper(regexp_replace({repaired}, ' ?([AaPp][Mm])$', ' \\1')), "
+          f"'%d/%m/%Y %I:%M %p') END)")
+    base_ok = (f"{duck.norm('customer_path')} = 'LEAD' AND {duck.norm('phone_1')} NOT IN "
+               f"{duck.in_list(SENTINELS['dashboard'])}")
+    statuses = ", ".join(f"{duck.count_if('base AND s = ' + repr(v))} AS {n}"
+                         for n, v in LEAD_STATUSES)
+    return f"""
+WITH l AS (
+  SELECT {duck.read_date('date')} AS date, {duck.norm('agent')} AS agent, {duck.norm('status')} AS s,
+         {duck.norm('call_status')} AS c, {base_ok} AS base,
+         coalesce({duck.plain_decimal('value')}, 0) AS v
+  FROM leads
+), agg AS (
+  SELECT date, agent, {duck.count_if('base')} AS assigned, {statuses},
+         {duck.count_if("base AND c IN ('', 'NAN')")} AS unattended,
+         {duck.count_if("s = 'WON'")} AS total_won,
+         CAST(coalesce(sum(CASE WHEN s = 'WON' THEN v END), 0) AS DECIMAL(18,2)) AS won_value
+  FROM l WHERE date IS NOT NULL GROUP BY date, agent HAVING count_if(base) > 0
+), names AS (
+  SELECT name, min(agent) AS agent FROM (
+    SELECT {duck.norm('agent')} AS name, agent FROM agent_roster
+    UNION SELECT {duck.norm('alias')} AS name, agent
+          FROM (SELECT unnest(aliases) AS alias, agent FROM agent_roster))
+  WHERE name <> '' GROUP BY name HAVING count(DISTINCT agent) = 1
+), landed AS (
+  SELECT CAST(ts + INTERVAL 5 HOUR AS DATE) AS date, n.agent, CAST(count(*) AS BIGINT) AS landed
+  FROM (SELECT {duck.norm('agent_name')} AS name, {ts} AS ts FROM assignments) a
+  JOIN names n USING (name) WHERE ts IS NOT NULL GROUP BY 1, 2
+), hist AS (
+  SELECT agent, coalesce(h.start, DATE '1900-01-01') AS start, h.team, pos
+  FROM (SELECT agent, unnest(team_history) AS h,
+               generate_subscripts(team_history, 1) AS pos FROM agent_roster)
+)
+SELECT a.date,
+       coalesce((SELECT h.team FROM hist h WHERE h.agent = a.agent AND h.start <= a.date
+                 ORDER BY h.start DESC, h.pos ASC LIMIT 1), '') AS team,
+       a.agent, coalesce(ld.landed, 0) AS landed, a.assigned,
+       a.super_hot + a.hot + a.warm AS potential, a.total_won,
+       {', '.join('a.' + n for n, _ in LEAD_STATUSES)}, a.unattended, a.won_value
+FROM agg a LEFT JOIN landed ld USING (date, agent)
+"""
+
+
+TEAM_DASHBOARD_SQL = _build_team_dashboard_sql()

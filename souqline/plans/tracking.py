@@ -35,10 +35,18 @@ def land_waybills(spark: SparkSession, root: str, courier: str | None = None) ->
     return landed_waybills(Tables(spark, root).waybills, courier)
 
 
+def raw_cell(i: int):
+    """Cell ``i`` (1-based) as given; '' when the row is shorter or the cell is null."""
+    return F.coalesce(F.try_element_at("cells", F.lit(i)), F.lit(""))
+
+
 def first_requests(waybills: DataFrame) -> DataFrame:
-    """Per batch and waybill, the request row with the smallest row_seq."""
-    return first_per_key(landed_waybills(waybills), ["batch_id", "waybill"], "row_seq",
-                         ["date", "name", "phone"])
+    """Per batch and waybill, the request row with the smallest row_seq (cells as given)."""
+    rows = (waybills.select("batch_id", "row_seq", cell(1).alias("waybill"),
+                            raw_cell(2).alias("date"), raw_cell(4).alias("name"),
+                            raw_cell(5).alias("phone"))
+                    .filter(F.col("waybill") != ""))
+    return first_per_key(rows, ["batch_id", "waybill"], "row_seq", ["date", "name", "phone"])
 
 
 def json_tracking_rows(payloads: DataFrame, waybills: DataFrame) -> DataFrame:

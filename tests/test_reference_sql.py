@@ -13,7 +13,7 @@ import pytest
 from souqline.plans import calls, crm, leads, logistics, warehouse
 
 CASES = [
-    (leads, "daily_lead_report"), (leads, "lead_report_by_date"),
+    (leads, "daily_lead_report"), (leads, "lead_report_by_date"), (leads, "team_dashboard"),
     (leads, "lead_quality_report"), (leads, "language_mix"), (leads, "daily_funnel"),
     (leads, "duplicate_leads"), (leads, "late_landed_leads"), (leads, "won_register"),
     (leads, "agent_conversion_rates"),
