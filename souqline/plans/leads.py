@@ -717,3 +717,118 @@ FROM agg a LEFT JOIN landed ld USING (date, agent)
 
 
 TEAM_DASHBOARD_SQL = _build_team_dashboard_sql()
+
+
+def _build_other_language_leads_sql() -> str:
+    from souqline.plans import duck
+    lang = duck.norm("language")
+    return f"""
+SELECT row_seq, name, phone_1, language, agent FROM leads
+WHERE {duck.read_date('date')} = DATE '{DEFAULT_DAY}' AND {duck.norm('customer_path')} = 'LEAD'
+  AND {_strict_ok('phone_1')} AND {lang} NOT IN ('', 'NAN') AND {lang} NOT LIKE '%MALAYALAM%'
+"""
+
+
+def _build_lead_status_queues_sql() -> str:
+    from souqline.plans import duck
+    statuses = duck.in_list([v for _, v in LEAD_STATUSES])
+    return f"""
+SELECT * FROM (
+  SELECT CASE WHEN c IN {duck.in_list(SENTINELS['unattended_wide'])} THEN 'UNATTENDED_LEADS'
+              WHEN s IN {statuses} THEN replace(s, ' ', '_') END AS route,
+         row_seq, agent, date, phone_1, s AS status, c AS call_status
+  FROM (SELECT row_seq, {duck.norm('agent')} AS agent, {duck.read_date('date')} AS date, phone_1,
+               {duck.norm('status')} AS s, {duck.norm('call_status')} AS c
+        FROM leads WHERE {duck.norm('phone_1')} NOT IN {duck.in_list(SENTINELS['queue'])}))
+WHERE route IS NOT NULL
+"""
+
+
+def _build_tag_report_sql() -> str:
+    from souqline.plans import duck
+
+    def status(c):
+        return f"(CASE WHEN {duck.norm(c)} = 'WHATSAPP ENGAGE' THEN 'WHATS APP ENGAGE' ELSE {duck.norm(c)} END)"
+
+    ts = ("CASE WHEN regexp_full_match(timestamp, "
+          "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') "
+          "THEN CAST(try_strptime(timestamp, '%d/%m/%Y %H:%M:%S') AS DATE) END")
+    counts = ", ".join(f"{duck.count_if(f's = {v!r}')} AS {n}" for n, v in LEAD_STATUSES)
+    return f"""
+SELECT source, date, agent, {counts}, {duck.count_if("s = ''")} AS unattended
+FROM (SELECT 'legacy' AS source, {ts} AS date, {duck.norm('name_of_bde')} AS agent,
+             {status('status')} AS s FROM legacy_sales
+      UNION ALL
+      SELECT 'current', {duck.read_date('date')}, {duck.norm('agent')}, {status('status')} FROM leads)
+WHERE date IS NOT NULL
+GROUP BY source, date, agent
+"""
+
+
+def _build_lead_value_report_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+WITH r AS (
+  SELECT {duck.norm('agent')} AS agent, coalesce({duck.plain_decimal('value')}, 0) AS price
+  FROM leads
+  WHERE {duck.read_date('date')} = DATE '{DEFAULT_DAY}' AND {_strict_ok('phone_1')}
+)
+SELECT agent, price, CAST(count(*) AS BIGINT) AS leads, CAST(NULL AS DECIMAL(18,2)) AS revenue
+  FROM r GROUP BY agent, price
+UNION ALL
+SELECT agent, NULL, CAST(count(*) AS BIGINT), CAST(sum(price) AS DECIMAL(18,2)) FROM r GROUP BY agent
+UNION ALL
+SELECT 'TOTAL', price, CAST(count(*) AS BIGINT), NULL FROM r GROUP BY price
+UNION ALL
+SELECT 'TOTAL', NULL, CAST(count(*) AS BIGINT), CAST(sum(price) AS DECIMAL(18,2)) FROM r
+  HAVING count(*) > 0
+"""
+
+
+def _build_manager_dispatch_feed_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, {duck.read_date('date')} AS date, {duck.read_date('dispatched_date')} AS dispatched_date,
+       {duck.norm('country')} AS country, {duck.norm('agent')} AS agent,
+       {duck.norm('delivery_agents')} AS courier, {duck.norm('status')} AS status,
+       em_number, tracking_num, value
+FROM dispatch WHERE {duck.norm('customer_path')} = 'LEAD'
+"""
+
+
+def _build_manager_lead_feed_sql() -> str:
+    from souqline.plans import duck
+    feed = duck.in_list(SENTINELS["feed"])
+    return f"""
+WITH hist AS (
+  SELECT agent, coalesce(h.start, DATE '1900-01-01') AS start, h.team, pos
+  FROM (SELECT agent, unnest(team_history) AS h,
+               generate_subscripts(team_history, 1) AS pos FROM agent_roster)
+), r AS (
+  SELECT row_seq, {duck.read_date('date')} AS date, {duck.norm('agent')} AS agent, phone_1, status,
+         customer_path, product_1, value
+  FROM leads WHERE {duck.norm('agent')} NOT IN {feed} AND {duck.norm('phone_1')} NOT IN {feed}
+)
+SELECT row_seq, date, agent,
+       coalesce((SELECT h.team FROM hist h WHERE h.agent = r.agent AND h.start <= r.date
+                 ORDER BY h.start DESC, h.pos ASC LIMIT 1), '') AS team,
+       phone_1, status, customer_path, product_1, value
+FROM r WHERE date IS NOT NULL
+"""
+
+
+def _build_order_day_session_sql() -> str:
+    return """
+SELECT row_seq, landed_at, CASE WHEN hour(landed_at) BETWEEN 10 AND 11 THEN 'AM'
+                                WHEN hour(landed_at) BETWEEN 12 AND 23 THEN 'PM' END AS session
+FROM leads
+"""
+
+
+OTHER_LANGUAGE_LEADS_SQL = _build_other_language_leads_sql()
+LEAD_STATUS_QUEUES_SQL = _build_lead_status_queues_sql()
+TAG_REPORT_SQL = _build_tag_report_sql()
+LEAD_VALUE_REPORT_SQL = _build_lead_value_report_sql()
+MANAGER_DISPATCH_FEED_SQL = _build_manager_dispatch_feed_sql()
+MANAGER_LEAD_FEED_SQL = _build_manager_lead_feed_sql()
+ORDER_DAY_SESSION_SQL = _build_order_day_session_sql()

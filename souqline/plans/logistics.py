@@ -699,3 +699,143 @@ RTO_RATE_BY_COURIER_SQL = _build_rto_rate_by_courier_sql()
 AMOUNT_TEXT_TOTALS_SQL = _build_amount_text_totals_sql()
 SHIPMENT_AGING_DISPATCHED_SQL = _build_shipment_aging_dispatched_sql()
 COURIER_LEAD_TIMES_SQL = _build_courier_lead_times_sql()
+
+
+def _tracked_lead_dispatch_sql() -> str:
+    from souqline.plans import duck
+    t = duck.trim("tracking_num")
+    return (f"SELECT row_seq, {duck.read_date('date')} AS date, {t} AS tracking_num, em_number, "
+            f"status FROM dispatch WHERE {duck.norm('customer_path')} = 'LEAD' "
+            f"AND {t} IS NOT NULL AND {t} <> ''")
+
+
+def _build_dispatch_register_sql() -> str:
+    return f"""
+WITH r AS ({_tracked_lead_dispatch_sql()})
+SELECT 'FULL' AS route, * FROM r
+UNION ALL
+SELECT 'CURRENT_MONTH', * FROM r WHERE strftime(date, '%Y-%m') = '{DEFAULT_DAY[:7]}'
+"""
+
+
+def _build_shipment_aging_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+WITH r AS (
+  SELECT row_seq, CAST(DATE '{DEFAULT_DAY}' - date AS INTEGER) AS age_days, status, tracking_num
+  FROM ({_tracked_lead_dispatch_sql()})
+  WHERE {duck.norm('status')} NOT IN {duck.in_list(REGISTER_CLOSED)}
+)
+SELECT 'PENDING' AS route, * FROM r
+UNION ALL
+SELECT CASE WHEN age_days BETWEEN 1 AND 2 THEN '1-2 DAYS' WHEN age_days BETWEEN 3 AND 4 THEN '3-4 DAYS'
+            WHEN age_days BETWEEN 5 AND 6 THEN '5-6 DAYS' WHEN age_days = 7 THEN '7 Days'
+            ELSE 'Alert' END, * FROM r WHERE age_days >= 1
+"""
+
+
+def _order_lines_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+WITH v AS (
+  SELECT {duck.norm('product')} AS product, min(vendor) AS vendor FROM product_vendors
+  WHERE {duck.norm('product')} <> '' GROUP BY 1
+), o AS (
+  SELECT {duck.read_date('date')} AS date, tab AS country, {duck.norm('delivery_agent')} AS courier,
+         {duck.norm('status')} AS status, {duck.norm('product1')} AS p1,
+         {duck.norm('product2')} AS p2, coalesce({duck.plain_decimal('qty')}, 0) AS q1,
+         coalesce({duck.plain_decimal('qty2')}, 0) AS q2
+  FROM order_list WHERE {_valid_orders_sql()}
+), lines AS (
+  SELECT date, country, courier, status, coalesce(v.vendor, '{UNKNOWN_VENDOR}') AS vendor,
+         l.product, l.units
+  FROM o LEFT JOIN v ON v.product = o.p1,
+       LATERAL (SELECT p1 AS product, q1 AS units UNION ALL SELECT p2, q2) l
+  WHERE l.product <> '' AND l.units > 0
+)
+"""
+
+
+def _build_product_daily_sales_sql() -> str:
+    return _order_lines_sql() + """
+SELECT date, country, vendor, courier, product, CAST(sum(units) AS DECIMAL(18,2)) AS units
+FROM lines GROUP BY date, country, vendor, courier, product
+"""
+
+
+def _build_product_sold_since_sql() -> str:
+    return _order_lines_sql() + """
+SELECT country, status, product, CAST(sum(units) AS DECIMAL(18,2)) AS units
+FROM lines WHERE date >= DATE '2026-03-04' GROUP BY country, status, product
+"""
+
+
+def _build_repeat_customers_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT customer, CAST(count(DISTINCT em) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS rows,
+       {duck.count_if("s IN ('DELIVERED', 'DELIVERED AND UNPAID')")} AS delivered,
+       {duck.count_if("s = 'RTO'")} AS returned, list_sort(list_distinct(list(tab))) AS countries
+FROM (SELECT {duck.phone_key('number1')} AS customer, {duck.norm('em_number')} AS em,
+             {duck.norm('status')} AS s, tab FROM order_list WHERE {duck.norm('em_number')} <> '')
+WHERE customer IS NOT NULL
+GROUP BY customer HAVING count(DISTINCT em) >= 2
+"""
+
+
+def _build_fill_missing_country_sql() -> str:
+    from souqline.plans import duck
+    val = f"CASE WHEN country IS NULL OR {duck.trim('country')} = '' THEN NULL ELSE country END"
+    return f"""
+SELECT row_seq, workbook, tab,
+       coalesce(v,
+                last_value(v IGNORE NULLS) OVER (PARTITION BY workbook, tab ORDER BY row_seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                first_value(v IGNORE NULLS) OVER (PARTITION BY workbook, tab ORDER BY row_seq
+                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)) AS country_filled
+FROM (SELECT row_seq, workbook, tab, {val} AS v FROM dispatch)
+"""
+
+
+def _build_conform_orders_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, tab AS country, {duck.norm('agent')} AS agent, {duck.read_date('date')} AS date,
+       {duck.read_date('dispatched_date')} AS dispatched_date,
+       nullif({duck.norm('em_number')}, '') AS em_number,
+       nullif({duck.trim('tracking_number')}, '') AS tracking_number,
+       {duck.norm('status')} AS status, {duck.norm('delivery_agent')} AS courier,
+       {duck.norm('product1')} AS product1, {duck.norm('product2')} AS product2,
+       {duck.plain_decimal('qty')} AS qty, {duck.plain_decimal('qty2')} AS qty2,
+       {duck.amount('total')} AS total_amount,
+       {duck.norm('agent')} <> '' AND {duck.norm('em_number')} <> '' AND {duck.norm('product1')} <> ''
+         AS valid
+FROM order_list
+"""
+
+
+def _build_validated_manifests_sql() -> str:
+    from souqline.plans import duck
+    t = duck.trim("tracking_number")
+    from souqline.functions.phones import STRICT_LOCAL_RULES
+    rules = " ".join(f"WHEN tab = '{c}' AND regexp_full_match(d, '{p[1:-1]}') "
+                     f"THEN regexp_extract(d, '{p}', 1)" for c, p in STRICT_LOCAL_RULES.items())
+    return f"""
+SELECT row_seq, country, em_number, local,
+       CASE WHEN country = 'BAHRAIN' THEN local ELSE number1 END AS phone_out
+FROM (SELECT row_seq, tab AS country, em_number, number1, CASE {rules} END AS local
+      FROM (SELECT *, {duck.digits('number1')} AS d FROM order_list)
+      WHERE tab IN ('UAE', 'QATAR', 'BAHRAIN') AND {duck.read_date('date')} IS NOT NULL
+        AND ({t} IS NULL OR {t} = ''))
+WHERE local IS NOT NULL
+"""
+
+
+DISPATCH_REGISTER_SQL = _build_dispatch_register_sql()
+SHIPMENT_AGING_SQL = _build_shipment_aging_sql()
+PRODUCT_DAILY_SALES_SQL = _build_product_daily_sales_sql()
+PRODUCT_SOLD_SINCE_SQL = _build_product_sold_since_sql()
+REPEAT_CUSTOMERS_SQL = _build_repeat_customers_sql()
+FILL_MISSING_COUNTRY_SQL = _build_fill_missing_country_sql()
+CONFORM_ORDERS_SQL = _build_conform_orders_sql()
+VALIDATED_MANIFESTS_SQL = _build_validated_manifests_sql()

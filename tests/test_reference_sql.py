@@ -27,6 +27,21 @@ CASES = [
     (warehouse, "sales_quarantine"), (warehouse, "fact_dispatch"),
     (warehouse, "status_value_counts"), (warehouse, "dim_courier"),
     (warehouse, "won_not_dispatched"),
+    (leads, "other_language_leads"),
+    (leads, "lead_status_queues"),
+    (leads, "tag_report"),
+    (leads, "lead_value_report"),
+    (leads, "manager_dispatch_feed"),
+    (leads, "manager_lead_feed"),
+    (leads, "order_day_session"),
+    (logistics, "dispatch_register"),
+    (logistics, "shipment_aging"),
+    (logistics, "product_daily_sales"),
+    (logistics, "product_sold_since"),
+    (logistics, "repeat_customers"),
+    (logistics, "fill_missing_country"),
+    (logistics, "conform_orders"),
+    (logistics, "validated_manifests"),
 ]
 
 
