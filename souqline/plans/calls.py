@@ -291,3 +291,68 @@ CALL_SUMMARY_SQL = _build_call_summary_sql()
 WRONG_NUMBER_CALLS_SQL = _build_wrong_number_calls_sql()
 CALL_DESTINATION_COUNT_SQL = _build_call_destination_count_sql()
 CALL_HISTORY_SQL = _build_call_history_sql()
+
+
+def _build_conform_calls_sql() -> str:
+    from souqline.plans import duck
+    inner = "regexp_extract(from_party, '\\(([^()]*)\\)[^()]*$', 1)"
+    return f"""
+SELECT call_time, CAST(call_time AS DATE) AS call_date, call_id, from_party,
+       split_part(from_party, ' (', 1) AS caller_name, nullif({duck.digits(inner)}, '') AS extension,
+       to_party, coalesce({duck.digits('to_party')}, '') AS dest_digits, direction, status,
+       lower({duck.trim('status')}) AS status_norm, talking,
+       {duck.hms_seconds('talking')} AS talk_seconds, call_activity_details,
+       CAST(count(*) AS BIGINT) AS copies
+FROM calls
+GROUP BY call_time, call_id, from_party, to_party, direction, status, talking, call_activity_details
+"""
+
+
+def _roster_agent_sql(party: str) -> str:
+    from souqline.plans import duck
+    part = f"regexp_replace({party}, '(?s)( - | \\().*$', '')"
+    return f"upper({duck.trim(part)})"
+
+
+def _build_call_lead_audit_sql() -> str:
+    from souqline.plans import duck
+
+    def key(x):
+        return f"regexp_replace({duck.digits(f'regexp_replace({x}, {chr(39)}[.]0${chr(39)}, {chr(39)}{chr(39)})')}, '^0+', '')"
+
+    cat = ("CASE WHEN length(k) = 10 OR k LIKE '91%' THEN 'Indian' "
+           "WHEN substr(k, 1, 3) IN ('971', '973', '966', '974') THEN 'Excluded' ELSE 'Other' END")
+    return f"""
+WITH lk AS (
+  SELECT DISTINCT {key('mobile')} AS k FROM crm_export
+  WHERE export_name = 'lead_export' AND {key('mobile')} <> ''
+), c AS (
+  SELECT r.agent, {key('to_party')} AS k
+  FROM calls JOIN agent_roster r ON {_roster_agent_sql('from_party')} = upper({duck.trim('r.agent')})
+)
+SELECT agent, {duck.count_if('lk.k IS NULL')} AS calls_to_non_leads,
+       {duck.count_if(f"lk.k IS NOT NULL AND ({cat.replace('k', 'c.k')}) = 'Indian'")} AS indian_lead_calls,
+       {duck.count_if(f"lk.k IS NOT NULL AND ({cat.replace('k', 'c.k')}) = 'Other'")} AS other_lead_calls
+FROM c LEFT JOIN lk ON c.k = lk.k
+GROUP BY agent
+"""
+
+
+def _build_missing_leads_sql() -> str:
+    from souqline.plans import duck
+    e = duck.trim("exported_at")
+    ts = (f"CASE WHEN regexp_full_match({e}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} "
+          f"[0-9]{{1,2}}:[0-9]{{1,2}}') THEN try_strptime({e}, '%d/%m/%Y %H:%M') END")
+    return f"""
+SELECT row_seq, phone, agent, date FROM (
+  SELECT row_seq, {duck.trim('phone_1')} AS phone, agent, date FROM leads)
+WHERE phone IS NOT NULL AND phone <> ''
+  AND phone NOT IN (SELECT {duck.trim('mobile')} FROM crm_export
+                    WHERE export_name = 'lead_export' AND {ts} >= TIMESTAMP '2026-06-29 15:30:00'
+                      AND mobile IS NOT NULL)
+"""
+
+
+CONFORM_CALLS_SQL = _build_conform_calls_sql()
+MISSING_LEADS_SQL = _build_missing_leads_sql()
+CALL_LEAD_AUDIT_SQL = _build_call_lead_audit_sql()

@@ -168,3 +168,57 @@ GROUP BY phone
 
 LEADS_IN_CRM_SQL = _build_leads_in_crm_sql()
 UNTRACKED_LEADS_SQL = _build_untracked_leads_sql()
+
+
+def _mismatch_sql() -> str:
+    from souqline.plans import duck
+
+    def report(name):
+        m = duck.trim("mobile")
+        return (f"SELECT row_seq, {m} AS mobile, {duck.norm('agent_name')} AS agent "
+                f"FROM crm_export WHERE export_name = '{name}'")
+
+    return f"""
+SELECT r1.row_seq, r2.row_seq AS row_seq_2, r1.mobile, r1.agent AS agent_report_1,
+       CASE WHEN r2.row_seq IS NULL THEN 'NOT IN REPORT 2' ELSE r2.agent END AS agent_report_2
+FROM ({report('crm_report_1')}) r1
+LEFT JOIN ({report('crm_report_2')}) r2
+  ON r1.mobile = r2.mobile AND r2.mobile IS NOT NULL AND r2.mobile <> ''
+WHERE r2.row_seq IS NULL OR r1.agent <> r2.agent
+"""
+
+
+def _build_crm_remarks_update_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+WITH src AS (
+  SELECT mobile, agent_report_2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY mobile
+                                 ORDER BY row_seq_2 DESC NULLS LAST, row_seq DESC) AS rn
+    FROM ({_mismatch_sql()}) WHERE mobile IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT t.row_seq, t.mobile, t.agent_name,
+       CASE WHEN src.mobile IS NOT NULL THEN src.agent_report_2 ELSE t.remarks END AS remarks
+FROM crm_export t LEFT JOIN src ON {duck.trim('t.mobile')} = src.mobile
+WHERE t.export_name = 'crm_report_1'
+"""
+
+
+def _build_assign_leads_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+WITH c AS (
+  SELECT digits, min(row_seq) AS row_seq FROM (
+    SELECT {duck.digits('lead_phone')} AS digits, row_seq FROM assignments)
+  WHERE length(digits) BETWEEN 7 AND 15 GROUP BY digits
+), ci AS (SELECT *, row_number() OVER (ORDER BY row_seq) - 1 AS i FROM c),
+a AS (SELECT agent, row_number() OVER (ORDER BY agent) - 1 AS slot, count(*) OVER () AS n
+      FROM agent_roster WHERE department = 'SALES' AND resign_date IS NULL)
+SELECT ci.digits, ci.row_seq, a.agent FROM ci JOIN a ON ci.i % a.n = a.slot
+"""
+
+
+CRM_OWNER_MISMATCH_SQL = _mismatch_sql()
+CRM_REMARKS_UPDATE_SQL = _build_crm_remarks_update_sql()
+ASSIGN_LEADS_SQL = _build_assign_leads_sql()

@@ -62,3 +62,50 @@ def agent_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Monthly scorecard of every sales agent: leads, wins, calls, talk time, orders and outcomes."""
     t = Tables(spark, root)
     return scorecard_table(t.leads, t.calls, t.dispatch, t.agent_roster)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the result of the scorecard
+# ---------------------------------------------------------------------------
+
+def _build_agent_scorecard_sql() -> str:
+    from souqline.plans import duck
+    from souqline.plans.calls import _roster_agent_sql
+    from souqline.plans.leads import _strict_ok
+    months = ", ".join(f"('{m}')" for m in SCORECARD_MONTHS)
+    delivered = ("((s LIKE '%DELIVERED%' AND s NOT LIKE '%UNDELIVERED%') "
+                 "OR s IN ('DELIVERD/UNPAID', 'SALE CLOSED'))")
+    return f"""
+WITH frame AS (
+  SELECT m.month, r.agent FROM agent_roster r, (VALUES {months}) m(month)
+  WHERE r.department = 'SALES'
+), lp AS (
+  SELECT strftime(d, '%Y-%m') AS month, agent, CAST(count(*) AS BIGINT) AS leads,
+         {duck.count_if("s = 'WON'")} AS won
+  FROM (SELECT {duck.read_date('date')} AS d, {duck.norm('agent')} AS agent,
+               {duck.norm('status')} AS s FROM leads
+        WHERE {duck.norm('customer_path')} = 'LEAD' AND {_strict_ok('agent')}
+          AND {_strict_ok('phone_1')})
+  WHERE d IS NOT NULL GROUP BY 1, 2
+), cp AS (
+  SELECT strftime(call_time, '%Y-%m') AS month, {_roster_agent_sql('from_party')} AS agent,
+         {duck.count_if("status IN ('Answered', 'Unanswered')")} AS dialled,
+         coalesce(sum({duck.hms_seconds('talking')}), 0) / 60.0 AS talk_minutes
+  FROM calls GROUP BY 1, 2
+), dp AS (
+  SELECT strftime(d, '%Y-%m') AS month, agent, CAST(count(*) AS BIGINT) AS orders,
+         {duck.count_if(delivered)} AS delivered, {duck.count_if("s LIKE '%RTO%'")} AS rto
+  FROM (SELECT {duck.read_date('date')} AS d, {duck.norm('agent')} AS agent,
+               {duck.norm('status')} AS s FROM dispatch)
+  WHERE d IS NOT NULL GROUP BY 1, 2
+)
+SELECT f.month, f.agent, coalesce(lp.leads, 0) AS leads, coalesce(lp.won, 0) AS won,
+       coalesce(cp.dialled, 0) AS dialled, coalesce(cp.talk_minutes, 0.0) AS talk_minutes,
+       coalesce(dp.orders, 0) AS orders, coalesce(dp.delivered, 0) AS delivered,
+       coalesce(dp.rto, 0) AS rto
+FROM frame f LEFT JOIN lp USING (month, agent) LEFT JOIN cp USING (month, agent)
+LEFT JOIN dp USING (month, agent)
+"""
+
+
+AGENT_SCORECARD_SQL = _build_agent_scorecard_sql()

@@ -189,3 +189,19 @@ def tracking_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Sheet status of each tracked dispatch row against the courier's latest status."""
     t = Tables(spark, root)
     return reconciliation_rows(t.dispatch, t.tracking_payloads)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above
+# ---------------------------------------------------------------------------
+
+def _build_land_waybills_sql() -> str:
+    from souqline.plans import duck
+    cells = ", ".join(f"coalesce({duck.trim(f'cells[{i + 1}]')}, '') AS {n}"
+                      for i, n in enumerate(WAYBILL_FIELDS))
+    return f"""
+SELECT * FROM (SELECT batch_id, row_seq, {cells} FROM waybills) WHERE waybill <> ''
+"""
+
+
+LAND_WAYBILLS_SQL = _build_land_waybills_sql()

@@ -516,3 +516,131 @@ FACT_DISPATCH_SQL = _build_fact_dispatch_sql()
 STATUS_VALUE_COUNTS_SQL = _build_status_value_counts_sql()
 DIM_COURIER_SQL = _build_dim_courier_sql()
 WON_NOT_DISPATCHED_SQL = _build_won_not_dispatched_sql()
+
+
+def _case_sql(expr: str, mapping: dict, default: str) -> str:
+    whens = " ".join(f"WHEN {expr} = {k!r} THEN {v!r}" for k, v in mapping.items())
+    return f"(CASE {whens} ELSE {default} END)"
+
+
+def _scored_sql() -> str:
+    from souqline.plans import duck
+    path = f"upper({duck.trim('customer_path')})"
+    country = _case_sql(f"upper({duck.trim('country')})", COUNTRY_NAMES, f"'{DEFAULT_COUNTRY}'")
+    return f"""
+SELECT *, {_case_sql('stage', FUNNEL_RANK, '0')} AS funnel_rank,
+       CAST({_case_sql('stage', WIN_PROBABILITY, str(DEFAULT_PROBABILITY))} AS DOUBLE) AS probability,
+       CAST(stage = 'won' AND path = 'MISSED LEAD' AS INTEGER) AS conflict,
+       CAST(stage = 'cold' AS INTEGER) AS leakage,
+       CAST(value_num AS DOUBLE) * {_case_sql('country_c', AED_RATES, '1.0')} AS value_aed
+FROM (SELECT row_seq, ref_no, date, agent, customer_path, {path} AS path, value,
+             {_stage_sql()} AS stage,
+             {_case_sql(path, SOURCE_LABELS, 'customer_path')} AS source,
+             CASE WHEN country IS NULL THEN '{DEFAULT_COUNTRY}' ELSE {country} END AS country_c,
+             {duck.plain_decimal('value')} AS value_num
+      FROM leads WHERE {_clean_sql()})
+"""
+
+
+def _valued_sql() -> str:
+    return f"""
+WITH s AS ({_scored_sql()}),
+m AS (SELECT coalesce(avg(value_aed) FILTER (WHERE stage = 'won'), 0) AS mean_won FROM s),
+v AS (SELECT s.*, CAST(value_aed IS NULL AS INTEGER) AS is_estimated,
+             coalesce(value_aed, m.mean_won) AS value_filled FROM s, m)
+"""
+
+
+def _build_lead_stage_scores_sql() -> str:
+    return f"""
+SELECT row_seq, stage, CAST(funnel_rank AS INTEGER) AS funnel_rank, probability, source, conflict, leakage
+FROM ({_scored_sql()})
+"""
+
+
+def _build_won_value_imputation_sql() -> str:
+    return _valued_sql() + """
+SELECT row_seq, country_c, value_num, value_aed, is_estimated, value_filled FROM v
+"""
+
+
+def _build_sales_forecast_sql() -> str:
+    from souqline.plans import duck
+    pipeline = duck.in_list(PIPELINE_STAGES)
+    return _valued_sql() + f"""
+SELECT strftime(d, '%Y-%m') AS month, agent_c AS agent, CAST(count(*) AS BIGINT) AS leads,
+       {duck.count_if("stage = 'won'")} AS won,
+       coalesce(sum(value_filled) FILTER (WHERE stage = 'won'), 0.0) AS won_revenue,
+       coalesce(sum(value_filled * probability) FILTER (WHERE stage IN {pipeline}), 0.0)
+         AS weighted_forecast,
+       coalesce(sum(value_filled) FILTER (WHERE stage = 'cold'), 0.0) AS leakage
+FROM (SELECT *, {duck.read_date('date')} AS d,
+             upper({duck.trim(f"regexp_replace(agent, '{duck.WS}+', ' ', 'g')")}) AS agent_c FROM v)
+WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def _build_dim_agent_sql() -> str:
+    from souqline.plans import duck
+    name = f"upper({duck.trim(f'regexp_replace(agent, {chr(39)}{duck.WS}+{chr(39)}, {chr(39)} {chr(39)}, {chr(39)}g{chr(39)})')})"
+    return f"""
+SELECT a.agent_name, CAST(row_number() OVER (ORDER BY first_seen, a.agent_name) AS BIGINT) AS agent_id,
+       CASE WHEN r.resign_date IS NOT NULL THEN 'Resigned' ELSE 'Active' END AS employment_status,
+       r.resign_date, r.bdm_name, r.team, CAST(r.monthly_salary AS VARCHAR) AS monthly_salary,
+       CAST(r.joining_date AS VARCHAR) AS joining_date
+FROM (SELECT {name} AS agent_name, min(row_seq) AS first_seen FROM leads WHERE {_clean_sql()}
+      GROUP BY 1) a
+LEFT JOIN agent_roster r ON r.agent = a.agent_name
+"""
+
+
+def _build_dim_product_sql() -> str:
+    from souqline.plans import duck
+
+    def n(c):
+        return f"upper({duck.trim(f'regexp_replace({c}, {chr(39)}{duck.WS}+{chr(39)}, {chr(39)} {chr(39)}, {chr(39)}g{chr(39)})')})"
+
+    return f"""
+WITH p AS (
+  SELECT {n('product_1')} AS product FROM leads WHERE {_clean_sql()}
+  UNION SELECT {n('product_2')} FROM leads WHERE {_clean_sql()}
+  UNION SELECT {n('product_1')} FROM dispatch UNION SELECT {n('product_2')} FROM dispatch
+), v AS (
+  SELECT {n('product')} AS product, min(vendor) AS vendor FROM product_vendors GROUP BY 1
+)
+SELECT p.product, CAST(row_number() OVER (ORDER BY p.product) AS BIGINT) AS product_id,
+       v.vendor
+FROM p LEFT JOIN v USING (product) WHERE p.product IS NOT NULL AND p.product <> ''
+"""
+
+
+def _build_executive_kpis_sql() -> str:
+    from souqline.plans import duck
+    pipeline = duck.in_list(PIPELINE_STAGES)
+    return _valued_sql() + f""",
+f AS ({FACT_DISPATCH_SQL}),
+pairs AS (
+  SELECT f.dispatch_date - {duck.read_date('v.date')} AS d
+  FROM v JOIN f ON upper({duck.trim('v.ref_no')}) = upper(f.em_number)
+  WHERE upper(f.em_number) <> ''
+)
+SELECT coalesce((SELECT sum(value_filled) FROM v WHERE stage = 'won'), 0.0) AS won_revenue,
+       coalesce((SELECT sum(value_filled * probability) FROM v WHERE stage IN {pipeline}), 0.0)
+         AS weighted_forecast,
+       coalesce((SELECT sum(value_filled) FROM v WHERE stage = 'cold'), 0.0) AS leakage,
+       (SELECT CAST(count(*) AS BIGINT) FROM v WHERE conflict = 1) AS conflicts,
+       (SELECT CAST(count(*) AS BIGINT) FROM f WHERE rto_flag = 1) AS rto_orders,
+       (SELECT CAST(count(*) AS BIGINT) FROM f WHERE is_cod_unpaid = 1) AS unpaid_orders,
+       (SELECT avg(days_in_transit) FROM f) AS avg_days_in_transit,
+       (SELECT avg(days_delivered_to_closed) FROM f) AS avg_days_delivered_to_closed,
+       (SELECT CAST(avg(d) AS DOUBLE) FROM pairs) AS avg_days_to_ship
+"""
+
+
+LEAD_STAGE_SCORES_SQL = _build_lead_stage_scores_sql()
+WON_VALUE_IMPUTATION_SQL = _build_won_value_imputation_sql()
+SALES_FORECAST_SQL = _build_sales_forecast_sql()
+DIM_AGENT_SQL = _build_dim_agent_sql()
+DIM_PRODUCT_SQL = _build_dim_product_sql()
+EXECUTIVE_KPIS_SQL = _build_executive_kpis_sql()

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from souqline.plans import calls, crm, leads, logistics, warehouse
+from souqline.plans import calls, crm, leads, logistics, scorecard, tracking, warehouse
 
 CASES = [
     (leads, "daily_lead_report"), (leads, "lead_report_by_date"), (leads, "team_dashboard"),
@@ -42,6 +42,21 @@ CASES = [
     (logistics, "fill_missing_country"),
     (logistics, "conform_orders"),
     (logistics, "validated_manifests"),
+    (crm, "crm_owner_mismatch"),
+    (crm, "crm_remarks_update"),
+    (crm, "assign_leads"),
+    (calls, "missing_leads"),
+    (calls, "conform_calls"),
+    (calls, "call_lead_audit"),
+    (warehouse, "lead_stage_scores"),
+    (warehouse, "won_value_imputation"),
+    (warehouse, "sales_forecast"),
+    (warehouse, "dim_agent"),
+    (warehouse, "dim_product"),
+    (warehouse, "executive_kpis"),
+    (tracking, "land_waybills"),
+    (leads, "lead_business_day"),
+    (scorecard, "agent_scorecard"),
 ]
 
 
