@@ -56,8 +56,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
                     .distinct().checkpoint())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        diff = (nxt.withColumn("_n", F.lit(True))
+                   .join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full_outer")
+                   .filter(F.col("_n").isNull() | F.col("_c").isNull()))
+        changed = diff.limit(1).count()
         current = nxt
         if changed == 0:
             break

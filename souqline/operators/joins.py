@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table shipped to every executor.  Rosters, vendor lists and
-# route tables are far below it; anything bigger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest lookup table shipped to every executor, by Catalyst's size estimate.
+# Rosters, vendor lists and route tables are far below it; anything bigger is
+# joined by shuffle.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``df`` (no job runs).
 
-    The count runs on the lookup table only.  Beyond the limit Spark plans a
-    shuffle join (sort-merge, or AQE's runtime choice), so the broadcast never
-    grows with the data.
+    For scans, filters, projections and aggregates it is an upper bound: it
+    starts from the files' size and never shrinks below what could remain.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = stats.sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``.
+
+    Beyond the limit Spark plans a shuffle join (sort-merge, or AQE's runtime
+    choice), so what is broadcast never grows with the data.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def unique_lookup(df: DataFrame, key: str, value: str) -> DataFrame:

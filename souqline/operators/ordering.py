@@ -49,27 +49,27 @@ def fill_down_up(df: DataFrame, value_col: str, partition_cols: list[str],
 
     w_prev = (Window.partitionBy(*local_keys).orderBy(order_col)
                     .rowsBetween(Window.unboundedPreceding, -1))
-    w_next = (Window.partitionBy(*local_keys).orderBy(order_col)
-                    .rowsBetween(1, Window.unboundedFollowing))
+    # "Nearest later value" is the nearest earlier value in descending order:
+    # frames that end at the current row are evaluated incrementally, while a
+    # frame running to the end of the partition would be rescanned per row.
+    w_next = (Window.partitionBy(*local_keys).orderBy(F.col(order_col).desc())
+                    .rowsBetween(Window.unboundedPreceding, -1))
     local = (keyed.withColumn("_prev", F.last("_val", ignorenulls=True).over(w_prev))
-                  .withColumn("_next", F.first("_val", ignorenulls=True).over(w_next)))
-
-    summary = (keyed.filter(F.col("_val").isNotNull())
-                    .groupBy(*local_keys)
-                    .agg(F.max_by("_val", order_col).alias("_chunk_last"),
-                         F.min_by("_val", order_col).alias("_chunk_first")))
-    # Every chunk (with or without values) takes its carries from the nearest
-    # chunks on either side that hold a value.
-    chunk_list = keyed.select(*local_keys).distinct()
-    all_chunks = chunk_list.join(summary, local_keys, "left")
+                  .withColumn("_next", F.last("_val", ignorenulls=True).over(w_next)))
+
+    # One summary row per chunk (chunks without values included): its last and
+    # first value; the carries come from the nearest such chunks on each side.
+    picked = F.when(F.col("_val").isNotNull(), F.struct(F.col(order_col), F.col("_val")))
+    summary = keyed.groupBy(*local_keys).agg(F.max(picked).alias("_last"),
+                                             F.min(picked).alias("_first"))
     wa_prev = (Window.partitionBy(*partition_cols).orderBy("_chunk")
                      .rowsBetween(Window.unboundedPreceding, -1))
-    wa_next = (Window.partitionBy(*partition_cols).orderBy("_chunk")
-                     .rowsBetween(1, Window.unboundedFollowing))
-    all_chunks = all_chunks.select(
+    wa_next = (Window.partitionBy(*partition_cols).orderBy(F.col("_chunk").desc())
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    all_chunks = summary.select(
         *local_keys,
-        F.last("_chunk_last", ignorenulls=True).over(wa_prev).alias("_carry_prev"),
-        F.first("_chunk_first", ignorenulls=True).over(wa_next).alias("_carry_next"))
+        F.last(F.col("_last._val"), ignorenulls=True).over(wa_prev).alias("_carry_prev"),
+        F.last(F.col("_first._val"), ignorenulls=True).over(wa_next).alias("_carry_next"))
 
     filled = local.join(all_chunks, local_keys, "left")
     out = F.coalesce(F.col("_val"), F.col("_prev"), F.col("_carry_prev"),
