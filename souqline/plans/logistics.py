@@ -417,29 +417,47 @@ def fuzzy_vendor_match(spark: SparkSession, root: str) -> DataFrame:
     return product_vendor_matches(t.order_list, t.product_vendors)
 
 
-def manifest_routes(orders: DataFrame, vendors: DataFrame) -> DataFrame:
-    """(row_seq, manifest, em_number) for every courier manifest a ready order goes to."""
-    ready = ready_orders(orders).select(
-        "row_seq", F.col("tab").alias("country"), norm("delivery_agent").alias("_courier"),
-        norm("product1").alias("product"), trim_ws("em_number").alias("em_number"))
+def _routes_of(ready: DataFrame, vendors: DataFrame) -> DataFrame:
+    """``ready`` with a ``manifest`` column, one row per manifest an order goes to.
+
+    KSA, Qatar and Bahrain orders are routed by column values; UAE orders
+    join the fuzzy matches of their product (one row per matching vendor).
+    Orders that reach no manifest are dropped.
+    """
     courier = F.col("_courier")
     ksa = None
     for name, manifest in KSA_MANIFESTS:
         ksa = (F.when(courier == name, F.lit(manifest)) if ksa is None
                else ksa.when(courier == name, F.lit(manifest)))
-    fixed = (ready.withColumn("manifest",
-                              F.when(F.col("country") == "KSA", ksa)
-                               .when(F.col("country") == "QATAR", F.lit("QATAR_FALCON"))
-                               .when(F.col("country") == "BAHRAIN", F.lit("BAHRAIN_FALCON")))
-                  .filter(F.col("manifest").isNotNull())
-                  .select("row_seq", "manifest", "em_number"))
-    matches = (product_vendor_matches(orders, vendors)
-               .filter(F.col("vendor").isin(*UAE_MANIFEST_VENDORS))
+    catalogue = vendors.select(norm("product").alias("entry"), "vendor").filter(
+        F.col("vendor").isin(*UAE_MANIFEST_VENDORS))
+    uae_products = ready.filter(F.col("country") == "UAE").select("product")
+    matches = (fuzzy_catalog_match(uae_products, "product", catalogue, "entry", "vendor")
                .select("product", F.concat(F.lit("UAE_"), F.regexp_replace("vendor", " ", "_"))
-                       .alias("manifest")))
-    uae = (ready.filter(F.col("country") == "UAE").join(matches, "product")
-                .select("row_seq", "manifest", "em_number"))
-    return fixed.unionByName(uae)
+                       .alias("_vendor_manifest")))
+    routed = ready.join(matches, "product", "left").withColumn(
+        "manifest",
+        F.when(F.col("country") == "KSA", ksa)
+         .when(F.col("country") == "QATAR", F.lit("QATAR_FALCON"))
+         .when(F.col("country") == "BAHRAIN", F.lit("BAHRAIN_FALCON"))
+         .when(F.col("country") == "UAE", F.col("_vendor_manifest")))
+    return routed.filter(F.col("manifest").isNotNull()).drop("_vendor_manifest")
+
+
+def _ready_frame(orders: DataFrame) -> DataFrame:
+    return ready_orders(orders).select(
+        "row_seq", F.col("tab").alias("country"), norm("delivery_agent").alias("_courier"),
+        norm("product1").alias("product"), trim_ws("em_number").alias("em_number"))
+
+
+def manifest_routes(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """(row_seq, manifest, em_number) for every courier manifest a ready order goes to.
+
+    A product matches a vendor exactly as ``fuzzy_vendor_match`` decides;
+    only the ready UAE orders' distinct products are scored, against the
+    catalogues of the vendors that have a manifest.
+    """
+    return _routes_of(_ready_frame(orders), vendors).select("row_seq", "manifest", "em_number")
 
 
 def manifest_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -448,8 +466,11 @@ def manifest_routing(spark: SparkSession, root: str) -> DataFrame:
     return manifest_routes(t.order_list, t.product_vendors)
 
 
-def contact_numbers(orders: DataFrame) -> DataFrame:
-    """Courier contact number per order: avoid Indian first numbers, cut the local part."""
+def contact_numbers(orders: DataFrame, keep: bool = False) -> DataFrame:
+    """Courier contact number per order: avoid Indian first numbers, cut the local part.
+
+    With ``keep`` the order's own columns are kept beside the contact.
+    """
     country = F.col("tab")
     n1, n2 = F.col("number1"), F.col("number2")
     swap1 = is_indian(n1)
@@ -461,6 +482,8 @@ def contact_numbers(orders: DataFrame) -> DataFrame:
     fallback = (F.when(q.isNull() | F.lower(q).isin("nan", "none", ""), F.lit(""))
                  .otherwise(trim_ws(q)))
     contact = F.coalesce(local_part(p, country), local_part(q, country), fallback)
+    if keep:
+        return orders.withColumn("contact", contact)
     return orders.select("row_seq", a.alias("number1_out"), b.alias("number2_out"),
                          contact.alias("contact"))
 
@@ -499,16 +522,19 @@ def manifest_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     The first product of an order is its first line.  A second product adds a
     line right after it holding that product, the order total and the
     remarks, with every other field blank (the courier sheets' convention; the
-    total is repeated, so manifest amounts are never summed).
+    total is repeated, so manifest amounts are never summed).  Routing and
+    lines come from the same ready-order frame.
     """
-    routes = manifest_routes(orders, vendors).select("row_seq", "manifest")
-    contacts = contact_numbers(orders).select("row_seq", "contact")
-    base = (ready_orders(orders)
-            .select("row_seq", trim_ws("em_number").alias("em_number"), "name",
-                    "state_city", "address", trim_ws("product1").alias("product1"),
-                    trim_ws("product2").alias("product2"), "qty", "qty2", "total",
-                    "payment_method", "remarks")
-            .join(contacts, "row_seq"))
+    ready = (contact_numbers(ready_orders(orders).select(
+                 "row_seq", "tab", "number1", "number2", "delivery_agent", "product1",
+                 "em_number", "name", "state_city", "address", "product2", "qty", "qty2",
+                 "total", "payment_method", "remarks"),
+                 keep=True)
+             .select("row_seq", F.col("tab").alias("country"),
+                     norm("delivery_agent").alias("_courier"), norm("product1").alias("product"),
+                     trim_ws("em_number").alias("em_number"), "name", "state_city", "address",
+                     trim_ws("product1").alias("product1"), trim_ws("product2").alias("product2"),
+                     "qty", "qty2", "total", "payment_method", "remarks", "contact"))
     first = F.struct(F.lit(1).alias("line_no"), F.col("em_number"), F.col("name"),
                      F.col("contact"), F.col("state_city"), F.col("address"),
                      F.col("product1").alias("product"), F.col("qty"), F.col("total"),
@@ -520,9 +546,9 @@ def manifest_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
                       F.col("total"), F.lit("").alias("payment_method"), F.col("remarks"))
     has_second = F.coalesce(F.col("product2") != "", F.lit(False))
     lines = F.when(has_second, F.array(first, second)).otherwise(F.array(first))
-    return (base.join(routes, "row_seq")
-                .select("manifest", "row_seq", F.inline(lines))
-                .select("manifest", "row_seq", "line_no", *MANIFEST_FIELDS))
+    return (_routes_of(ready, vendors)
+                 .select("manifest", "row_seq", F.inline(lines))
+                 .select("manifest", "row_seq", "line_no", *MANIFEST_FIELDS))
 
 
 def courier_manifests(spark: SparkSession, root: str) -> DataFrame:

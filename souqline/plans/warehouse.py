@@ -193,6 +193,22 @@ def won_not_dispatched(spark: SparkSession, root: str) -> DataFrame:
     return won_not_dispatched_rows(t.leads, t.dispatch)
 
 
+def one_row(*parts: DataFrame) -> DataFrame:
+    """Put several one-row results side by side without a join.
+
+    Each part is padded with nulls for the other parts' columns, the parts are
+    stacked, and one global ``max`` per column keeps the single non-null value.
+    """
+    fields = [f for p in parts for f in p.schema.fields]
+    padded = [p.select(*[F.col(f.name) if f.name in p.columns
+                         else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+              for p in parts]
+    stacked = padded[0]
+    for p in padded[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.agg(*[F.max(f.name).alias(f.name) for f in fields])
+
+
 # ---------------------------------------------------------------------------
 # Dispatch fact
 # ---------------------------------------------------------------------------
@@ -316,13 +332,8 @@ def kpi_table(leads: DataFrame, dispatch: DataFrame) -> DataFrame:
     ship = pairs.agg(
         (F.sum(F.col("_a") * F.col("_sb") - F.col("_b") * F.col("_sa"))
          / F.sum(F.col("_a") * F.col("_b"))).alias("avg_days_to_ship"))
-    one = F.lit(1)
-    return (money.withColumn("_k", one)
-            .join(outcomes.withColumn("_k", one), "_k")
-            .join(ship.withColumn("_k", one), "_k")
-            .select("won_revenue", "weighted_forecast", "leakage", "conflicts", "rto_orders",
-                    "unpaid_orders", "avg_days_in_transit", "avg_days_delivered_to_closed",
-                    F.col("avg_days_to_ship").cast("double").alias("avg_days_to_ship")))
+    return one_row(money, outcomes, ship.select(
+        F.col("avg_days_to_ship").cast("double").alias("avg_days_to_ship")))
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -355,9 +366,7 @@ def phone_quality_table(leads: DataFrame, samples: int = 10) -> DataFrame:
 
     rescued = first_rows(F.col("_clean").isNotNull() & raw.rlike("[A-Za-z]"), "rescued")
     cleared = first_rows(unusable, "cleared")
-    one = F.lit(1)
-    return (counts.withColumn("_k", one).join(rescued.withColumn("_k", one), "_k")
-                  .join(cleared.withColumn("_k", one), "_k").drop("_k"))
+    return one_row(counts, rescued, cleared)
 
 
 def phone_quality(spark: SparkSession, root: str) -> DataFrame:
