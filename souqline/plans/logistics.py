@@ -40,6 +40,8 @@ UNKNOWN_VENDOR = "UNKNOWN VENDOR"
 UAE_MANIFEST_VENDORS = ("NOIR ATELIER", "OUD HOUSE", "SCENT ROYALE", "DESERT BLOOM", "MUSK LANE")
 KSA_MANIFESTS = (("DUNELINK", "KSA_DUNELINK"), ("CAMELEX", "KSA_CAMELEX"),
                  ("FALCON KSA", "KSA_FALCON"))
+ALL_MANIFESTS = (*[m for _, m in KSA_MANIFESTS], "QATAR_FALCON", "BAHRAIN_FALCON",
+                 *["UAE_" + v.replace(" ", "_") for v in UAE_MANIFEST_VENDORS])
 
 
 def _slug(text: str) -> str:
@@ -516,7 +518,7 @@ MANIFEST_FIELDS = ("em_number", "name", "contact", "state_city", "address", "pro
                    "qty", "total", "payment_method", "remarks")
 
 
-def manifest_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+def manifest_lines(orders: DataFrame, vendors: DataFrame, full: bool = False) -> DataFrame:
     """Manifest lines of ready orders, each in its courier manifest.
 
     The first product of an order is its first line.  A second product adds a
@@ -528,13 +530,15 @@ def manifest_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     ready = (contact_numbers(ready_orders(orders).select(
                  "row_seq", "tab", "number1", "number2", "delivery_agent", "product1",
                  "em_number", "name", "state_city", "address", "product2", "qty", "qty2",
-                 "total", "payment_method", "remarks"),
+                 "total", "payment_method", "remarks", "zone", "wilayat", "national_code"),
                  keep=True)
              .select("row_seq", F.col("tab").alias("country"),
                      norm("delivery_agent").alias("_courier"), norm("product1").alias("product"),
                      trim_ws("em_number").alias("em_number"), "name", "state_city", "address",
                      trim_ws("product1").alias("product1"), trim_ws("product2").alias("product2"),
-                     "qty", "qty2", "total", "payment_method", "remarks", "contact"))
+                     "qty", "qty2", "total", "payment_method", "remarks", "contact",
+                     "number2", "zone", "wilayat", "national_code",
+                     F.col("delivery_agent").alias("courier_raw")))
     first = F.struct(F.lit(1).alias("line_no"), F.col("em_number"), F.col("name"),
                      F.col("contact"), F.col("state_city"), F.col("address"),
                      F.col("product1").alias("product"), F.col("qty"), F.col("total"),
@@ -544,11 +548,21 @@ def manifest_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
                       F.lit("").alias("state_city"), F.lit("").alias("address"),
                       F.col("product2").alias("product"), F.col("qty2").alias("qty"),
                       F.col("total"), F.lit("").alias("payment_method"), F.col("remarks"))
+    if full:
+        extra_first = [F.col("country"), F.col("number2"), F.col("courier_raw").alias("courier"),
+                       F.col("national_code"), F.col("zone"), F.col("wilayat")]
+        extra_second = [F.lit("").alias(n) for n in ("country", "number2", "courier",
+                                                      "national_code", "zone", "wilayat")]
+        first = F.struct(*[first[f] .alias(f) for f in ("line_no", *MANIFEST_FIELDS)],
+                         *extra_first)
+        second = F.struct(*[second[f].alias(f) for f in ("line_no", *MANIFEST_FIELDS)],
+                          *extra_second)
     has_second = F.coalesce(F.col("product2") != "", F.lit(False))
     lines = F.when(has_second, F.array(first, second)).otherwise(F.array(first))
-    return (_routes_of(ready, vendors)
-                 .select("manifest", "row_seq", F.inline(lines))
-                 .select("manifest", "row_seq", "line_no", *MANIFEST_FIELDS))
+    out = _routes_of(ready, vendors).select("manifest", "row_seq", F.inline(lines))
+    if full:
+        return out
+    return out.select("manifest", "row_seq", "line_no", *MANIFEST_FIELDS)
 
 
 def courier_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -557,12 +571,94 @@ def courier_manifests(spark: SparkSession, root: str) -> DataFrame:
     return manifest_lines(t.order_list, t.product_vendors).orderBy("manifest", "row_seq", "line_no")
 
 
-def write_courier_manifests(spark: SparkSession, root: str, out: str) -> None:
-    """Write one manifest per courier, replacing the previous one; lines keep their order."""
-    from souqline.sources.sinks import write_routed
-    lines = manifest_lines(Tables(spark, root).order_list, Tables(spark, root).product_vendors)
-    write_routed(lines.withColumnRenamed("manifest", "route")
-                      .sortWithinPartitions("route", "row_seq", "line_no"), out)
+# Upload layouts of the courier manifests: output header and the manifest-line
+# field it takes, or a constant.  KSA couriers share one layout, the UAE
+# vendors' courier another, and the Qatar and Bahrain courier a third that also
+# carries the sales source and price list it was told to use.
+KSA_LAYOUT = (
+    ("Shipment Reference", "em_number"), ("Customer Country", "country"),
+    ("Customer Name", "name"), ("Contact Number", "contact"), ("Complete Address", "address"),
+    ("Customer City", "state_city"), ("COD Amount", "total"), ("Email", ""),
+    ("Description/Content", "product"), ("Branded", "NO"), ("Location Cordinates", ""),
+    ("Whatsapp Number", "number2"), ("Insurance", "NO"), ("Deliver Service", "courier"),
+    ("Warehouse Location", ""), ("National Address", "national_code"), ("Remarks", "remarks"),
+)
+UAE_LAYOUT = (
+    ("CUSTOMER_NAME", "name"), ("MOBILE_NO", "contact"), ("LANDLINE_NO", "number2"),
+    ("ADDRESS_1", "address"), ("ADDRESS_2", ""), ("ADDRESS_3", ""), ("FLAT/VILLA_NO", ""),
+    ("DELIVERY_CITY", "state_city"), ("COD_AMOUNT", "total"), ("PRODUCT", "product"),
+    ("QTY", "qty"), ("REFERENCE_NO", "em_number"), ("OTHER_REMARKS", "remarks"),
+)
+GULF_LAYOUT = (
+    ("client_order_ref", "em_number"), ("customer_name", "name"), ("partner_id", "contact"),
+    ("whatsapp_no", "number2"), ("source_id", "@source"), ("Pricelist Name", "@price_list"),
+    ("street_no", "address"), ("building_no", ""), ("zone_id (governarate)", "zone"),
+    ("wilayat_id", "wilayat"), ("city_id", "state_city"), ("order_line/product_id", "product"),
+    ("order_line/product_uom", "qty"), ("order_line/price_unit", "total"),
+    ("order_line/product_uom_qty remarks", "remarks"),
+)
+LINE_FIELDS = ("em_number", "country", "name", "contact", "number2", "address", "state_city",
+               "total", "product", "qty", "courier", "national_code", "remarks", "zone",
+               "wilayat")
+
+
+def manifest_layout_for(manifest: str) -> tuple:
+    if manifest.startswith("KSA_"):
+        return KSA_LAYOUT
+    if manifest.startswith("UAE_"):
+        return UAE_LAYOUT
+    return GULF_LAYOUT
+
+
+def layout_rows(lines: DataFrame, layout: tuple, constants: dict[str, str]) -> DataFrame:
+    """Manifest lines projected onto a courier layout.
+
+    A field name takes the line's value; ``@name`` takes a caller constant on
+    an order's first line and '' on its second; anything else is a literal.
+    """
+    from souqline.operators.conform import project_template
+    template = []
+    for header, source in layout:
+        if source in LINE_FIELDS:
+            template.append((header, F.coalesce(F.col(source).cast("string"), F.lit(""))))
+        elif source.startswith("@"):
+            value = constants.get(source[1:], "")
+            template.append((header, F.when(F.col("line_no") == 1, F.lit(value))
+                                      .otherwise(F.lit(""))))
+        else:
+            template.append((header, F.when(F.col("line_no") == 1, F.lit(source))
+                                      .otherwise(F.lit(""))))
+    return project_template(lines, [("manifest", "manifest"), ("row_seq", "row_seq"),
+                                    ("line_no", "line_no"), *template])
+
+
+def write_courier_manifests(spark: SparkSession, root: str, out: str,
+                            constants: dict[str, dict[str, str]] | None = None) -> None:
+    """Write each manifest in its courier's layout, replacing the previous one.
+
+    ``constants`` gives per-manifest values for layout constants (the sales
+    source and price list of the Qatar and Bahrain manifests).  Lines keep
+    their order: an order's second line follows its first.
+    """
+    import os
+    from functools import reduce
+    t = Tables(spark, root)
+    lines = manifest_lines(t.order_list, t.product_vendors, full=True).persist()
+    try:
+        for label, layout in (("ksa", KSA_LAYOUT), ("uae", UAE_LAYOUT), ("gulf", GULF_LAYOUT)):
+            names = [m for m in ALL_MANIFESTS if manifest_layout_for(m) is layout]
+            parts = [layout_rows(lines.filter(F.col("manifest") == name), layout,
+                                 (constants or {}).get(name, {})) for name in names]
+            rows = reduce(DataFrame.unionByName, parts)
+            # Range partitions keep each manifest's lines in order across its
+            # part files, so no manifest has to pass through a single task.
+            (rows.repartitionByRange("manifest", "row_seq", "line_no")
+                 .sortWithinPartitions("manifest", "row_seq", "line_no")
+                 .drop("row_seq", "line_no")
+                 .write.mode("overwrite").option("header", "true")
+                 .partitionBy("manifest").csv(os.path.join(out, label)))
+    finally:
+        lines.unpersist()
 
 
 # ---------------------------------------------------------------------------
