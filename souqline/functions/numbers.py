@@ -73,3 +73,12 @@ def count_if(cond: Column) -> Column:
 
 def sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value).otherwise(F.lit(0)))
+
+
+def row_sum(df_columns: list[str], cols: list[str]) -> Column:
+    """Sum of whichever listed columns exist in the frame, nulls as 0."""
+    present = [c for c in cols if c in df_columns]
+    total = F.lit(0)
+    for c in present:
+        total = total + F.coalesce(F.col(c), F.lit(0))
+    return total

@@ -1,0 +1,136 @@
+"""Aggregation building blocks: counts, pivots, roll-ups and imputation.
+
+Every operator is one ``groupBy``/``agg`` (Spark runs it as partial and final
+aggregates, so a hot key is combined map-side) or a join of pre-aggregated
+results; none gathers a group's rows in one place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from souqline.functions.dates import week_of_month
+
+
+def group_totals(df: DataFrame, keys: list[str], measures: Iterable[str] = ()) -> DataFrame:
+    """Row count plus non-null count and sum of each measure, per group.
+
+    Rows with a null key are dropped; '' is a real key.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for m in measures:
+        aggs += [F.count(m).alias(f"{m}_count"), F.sum(m).alias(f"{m}_sum")]
+    return df.dropna(subset=keys).groupBy(*keys).agg(*aggs)
+
+
+def conditional_counts(df: DataFrame, keys: list[str], predicates: Mapping[str, Column]) -> DataFrame:
+    """Several named counts of rows meeting a condition, in one aggregate."""
+    return df.groupBy(*keys).agg(*[F.count_if(p).cast("bigint").alias(n)
+                                   for n, p in predicates.items()])
+
+
+def status_measures(df: DataFrame, keys: list[str], status: str, amount: str,
+                    statuses: Mapping[str, str]) -> DataFrame:
+    """Orders and revenue overall and for each chosen status, in one pass."""
+    s, a = F.col(status), F.col(amount)
+    aggs = [F.count(F.lit(1)).alias("total_orders"),
+            F.coalesce(F.sum(a), F.lit(0)).alias("total_revenue")]
+    for name, value in statuses.items():
+        aggs += [F.count_if(s == value).cast("bigint").alias(f"{name}_orders"),
+                 F.sum(F.when(s == value, a).otherwise(F.lit(0))).alias(f"{name}_revenue")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def pivot_counts(df: DataFrame, keys: list[str], col: str, values: Mapping[str, str],
+                 total: str | None = "total") -> DataFrame:
+    """Crosstab over a fixed, ordered list of values, 0 where empty.
+
+    ``values`` maps output column to value; unlisted values count only in the
+    total.  Written as ``count_if`` columns, so no pivot job or null fill is needed.
+    """
+    c = F.col(col)
+    aggs = [F.count(F.lit(1)).alias(total)] if total else []
+    aggs += [F.count_if(c == v).cast("bigint").alias(n) for n, v in values.items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def pivot_dynamic(df: DataFrame, keys: list[str], col: str, max_values: int = 1000) -> DataFrame:
+    """Crosstab whose columns are the values found (missing cells 0).
+
+    Spark finds the distinct values first (one small job, at most
+    ``max_values``); beyond that the long form ``(keys, value, count)`` should
+    be used instead.
+    """
+    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        raise ValueError(f"{col} has more than {max_values} values; use the long form")
+    return df.groupBy(*keys).pivot(col, sorted(v for v in values if v is not None)).count().fillna(0)
+
+
+def multi_pivot(df: DataFrame, keys: list[str], dimensions: Mapping[str, Mapping[str, str]],
+                total: str = "total") -> DataFrame:
+    """Several crosstabs side by side (e.g. status, language, call status) in one aggregate."""
+    aggs = [F.count(F.lit(1)).alias(total)]
+    for col, values in dimensions.items():
+        aggs += [F.count_if(F.col(col) == v).cast("bigint").alias(n) for n, v in values.items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def weekly_rollup(daily: DataFrame, keys: list[str], measures: Iterable[str],
+                  date_col: str = "date", merge_months: bool = False) -> DataFrame:
+    """Daily measures summed per week of month (``WEEK n``) and key, with the dates seen.
+
+    Weeks of different months stay apart unless ``merge_months`` is set.
+    """
+    measures = list(measures)
+    rows = daily.withColumn("week", week_of_month(date_col))
+    group = ["week", *keys] if merge_months else \
+        [F.date_format(date_col, "yyyy-MM").alias("month"), "week", *keys]
+    agg = rows.groupBy(*group).agg(F.min(date_col).alias("_first"), F.max(date_col).alias("_last"),
+                                   *[F.sum(m).alias(m) for m in measures])
+    return agg.withColumn("date_range", F.concat(F.date_format("_first", "dd/MM"), F.lit(" - "),
+                                                 F.date_format("_last", "dd/MM"))) \
+              .drop("_first", "_last")
+
+
+def impute_mean(df: DataFrame, col: str, where: Column, out_col: str | None = None) -> DataFrame:
+    """Fill nulls of ``col`` with its mean over the rows meeting ``where`` (0 if none).
+
+    The mean is one scalar aggregate read once; ``is_estimated`` marks filled rows.
+    """
+    mean = df.filter(where).agg(F.avg(col)).first()[0]
+    mean = float(mean) if mean is not None else 0.0
+    return (df.withColumn("is_estimated", F.col(col).isNull().cast("int"))
+              .withColumn(out_col or col, F.coalesce(F.col(col), F.lit(mean))))
+
+
+def group_distinct_count(df: DataFrame, keys: list[str], col: str, out_col: str) -> DataFrame:
+    """Put on each row the number of distinct non-null ``col`` values of its group.
+
+    Aggregated per group and joined back, so a large group is counted with
+    partial aggregates rather than held in one window partition.
+    """
+    counts = df.groupBy(*keys).agg(F.countDistinct(col).alias(out_col))
+    return df.join(counts, keys, "left")
+
+
+def sample_rows(df: DataFrame, where: Column, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` matching rows in a stated order (a top-n, not a sample)."""
+    return df.filter(where).orderBy(*order_by).limit(n)
+
+
+def update_from(target: DataFrame, source: DataFrame, key: str, col: str,
+                order_col: str) -> DataFrame:
+    """Overwrite ``col`` of target rows whose key appears in ``source``.
+
+    The last source row by ``order_col`` wins; other target rows keep their
+    value, and nothing is inserted or removed.
+    """
+    latest = (source.groupBy(key).agg(F.max_by(col, order_col).alias("_new"))
+                    .withColumn("_hit", F.lit(True)))
+    joined = target.join(latest, key, "left")
+    return joined.withColumn(col, F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(col))) \
+                 .drop("_new", "_hit")

@@ -655,7 +655,7 @@ def write_courier_manifests(spark: SparkSession, root: str, out: str,
             (rows.repartitionByRange("manifest", "row_seq", "line_no")
                  .sortWithinPartitions("manifest", "row_seq", "line_no")
                  .drop("row_seq", "line_no")
-                 .write.mode("overwrite").option("header", "true")
+                 .write.mode("overwrite").option("header", "true").option("escape", '"')
                  .partitionBy("manifest").csv(os.path.join(out, label)))
     finally:
         lines.unpersist()

@@ -67,4 +67,4 @@ def append_partitions(df: DataFrame, path: str, partition_cols: list[str],
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Export a report as CSV with a header row, optionally in a stated order."""
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)

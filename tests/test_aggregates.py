@@ -1,0 +1,67 @@
+"""Aggregation building blocks on small made-up rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from souqline.operators import aggregates as agg
+
+
+def test_group_totals_drop_null_keys(spark):
+    df = spark.createDataFrame([("A", 1), ("A", None), ("", 2), (None, 5)], "k string, v int")
+    got = {r.k: (r.rows, r.v_count, r.v_sum) for r in agg.group_totals(df, ["k"], ["v"]).collect()}
+    assert got == {"A": (2, 1, 1), "": (1, 1, 2)}
+
+
+def test_counts_pivots_and_measures(spark):
+    df = spark.createDataFrame([("A", "WON", 100), ("A", "COLD", 0), ("B", "WON", 50),
+                                ("B", "OTHER", 10)], "agent string, s string, amt int")
+    fixed = {r.agent: (r.total, r.won, r.cold) for r in
+             agg.pivot_counts(df, ["agent"], "s", {"won": "WON", "cold": "COLD"}).collect()}
+    assert fixed == {"A": (2, 1, 1), "B": (2, 1, 0)}
+    dyn = {r.agent: (r.COLD, r.OTHER, r.WON) for r in agg.pivot_dynamic(df, ["agent"], "s").collect()}
+    assert dyn == {"A": (1, 0, 1), "B": (0, 1, 1)}
+    cond = {r.agent: r.big for r in
+            agg.conditional_counts(df, ["agent"], {"big": F.col("amt") > 20}).collect()}
+    assert cond == {"A": 1, "B": 1}
+    sm = {r.agent: (r.total_orders, r.total_revenue, r.won_orders, r.won_revenue) for r in
+          agg.status_measures(df, ["agent"], "s", "amt", {"won": "WON"}).collect()}
+    assert sm == {"A": (2, 100, 1, 100), "B": (2, 60, 1, 50)}
+    mp = agg.multi_pivot(df, ["agent"], {"s": {"won": "WON"}, "agent": {"is_a": "A"}}).collect()
+    assert {r.agent: (r.total, r.won, r.is_a) for r in mp} == {"A": (2, 1, 2), "B": (2, 1, 0)}
+
+
+def test_weekly_rollup_keeps_months_apart(spark):
+    df = spark.createDataFrame([(dt.date(2026, 1, 3), "A", 1), (dt.date(2026, 2, 5), "A", 2),
+                                (dt.date(2026, 1, 6), "A", 4)], "date date, agent string, n int")
+    rows = {(r.month, r.week): (r.n, r.date_range) for r in
+            agg.weekly_rollup(df, ["agent"], ["n"]).collect()}
+    assert rows == {("2026-01", "WEEK 1"): (5, "03/01 - 06/01"),
+                    ("2026-02", "WEEK 1"): (2, "05/02 - 05/02")}
+    merged = agg.weekly_rollup(df, ["agent"], ["n"], merge_months=True).collect()
+    assert [(r.week, r.n) for r in merged] == [("WEEK 1", 7)]
+
+
+def test_impute_mean_example(spark):
+    df = spark.createDataFrame([("won", 100.0), ("won", 300.0), ("cold", None)],
+                               "stage string, v double")
+    out = {r.stage + str(i): (r.v, r.is_estimated) for i, r in
+           enumerate(agg.impute_mean(df, "v", F.col("stage") == "won").collect())}
+    assert out["cold2"] == (200.0, 1)
+
+
+def test_distinct_count_sample_and_update(spark):
+    calls = spark.createDataFrame([("C1", "A", "x"), ("C1", "A", "y"), ("C1", "A", "x"),
+                                   ("C2", "A", None)], "call string, who string, to string")
+    got = sorted((r.call, r.d) for r in agg.group_distinct_count(calls, ["call", "who"], "to", "d")
+                 .collect())
+    assert got == [("C1", 2), ("C1", 2), ("C1", 2), ("C2", 0)]
+    top = agg.sample_rows(calls, F.col("to").isNotNull(), 2, ["call", "to"]).collect()
+    assert [r.to for r in top] == ["x", "x"]
+    target = spark.createDataFrame([("m1", "old"), ("m2", None)], "k string, remarks string")
+    source = spark.createDataFrame([("m1", "first", 1), ("m1", "last", 2)],
+                                   "k string, remarks string, seq int")
+    upd = {r.k: r.remarks for r in agg.update_from(target, source, "k", "remarks", "seq").collect()}
+    assert upd == {"m1": "last", "m2": None}
