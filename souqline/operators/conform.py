@@ -276,12 +276,13 @@ def blank_repeats(df: DataFrame, col: str, order_by: list[str], out_col: str | N
     return df.withColumn(out_col or col, shown)
 
 
-def stamp_run(df: DataFrame, as_of: dt.datetime | None = None, zone: str = "UTC") -> DataFrame:
-    """Prepend the report date (yyyy-MM-dd) and time (HH:mm) of the run in ``zone``."""
+def stamp_run(df: DataFrame, as_of: dt.datetime | None = None, zone: str = "UTC",
+              names: tuple[str, str] = ("run_date", "run_time")) -> DataFrame:
+    """Prepend the date (yyyy-MM-dd) and time (HH:mm) of the run in ``zone``."""
     instant = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     local = F.from_utc_timestamp(instant, zone)
-    return df.select(F.date_format(local, "yyyy-MM-dd").alias("report_date"),
-                     F.date_format(local, "HH:mm").alias("report_time"), "*")
+    return df.select(F.date_format(local, "yyyy-MM-dd").alias(names[0]),
+                     F.date_format(local, "HH:mm").alias(names[1]), "*")
 
 
 def render_text(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
