@@ -125,3 +125,43 @@ def page_fields(text: Column) -> dict[str, Column]:
             "destination": labelled_value(text, PAGE_LABELS["destination"]),
             "expected_delivery": labelled_value(text, PAGE_LABELS["expected_delivery"]),
             "pickup_date": labelled_value(text, PAGE_LABELS["pickup_date"])}
+
+
+def _array_items(body: Column) -> Column:
+    """(awb, status) of the object items of a JSON-array answer, N/A when absent."""
+    items = F.filter(F.from_json(body, "array<string>"), lambda x: _is_json_object(x))
+    return F.transform(items, lambda x: F.struct(
+        F.coalesce(F.from_json(x, ARRAY_ITEM_SCHEMA)["airwaybillNumber"],
+                   F.lit(NOT_AVAILABLE)).alias("awb"),
+        F.coalesce(F.from_json(x, ARRAY_ITEM_SCHEMA)["lastStatus"],
+                   F.lit(NOT_AVAILABLE)).alias("status")))
+
+
+def poll_observations(polls: DataFrame, per_waybill: bool = False) -> DataFrame:
+    """(batch_id, polled_at, format, awb, status) of JSON answers, without joins or state.
+
+    Each poll row is flattened on its own: object answers give one row per
+    key; array answers give one row per distinct (awb, status) of the poll, or
+    with ``per_waybill`` one row per awb holding the status that sorts last.
+    The work per row is bounded by the size of one courier batch.
+    """
+    obj = polls.filter(F.col("format") == "object").select(
+        "batch_id", "polled_at", "format",
+        F.explode(F.from_json("body", "map<string,string>")).alias("awb", "_value"))
+    obj = obj.select("batch_id", "polled_at", "format", "awb",
+                     F.when(_is_json_object(F.col("_value")),
+                            F.coalesce(F.from_json("_value", OBJECT_SCHEMA)["Status"],
+                                       F.lit(NOT_AVAILABLE)))
+                      .otherwise(F.lit("ERROR")).alias("status"))
+    pairs = F.array_distinct(_array_items(F.col("body")))
+    if per_waybill:
+        pairs = F.transform(
+            F.array_distinct(F.transform(pairs, lambda p: p["awb"])),
+            lambda a: F.struct(a.alias("awb"),
+                               F.array_max(F.transform(F.filter(pairs, lambda p: p["awb"] == a),
+                                                       lambda p: p["status"])).alias("status")))
+    arr = (polls.filter(F.col("format") == "array")
+                .select("batch_id", "polled_at", "format", F.explode(pairs).alias("_p"))
+                .select("batch_id", "polled_at", "format", F.col("_p.awb").alias("awb"),
+                        F.col("_p.status").alias("status")))
+    return obj.unionByName(arr)
