@@ -56,7 +56,7 @@ def hms_seconds(c: Column | str) -> Column:
 
 
 def round_half_even(x: Column, scale: int = 2) -> Column:
-    """Round a double the way Python rounds floats: ``rint(x * 10^s) / 10^s``."""
+    """Round a double the way pandas rounds floats: ``rint(x * 10^s) / 10^s`` (half to even)."""
     factor = 10 ** scale
     return F.rint(x * factor) / factor
 

@@ -205,3 +205,99 @@ SELECT * FROM (SELECT batch_id, row_seq, {cells} FROM waybills) WHERE waybill <>
 
 
 LAND_WAYBILLS_SQL = _build_land_waybills_sql()
+
+
+_POLLS_SQL = ("SELECT DISTINCT batch_id, format, polled_at, error, body FROM tracking_payloads "
+              "WHERE format = '{fmt}' AND json_valid(body) AND json_type(body) = '{kind}'")
+
+# Shapes re-printed as MM/dd/yyyy, in the order they are tried (DuckDB formats).
+_REFORMAT_SQL_SHAPES = (
+    ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
+    ("[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "%d-%m-%Y"),
+    ("[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d"),
+    ("[0-9]{1,2} [A-Za-z]{3} [0-9]{4}", "%d %b %Y"),
+    ("[0-9]{1,2} [A-Za-z]+ [0-9]{4}", "%d %B %Y"),
+    ("[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}", "%b %d, %Y"),
+    ("[A-Za-z]+ [0-9]{1,2}, [0-9]{4}", "%B %d, %Y"),
+    ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}", "%Y-%m-%dT%H:%M:%S"),
+    ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}", "%Y-%m-%d %H:%M:%S"),
+)
+
+
+def _reformat_sql(x: str) -> str:
+    from souqline.plans import duck
+    s = f"regexp_replace({duck.trim(x)}, '^''+', '')"
+    tries = ", ".join(f"CASE WHEN regexp_full_match({s}, '{shape}') THEN "
+                      f"strftime(try_strptime({s}, '{fmt}'), '%m/%d/%Y') END"
+                      for shape, fmt in _REFORMAT_SQL_SHAPES)
+    return f"(CASE WHEN {duck.trim(x)} = '' THEN {x} ELSE coalesce({tries}, {x}) END)"
+
+
+def _build_tracking_from_array_sql() -> str:
+    fields = ", ".join(f"coalesce(e.value->>'{src}', 'N/A') AS {out}" for src, out in
+                       (("airwaybillNumber", "awb"), ("lastStatus", "last_status"),
+                        ("lastUpdateDate", "last_update"), ("origin", "origin"),
+                        ("destination", "destination")))
+    return f"""
+SELECT p.batch_id, p.polled_at, CAST(e.key AS INTEGER) AS position, {fields},
+       p.polled_at AS synced_at
+FROM ({_POLLS_SQL.format(fmt='array', kind='ARRAY')}) p, json_each(p.body) e
+WHERE e.type = 'OBJECT'
+"""
+
+
+def _object_entries_sql() -> str:
+    return f"""
+SELECT p.batch_id, p.polled_at, e.key AS awb, e.type AS t, e.value AS v
+FROM ({_POLLS_SQL.format(fmt='object', kind='OBJECT')}) p, json_each(p.body) e
+"""
+
+
+def _build_tracking_from_json_sql() -> str:
+    from souqline.plans import duck
+    date = "v->>'date'"
+    return f"""
+WITH e AS ({_object_entries_sql()}),
+req AS (
+  SELECT batch_id, waybill, arg_min_null(date, row_seq) AS date, arg_min_null(name, row_seq) AS name,
+         arg_min_null(phone, row_seq) AS phone
+  FROM (SELECT batch_id, row_seq, coalesce({duck.trim('cells[1]')}, '') AS waybill,
+               coalesce(cells[2], '') AS date, coalesce(cells[4], '') AS name,
+               coalesce(cells[5], '') AS phone FROM waybills)
+  WHERE waybill <> '' GROUP BY batch_id, waybill
+)
+SELECT e.batch_id, e.polled_at, e.awb,
+       CASE WHEN t = 'OBJECT' THEN coalesce(v->>'ShipmentReference', '') ELSE '' END AS reference,
+       CASE WHEN t = 'OBJECT' THEN coalesce(v->>'Status', 'N/A') ELSE 'ERROR' END AS status,
+       CASE WHEN t = 'OBJECT' AND {date} IS NOT NULL THEN {_reformat_sql(date)} ELSE '' END
+         AS date_api,
+       CASE WHEN t = 'OBJECT' THEN coalesce(v->>'time', '') ELSE '' END AS time,
+       CASE WHEN t = 'OBJECT' THEN coalesce(v->>'comment', '') ELSE coalesce(v->>'$', '') END
+         AS comment,
+       coalesce(r.date, '') AS date, coalesce(r.name, '') AS name, coalesce(r.phone, '') AS phone,
+       'KSA' AS country
+FROM e LEFT JOIN req r ON r.batch_id = e.batch_id AND r.waybill = e.awb
+"""
+
+
+def _build_latest_shipment_status_sql() -> str:
+    return f"""
+WITH obs AS (
+  SELECT awb, CASE WHEN t = 'OBJECT' THEN coalesce(v->>'Status', 'N/A') ELSE 'ERROR' END AS status,
+         polled_at FROM ({_object_entries_sql()})
+  UNION ALL
+  SELECT awb, last_status, polled_at FROM ({_build_tracking_from_array_sql()})
+)
+SELECT awb, status, polled_at, observations FROM (
+  SELECT awb, status, polled_at, CAST(count(*) OVER (PARTITION BY awb) AS BIGINT) AS observations,
+         row_number() OVER (PARTITION BY awb ORDER BY polled_at DESC, status DESC) AS rn
+  FROM obs)
+WHERE rn = 1
+"""
+
+
+TRACKING_FROM_ARRAY_SQL = _build_tracking_from_array_sql()
+TRACKING_FROM_JSON_SQL = _build_tracking_from_json_sql()
+LATEST_SHIPMENT_STATUS_SQL = _build_latest_shipment_status_sql()

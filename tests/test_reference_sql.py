@@ -57,6 +57,8 @@ CASES = [
     (tracking, "land_waybills"),
     (leads, "lead_business_day"),
     (scorecard, "agent_scorecard"),
+    (tracking, "tracking_from_array"), (tracking, "tracking_from_json"),
+    (tracking, "latest_shipment_status"),
 ]
 
 
