@@ -58,3 +58,26 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
         F.make_date(F.year("_lo"), F.lit(1), F.lit(1)),
         F.make_date(F.year("_hi"), F.lit(12), F.lit(31)))).alias("date"))
     return calendar_rows(days)
+
+
+def _build_dim_date_sql() -> str:
+    from souqline.plans import duck
+    peaks = duck.in_list(PEAK_DAYS_2026)
+    months = ", ".join(str(m) for m in PEAK_MONTHS)
+    return f"""
+WITH span AS (SELECT min(d) AS lo, max(d) AS hi
+              FROM (SELECT {duck.read_date('date')} AS d FROM leads) WHERE d IS NOT NULL),
+days AS (SELECT CAST(x AS DATE) AS date
+         FROM span, range(make_date(year(lo), 1, 1), make_date(year(hi), 12, 31) + 1,
+                          INTERVAL 1 DAY) t(x)
+         WHERE lo IS NOT NULL)
+SELECT date, day(date) AS day, month(date) AS month_num, strftime(date, '%B') AS month_name,
+       quarter(date) AS quarter, year(date) AS year, weekofyear(date) AS week_no,
+       strftime(date, '%Y-%m') AS year_month, CAST(dayofweek(date) IN (5, 6) AS INTEGER) AS is_weekend,
+       CAST(strftime(date, '%Y-%m-%d') IN {peaks} AS INTEGER) AS is_peak_season,
+       CAST(month(date) IN ({months}) AS INTEGER) AS is_peak_month
+FROM days
+"""
+
+
+DIM_DATE_SQL = _build_dim_date_sql()

@@ -75,3 +75,17 @@ def hms_seconds(x: str) -> str:
             f"CAST(regexp_extract({s}, {pat}, 1) AS BIGINT) * 3600 + "
             f"CAST(regexp_extract({s}, {pat}, 2) AS BIGINT) * 60 + "
             f"CAST(regexp_extract({s}, {pat}, 3) AS BIGINT) END)")
+
+
+def clean_phone(x: str) -> str:
+    """The phone-extraction rule (see ``souqline.functions.phones.clean_phone``)."""
+    s = trim(ascii_digits(x))
+    cut = trim(f"(regexp_split_to_array({s}, '(?i){WS}+(?:ext|extension|x|extn)[{WS[1:-1]}.#-]*[0-9]'))[1]")
+    compact = f"regexp_replace({cut}, '[{WS[1:-1]}().+-]', '', 'g')"
+    groups = f"regexp_extract_all({cut}, '[0-9]+')"
+    lone = f"list_filter({groups}, lambda g: length(g) BETWEEN 7 AND 13)"
+    picked = (f"(CASE WHEN regexp_full_match({compact}, '[0-9]+') THEN {compact} "
+              f"WHEN len({lone}) > 0 THEN {lone}[1] "
+              f"WHEN len({groups}) > 0 THEN array_to_string({groups}, '') END)")
+    missing = f"({x} IS NULL OR {s} = '' OR lower({s}) = 'nan')"
+    return f"(CASE WHEN NOT {missing} AND length({picked}) BETWEEN 7 AND 13 THEN {picked} END)"

@@ -848,3 +848,43 @@ FROM (SELECT row_seq, {ts} AS ts FROM assignments)
 
 
 LEAD_BUSINESS_DAY_SQL = _build_lead_business_day_sql()
+
+
+def _build_clean_lead_phones_sql() -> str:
+    from souqline.plans import duck
+    return f"""
+SELECT row_seq, phone_1, {duck.clean_phone('phone_1')} AS phone_1_clean,
+       phone_2, {duck.clean_phone('phone_2')} AS phone_2_clean
+FROM leads
+"""
+
+
+def _build_conform_leads_sql() -> str:
+    from souqline.plans import duck
+    norms = ", ".join(f"{duck.norm(c)} AS {c}" for c in
+                      ("agent", "customer_path", "status", "call_status", "language", "country",
+                       "product_1", "product_2"))
+    return f"""
+SELECT row_seq, workbook, tab, landed_at, nullif({duck.norm('ref_no')}, '') AS ref_no,
+       {duck.read_date('date')} AS date, {norms},
+       {duck.clean_phone('phone_1')} AS phone_1_clean, {duck.clean_phone('phone_2')} AS phone_2_clean,
+       {duck.plain_decimal('qty_1')} AS qty_1, {duck.plain_decimal('qty_2')} AS qty_2,
+       {duck.plain_decimal('value')} AS value_num, phone_1 AS raw_phone_1, status AS raw_status
+FROM leads
+"""
+
+
+def _build_weekly_funnel_sql() -> str:
+    sums = ", ".join(f"CAST(sum({m}) AS BIGINT) AS {m}" for m in FUNNEL_MEASURES)
+    return f"""
+SELECT strftime(date, '%Y-%m') AS month, 'WEEK ' || CAST(ceil(day(date) / 7) AS INTEGER) AS week,
+       agent, strftime(min(date), '%d/%m') || ' - ' || strftime(max(date), '%d/%m') AS date_range,
+       {sums}
+FROM ({_build_daily_funnel_sql()})
+GROUP BY 1, 2, agent
+"""
+
+
+CLEAN_LEAD_PHONES_SQL = _build_clean_lead_phones_sql()
+CONFORM_LEADS_SQL = _build_conform_leads_sql()
+WEEKLY_FUNNEL_SQL = _build_weekly_funnel_sql()

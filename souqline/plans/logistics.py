@@ -961,3 +961,38 @@ REPEAT_CUSTOMERS_SQL = _build_repeat_customers_sql()
 FILL_MISSING_COUNTRY_SQL = _build_fill_missing_country_sql()
 CONFORM_ORDERS_SQL = _build_conform_orders_sql()
 VALIDATED_MANIFESTS_SQL = _build_validated_manifests_sql()
+
+
+def _build_order_contact_numbers_sql() -> str:
+    from souqline.plans import duck
+    from souqline.functions.phones import LOCAL_RULES
+
+    def indian(x):
+        return f"coalesce({duck.digits(x)} LIKE '91%' AND length({duck.digits(x)}) >= 11, FALSE)"
+
+    def local(x):
+        d = duck.digits(x)
+        rules = " ".join(f"WHEN tab = '{c}' AND regexp_full_match({d}, '{p[1:-1]}') "
+                         f"THEN regexp_extract({d}, '{p}', 1)" for c, p in LOCAL_RULES.items())
+        return (f"(CASE WHEN {x} IS NULL OR {duck.trim(x)} IN ('', 'nan', 'None') OR {d} = '' "
+                f"THEN NULL ELSE (CASE {rules} ELSE {d} END) END)")
+
+    return f"""
+WITH s1 AS (
+  SELECT row_seq, tab,
+         CASE WHEN {indian('number1')} THEN number2 ELSE number1 END AS a,
+         CASE WHEN {indian('number1')} THEN number1 ELSE number2 END AS b
+  FROM order_list
+), s2 AS (
+  SELECT *, CASE WHEN {indian('a')} THEN b ELSE a END AS p,
+            CASE WHEN {indian('a')} THEN a ELSE b END AS q FROM s1
+)
+SELECT row_seq, a AS number1_out, b AS number2_out,
+       coalesce({local('p')}, {local('q')},
+                CASE WHEN q IS NULL OR lower(q) IN ('nan', 'none', '') THEN '' ELSE {duck.trim('q')} END)
+         AS contact
+FROM s2
+"""
+
+
+ORDER_CONTACT_NUMBERS_SQL = _build_order_contact_numbers_sql()

@@ -301,3 +301,27 @@ WHERE rn = 1
 TRACKING_FROM_ARRAY_SQL = _build_tracking_from_array_sql()
 TRACKING_FROM_JSON_SQL = _build_tracking_from_json_sql()
 LATEST_SHIPMENT_STATUS_SQL = _build_latest_shipment_status_sql()
+
+
+def _build_tracking_reconciliation_sql() -> str:
+    from souqline.plans import duck
+    s = "sheet_status"
+    sheet = (f"CASE WHEN ({s} LIKE '%DELIVERED%' AND {s} NOT LIKE '%UNDELIVERED%') "
+             f"OR {s} IN ('DELIVERD/UNPAID', 'SALE CLOSED') THEN 'DELIVERED' "
+             f"WHEN {s} LIKE '%RTO%' OR {s} = 'CANCELLD&RETURN' THEN 'RETURNED' "
+             f"WHEN {s} LIKE '%CANCELL%' THEN 'CANCELLED' ELSE 'OPEN' END")
+    c = "lower(courier_status)"
+    courier = (f"CASE WHEN {c} = 'delivered' THEN 'DELIVERED' WHEN {c} LIKE '%returned%' "
+               f"THEN 'RETURNED' WHEN {c} = 'cancelled' THEN 'CANCELLED' ELSE 'OPEN' END")
+    return f"""
+SELECT row_seq, tracking_num, sheet_status, courier_status, sheet_class, courier_class,
+       sheet_class <> courier_class AS mismatch
+FROM (SELECT *, {sheet} AS sheet_class, {courier} AS courier_class FROM (
+  SELECT d.row_seq, d.tracking_num, d.sheet_status, l.status AS courier_status
+  FROM (SELECT row_seq, {duck.trim('tracking_num')} AS tracking_num,
+               {duck.norm('status')} AS sheet_status FROM dispatch) d
+  JOIN ({_build_latest_shipment_status_sql()}) l ON l.awb = d.tracking_num))
+"""
+
+
+TRACKING_RECONCILIATION_SQL = _build_tracking_reconciliation_sql()

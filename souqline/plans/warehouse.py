@@ -653,3 +653,24 @@ SALES_FORECAST_SQL = _build_sales_forecast_sql()
 DIM_AGENT_SQL = _build_dim_agent_sql()
 DIM_PRODUCT_SQL = _build_dim_product_sql()
 EXECUTIVE_KPIS_SQL = _build_executive_kpis_sql()
+
+
+def _build_phone_quality_sql() -> str:
+    from souqline.plans import duck
+    raw = "phone_1"
+    blank = f"({raw} IS NULL OR {duck.trim(raw)} = '' OR lower({duck.trim(raw)}) = 'nan')"
+    return f"""
+WITH r AS (SELECT row_seq, phone_1, {duck.clean_phone('phone_1')} AS c FROM leads WHERE {_clean_sql()})
+SELECT {duck.count_if('c IS NOT NULL')} AS valid,
+       {duck.count_if(f'c IS NULL AND NOT {blank}')} AS unusable,
+       {duck.count_if(blank)} AS blank,
+       coalesce(list_slice(list(phone_1 ORDER BY row_seq)
+                           FILTER (WHERE c IS NOT NULL AND regexp_matches(phone_1, '[A-Za-z]')), 1, 10),
+                []) AS rescued,
+       coalesce(list_slice(list(phone_1 ORDER BY row_seq) FILTER (WHERE c IS NULL AND NOT {blank}),
+                           1, 10), []) AS cleared
+FROM r
+"""
+
+
+PHONE_QUALITY_SQL = _build_phone_quality_sql()

@@ -304,3 +304,14 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after
+
+
+def test_calendar_counts(spark):
+    from souqline.plans.calendar import date_dimension
+    rows = date_dimension(spark).collect()
+    assert len(rows) == 365
+    assert sum(r.is_weekend for r in rows) == 104
+    assert sum(r.is_peak_season for r in rows) == 26
+    assert sum(r.is_peak_month for r in rows) == 151
+    first = rows[0]
+    assert (first.month_name, first.quarter, first.week_no) == ("January", 1, 1)

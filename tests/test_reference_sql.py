@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from souqline.plans import calls, crm, leads, logistics, scorecard, tracking, warehouse
+from souqline.plans import calendar, calls, crm, leads, logistics, scorecard, tracking, warehouse
 
 CASES = [
     (leads, "daily_lead_report"), (leads, "lead_report_by_date"), (leads, "team_dashboard"),
@@ -58,7 +58,9 @@ CASES = [
     (leads, "lead_business_day"),
     (scorecard, "agent_scorecard"),
     (tracking, "tracking_from_array"), (tracking, "tracking_from_json"),
-    (tracking, "latest_shipment_status"),
+    (tracking, "latest_shipment_status"), (tracking, "tracking_reconciliation"),
+    (leads, "clean_lead_phones"), (leads, "conform_leads"), (leads, "weekly_funnel"),
+    (warehouse, "phone_quality"), (calendar, "dim_date"), (logistics, "order_contact_numbers"),
 ]
 
 
