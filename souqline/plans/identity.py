@@ -39,3 +39,27 @@ def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Phone keys grouped into customers by the two numbers given on leads and orders."""
     t = Tables(spark, root)
     return identity_groups(t.leads, t.order_list)
+
+
+def _build_customer_identity_groups_sql() -> str:
+    from souqline.plans import duck
+    pairs = (f"SELECT {duck.phone_key('phone_1')} AS a, {duck.phone_key('phone_2')} AS b FROM leads "
+             f"UNION ALL SELECT {duck.phone_key('number1')}, {duck.phone_key('number2')} FROM order_list")
+    return f"""
+WITH RECURSIVE pairs AS ({pairs}),
+nodes AS (SELECT a AS node FROM pairs WHERE a IS NOT NULL
+          UNION SELECT b FROM pairs WHERE b IS NOT NULL),
+edges AS (SELECT a AS u, b AS v FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+          UNION SELECT b, a FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b),
+reach(node, origin) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.v, r.origin FROM reach r JOIN edges e ON e.u = r.node
+),
+comp AS (SELECT node, min(origin) AS group_id FROM reach GROUP BY node)
+SELECT node AS phone_key, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size
+FROM comp
+"""
+
+
+CUSTOMER_IDENTITY_GROUPS_SQL = _build_customer_identity_groups_sql()

@@ -10,7 +10,8 @@ import os
 import duckdb
 import pytest
 
-from souqline.plans import calendar, calls, crm, leads, logistics, scorecard, tracking, warehouse
+from souqline.plans import (calendar, calls, crm, identity, leads, logistics, scorecard,
+                            tracking, warehouse)
 
 CASES = [
     (leads, "daily_lead_report"), (leads, "lead_report_by_date"), (leads, "team_dashboard"),
@@ -61,6 +62,7 @@ CASES = [
     (tracking, "latest_shipment_status"), (tracking, "tracking_reconciliation"),
     (leads, "clean_lead_phones"), (leads, "conform_leads"), (leads, "weekly_funnel"),
     (warehouse, "phone_quality"), (calendar, "dim_date"), (logistics, "order_contact_numbers"),
+    (identity, "customer_identity_groups"),
 ]
 
 
