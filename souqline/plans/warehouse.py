@@ -542,7 +542,7 @@ SELECT *, {_case_sql('stage', FUNNEL_RANK, '0')} AS funnel_rank,
        CAST(stage = 'won' AND path = 'MISSED LEAD' AS INTEGER) AS conflict,
        CAST(stage = 'cold' AS INTEGER) AS leakage,
        CAST(value_num AS DOUBLE) * {_case_sql('country_c', AED_RATES, '1.0')} AS value_aed
-FROM (SELECT row_seq, ref_no, date, agent, customer_path, {path} AS path, value,
+FROM (SELECT row_seq, ref_no, date, agent, customer_path, {path} AS path, value, phone_1, status,
              {_stage_sql()} AS stage,
              {_case_sql(path, SOURCE_LABELS, 'customer_path')} AS source,
              CASE WHEN country IS NULL THEN '{DEFAULT_COUNTRY}' ELSE {country} END AS country_c,
@@ -674,3 +674,28 @@ FROM r
 
 
 PHONE_QUALITY_SQL = _build_phone_quality_sql()
+
+
+def _build_fact_sales_sql() -> str:
+    from souqline.plans import duck
+    agent = f"upper({duck.trim(f'regexp_replace(agent, {chr(39)}{duck.WS}+{chr(39)}, {chr(39)} {chr(39)}, {chr(39)}g{chr(39)})')})"
+    return _valued_sql() + f""",
+f AS ({FACT_DISPATCH_SQL}),
+sales AS (
+  SELECT upper({duck.trim('ref_no')}) AS ref, row_seq, {duck.read_date('date')} AS sale_date,
+         {agent} AS agent, phone_1 AS raw_phone, {duck.clean_phone('phone_1')} AS phone_clean,
+         status AS raw_status, stage, funnel_rank, probability, source, country_c, value_num,
+         value_aed, is_estimated, value_filled, value_filled * probability AS weighted_value,
+         conflict, leakage
+  FROM v
+)
+SELECT sales.*, f.row_seq AS dispatch_row_seq, f.dispatch_date, f.delivery_status, f.rto_flag,
+       f.is_delivered, f.is_cod_unpaid, f.is_sales_closed, f.days_in_transit,
+       f.days_delivered_to_closed,
+       CAST(f.dispatch_date - sales.sale_date AS INTEGER) AS days_to_ship
+FROM sales LEFT JOIN f ON upper(f.em_number) = sales.ref AND upper(f.em_number) <> ''
+WHERE sales.phone_clean IS NOT NULL
+"""
+
+
+FACT_SALES_SQL = _build_fact_sales_sql()

@@ -62,7 +62,7 @@ CASES = [
     (tracking, "latest_shipment_status"), (tracking, "tracking_reconciliation"),
     (leads, "clean_lead_phones"), (leads, "conform_leads"), (leads, "weekly_funnel"),
     (warehouse, "phone_quality"), (calendar, "dim_date"), (logistics, "order_contact_numbers"),
-    (identity, "customer_identity_groups"),
+    (identity, "customer_identity_groups"), (warehouse, "fact_sales"),
 ]
 
 
