@@ -18,7 +18,12 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that cut lineage (global numbering, graph rounds) are
+    # removed from the shared folder once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Settings that only take effect when the session is created.
+STARTUP_ONLY = {"spark.ui.enabled", "spark.cleaner.referenceTracking.cleanCheckpoints"}
 
 
 def build_session(master: str | None = None, app_name: str = "souqline",
@@ -40,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "souqline",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in DEFAULT_CONF.items():
-        if key != "spark.ui.enabled":
+        if key not in STARTUP_ONLY:
             spark.conf.set(key, value)
     return spark
 
