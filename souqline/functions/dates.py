@@ -35,20 +35,36 @@ def read_date(c: Column | str) -> Column:
                         for shape, fmt in DAY_FIRST_SHAPES])
 
 
+def _wall_clock(s: Column, pattern: str, hour_of: int, minute_of: int, second_of: int | None,
+                ampm_of: int | None = None) -> Column:
+    """A ``timestamp_ntz`` built from the groups of ``pattern`` (day, month, year first).
+
+    The value is the wall-clock time as typed, independent of the session time
+    zone; impossible dates or times give null.
+    """
+    def part(i):
+        return F.regexp_extract(s, pattern, i).cast("int")
+
+    hour = part(hour_of)
+    if ampm_of is not None:
+        pm = F.upper(F.regexp_extract(s, pattern, ampm_of)) == "PM"
+        hour = F.when(hour.between(1, 12), F.pmod(hour, F.lit(12)) + F.when(pm, 12).otherwise(0))
+    seconds = part(second_of) if second_of is not None else F.lit(0)
+    return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(
+        part(3), part(2), part(1), hour, part(minute_of), seconds.cast("decimal(8,6)")))
+
+
 def read_dmy_time(c: Column | str) -> Column:
-    """A ``dd/MM/yyyy HH:mm:ss`` cell (one- or two-digit fields) as a timestamp."""
-    s = col_of(c)
-    return F.when(
-        s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"),
-        F.try_to_timestamp(s, F.lit("d/M/yyyy H:m:s")).cast("timestamp_ntz"))
+    """A ``dd/MM/yyyy HH:mm:ss`` cell (one- or two-digit fields) as a wall-clock timestamp."""
+    return _wall_clock(col_of(c),
+                       r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$",
+                       4, 5, 6)
 
 
 def read_dmy_hm(c: Column | str) -> Column:
-    """A ``dd/MM/yyyy HH:mm`` cell as a timestamp; null when unreadable."""
-    s = trim_ws(c)
-    return F.when(
-        s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"),
-        F.try_to_timestamp(s, F.lit("d/M/yyyy H:m")).cast("timestamp_ntz"))
+    """A ``dd/MM/yyyy HH:mm`` cell as a wall-clock timestamp; null when unreadable."""
+    return _wall_clock(trim_ws(c),
+                       r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$", 4, 5, None)
 
 
 def repair_year_gap(c: Column | str) -> Column:
@@ -57,12 +73,11 @@ def repair_year_gap(c: Column | str) -> Column:
 
 
 def read_12h_time(c: Column | str) -> Column:
-    """``dd/MM/yyyy h:mm AM`` (missing space after the year repaired) as a timestamp."""
-    s = repair_year_gap(c)
-    return F.when(
-        s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]$"),
-        F.try_to_timestamp(F.regexp_replace(s, r" ?([AaPp][Mm])$", " $1"),
-                           F.lit("d/M/yyyy h:mm a")).cast("timestamp_ntz"))
+    """``dd/MM/yyyy h:mm AM`` (missing space after the year repaired) as a wall-clock timestamp."""
+    return _wall_clock(
+        repair_year_gap(c),
+        r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$",
+        4, 5, None, ampm_of=6)
 
 
 def business_day(ts: Column | str, cutoff_hour: int = 19) -> Column:

@@ -278,9 +278,14 @@ def blank_repeats(df: DataFrame, col: str, order_by: list[str], out_col: str | N
 
 def stamp_run(df: DataFrame, as_of: dt.datetime | None = None, zone: str = "UTC",
               names: tuple[str, str] = ("run_date", "run_time")) -> DataFrame:
-    """Prepend the date (yyyy-MM-dd) and time (HH:mm) of the run in ``zone``."""
-    instant = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
-    local = F.from_utc_timestamp(instant, zone)
+    """Prepend the date (yyyy-MM-dd) and time (HH:mm) of the run in ``zone``.
+
+    ``as_of`` is a UTC wall-clock instant; without it the current time is used.
+    """
+    if as_of is not None:
+        local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit(as_of).cast("timestamp_ntz"))
+    else:
+        local = F.convert_timezone(None, F.lit(zone), F.localtimestamp())
     return df.select(F.date_format(local, "yyyy-MM-dd").alias(names[0]),
                      F.date_format(local, "HH:mm").alias(names[1]), "*")
 

@@ -93,7 +93,7 @@ def call_team_table(calls: DataFrame, roster: DataFrame, suffix: str = "sales")
         F.when((dept == "SALES") & (F.col("roster_team") != ""), F.col("roster_team")),
         F.when(dept == "LOGISTICS", F.lit("LOGISTICS")),
         F.when(dept.isNull() | (dept != "MANAGEMENT"), F.lit("ALL"))))
-    local = F.from_utc_timestamp(F.current_timestamp(), REPORT_ZONE)
+    local = F.convert_timezone(None, F.lit(REPORT_ZONE), F.localtimestamp())
     return (matched.select(F.explode(routes).alias("route"), "caller", "dialled", "answered",
                            "unanswered", "talk_minutes", "minutes_per_answered")
                    .withColumn("report_date", F.date_format(local, "yyyy-MM-dd"))

@@ -98,3 +98,16 @@ def test_job_matches_reference_sql(spark, folder, module, name):
     rel = duck_on(root).sql(getattr(module, name.upper() + "_SQL"))
     assert df.columns == rel.columns
     assert rows_of(df.collect()) == rows_of(rel.fetchall())
+
+
+@pytest.mark.parametrize("module,name", [(leads, "lead_business_day"), (leads, "team_dashboard"),
+                                         (leads, "tag_report"), (calls, "missing_leads")],
+                         ids=["lead_business_day", "team_dashboard", "tag_report", "missing_leads"])
+def test_wall_clock_jobs_ignore_session_time_zone(spark, module, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(getattr(module, name)(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == rows_of(duck_on(root).sql(getattr(module, name.upper() + "_SQL")).fetchall())
