@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's estimate of the size of ``df`` (no job runs).
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's estimate of the size of ``df`` (no job runs), or None if unavailable.
 
     For scans, filters, projections and aggregates it is an upper bound: it
     starts from the files' size and never shrinks below what could remain.
     """
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    size = stats.sizeInBytes()
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return None
     return int(size if isinstance(size, int) else size.toString())
 
 
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``.
 
-    Beyond the limit Spark plans a shuffle join (sort-merge, or AQE's runtime
-    choice), so what is broadcast never grows with the data.
+    Beyond the limit, or without an estimate, Spark plans the join itself
+    (sort-merge, or AQE's runtime choice), so what is broadcast never grows
+    with the data.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def unique_lookup(df: DataFrame, key: str, value: str) -> DataFrame:
