@@ -242,9 +242,11 @@ def fact_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_days_quantiles(dispatch: DataFrame, accuracy: int = 10000) -> DataFrame:
-    facts = dispatch_facts(dispatch).filter(F.col("days_in_transit").isNotNull())
-    facts = facts.join(dispatch.select("row_seq", F.upper(collapse_ws(
-        F.coalesce("delivery_agents", F.lit("")))).alias("courier")), "row_seq")
+    """Approximate transit-day quantiles per courier (one pass, one aggregate)."""
+    transit = F.datediff(read_date("delivered_cancelled_date_rto"), read_date("date"))
+    facts = (dispatch.select(F.upper(collapse_ws(F.coalesce("delivery_agents", F.lit(""))))
+                             .alias("courier"), transit.alias("days_in_transit"))
+                     .filter(F.col("days_in_transit").isNotNull()))
     return facts.groupBy("courier").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("days_in_transit", 0.5, accuracy).cast("int").alias("p50_days"),

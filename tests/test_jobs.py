@@ -315,3 +315,20 @@ def test_calendar_counts(spark):
     assert sum(r.is_peak_month for r in rows) == 151
     first = rows[0]
     assert (first.month_name, first.quarter, first.week_no) == ("January", 1, 1)
+
+
+def test_transit_quantiles_within_tolerance(spark, sf001):
+    from souqline.functions.text import collapse_ws
+    got = {r.courier: r for r in warehouse.approx_delivery_days_median(spark, sf001).collect()}
+    d = Tables(spark, sf001).dispatch
+    facts = (warehouse.dispatch_facts(d)
+             .join(d.select("row_seq", F.upper(collapse_ws(F.coalesce("delivery_agents", F.lit(""))))
+                            .alias("courier")), "row_seq")
+             .filter(F.col("days_in_transit").isNotNull()))
+    groups = {r.courier: r.v for r in
+              facts.groupBy("courier").agg(F.collect_list("days_in_transit").alias("v")).collect()}
+    assert set(got) == set(groups)
+    for courier, vals in groups.items():
+        r = got[courier]
+        assert r.n == len(vals)
+        assert _rank_ok(vals, r.p50_days, 0.5) and _rank_ok(vals, r.p90_days, 0.9)
