@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from souqline.functions.text import col_of, trim_ws
+from souqline.functions.text import col_of, let, trim_ws
 
 # Day-first shapes accepted for sheet dates: d/M/yyyy, d-M-yyyy, yyyy-M-d.
 DAY_FIRST_SHAPES = (
@@ -30,41 +30,46 @@ def strip_date_text(c: Column | str) -> Column:
 
 def read_date(c: Column | str) -> Column:
     """Day-first date of a sheet cell, or null when it names no real day."""
-    s = strip_date_text(c)
-    return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt))
-                        for shape, fmt in DAY_FIRST_SHAPES])
+    return let(strip_date_text(c), lambda s: F.coalesce(
+        *[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in DAY_FIRST_SHAPES]))
 
 
-def _wall_clock(s: Column, pattern: str, hour_of: int, minute_of: int, second_of: int | None,
-                ampm_of: int | None = None) -> Column:
-    """A ``timestamp_ntz`` built from the groups of ``pattern`` (day, month, year first).
+def _wall_clock(text: Column, pattern: str, with_seconds: bool, twelve_hour: bool = False) -> Column:
+    """A ``timestamp_ntz`` from text matching ``pattern`` (day, month, year, hour, minute[, second]).
 
+    The shape is checked once; the fields come from one split on non-digits.
     The value is the wall-clock time as typed, independent of the session time
     zone; impossible dates or times give null.
     """
-    def part(i):
-        return F.regexp_extract(s, pattern, i).cast("int")
+    def build(s: Column) -> Column:
+        def from_parts(parts: Column) -> Column:
+            def part(i):
+                return F.element_at(parts, i).cast("int")
 
-    hour = part(hour_of)
-    if ampm_of is not None:
-        pm = F.upper(F.regexp_extract(s, pattern, ampm_of)) == "PM"
-        hour = F.when(hour.between(1, 12), F.pmod(hour, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    seconds = part(second_of) if second_of is not None else F.lit(0)
-    return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(
-        part(3), part(2), part(1), hour, part(minute_of), seconds.cast("decimal(8,6)")))
+            hour = part(4)
+            if twelve_hour:
+                pm = F.upper(s).endswith("PM")
+                hour = F.when(hour.between(1, 12),
+                              F.pmod(hour, F.lit(12)) + F.when(pm, 12).otherwise(0))
+            seconds = part(6) if with_seconds else F.lit(0)
+            return F.try_make_timestamp_ntz(part(3), part(2), part(1), hour, part(5),
+                                            seconds.cast("decimal(8,6)"))
+
+        parts = F.split(F.regexp_replace(s, r"^[^0-9]+|[^0-9]+$", ""), r"[^0-9]+")
+        return F.when(s.rlike(pattern), let(parts, from_parts))
+
+    return let(text, build)
 
 
 def read_dmy_time(c: Column | str) -> Column:
     """A ``dd/MM/yyyy HH:mm:ss`` cell (one- or two-digit fields) as a wall-clock timestamp."""
     return _wall_clock(col_of(c),
-                       r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$",
-                       4, 5, 6)
+                       r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$", True)
 
 
 def read_dmy_hm(c: Column | str) -> Column:
     """A ``dd/MM/yyyy HH:mm`` cell as a wall-clock timestamp; null when unreadable."""
-    return _wall_clock(trim_ws(c),
-                       r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$", 4, 5, None)
+    return _wall_clock(trim_ws(c), r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$", False)
 
 
 def repair_year_gap(c: Column | str) -> Column:
@@ -74,10 +79,9 @@ def repair_year_gap(c: Column | str) -> Column:
 
 def read_12h_time(c: Column | str) -> Column:
     """``dd/MM/yyyy h:mm AM`` (missing space after the year repaired) as a wall-clock timestamp."""
-    return _wall_clock(
-        repair_year_gap(c),
-        r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$",
-        4, 5, None, ampm_of=6)
+    return _wall_clock(repair_year_gap(c),
+                       r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]$", False,
+                       twelve_hour=True)
 
 
 def business_day(ts: Column | str, cutoff_hour: int = 19) -> Column:
@@ -120,8 +124,11 @@ REFORMAT_SHAPES = (
 def reformat_date(c: Column | str) -> Column:
     """Re-print a courier date as ``MM/dd/yyyy``; text that reads as no date is kept as given."""
     c = col_of(c)
-    s = F.regexp_replace(trim_ws(c), r"^'+", "")
-    parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
-                          for shape, fmt in REFORMAT_SHAPES])
+
+    def reprint(s: Column) -> Column:
+        parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
+                              for shape, fmt in REFORMAT_SHAPES])
+        return F.coalesce(F.date_format(parsed, "MM/dd/yyyy"), c)
+
     return F.when(trim_ws(c) == "", c).otherwise(
-        F.coalesce(F.date_format(parsed, "MM/dd/yyyy"), c))
+        let(F.regexp_replace(trim_ws(c), r"^'+", ""), reprint))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from souqline.functions.text import WS, ascii_digits, col_of, trim_ws
+from souqline.functions.text import WS, ascii_digits, col_of, let, trim_ws
 
 # Local-number rules per order country, on the digit string: an optional
 # international or trunk prefix, then the captured local part.
@@ -70,17 +70,26 @@ def clean_phone(c: Column | str) -> Column:
     digits long.
     """
     raw = col_of(c)
-    s = trim_ws(ascii_digits(raw))
-    cut = trim_ws(F.regexp_replace(
-        s, r"(?isU)" + WS + r"+(?:ext|extension|x|extn)[\s.\-#]*[0-9].*$", ""))
-    compact = F.regexp_replace(cut, r"(?U)[\s\-.()+]", "")
-    groups = F.regexp_extract_all(cut, F.lit("([0-9]+)"), 1)
-    lone = F.filter(groups, lambda g: F.length(g).between(7, 13))
-    picked = (F.when(compact.rlike(r"^[0-9]+$"), compact)
-               .when(F.size(lone) > 0, F.element_at(lone, 1))
-               .when(F.size(groups) > 0, F.array_join(groups, "")))
-    missing = raw.isNull() | (s == "") | (F.lower(s) == "nan")
-    return F.when(~missing & F.length(picked).between(7, 13), picked)
+
+    def from_cut(cut: Column) -> Column:
+        compact = F.regexp_replace(cut, r"(?U)[\s\-.()+]", "")
+        groups = F.regexp_extract_all(cut, F.lit("([0-9]+)"), 1)
+
+        def pick(g: Column) -> Column:
+            lone = F.filter(g, lambda x: F.length(x).between(7, 13))
+            return (F.when(compact.rlike(r"^[0-9]+$"), compact)
+                     .when(F.size(lone) > 0, F.element_at(lone, 1))
+                     .when(F.size(g) > 0, F.array_join(g, "")))
+
+        return let(pick(groups), lambda p: F.when(F.length(p).between(7, 13), p))
+
+    def from_trimmed(s: Column) -> Column:
+        cut = trim_ws(F.regexp_replace(
+            s, r"(?isU)" + WS + r"+(?:ext|extension|x|extn)[\s.\-#]*[0-9].*$", ""))
+        missing = (s == "") | (F.lower(s) == "nan")
+        return F.when(~missing, let(cut, from_cut))
+
+    return F.when(raw.isNotNull(), let(trim_ws(ascii_digits(raw)), from_trimmed))
 
 
 def is_indian(c: Column | str) -> Column:
@@ -95,16 +104,17 @@ def local_part(c: Column | str, country: Column) -> Column:
     Null when the cell is empty, ``nan``/``None`` or has no digits.
     """
     raw = col_of(c)
-    d = digits(raw)
-    t = trim_ws(raw)
-    rule_value = None
-    for name, pattern in LOCAL_RULES.items():
-        branch = F.when(d.rlike(pattern), F.regexp_extract(d, pattern, 1)).otherwise(d)
-        rule_value = (F.when(country == name, branch) if rule_value is None
-                      else rule_value.when(country == name, branch))
-    value = rule_value.otherwise(d)
-    missing = raw.isNull() | t.isin("", "nan", "None") | (d == "")
-    return F.when(~missing, value)
+
+    def from_digits(d: Column) -> Column:
+        value = None
+        for name, pattern in LOCAL_RULES.items():
+            branch = F.when(d.rlike(pattern), F.regexp_extract(d, pattern, 1)).otherwise(d)
+            value = (F.when(country == name, branch) if value is None
+                     else value.when(country == name, branch))
+        return F.when(d != "", value.otherwise(d))
+
+    missing = raw.isNull() | trim_ws(raw).isin("", "nan", "None")
+    return F.when(~missing, let(digits(raw), from_digits))
 
 
 def strict_local_part(d: Column, country: Column) -> Column:

@@ -39,6 +39,17 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a Column function).
+
+    Spark does not share a subexpression that appears inside several branches
+    of a ``when``/``coalesce``, so a cleaned value used by every branch would be
+    recomputed per branch; binding it as the variable of a one-element
+    ``transform`` computes it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def ascii_digits(c: Column | str) -> Column:
     """Map Arabic-Indic digits to ASCII digits."""
     return F.translate(col_of(c), ARABIC_INDIC_DIGITS + EXTENDED_ARABIC_INDIC_DIGITS,

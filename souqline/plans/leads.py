@@ -485,9 +485,8 @@ def order_day_session(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assignment_days(assignments: DataFrame) -> DataFrame:
-    ts = read_12h_time("assigned_at")
-    return assignments.select("row_seq", ts.alias("assigned_ts"),
-                              business_day(ts).alias("business_day"))
+    parsed = assignments.select("row_seq", read_12h_time("assigned_at").alias("assigned_ts"))
+    return parsed.select("row_seq", "assigned_ts", business_day("assigned_ts").alias("business_day"))
 
 
 def lead_business_day(spark: SparkSession, root: str) -> DataFrame:
