@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from souqline.functions.phones import phone_key
 from souqline.operators.graph import connected_components
+from souqline.session import shared_dir
 from souqline.sources.tables import Tables
 
 
@@ -22,8 +23,13 @@ def identity_groups(leads: DataFrame, orders: DataFrame) -> DataFrame:
     keys given on the same row are linked.  Groups are the connected
     components, named by their smallest key.
     """
-    pairs = phone_pairs(leads, "phone_1", "phone_2").unionByName(
-        phone_pairs(orders, "number1", "number2"))
+    # The pairs feed both the node and the edge list; cut them out of the two
+    # tables once (a reliable checkpoint in the shared folder) instead of twice.
+    shared_dir(leads.sparkSession)
+    pairs = (phone_pairs(leads, "phone_1", "phone_2")
+             .unionByName(phone_pairs(orders, "number1", "number2"))
+             .filter(F.col("a").isNotNull() | F.col("b").isNotNull())
+             .checkpoint())
     nodes = (pairs.select(F.explode(F.array("a", "b")).alias("node"))
                   .filter(F.col("node").isNotNull()).distinct())
     edges = (pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull()
