@@ -3,9 +3,10 @@
 Both models are Spark ML pipelines: categorical columns go through a
 ``FeatureHasher`` (no vocabulary is collected on the driver, so the feature
 space does not grow with the data) and a logistic regression trained with
-distributed gradient aggregation.  Rows are split into training and held-out
-sets by a hash of their ``row_seq``, so the split is reproducible and needs no
-sampling pass.
+distributed gradient aggregation.  Scoring trains on every row with a known
+outcome; to measure a model, rows are split into training and held-out folds by
+a hash of their ``row_seq``, so the split is reproducible and needs no sampling
+pass.
 """
 
 from __future__ import annotations
@@ -81,19 +82,26 @@ def lead_features(leads: DataFrame) -> DataFrame:
         clean_phone("phone_2").isNotNull().cast("double").alias("has_second_phone"))
 
 
+def closed_leads(features: DataFrame) -> DataFrame:
+    """Leads with a known outcome, labelled won (1) or not (0)."""
+    return (features.filter(F.col("stage").isin(*CLOSED_STAGES))
+                    .withColumn("label", (F.col("stage") == "won").cast("double")))
+
+
 def train_win_model(features: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on closed leads outside the hold-out; returns the model and the held-out rows."""
-    closed = (features.filter(F.col("stage").isin(*CLOSED_STAGES))
-                      .withColumn("label", (F.col("stage") == "won").cast("double")))
-    train = closed.filter(~holdout_flag())
-    holdout = closed.filter(holdout_flag())
-    return _pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC).fit(train), holdout
+    """Fit on closed leads outside the hold-out fold; returns the model and the held-out rows.
+
+    Used to measure the model; scoring trains on every closed lead.
+    """
+    closed = closed_leads(features)
+    model = _pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC).fit(closed.filter(~holdout_flag()))
+    return model, closed.filter(holdout_flag())
 
 
 def win_propensity_scores(leads: DataFrame) -> DataFrame:
-    """Open leads scored by the probability that they will be won."""
-    features = lead_features(leads).persist()
-    model, _ = train_win_model(features)
+    """Open leads scored by the probability that they will be won (trained on all closed leads)."""
+    features = lead_features(leads)
+    model = _pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC).fit(closed_leads(features))
     open_leads = features.filter(F.col("stage").isin(*OPEN_STAGES))
     scored = model.transform(open_leads)
     return scored.select("row_seq", "agent", "stage",
@@ -140,15 +148,15 @@ def order_features(orders: DataFrame) -> DataFrame:
 
 
 def train_rto_model(dispatch: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """Fit outside the hold-out fold; returns the model and the held-out rows (for measuring)."""
     rows = dispatch_training_rows(dispatch)
-    train = rows.filter(~holdout_flag())
-    holdout = rows.filter(holdout_flag())
-    return _pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC).fit(train), holdout
+    model = _pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC).fit(rows.filter(~holdout_flag()))
+    return model, rows.filter(holdout_flag())
 
 
 def rto_risk_scores(dispatch: DataFrame, orders: DataFrame) -> DataFrame:
-    """Ready (not yet shipped) orders scored by their risk of coming back."""
-    model, _ = train_rto_model(dispatch)
+    """Ready (not yet shipped) orders scored by their risk of coming back (trained on all outcomes)."""
+    model = _pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC).fit(dispatch_training_rows(dispatch))
     new_orders = order_features(ready_orders(orders))
     scored = model.transform(new_orders)
     return scored.select("row_seq", "em_number", "country", "courier", "product",
