@@ -17,7 +17,7 @@ from souqline.functions.dates import (as_date, business_day, month_of, read_12h_
                                       read_date, read_dmy_time, week_of_month)
 from souqline.functions.numbers import amount_text, count_if, plain_decimal
 from souqline.functions.phones import clean_phone, phone_key
-from souqline.functions.text import (SENTINELS, has_value, is_sentinel, norm, trim_ws)
+from souqline.functions.text import SENTINELS, has_value, norm, trim_ws
 from souqline.operators.asof import team_at
 from souqline.operators.joins import small_side
 from souqline.plans.common import (CALL_STATUSES, DEFAULT_DAY, LANGUAGES, LEAD_STATUSES,
