@@ -48,6 +48,21 @@ def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array("probability")[1]
 
 
+def _fit_or_base_rate(pipeline: Pipeline, labelled: DataFrame, rows: DataFrame,
+                      out_col: str) -> DataFrame:
+    """Score ``rows`` with a model fitted on ``labelled``.
+
+    A model needs both outcomes; when the labelled rows hold only one (or
+    none), every row gets the observed rate instead (null without outcomes).
+    """
+    stats = labelled.agg(F.countDistinct("label").alias("classes"),
+                         F.avg("label").alias("rate")).first()
+    if stats["classes"] < 2:
+        return rows.withColumn(out_col, F.lit(stats["rate"]).cast("double"))
+    scored = pipeline.fit(labelled).transform(rows)
+    return scored.withColumn(out_col, _probability(scored))
+
+
 def held_out_auc(model: PipelineModel, holdout: DataFrame) -> float:
     """Area under the ROC curve on held-out rows (0.5 is chance)."""
     evaluator = BinaryClassificationEvaluator(labelCol="label",
@@ -101,11 +116,10 @@ def train_win_model(features: DataFrame) -> tuple[PipelineModel, DataFrame]:
 def win_propensity_scores(leads: DataFrame) -> DataFrame:
     """Open leads scored by the probability that they will be won (trained on all closed leads)."""
     features = lead_features(leads)
-    model = _pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC).fit(closed_leads(features))
     open_leads = features.filter(F.col("stage").isin(*OPEN_STAGES))
-    scored = model.transform(open_leads)
-    return scored.select("row_seq", "agent", "stage",
-                         _probability(scored).alias("win_probability"))
+    scored = _fit_or_base_rate(_pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC), closed_leads(features),
+                               open_leads, "win_probability")
+    return scored.select("row_seq", "agent", "stage", "win_probability")
 
 
 def lead_win_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +170,10 @@ def train_rto_model(dispatch: DataFrame) -> tuple[PipelineModel, DataFrame]:
 
 def rto_risk_scores(dispatch: DataFrame, orders: DataFrame) -> DataFrame:
     """Ready (not yet shipped) orders scored by their risk of coming back (trained on all outcomes)."""
-    model = _pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC).fit(dispatch_training_rows(dispatch))
     new_orders = order_features(ready_orders(orders))
-    scored = model.transform(new_orders)
-    return scored.select("row_seq", "em_number", "country", "courier", "product",
-                         _probability(scored).alias("rto_risk"))
+    scored = _fit_or_base_rate(_pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC),
+                               dispatch_training_rows(dispatch), new_orders, "rto_risk")
+    return scored.select("row_seq", "em_number", "country", "courier", "product", "rto_risk")
 
 
 def rto_risk_model(spark: SparkSession, root: str) -> DataFrame:
