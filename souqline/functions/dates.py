@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from souqline.functions.text import col_of, let, trim_ws
+from souqline.functions.text import WS, col_of, let, trim_ws
 
 # Day-first shapes accepted for sheet dates: d/M/yyyy, d-M-yyyy, yyyy-M-d.
 DAY_FIRST_SHAPES = (
@@ -24,8 +24,8 @@ DAY_FIRST_SHAPES = (
 
 
 def strip_date_text(c: Column | str) -> Column:
-    """Trim and drop the leading apostrophes that force text in a sheet."""
-    return F.regexp_replace(trim_ws(c), r"^'+", "")
+    """Trim, then drop the leading apostrophes that force text in a sheet (one pass)."""
+    return F.regexp_replace(col_of(c), r"(?U)^" + WS + r"*'*|" + WS + r"+$", "")
 
 
 def read_date(c: Column | str) -> Column:

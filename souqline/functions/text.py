@@ -62,8 +62,12 @@ def trim_ws(c: Column | str) -> Column:
 
 
 def collapse_ws(c: Column | str) -> Column:
-    """Trim and collapse inner white space runs to one space; null stays null."""
-    return trim_ws(F.regexp_replace(col_of(c), _WS_RUN, " "))
+    """Trim and collapse inner white space runs to one space; null stays null.
+
+    After every run becomes one plain space, the edges can only be plain
+    spaces, so one regular expression pass and a plain trim suffice.
+    """
+    return F.trim(F.regexp_replace(col_of(c), _WS_RUN, " "))
 
 
 def norm(c: Column | str) -> Column:
