@@ -332,3 +332,30 @@ def test_transit_quantiles_within_tolerance(spark, sf001):
         r = got[courier]
         assert r.n == len(vals)
         assert _rank_ok(vals, r.p50_days, 0.5) and _rank_ok(vals, r.p90_days, 0.9)
+
+
+def test_page_tracking_paths(spark):
+    # Made-up courier pages and requests for the test.
+    page = ("TRACKING RESULTS\n\nSHIPMENT NO: 7000000001\nDESTINATION: RIYADH\n"
+            "EXPECTED DELIVERY: 01/07/2026\nPICKUP DATE: 28/06/2026\nCURRENT STATUS: In transit\n\n"
+            "SHIPMENT NO: 7000000002\nDESTINATION:\nPICKUP DATE: 29/06/2026\n"
+            "customer returned, not delivered\n\nNote: 7000000003 is on hold at JEDDAH\n")
+    payloads = spark.createDataFrame(
+        [(5, "page", dt.datetime(2026, 6, 30, 9), None, page),
+         (5, "page", dt.datetime(2026, 6, 30, 9), None, page),
+         (6, "page", dt.datetime(2026, 6, 30, 10), "TIMEOUT", None)],
+        "batch_id long, format string, polled_at timestamp_ntz, error string, body string")
+    waybills = spark.createDataFrame(
+        [(5, 1, ["7000000001"]), (5, 2, ["7000000002"]), (5, 3, ["7000000003"]),
+         (5, 4, ["7000000004"]), (6, 5, ["7000000009"])],
+        "batch_id long, row_seq long, cells array<string>")
+    rows = {r.waybill: r for r in tracking.page_tracking_rows(payloads, waybills).collect()}
+    assert (rows["7000000001"].status, rows["7000000001"].destination,
+            rows["7000000001"].source) == ("In transit", "RIYADH", "block")
+    assert (rows["7000000002"].status, rows["7000000002"].destination) == \
+        ("Delivered", "PICKUP DATE: 29/06/2026")
+    # The window starts 100 characters before the number, inside the previous block.
+    assert (rows["7000000003"].source, rows["7000000003"].status) == ("window", "Delivered")
+    assert (rows["7000000004"].source, rows["7000000004"].status) == ("not_found", "NOT_FOUND")
+    assert (rows["7000000009"].source, rows["7000000009"].status) == ("error", "TIMEOUT")
+    assert len(rows) == 5
