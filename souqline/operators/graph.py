@@ -6,7 +6,9 @@ pair of aggregations and joins over the edge list, the number of rounds grows
 with log² of the graph size, and at the end every node points to the smallest
 node of its component.  Lineage is cut with a reliable ``checkpoint()`` into
 the shared checkpoint folder after each round, so a lost executor recomputes
-one round, not the whole history.
+one round, not the whole history.  The cut is also what keeps planning cheap:
+each round refers to the previous edge list several times, so without it the
+query plan would multiply in size from round to round.
 """
 
 from __future__ import annotations
