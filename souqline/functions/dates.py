@@ -28,10 +28,28 @@ def strip_date_text(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)^" + WS + r"*'*|" + WS + r"+$", "")
 
 
+# Any of the accepted shapes, as one expression.
+_DAY_FIRST_ANY = "^(" + "|".join(shape[1:-1] for shape, _ in DAY_FIRST_SHAPES) + ")$"
+
+
 def read_date(c: Column | str) -> Column:
-    """Day-first date of a sheet cell, or null when it names no real day."""
-    return let(strip_date_text(c), lambda s: F.coalesce(
-        *[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for shape, fmt in DAY_FIRST_SHAPES]))
+    """Day-first date of a sheet cell, or null when it names no real day.
+
+    The shape is checked once and the date is built from its parts, so it is
+    strict (31/02 is null, never rolled over) whatever the session's parser
+    settings.
+    """
+    def from_text(s: Column) -> Column:
+        def from_parts(p: Column) -> Column:
+            year_first = F.length(F.element_at(p, 1)) == 4
+            y = F.when(year_first, F.element_at(p, 1)).otherwise(F.element_at(p, 3)).cast("int")
+            d = F.when(year_first, F.element_at(p, 3)).otherwise(F.element_at(p, 1)).cast("int")
+            m = F.element_at(p, 2).cast("int")
+            return F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+
+        return F.when(s.rlike(_DAY_FIRST_ANY), let(F.split(s, "[/-]"), from_parts))
+
+    return let(strip_date_text(c), from_text)
 
 
 def _wall_clock(text: Column, pattern: str, with_seconds: bool, twelve_hour: bool = False) -> Column:
