@@ -122,6 +122,11 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time (no time zone is involved)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 # Shapes tried, in order, to re-print courier dates as MM/dd/yyyy.  Numeric
 # shapes get a guard so that a wider year or day is never read.
 REFORMAT_SHAPES = (

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import as_date
+from souqline.functions.dates import as_date, wall_clock_literal
 from souqline.functions.text import SENTINELS, is_blank, norm, trim_ws
 
 _JUNK_HEADER = re.compile(r"^[0-9.]*$")
@@ -172,7 +172,7 @@ def filter_period(df: DataFrame, date_col: str, as_of: str | dt.date | dt.dateti
     if period == "since_yesterday":
         day = as_of.date() if isinstance(as_of, dt.datetime) else as_date(as_of)
         start = dt.datetime.combine(day - dt.timedelta(days=1), dt.time(15, 30))
-        return df.filter(c >= F.lit(start).cast("timestamp_ntz"))
+        return df.filter(c >= wall_clock_literal(start))
     day = as_of.date() if isinstance(as_of, dt.datetime) else as_date(as_of)
     if period == "day":
         return df.filter(c == F.lit(day))
@@ -283,7 +283,7 @@ def stamp_run(df: DataFrame, as_of: dt.datetime | None = None, zone: str = "UTC"
     ``as_of`` is a UTC wall-clock instant; without it the current time is used.
     """
     if as_of is not None:
-        local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit(as_of).cast("timestamp_ntz"))
+        local = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_clock_literal(as_of))
     else:
         local = F.convert_timezone(None, F.lit(zone), F.localtimestamp())
     return df.select(F.date_format(local, "yyyy-MM-dd").alias(names[0]),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import month_of, read_dmy_hm, week_of_month
+from souqline.functions.dates import month_of, read_dmy_hm, wall_clock_literal, week_of_month
 from souqline.functions.numbers import count_if, hms_seconds, plain_decimal, round_half_even
 from souqline.functions.phones import audit_key, digits, phone_category
 from souqline.functions.text import agent_part, caller_name, is_blank, trim_ws
@@ -183,7 +183,7 @@ def missing_lead_rows(leads: DataFrame, crm: DataFrame,
     """Lead rows whose phone is not in the lead export received since 15:30 the day before."""
     start = dt.datetime.combine(as_of.date() - dt.timedelta(days=1), dt.time(15, 30))
     recent = (crm.filter((F.col("export_name") == "lead_export")
-                         & (read_dmy_hm("exported_at") >= F.lit(start).cast("timestamp_ntz")))
+                         & (read_dmy_hm("exported_at") >= wall_clock_literal(start)))
                  .select(trim_ws("mobile").alias("phone"))
                  .filter(F.col("phone").isNotNull()).distinct())
     rows = (leads.select("row_seq", trim_ws("phone_1").alias("phone"), "agent", "date")
