@@ -144,14 +144,49 @@ REFORMAT_SHAPES = (
 )
 
 
+def date_of_parts(year: Column, month: Column, day: Column) -> Column:
+    """The date of integer parts, or null when they name no real day."""
+    return F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
+
+
+def read_dd_mm_yy(c: Column | str) -> Column:
+    """A ``dd-MM-yy`` text (two-digit year in 2000-2099) as a date; null when no real day."""
+    s = col_of(c)
+    return F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"), let(F.split(s, "-"), lambda p: date_of_parts(
+        F.element_at(p, 3).cast("int") + 2000, F.element_at(p, 2).cast("int"),
+        F.element_at(p, 1).cast("int"))))
+
+
+# Numeric shapes of courier dates: the guard and the (year, month, day) positions
+# of the digit groups; tried in order, before the shapes with month names.
+_NUMERIC_REFORMAT = (
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", (1, 2, 3)),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", (3, 2, 1)),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", (3, 1, 2)),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", (3, 2, 1)),
+    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", (1, 2, 3)),
+)
+
+
 def reformat_date(c: Column | str) -> Column:
-    """Re-print a courier date as ``MM/dd/yyyy``; text that reads as no date is kept as given."""
+    """Re-print a courier date as ``MM/dd/yyyy``; text that reads as no date is kept as given.
+
+    Numeric shapes are read from their digit groups (strict under any parser
+    setting); shapes with month names or a time of day use the parser.
+    """
     c = col_of(c)
 
     def reprint(s: Column) -> Column:
-        parsed = F.coalesce(*[F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
-                              for shape, fmt in REFORMAT_SHAPES])
-        return F.coalesce(F.date_format(parsed, "MM/dd/yyyy"), c)
+        def numeric(p: Column) -> Column:
+            def part(i):
+                return F.element_at(p, i).cast("int")
+            return F.coalesce(*[F.when(s.rlike(shape), date_of_parts(part(y), part(m), part(d)))
+                                for shape, (y, m, d) in _NUMERIC_REFORMAT])
+
+        by_parts = let(F.split(s, "[/-]"), numeric)
+        by_name = F.coalesce(*[F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
+                               for shape, fmt in REFORMAT_SHAPES[5:]])
+        return F.coalesce(F.date_format(F.coalesce(by_parts, F.to_date(by_name)), "MM/dd/yyyy"), c)
 
     return F.when(trim_ws(c) == "", c).otherwise(
         let(F.regexp_replace(trim_ws(c), r"^'+", ""), reprint))

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import month_of, read_dmy_hm, wall_clock_literal, week_of_month
+from souqline.functions.dates import (month_of, read_dd_mm_yy, read_dmy_hm, wall_clock_literal,
+                                      week_of_month)
 from souqline.functions.numbers import count_if, hms_seconds, plain_decimal, round_half_even
 from souqline.functions.phones import audit_key, digits, phone_category
 from souqline.functions.text import agent_part, caller_name, is_blank, trim_ws
@@ -127,8 +128,7 @@ SNAPSHOT_MEASURES = (("dialled", "dailed_count"), ("answered", "answered"),
 
 def call_history_rows(snapshots: DataFrame) -> DataFrame:
     """Typed daily call summaries: date from the tab name, week of month, numeric measures."""
-    suffix = F.regexp_extract("tab", r"_([0-9]{2}-[0-9]{2}-[0-9]{2})$", 1)
-    date = F.when(suffix != "", F.try_to_date(suffix, "dd-MM-yy"))
+    date = read_dd_mm_yy(F.regexp_extract("tab", r"_([0-9]{2}-[0-9]{2}-[0-9]{2})$", 1))
     bde = F.upper(trim_ws("bde"))
     return (snapshots.filter((F.col("sheet_row") > 3) & ~is_blank("bde")
                              & ~bde.isin("BDE", "TOTAL"))
