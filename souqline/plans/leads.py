@@ -237,11 +237,9 @@ def lead_status_queues(spark: SparkSession, root: str) -> DataFrame:
 def write_status_queues(spark: SparkSession, root: str, out: str) -> None:
     """Write one sorted output per queue (date, then agent for unattended leads)."""
     from souqline.sources.sinks import write_routed
-    q = lead_status_queues(spark, root)
-    ordered = q.sortWithinPartitions(
-        "route", F.col("date").asc_nulls_last(),
-        F.when(F.col("route") == "UNATTENDED_LEADS", F.col("agent")), "row_seq")
-    write_routed(ordered, out)
+    unattended_agent = F.when(F.col("route") == "UNATTENDED_LEADS", F.col("agent"))
+    write_routed(lead_status_queues(spark, root), out,
+                 order_by=[F.col("date").asc_nulls_last(), unattended_agent, F.col("row_seq")])
 
 
 WON_REGISTER_COLUMNS = ("ref_no", "agent", "name", "phone_1", "product_1", "qty_1", "value",

@@ -40,18 +40,24 @@ def write_snapshot(df: DataFrame, targets: list[str] | str, fmt: str = "parquet"
 
 
 def write_routed(df: DataFrame, path: str, route_col: str = "route",
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet", order_by: list | None = None) -> None:
     """Write one output folder per route value (``<path>/route=<name>``).
 
     Routes present in this run are replaced; others are left as they are
-    (dynamic partition overwrite).
+    (dynamic partition overwrite).  With ``order_by`` the rows are range
+    partitioned on (route, order) and sorted within partitions, so each
+    route's files, taken in part order, hold its rows in that order and a
+    large route is still written by many tasks.
     """
-    (df.repartition(route_col)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(route_col)
-       .format(fmt)
-       .save(path))
+    out = df
+    if order_by:
+        out = (df.repartitionByRange(F.col(route_col), *order_by)
+                 .sortWithinPartitions(F.col(route_col), *order_by))
+    (out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(route_col)
+        .format(fmt)
+        .save(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str],

@@ -23,3 +23,19 @@ def test_call_history_rerun_adds_nothing(spark, sf0001, scratch):
     first = spark.read.parquet(os.path.join(out, "call_history")).count()
     PUBLISHERS["call_history"](spark, sf0001, out)
     assert spark.read.parquet(os.path.join(out, "call_history")).count() == first
+
+
+def test_routed_queues_keep_their_order(spark, sf001, scratch):
+    import glob
+
+    import pandas as pd
+    out = os.path.join(scratch, "out")
+    PUBLISHERS["lead_status_queues"](spark, sf001, out)
+    for route in ("UNATTENDED_LEADS", "COLD"):
+        files = sorted(glob.glob(os.path.join(out, "lead_status_queues", f"route={route}", "*.parquet")))
+        rows = pd.concat([pd.read_parquet(f) for f in files])
+        assert "route" not in rows.columns and len(rows) > 0
+        keys = list(zip(rows["date"].isna(), rows["date"].fillna(pd.Timestamp(0).date()),
+                        rows["agent"] if route == "UNATTENDED_LEADS" else [""] * len(rows),
+                        rows["row_seq"]))
+        assert keys == sorted(keys)
