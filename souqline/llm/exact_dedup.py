@@ -212,7 +212,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
                 .select(F.unhex(F.sha2("text", 256)).alias("digest"), "group_size"))
     keepers = (marked.groupBy("digest")
                .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "position")).alias("first")))
-    groups = verified.join(keepers, "digest")
+    # Written out, so that the join below can split the digest of a hot text.
+    groups = verified.join(keepers, "digest").checkpoint()
     repeated = marked.join(groups, "digest", "left").select(
         "doc_id", F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
