@@ -16,18 +16,21 @@ import pyarrow.compute as pc
 # Bytes handled at once; the working arrays take about 40 times as much memory.
 SLICE_BYTES = 2_000_000
 
-_MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+MULTIPLIER = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Everything but ASCII letters, digits and the bytes of other characters.
+_NOT_LETTER = np.ones(256, dtype=bool)
+_NOT_LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
+def power_table(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for ``i < n``, kept for the next batch."""
     table = _powers.get(base)
     if table is None or len(table) < n:
@@ -79,16 +82,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, A-Z read as a-z, and the word offsets of each text.
 
     Words are runs of bytes other than space, tab, line feed, vertical tab, form
-    feed and carriage return; they never reach across two texts.
+    feed and carriage return; they never reach across two texts.  With
+    ``letters_only`` ASCII punctuation separates words too.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~(_NOT_LETTER if letters_only else _SPACE)[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:n] | ~np.concatenate(([False], inside[:-1]))))
@@ -96,7 +101,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(n + 1, dtype=np.uint64)
     values = _LOWER[data].astype(np.uint64)
     values += np.uint64(1)
-    values *= _power_table(_MULTIPLIER, n)
+    values *= power_table(MULTIPLIER, n)
     np.cumsum(values, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, n)[starts]
+    hashes = (sums[ends] - sums[starts]) * power_table(INVERSE, n)[starts]
     return mix(hashes), np.searchsorted(starts, offsets).astype(np.int64)
