@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from souqline.llm.textbytes import INVERSE, MULTIPLIER, buffer_of, mix, power_table, slices
@@ -33,6 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED_WORDS = 1 << 20
 # Bytes of words that go through the Viterbi pass at once.
 WORD_BYTES = 1 << 18
+# Pieces turned into text at once.
+DECODED_AT_ONCE = 1 << 19
 
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
@@ -76,6 +78,7 @@ class Pieces:
         if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces:
             raise ValueError("only models that leave the text as it is can be decoded exactly")
         self.model = model
+        self.encoder = None
         self.bpe = proto.trainer_spec.model_type == BPE
         self.prefix = proto.normalizer_spec.add_dummy_prefix
         texts = [p.piece.replace("▁", " ") for p in proto.pieces]
@@ -233,11 +236,11 @@ class Encoder:
                 order.append(part)
         counts, order = np.concatenate(counts).astype(np.int64), np.concatenate(order)
         starts = len(self.ids) + np.cumsum(counts) - counts
-        words = np.concatenate([self.words, hashes[order]])
-        by_hash = np.argsort(words)
-        self.words = words[by_hash]
-        self.starts = np.concatenate([self.starts, starts])[by_hash]
-        self.counts = np.concatenate([self.counts, counts])[by_hash]
+        by_hash = np.argsort(order)  # the hashes came in ascending order
+        places = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, places, hashes)
+        self.starts = np.insert(self.starts, places, starts[by_hash])
+        self.counts = np.insert(self.counts, places, counts[by_hash])
         self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -280,7 +283,9 @@ def decode(pieces: Pieces, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Texts of the ids between the offsets; undoes the space put before each text."""
     lengths = np.diff(pieces.shown_at)[ids]
     total = np.concatenate([[0], np.cumsum(lengths)])
-    data = pieces.shown[np.repeat(pieces.shown_at[ids] - total[:-1], lengths) + np.arange(total[-1])]
+    source = np.repeat((pieces.shown_at[ids] - total[:-1]).astype(np.int32), lengths)
+    source += np.arange(total[-1], dtype=np.int32)
+    data = pieces.shown[source]
     at = total[offsets]
     if pieces.prefix and len(data):
         filled = np.flatnonzero(np.diff(at) > 0)
@@ -303,24 +308,31 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_texts(documents: DataFrame, pieces: Pieces, text: str = "text", name: str = "ids") -> DataFrame:
+def encode_texts(documents: DataFrame, pieces: Pieces, text: str = "text", name: str = "ids",
+                 restored: str | None = None) -> DataFrame:
     """``documents`` with the piece ids of every whole text in column ``name``.
 
-    Null and empty texts have no ids.  All columns are kept; one already called
-    ``name`` is replaced.  The character U+2581 stands for a space in the model,
-    so it comes back as one.
+    With ``restored``, a column of that name tells whether decoding the ids
+    gives the text back.  Null and empty texts have no ids.  All columns are
+    kept, except that new ones replace those of the same name.  The character
+    U+2581 stands for a space in the model, so it comes back as one.
     """
-    documents = documents.drop(name)
+    documents = documents.drop(name, *([restored] if restored else []))
     shared = documents.sparkSession.sparkContext.broadcast(pieces)
+    added = [StructField(name, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else [])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        known = shared.value
+        known.encoder = known.encoder or Encoder(known)  # the next tasks of this worker go on with its words
         for rows, _, _ in slices(batches, text):
-            ids, offsets = encoder.encode(rows.column(text))
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*rows.columns, column], names=[*rows.schema.names, name])
+            ids, offsets = known.encoder.encode(rows.column(text))
+            new = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
+            if restored:
+                texts = pc.fill_null(rows.column(text).cast(pa.large_string()), "")
+                new.append(pc.equal(decode(known, ids, offsets), texts))
+            yield pa.RecordBatch.from_arrays([*rows.columns, *new], names=[*rows.schema.names, *[f.name for f in added]])
 
-    return documents.mapInArrow(encode, StructType([*documents.schema, StructField(name, ArrayType(IntegerType()))]))
+    return documents.mapInArrow(encode, StructType([*documents.schema, *added]))
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -329,19 +341,35 @@ def decode_texts(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            lists = rows.column(ids)
-            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            texts = decode(shared.value, flat, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.string())], names=[*rows.schema.names, name])
+        for batch in batches:
+            counts = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(counts)
+            first = 0
+            while first < batch.num_rows:  # runs of rows, so that the working arrays stay small
+                done = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, done + DECODED_AT_ONCE, side="right")))
+                rows = batch.slice(first, last - first)
+                flat = rows.column(ids).flatten().to_numpy(zero_copy_only=False)
+                offsets = np.concatenate([[0], ends[first:last] - done]).astype(np.int64)
+                texts = decode(shared.value, flat, offsets).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, name])
+                first = last
 
     return encoded.mapInArrow(restore, StructType([*encoded.schema, StructField(name, StringType())]))
 
 
+def load_pieces(path: str) -> Pieces:
+    """Read a SentencePiece model file on the machine that plans the job."""
+    with open(path, "rb") as file:
+        return Pieces(file.read())
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of all rows of ``documents``, and whether decoding them gives the text back."""
-    pieces = load_pieces(default_model())
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return decode_texts(encode_texts(documents, pieces), pieces).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("restored"))
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return encode_texts(documents, load_pieces(default_model()), restored="restored").select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
