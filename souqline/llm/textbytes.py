@@ -105,3 +105,32 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     np.cumsum(values, out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * power_table(INVERSE, n)[starts]
     return mix(hashes), np.searchsorted(starts, offsets).astype(np.int64)
+
+
+class HashedKeys:
+    """Positions of many 64-bit keys in a fixed table, by one or two memory reads each."""
+
+    def __init__(self, keys: np.ndarray):
+        """``keys`` are distinct; ``order`` puts columns kept beside them into table order."""
+        self.shift = np.uint64(64 - max(4, len(keys).bit_length() + 1))
+        slots = self._slot(keys.astype(np.uint64))
+        self.order = np.argsort(slots, kind="stable")
+        self.keys = np.append(keys.astype(np.uint64)[self.order], np.uint64(0))
+        self.first = np.searchsorted(slots[self.order], np.arange((1 << (64 - int(self.shift))) + 1)).astype(np.int32)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(MULTIPLIER)) >> self.shift
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key in the table, or -1."""
+        slots = self._slot(keys)
+        at, end = self.first[slots], self.first[slots + np.uint64(1)]
+        found = np.where((self.keys[at] == keys) & (at < end), at, -1)
+        left = np.flatnonzero((found < 0) & (at + 1 < end))
+        at, end = at[left] + 1, end[left]
+        while len(left):
+            hit = self.keys[at] == keys[left]
+            found[left[hit]] = at[hit]
+            more = ~hit & (at + 1 < end)
+            left, at, end = left[more], at[more] + 1, end[more]
+        return found
