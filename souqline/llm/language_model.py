@@ -29,9 +29,9 @@ from souqline.sources.tables import read_table
 ORDER = 4
 # Nodes of the trie that tasks hold.  Where the corpus has more, the least count
 # of a node doubles until they fit.
-TRIE_NODES = 1 << 21
-# Words whose counts every task holds (4 MB).
-COMMON_WORDS = 1 << 18
+TRIE_NODES = 1 << 19
+# Words whose counts every task holds (2 MB).
+COMMON_WORDS = 1 << 17
 # Documents whose crc32 of doc_id leaves this remainder are never learned from.
 FOLDS, HELD_OUT = 7, 2
 # Bytes that UTF-8 never uses stand for what comes before a text and for its end.
