@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souqline.llm.sieve import sieve
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
@@ -35,8 +36,6 @@ from souqline.sources.tables import read_table
 CHUNK_ROWS = 1 << 16
 # Fingerprints one owner decodes at once.
 OWNER_PRINTS = 1 << 20
-# Bits of the filter that keeps non-suspects out of the text shuffle (8 MB).
-SIEVE_BITS = 1 << 26
 
 PACKED_SCHEMA = "chunk long, ids binary, id_null binary, digests binary, messages array<struct<owner:int,n:int,low:int,quotients:binary,remainders:binary>>"
 
@@ -171,24 +170,6 @@ def suspects(prints: DataFrame, owners: int) -> DataFrame:
             .mapInArrow(_mark, "doc_id long, position long, digest binary, suspect boolean"))
 
 
-def _sieve(rows: DataFrame, marked: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose doc_id may occur in ``marked``; never loses one that does.
-
-    The ids become a bitmap of ``SIEVE_BITS`` bits, so what is broadcast has a
-    fixed size; ids that share a bit pass as well and are sorted out later.
-    """
-    slot = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(SIEVE_BITS))
-    bits = (marked.select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("bucket", F.bitmap_bucket_number(slot))
-            .join(F.broadcast(bits), "bucket")
-            .filter(F.expr("true") & (F.floor(byte / F.pow(F.lit(2), at % 8)).cast("int") % 2 == 1))
-            .drop("bucket", "bits"))
-
-
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Which documents repeat an earlier text.
 
@@ -206,7 +187,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prints.count() // OWNER_PRINTS)
     rows = suspects(prints, owners).checkpoint()
     marked = rows.filter("suspect")
-    verified = (_sieve(texts, marked).groupBy("text")
+    verified = (sieve(texts, marked).groupBy("text")
                 .agg(F.count(F.lit(1)).alias("group_size"))
                 .filter("group_size > 1")
                 .select(F.unhex(F.sha2("text", 256)).alias("digest"), "group_size"))
