@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from souqline.session import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -44,8 +42,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
                   .filter(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _summary(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal edge lists."""
+    digest = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``u`` and ``v``
@@ -56,17 +59,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     current = (edges.filter(F.col("u") != F.col("v"))
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                     .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        diff = (nxt.withColumn("_n", F.lit(True))
-                   .join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full_outer")
-                   .filter(F.col("_n").isNull() | F.col("_c").isNull()))
-        changed = diff.limit(1).count()
-        current = nxt
-        if changed == 0:
+    before = _summary(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _summary(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
+        before = after
     # At convergence every non-root node has exactly one edge, to its root.
     pointers = current.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.select("node").distinct()
