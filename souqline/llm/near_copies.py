@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqline.llm.sieve import sieve
-from souqline.llm.textbytes import mix, slices, word_hashes
+from souqline.llm.textbytes import buffer_of, mix, slices, word_hashes
 from souqline.operators.graph import connected_components
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
@@ -174,25 +174,20 @@ def _possible(place: Column, n: Column, other_place: Column, other_n: Column, si
     return apart * (100 + similarity) <= (n + other_n) * (100 - similarity)
 
 
-def _whole_sets(size: int):
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in slices(batches):
-            shingles, ends = shingle_sets(data, offsets, size)
-            yield pa.RecordBatch.from_arrays([pa.array(_fingerprints(shingles, ends), pa.binary()),
-                                              pa.array([shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
-                                             names=["node", "shingles"])
-    return whole
-
-
-def _similar(similarity: int):
+def _similar(size: int, similarity: int):
+    """Pairs whose two texts have these fingerprints and enough shingles in common."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                kept.append(100 * common >= similarity * (len(a) + len(b) - common))
-            yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
+        for rows, data, offsets in slices(batches, "u_text"):
+            sides = [shingle_sets(data, offsets, size), shingle_sets(*buffer_of(rows.column("v_text")), size)]
+            same = [np.array([a == b for a, b in zip(_fingerprints(*side), rows.column(name).to_pylist())], bool)
+                    for side, name in zip(sides, ("u", "v"))]
+            kept = same[0] & same[1]
+            (a, a_ends), (b, b_ends) = sides
+            for row in np.flatnonzero(kept):
+                one, other = a[a_ends[row]:a_ends[row + 1]], b[b_ends[row]:b_ends[row + 1]]
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                kept[row] = 100 * common >= similarity * (len(one) + len(other) - common)
+            yield rows.select(["u", "v"]).filter(pa.array(kept))
     return similar
 
 
@@ -205,13 +200,12 @@ def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, sim
     passed = (pairs.join(side("u"), "u").join(side("v"), "v")
               .filter(F.arrays_overlap("u_prefix_2", "v_prefix_2") & F.arrays_overlap("u_prefix_3", "v_prefix_3"))
               .select("u", "v", "u_doc_id", "v_doc_id").checkpoint())
+    # Texts pack better than their shingles, so the sets are made where pairs meet.
     wanted = passed.select(F.explode(F.array("u_doc_id", "v_doc_id")).alias("doc_id")).distinct()
-    nodes = passed.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    sets = (sieve(texts, wanted).select("text").mapInArrow(_whole_sets(size), "node binary, shingles binary")
-            .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint())
-    return (passed.select("u", "v").join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("a_shingles")), "u")
-            .join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("b_shingles")), "v")
-            .mapInArrow(_similar(similarity), "u binary, v binary").checkpoint())
+    candidates = sieve(texts, wanted)
+    text_of = lambda name: candidates.select(F.col("doc_id").alias(f"{name}_doc_id"), F.col("text").alias(f"{name}_text"))
+    return (passed.join(text_of("u"), "u_doc_id").join(text_of("v"), "v_doc_id").select("u", "v", "u_text", "v_text")
+            .mapInArrow(_similar(size, similarity), "u binary, v binary").checkpoint())
 
 
 def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
