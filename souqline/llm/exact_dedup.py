@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.llm.sieve import sieve
+from souqline.llm.sieve import may_be_wanted, sieve
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
@@ -206,6 +206,22 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     return repeated.unionByName(single)
 
 
+def drop_copies(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each text, the one with the smallest doc_id.
+
+    All columns are kept.  Only rows that may belong to a group of copies are
+    shuffled with their texts.
+    """
+    verdicts = exact_duplicates(documents).select("doc_id", "group_size", "kept", F.col("text_sha256").alias("_digest")).checkpoint()
+    copied = verdicts.filter("group_size > 1")
+    flagged = may_be_wanted(documents, copied.select("doc_id"), "doc_id", "_copied")
+    keepers = verdicts.filter("kept").select(F.col("doc_id").alias("_id"), F.col("_digest").alias("_kept"))
+    first = (flagged.filter("_copied").withColumn("_digest", F.sha2(collapse_spaces("text"), 256))
+             .join(keepers, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi")
+             .dropDuplicates(["doc_id", "_digest"]))
+    return flagged.filter(~F.col("_copied")).drop("_copied").unionByName(first.drop("_copied", "_digest"))
+
+
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates among all rows of ``documents``."""
     return exact_duplicates(read_table(spark, root, "documents"))

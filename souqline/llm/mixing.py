@@ -96,6 +96,27 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float = BUDGET
     return current.drop("_scale", "_off", "_aim", *[f"_{name}" for name in targets])
 
 
+def cell_rates(facts: DataFrame, exponent: float, budget: float) -> DataFrame:
+    """Sampling probability of every cell, from rows with the three margins and ``n_tokens``."""
+    cells = facts.filter("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    raked = rake(cells, {m: smoothed_targets(cells, m, exponent) for m in MARGINS}, budget)
+    return raked.select(*[F.col(m).alias(f"_{m}") for m in MARGINS],
+                        (F.col("weight") / F.col("tokens")).alias("_probability")).checkpoint()
+
+
+def _drawn(seed: int) -> Column:
+    """A number between 0 and 1 that depends on doc_id and ``seed`` alone."""
+    return F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
+def _same_cell(topic: str) -> list[Column]:
+    return [F.col(column).eqNullSafe(F.col(f"_{m}")) for column, m in zip(("source", "lang", topic), MARGINS)]
+
+
+def _facts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "source", "lang", text_topic("text").alias("topic"), token_count("text").alias("n_tokens"))
+
+
 def sampling_plan(documents: DataFrame, exponent: float = TARGET_EXPONENT,
                   budget: float = BUDGET, seed: int = 17) -> DataFrame:
     """Calibrated sampling probability and decision for every document.
@@ -108,17 +129,20 @@ def sampling_plan(documents: DataFrame, exponent: float = TARGET_EXPONENT,
     to any mix; they have probability 0.
     """
     shared_dir(documents.sparkSession)
-    facts = documents.select("doc_id", "source", "lang", text_topic("text").alias("topic"),
-                             token_count("text").alias("n_tokens")).checkpoint()
-    cells = facts.filter("n_tokens > 0").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    raked = rake(cells, {m: smoothed_targets(cells, m, exponent) for m in MARGINS}, budget)
-    rates = raked.select(*[F.col(m).alias(f"_{m}") for m in MARGINS],
-                         (F.col("weight") / F.col("tokens")).alias("probability"))
-    same_cell = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
-    uniform = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (facts.join(rates, same_cell, "left").drop(*[f"_{m}" for m in MARGINS])
-            .withColumn("probability", F.coalesce("probability", F.lit(0.0)) * (F.col("n_tokens") > 0).cast("int"))
-            .withColumn("sampled", uniform < F.col("probability")))
+    facts = _facts(documents).checkpoint()
+    return (facts.join(cell_rates(facts, exponent, budget), _same_cell("topic"), "left")
+            .withColumn("probability", F.when(F.col("n_tokens") > 0, F.coalesce("_probability", F.lit(0.0))).otherwise(0.0))
+            .withColumn("sampled", _drawn(seed) < F.col("probability"))
+            .select("doc_id", *MARGINS, "n_tokens", "probability", "sampled"))
+
+
+def sample_documents(documents: DataFrame, exponent: float = TARGET_EXPONENT,
+                     budget: float = BUDGET, seed: int = 17) -> DataFrame:
+    """The documents that :func:`sampling_plan` samples, with all their columns."""
+    rates = cell_rates(_facts(documents), exponent, budget)
+    return (documents.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("_text_topic", text_topic("text"))
+            .join(rates, _same_cell("_text_topic")).filter(_drawn(seed) < F.col("_probability"))
+            .select(*[documents[c] for c in documents.columns]))
 
 
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.llm.sieve import sieve
+from souqline.llm.sieve import may_be_wanted, sieve
 from souqline.llm.textbytes import buffer_of, mix, slices, word_hashes
 from souqline.operators.graph import connected_components
 from souqline.session import shared_dir
@@ -216,7 +216,8 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     are linked when their distinct shingles of ``size`` words have a Jaccard
     similarity of at least ``similarity`` per cent.  Returns one row per input
     row: doc_id, n_shingles, component_id (smallest doc_id that links lead to).
-    Null and empty texts have no shingles and are linked with nothing.
+    Null and empty texts have no shingles and are linked with nothing; a row
+    without a doc_id is linked only with texts of equal shingles.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -259,6 +260,18 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """``documents`` with one of each group of near copies, the one with the smallest doc_id.
+
+    All columns are kept; rows without a doc_id stay.
+    """
+    others = (near_copies(documents, size, similarity).filter(F.col("doc_id") != F.col("component_id"))
+              .select("doc_id").distinct().checkpoint())
+    flagged = may_be_wanted(documents, others, "doc_id", "_copied")
+    kept = flagged.filter("_copied").join(others, "doc_id", "left_anti")
+    return flagged.filter(~F.col("_copied")).unionByName(kept).drop("_copied")
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all rows of ``documents``: 90 % of the three-word shingles in common."""
     return near_copies(read_table(spark, root, "documents"), size=3, similarity=90)
