@@ -1,12 +1,15 @@
 """Remove passages that already occurred earlier in the corpus, byte by byte.
 
 Every 100-byte string has an anchor: the piece of it with the smallest hash.
-Equal strings have equal anchors, so a shuffle by anchor brings them together,
-and strings whose anchor occurs only once never enter it.  Each shard of the
-shuffle sorts the suffixes of its text (see :mod:`souqline.llm.suffix_sort`);
-equal strings then stand side by side, and all but the earliest are repeats.
+Neighbouring strings with one anchor make a run of text.  Equal strings have
+equal anchors, so a shuffle by anchor brings their runs together, and a run
+whose anchor occurs only once never enters it.  Inside a repeated passage whole
+runs are equal; those travel as hashes.  Where runs of one anchor differ, as at
+the edges of a passage, their text goes along, and each shard sorts its suffixes
+(see :mod:`souqline.llm.suffix_sort`).  Equal strings then stand side by side,
+and all but the earliest are repeats.
 
-A passage that a task meets several times is sent once, so one that a third of
+A run that a task meets several times is sent once, so one that a third of
 all documents share costs one entry per task.
 """
 
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souqline.llm.sieve import SIEVE_BITS, may_be_wanted
@@ -65,40 +68,72 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -
     return owners[first], starts[first], starts[last], hashes[places[first]]
 
 
-def _count_anchors(length: int):
+def _contents(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each piece, equal for equal pieces."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(MULTIPLIER, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * power_table(INVERSE, len(data) + 1)[begins] + (ends - begins).astype(np.uint64))
+
+
+def _count_runs(length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in slices(batches):
-            anchors, counts = np.unique(anchored_runs(data, offsets, length)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))],
-                                             names=["anchor", "n"])
+            _, first, last, anchors = anchored_runs(data, offsets, length)
+            contents, at, counts = np.unique(_contents(data, first, last + length), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[at].view(np.int64)), pa.array(contents.view(np.int64)),
+                                              pa.array(counts > 1)], names=["anchor", "content", "again"])
     return count
 
 
+_SLOT_SHIFT = 64 - (SIEVE_BITS - 1).bit_length()
+
+
+def _bitmap(rows: DataFrame) -> np.ndarray:
+    """The leading bits of ``content`` as a bitmap of SIEVE_BITS bits."""
+    slot = F.shiftrightunsigned("content", _SLOT_SHIFT) + 1
+    parts = (rows.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())
+    bits = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for bucket, part in zip(parts["bucket"], parts["bits"]):
+        bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _marked(bits: np.ndarray, contents: np.ndarray) -> np.ndarray:
+    slots = (contents >> np.uint64(_SLOT_SHIFT)).astype(np.int64)
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _send(shared, length: int):
-    """Runs whose anchor occurs elsewhere; without their text where this task sent an earlier equal one."""
+    """Runs that may repeat, with text where other runs share their anchor.
+
+    A run that this task has already sent from an earlier place is a repeat for
+    certain; it goes without its content.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        equal, differing = shared.value
         sent: dict[int, tuple[int, int]] = {}
         for rows, data, offsets in slices(batches):
             owners, first, last, anchors = anchored_runs(data, offsets, length)
-            slots = (anchors >> np.uint64(64 - (SIEVE_BITS - 1).bit_length())).astype(np.int64)
-            kept = (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-            owners, first, last, anchors = owners[kept], first[kept], last[kept], anchors[kept]
+            contents = _contents(data, first, last + length)
+            compare = _marked(differing, contents)
+            kept = compare | _marked(equal, contents)
+            owners, first, last, anchors, contents, compare = (x[kept] for x in (owners, first, last, anchors, contents, compare))
             ids = rows.column("doc_id").to_numpy()[owners]
-            starts = first - offsets[owners]
-            ends = last + length
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(MULTIPLIER, len(data)))])
-            contents = mix((sums[ends] - sums[first]) * power_table(INVERSE, len(data) + 1)[first] + (last - first).astype(np.uint64))
-            raw, texts = data.tobytes(), []
-            for content, owner, a, b in zip(contents.tolist(), zip(ids.tolist(), starts.tolist()), first.tolist(), ends.tolist()):
+            starts, ends = first - offsets[owners], last + length
+            raw, texts, known = data.tobytes(), [], np.zeros(len(ids), bool)
+            for row, (content, owner, a, b, whole) in enumerate(zip(
+                    contents.tolist(), zip(ids.tolist(), starts.tolist()), first.tolist(), ends.tolist(), compare.tolist())):
                 if sent.get(content, owner) < owner:
+                    known[row] = True
                     texts.append(None)
                 else:
                     sent[content] = owner
-                    texts.append(raw[a:b])
+                    texts.append(raw[a:b] if whole else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), pa.array(ids), pa.array(starts), pa.array(starts + ends - first), pa.array(texts, pa.binary())],
-                names=["anchor", "doc_id", "start", "end", "text"])
+                [pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64), mask=known), pa.array(ids),
+                 pa.array(starts), pa.array(starts + ends - first), pa.array(texts, pa.binary())],
+                names=["anchor", "content", "doc_id", "start", "end", "text"])
     return send
 
 
@@ -106,19 +141,18 @@ def _ranges(documents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(documents), pa.array(starts), pa.array(ends)], names=["doc_id", "start", "end"])
 
 
-def repeated_ranges(anchors: np.ndarray, documents: np.ndarray, starts: np.ndarray, data: np.ndarray,
-                    offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_ranges(anchors: np.ndarray, contents: np.ndarray, documents: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                    data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges (document, start, end) that strings with an earlier equal one cover."""
     sizes = np.diff(offsets)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(MULTIPLIER, len(data)))])
-    contents = mix((sums[offsets[1:]] - sums[offsets[:-1]]) * power_table(INVERSE, len(data) + 1)[offsets[:-1]] + sizes.astype(np.uint64))
-    # Equal pieces: the earliest stands for all, the others are repeats as a whole.
+    # Equal runs: the earliest stands for all, the others are repeats as a whole.
     order = np.lexsort((starts, documents, contents))
     new = np.append(True, contents[order[1:]] != contents[order[:-1]])
     copies, single = order[~new], np.sort(order[new])
+    single = single[sizes[single] > 0]
     _, group, in_group = np.unique(anchors[single], return_inverse=True, return_counts=True)
     single = single[in_group[group] > 1]
-    found = [(documents[copies], starts[copies], starts[copies] + sizes[copies])]
+    found = [(documents[copies], starts[copies], ends[copies])]
     if len(single):
         # One text: pieces as letters from 2 on, a 1 after each, a 0 at the end.
         lengths = sizes[single]
@@ -159,15 +193,16 @@ def _judge(length: int):
     """Shards of whole anchors, in order, to the ranges that repeat."""
     def sort(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-        return _ranges(*repeated_ranges(*[rows.column(c).to_numpy() for c in ("anchor", "doc_id", "start")], data, offsets - offsets[0], length))
+        texts = rows.column("text").to_pylist()
+        offsets = np.cumsum([0, *[len(t or b"") for t in texts]])
+        data = np.frombuffer(b"".join(t for t in texts if t), np.uint8)
+        columns = [rows.column(c).to_numpy() for c in ("anchor", "content", "doc_id", "start", "end")]
+        return _ranges(*repeated_ranges(*columns, data, offsets, length))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            known = batch.column("text").is_null()
+            known = batch.column("content").is_null()
             repeats = batch.filter(known)
             yield _ranges(*[repeats.column(c) for c in ("doc_id", "start", "end")])
             batch = batch.filter(pc.invert(known))
@@ -222,16 +257,14 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_dir(spark)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     long_enough = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    shift = 64 - (SIEVE_BITS - 1).bit_length()
-    slot = F.shiftrightunsigned("anchor", shift) + 1
-    marked = (long_enough.mapInArrow(_count_anchors(length), "anchor long, n int")
-              .groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-              .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toPandas())  # SIEVE_BITS at most
-    bits = np.zeros(SIEVE_BITS // 8, np.uint8)
-    for bucket, part in zip(marked["bucket"], marked["bits"]):
-        bits[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(part, np.uint8)
-    ranges = (long_enough.mapInArrow(_send(spark.sparkContext.broadcast(bits), length), "anchor long, doc_id long, start long, end long, text binary")
+    around = Window.partitionBy("anchor")
+    runs = (long_enough.mapInArrow(_count_runs(length), "anchor long, content long, again boolean")
+            .repartition("anchor").groupBy("anchor", "content")
+            .agg(((F.count(F.lit(1)) > 1) | F.max("again")).alias("equal"))
+            .withColumn("differing", F.min("content").over(around) != F.max("content").over(around))
+            .filter("equal OR differing").select("content", "equal", "differing").checkpoint())
+    bits = spark.sparkContext.broadcast((_bitmap(runs.filter("equal")), _bitmap(runs.filter("differing"))))
+    ranges = (long_enough.mapInArrow(_send(bits, length), "anchor long, content long, doc_id long, start long, end long, text binary")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_judge(length), RANGE).checkpoint())
     flagged = may_be_wanted(texts, ranges.select("doc_id"), "doc_id", "touched")
