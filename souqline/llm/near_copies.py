@@ -2,8 +2,9 @@
 
 The join filters by prefixes: with the shingles of every document in one global
 order, rare ones first, two documents that are similar enough share one of their
-first few.  Candidates from one order must share a prefix shingle under two
-other orders as well before their whole sets are compared.
+first few.  Candidates from one order must pass under two other orders as well
+before their whole sets are compared: share a prefix shingle there, and have no
+more differences within the prefixes than similar sets can have in all.
 
 No group of near copies is spelled out as pairs.  Each shared shingle first
 compares its documents with one hub; documents that this leaves in different
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,10 +124,13 @@ def _sign(shared, size: int, similarity: int):
             cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             prefixes = []
             for number in range(1 + OTHER_ORDERS):
-                order = _by_document(level | (mix(shingles + np.uint64(number)) >> np.uint64(8)), owners)
+                keys = level | (mix(shingles + np.uint64(number)) >> np.uint64(8))
+                order = _by_document(keys, owners)
                 place = np.arange(len(owners)) - np.searchsorted(owners, owners)
-                taken = shingles[order][place < lengths[owners]]
-                values = taken.view(np.int64) if not number else (taken >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                taken = order[place < lengths[owners]]
+                # The other orders keep the leading half of the sort key, which is enough to rule pairs out.
+                values = (shingles[taken].view(np.int64) if not number
+                          else (keys[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 prefixes.append(pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(nodes, pa.binary()), pa.array(sizes.astype(np.int32)), *prefixes],
                                              names=["doc_id", "node", "n", "prefix", "prefix_2", "prefix_3"])
@@ -174,6 +179,29 @@ def _possible(place: Column, n: Column, other_place: Column, other_n: Column, si
     return apart * (100 + similarity) <= (n + other_n) * (100 - similarity)
 
 
+def _pass_orders(similarity: int):
+    """Pairs whose prefixes leave them possible under every other order."""
+    def possible(a: np.ndarray, b: np.ndarray, most: float) -> bool:
+        # Both prefixes are complete below the smaller of their last keys.
+        common = np.intersect1d(a, b)
+        last = min(a[-1], b[-1])
+        apart = sum(len(np.unique(x[x < last])) for x in (a, b)) - 2 * int((common < last).sum())
+        return len(common) > 0 and apart <= most
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = np.ones(batch.num_rows, bool)
+            most = (batch.column("u_n").to_numpy() + batch.column("v_n").to_numpy()) * (100 - similarity) / (100 + similarity)
+            for name in ("prefix_2", "prefix_3"):
+                sides = [(c.flatten().to_numpy().view(np.uint32), np.cumsum(np.append(0, pc.list_value_length(c).to_numpy())))
+                         for c in (batch.column(f"u_{name}"), batch.column(f"v_{name}"))]
+                for row in np.flatnonzero(kept):
+                    a, b = (values[at[row]:at[row + 1]] for values, at in sides)
+                    kept[row] = possible(a, b, most[row])
+            yield batch.select(["u", "v", "u_doc_id", "v_doc_id"]).filter(pa.array(kept))
+    return check
+
+
 def _similar(size: int, similarity: int):
     """Pairs whose two texts have these fingerprints and enough shingles in common."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +223,10 @@ def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, sim
     """The candidate pairs (u, v) that are similar enough: other orders first, then whole sets."""
     pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
     ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    prefixes = sieve(signed.filter(F.size("prefix") > 0), ends, "node").select("node", "doc_id", "prefix_2", "prefix_3").dropDuplicates(["node"])
-    side = lambda name: prefixes.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "prefix_2", "prefix_3")])
+    prefixes = sieve(signed.filter(F.size("prefix") > 0), ends, "node").select("node", "doc_id", "n", "prefix_2", "prefix_3").dropDuplicates(["node"])
+    side = lambda name: prefixes.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "n", "prefix_2", "prefix_3")])
     passed = (pairs.join(side("u"), "u").join(side("v"), "v")
-              .filter(F.arrays_overlap("u_prefix_2", "v_prefix_2") & F.arrays_overlap("u_prefix_3", "v_prefix_3"))
-              .select("u", "v", "u_doc_id", "v_doc_id").checkpoint())
+              .mapInArrow(_pass_orders(similarity), "u binary, v binary, u_doc_id long, v_doc_id long").checkpoint())
     # Texts pack better than their shingles, so the sets are made where pairs meet.
     wanted = passed.select(F.explode(F.array("u_doc_id", "v_doc_id")).alias("doc_id")).distinct()
     candidates = sieve(texts, wanted)
