@@ -30,9 +30,9 @@ from souqline.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Encoded words a task remembers; it starts anew beyond them.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 # Bytes of words that go through the Viterbi pass at once.
-WORD_BYTES = 1 << 18
+WORD_BYTES = 1 << 17
 # Pieces turned into text at once.
 DECODED_AT_ONCE = 1 << 19
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes handled at once; the working arrays take about 40 times as much memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)

@@ -26,7 +26,7 @@ from souqline.sources.tables import read_table
 FEATURE_BITS = 20
 # Labelled documents to learn from; more hardly move the weights.  The one task
 # that trains holds their features, about 6 KB each.
-TRAINING_DOCUMENTS = 16_384
+TRAINING_DOCUMENTS = 8_192
 # Every document whose crc32 of doc_id leaves 0 modulo this is held out.
 HELD_OUT_FOLD = 5
 
