@@ -154,7 +154,10 @@ def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.append(True, tokens[1:] != tokens[:-1])
         starts = np.flatnonzero(new)
         group = np.cumsum(new) - 1
-        shared = np.bincount(group)[group] > 1
+        sizes = np.bincount(group)[group]
+        shared = sizes > 1
+        # In a group of two the hub has met the only other row.  One that a batch may cut counts as larger.
+        larger = (sizes > 2) | (group == group[-1]) | (group == 0)
         hub = starts[group]
         table = rows.select(names[1:])
         hubs = table.take(pa.array(hub))
@@ -164,8 +167,8 @@ def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shared[0] = False
                 hubs = pa.concat_tables([carried[1].take(pa.array(np.zeros(same.sum(), np.int64))), hubs.slice(int(same.sum()))])
         out = np.flatnonzero(shared)
-        result = pa.table([rows.column("token"), *table.columns, *hubs.combine_chunks().columns],
-                          names=["token", "node", "place", "n", "hub", "hub_place", "hub_n"]).take(pa.array(out))
+        result = pa.table([rows.column("token"), *table.columns, *hubs.combine_chunks().columns, pa.array(larger)],
+                          names=["token", "node", "place", "n", "hub", "hub_place", "hub_n", "larger"]).take(pa.array(out))
         last = len(tokens) - 1
         in_group = shared[last] or (carried is not None and carried[1] is not None and group[last] == 0)
         row = rows.slice(last, 1).combine_chunks().to_batches()[0]
@@ -254,7 +257,7 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
                               "doc_id long, node binary, n int, prefix array<long>, prefix_2 array<int>, prefix_3 array<int>").checkpoint()
     shared = (signed.select("node", "n", F.posexplode("prefix").alias("place", "token"))
               .select("token", "node", "place", "n").repartition("token").sortWithinPartitions("token", "place", "node")
-              .mapInArrow(_hubs, "token long, node binary, place int, n int, hub binary, hub_place int, hub_n int").checkpoint())
+              .mapInArrow(_hubs, "token long, node binary, place int, n int, hub binary, hub_place int, hub_n int, larger boolean").checkpoint())
     stars = shared.filter((F.col("node") != F.col("hub")) & _possible(
         F.col("place"), F.col("n"), F.col("hub_place"), F.col("hub_n"), similarity)).select(F.col("hub").alias("u"), F.col("node").alias("v"))
     links = _links(stars, signed, texts, size, similarity)
@@ -265,7 +268,7 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
         return (rows.join(groups.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left")
                 .withColumn(name, F.coalesce(name, node)))
 
-    placed = part_of(part_of(shared, "node", "part"), "hub", "hub_part").select("token", "node", "place", "n", "part", "hub_part").checkpoint()
+    placed = part_of(part_of(shared.filter("larger"), "node", "part"), "hub", "hub_part").select("token", "node", "place", "n", "part", "hub_part").checkpoint()
     # Places of partners are bounded, so a row meets only a few ranges of them.
     reach = F.floor((F.col("n") + F.col("n") * 100 / similarity) * (100 - similarity) / (100 + similarity)).cast("int") - F.col("place")
     strays = (placed.filter((F.col("part") != F.col("hub_part")) & (reach >= 0))
