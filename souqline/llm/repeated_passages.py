@@ -141,15 +141,25 @@ def _ranges(documents: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(documents), pa.array(starts), pa.array(ends)], names=["doc_id", "start", "end"])
 
 
+def _later(groups: np.ndarray, documents: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first entry of each group by document and place, and all that come after it.
+
+    Entries at the very place of the first, from a repeated row, are neither.
+    """
+    order = np.lexsort((places, documents, groups))
+    new = np.ones(len(order), bool)
+    new[1:] = groups[order[1:]] != groups[order[:-1]]
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return order[new], order[(documents[order] != documents[first]) | (places[order] != places[first])]
+
+
 def repeated_ranges(anchors: np.ndarray, contents: np.ndarray, documents: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                     data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges (document, start, end) that strings with an earlier equal one cover."""
     sizes = np.diff(offsets)
     # Equal runs: the earliest stands for all, the others are repeats as a whole.
-    order = np.lexsort((starts, documents, contents))
-    new = np.append(True, contents[order[1:]] != contents[order[:-1]])
-    copies, single = order[~new], np.sort(order[new])
-    single = single[sizes[single] > 0]
+    single, copies = _later(contents, documents, starts)
+    single = np.sort(single[sizes[single] > 0])
     _, group, in_group = np.unique(anchors[single], return_inverse=True, return_counts=True)
     single = single[in_group[group] > 1]
     found = [(documents[copies], starts[copies], ends[copies])]
@@ -177,9 +187,7 @@ def repeated_ranges(anchors: np.ndarray, contents: np.ndarray, documents: np.nda
         group = np.cumsum(new)
         owners = single[piece[order]]
         places = starts[owners] + order - begins[piece[order]]
-        by_age = np.lexsort((places, documents[owners], group))
-        repeat = by_age[1:][group[by_age[1:]] == group[by_age[:-1]]]
-        at = np.sort(order[repeat])
+        at = np.sort(order[_later(group, documents[owners], places)[1]])
         if len(at):
             cut = np.flatnonzero(np.append(True, np.diff(at) != 1))
             first, last = at[cut], at[np.append(cut[1:], len(at)) - 1]
