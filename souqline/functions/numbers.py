@@ -17,7 +17,8 @@ def amount_text(c: Column | str) -> Column:
     Sheet users type ``150+200`` or ``150200`` for two items, so a run longer
     than three digits whose length divides by three adds up its three-digit
     chunks (``150200`` gives 350, ``1,200`` gives 1 + 200 = 201).  Signs and
-    decimal points are ignored; blank or null gives 0.
+    decimal points are ignored; blank or null gives 0.  An amount too large for
+    a long gives null.
     """
     runs = F.regexp_extract_all(ascii_digits(F.coalesce(col_of(c), F.lit(""))),
                                 F.lit("([0-9]+)"), 1)
@@ -29,10 +30,10 @@ def amount_text(c: Column | str) -> Column:
             F.lit(0).cast("bigint"),
             lambda acc, i: acc + r.substr(i * 3 + 1, F.lit(3)).cast("bigint"))
         return F.when((n > 3) & (n % 3 == 0), chunks).otherwise(
-            F.coalesce(r.try_cast("bigint"), F.lit(0).cast("bigint")))
+            r.try_cast("bigint"))
 
     return F.aggregate(F.transform(runs, run_value), F.lit(0).cast("bigint"),
-                       lambda acc, v: acc + v)
+                       lambda acc, v: F.try_add(acc, v))
 
 
 def plain_decimal(c: Column | str, dtype: str = MONEY) -> Column:

@@ -57,19 +57,6 @@ def pivot_counts(df: DataFrame, keys: list[str], col: str, values: Mapping[str,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def pivot_dynamic(df: DataFrame, keys: list[str], col: str, max_values: int = 1000) -> DataFrame:
-    """Crosstab whose columns are the values found (missing cells 0).
-
-    Spark finds the distinct values first (one small job, at most
-    ``max_values``); beyond that the long form ``(keys, value, count)`` should
-    be used instead.
-    """
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} values; use the long form")
-    return df.groupBy(*keys).pivot(col, sorted(v for v in values if v is not None)).count().fillna(0)
-
-
 def multi_pivot(df: DataFrame, keys: list[str], dimensions: Mapping[str, Mapping[str, str]],
                 total: str = "total") -> DataFrame:
     """Several crosstabs side by side (e.g. status, language, call status) in one aggregate."""

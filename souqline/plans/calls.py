@@ -151,7 +151,8 @@ def append_call_history(spark: SparkSession, root: str, history_path: str) -> No
     """Add snapshot dates to the history; a rerun replaces the same dates, adding nothing twice."""
     from souqline.sources.sinks import append_partitions
     append_partitions(call_history_rows(Tables(spark, root).call_snapshots),
-                      history_path, ["workbook", "date"])
+                      history_path, ["workbook", "date"],
+                      order_by=["agent", "sheet_row"])
 
 
 def call_audit_table(calls: DataFrame, crm: DataFrame, roster: DataFrame) -> DataFrame:

@@ -235,11 +235,11 @@ def lead_status_queues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_status_queues(spark: SparkSession, root: str, out: str) -> None:
-    """Write one sorted output per queue (date, then agent for unattended leads)."""
+    """Write one sorted output per queue (by date; unattended leads by agent, then date)."""
     from souqline.sources.sinks import write_routed
     unattended_agent = F.when(F.col("route") == "UNATTENDED_LEADS", F.col("agent"))
     write_routed(lead_status_queues(spark, root), out,
-                 order_by=[F.col("date").asc_nulls_last(), unattended_agent, F.col("row_seq")])
+                 order_by=[unattended_agent, F.col("date").asc_nulls_last(), F.col("row_seq")])
 
 
 WON_REGISTER_COLUMNS = ("ref_no", "agent", "name", "phone_1", "product_1", "qty_1", "value",

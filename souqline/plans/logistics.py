@@ -437,8 +437,8 @@ def _routes_of(ready: DataFrame, vendors: DataFrame) -> DataFrame:
     uae_products = ready.filter(F.col("country") == "UAE").select("product")
     matches = (fuzzy_catalog_match(uae_products, "product", catalogue, "entry", "vendor")
                .select("product", F.concat(F.lit("UAE_"), F.regexp_replace("vendor", " ", "_"))
-                       .alias("_vendor_manifest")))
-    routed = ready.join(matches, "product", "left").withColumn(
+                       .alias("_vendor_manifest"), F.lit("UAE").alias("country")))
+    routed = ready.join(matches, ["product", "country"], "left").withColumn(
         "manifest",
         F.when(F.col("country") == "KSA", ksa)
          .when(F.col("country") == "QATAR", F.lit("QATAR_FALCON"))

@@ -138,7 +138,7 @@ ORDER_NUMERIC = ["amount", "has_second_product"]
 def dispatch_training_rows(dispatch: DataFrame) -> DataFrame:
     """Dispatched orders with a known outcome: returned (1) or delivered (0)."""
     s = norm("status")
-    returned = s.contains("RTO") | s.contains("CANCELL")
+    returned = s.contains("RTO") | s.contains("CANCELLD&RETURN")
     rows = dispatch.filter(returned | delivered_status(s)).select(
         "row_seq", returned.cast("double").alias("label"),
         norm("delivery_agents").alias("courier"), norm("country").alias("country"),

@@ -107,8 +107,8 @@ def scored_sales(leads: DataFrame) -> DataFrame:
         _lookup(stage, WIN_PROBABILITY, F.lit(DEFAULT_PROBABILITY)).cast("double")
          .alias("probability"),
         _lookup(path, SOURCE_LABELS, F.col("customer_path")).alias("source"),
-        ((stage == "won") & (path == "MISSED LEAD")).cast("int").alias("conflict"),
-        (stage == "cold").cast("int").alias("leakage"))
+        F.when((stage == "won") & (path == "MISSED LEAD"), 1).otherwise(0).alias("conflict"),
+        F.when(stage == "cold", 1).otherwise(0).alias("leakage"))
 
 
 def lead_stage_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +267,8 @@ def sales_facts(leads: DataFrame, dispatch: DataFrame) -> DataFrame:
     """Sales fact: valued, scored clean rows with a usable phone, joined to dispatch facts.
 
     The join is on the trimmed, upper-cased order reference; blank references
-    never match, and a reference dispatched several times keeps every match.
+    never match.  One row per sale: of a reference dispatched several times it
+    takes the latest row, and ``dispatches`` says how many there were.
     """
     sales = (valued_sales(leads)
              .withColumn("phone_clean", clean_phone("phone_1"))
@@ -287,7 +288,10 @@ def sales_facts(leads: DataFrame, dispatch: DataFrame) -> DataFrame:
                      "delivery_status", "rto_flag", "is_delivered", "is_cod_unpaid",
                      "is_sales_closed", "days_in_transit", "days_delivered_to_closed")
              .filter(F.col("ref").isNotNull() & (F.col("ref") != "")))
-    return (sales.join(facts, "ref", "left")
+    latest = ["dispatch_date", "dispatch_row_seq", *[c for c in facts.columns if c not in ("ref", "dispatch_date", "dispatch_row_seq")]]
+    facts = (facts.groupBy("ref").agg(F.max(F.struct(*latest)).alias("_latest"), F.count(F.lit(1)).alias("dispatches"))
+             .select("ref", *[F.col(f"_latest.{c}") for c in facts.columns if c != "ref"], "dispatches"))
+    return (sales.join(facts, "ref", "left").withColumn("dispatches", F.coalesce("dispatches", F.lit(0).cast("long")))
                  .withColumn("days_to_ship", F.datediff("dispatch_date", "sale_date")))
 
 
@@ -537,8 +541,8 @@ def _scored_sql() -> str:
     return f"""
 SELECT *, {_case_sql('stage', FUNNEL_RANK, '0')} AS funnel_rank,
        CAST({_case_sql('stage', WIN_PROBABILITY, str(DEFAULT_PROBABILITY))} AS DOUBLE) AS probability,
-       CAST(stage = 'won' AND path = 'MISSED LEAD' AS INTEGER) AS conflict,
-       CAST(stage = 'cold' AS INTEGER) AS leakage,
+       CAST(CASE WHEN stage = 'won' AND path = 'MISSED LEAD' THEN 1 ELSE 0 END AS INTEGER) AS conflict,
+       CAST(CASE WHEN stage = 'cold' THEN 1 ELSE 0 END AS INTEGER) AS leakage,
        CAST(value_num AS DOUBLE) * {_case_sql('country_c', AED_RATES, '1.0')} AS value_aed
 FROM (SELECT row_seq, ref_no, date, agent, customer_path, {path} AS path, value, phone_1, status,
              {_stage_sql()} AS stage,
@@ -672,7 +676,10 @@ PHONE_QUALITY_SQL = _build_phone_quality_sql()
 def _build_fact_sales_sql() -> str:
     agent = f"upper({duck.trim(f'regexp_replace(agent, {chr(39)}{duck.WS}+{chr(39)}, {chr(39)} {chr(39)}, {chr(39)}g{chr(39)})')})"
     return _valued_sql() + f""",
-f AS ({FACT_DISPATCH_SQL}),
+f AS (SELECT *, count(*) OVER (PARTITION BY upper(em_number)) AS dispatches,
+             row_number() OVER (PARTITION BY upper(em_number)
+                                ORDER BY dispatch_date DESC NULLS LAST, row_seq DESC) AS newest
+      FROM ({FACT_DISPATCH_SQL})),
 sales AS (
   SELECT upper({duck.trim('ref_no')}) AS ref, row_seq, {duck.read_date('date')} AS sale_date,
          {agent} AS agent, phone_1 AS raw_phone, {duck.clean_phone('phone_1')} AS phone_clean,
@@ -683,9 +690,9 @@ sales AS (
 )
 SELECT sales.*, f.row_seq AS dispatch_row_seq, f.dispatch_date, f.delivery_status, f.rto_flag,
        f.is_delivered, f.is_cod_unpaid, f.is_sales_closed, f.days_in_transit,
-       f.days_delivered_to_closed,
+       f.days_delivered_to_closed, coalesce(f.dispatches, 0) AS dispatches,
        CAST(f.dispatch_date - sales.sale_date AS INTEGER) AS days_to_ship
-FROM sales LEFT JOIN f ON upper(f.em_number) = sales.ref AND upper(f.em_number) <> ''
+FROM sales LEFT JOIN f ON upper(f.em_number) = sales.ref AND upper(f.em_number) <> '' AND f.newest = 1
 WHERE sales.phone_clean IS NOT NULL
 """
 

@@ -43,8 +43,8 @@ def write_routed(df: DataFrame, path: str, route_col: str = "route",
                  fmt: str = "parquet", order_by: list | None = None) -> None:
     """Write one output folder per route value (``<path>/route=<name>``).
 
-    Routes present in this run are replaced; others are left as they are
-    (dynamic partition overwrite).  With ``order_by`` the rows are range
+    The whole output is replaced, so a route without rows today keeps none of
+    its old ones.  With ``order_by`` the rows are range
     partitioned on (route, order) and sorted within partitions, so each
     route's files, taken in part order, hold its rows in that order and a
     large route is still written by many tasks.
@@ -54,15 +54,21 @@ def write_routed(df: DataFrame, path: str, route_col: str = "route",
         out = (df.repartitionByRange(F.col(route_col), *order_by)
                  .sortWithinPartitions(F.col(route_col), *order_by))
     (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(route_col)
         .format(fmt)
         .save(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                      fmt: str = "parquet") -> None:
-    """Add dated snapshots to a history; rerunning a date replaces only that date."""
+                      fmt: str = "parquet", order_by: list[str] | None = None) -> None:
+    """Add dated snapshots to a history; rerunning a date replaces only that date.
+
+    With ``order_by`` the files of a partition, taken in order, hold its rows so.
+    """
+    if order_by:
+        df = (df.repartitionByRange(*partition_cols, *order_by)
+                .sortWithinPartitions(*partition_cols, *order_by))
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)

@@ -21,8 +21,6 @@ def test_counts_pivots_and_measures(spark):
     fixed = {r.agent: (r.total, r.won, r.cold) for r in
              agg.pivot_counts(df, ["agent"], "s", {"won": "WON", "cold": "COLD"}).collect()}
     assert fixed == {"A": (2, 1, 1), "B": (2, 1, 0)}
-    dyn = {r.agent: (r.COLD, r.OTHER, r.WON) for r in agg.pivot_dynamic(df, ["agent"], "s").collect()}
-    assert dyn == {"A": (1, 0, 1), "B": (0, 1, 1)}
     cond = {r.agent: r.big for r in
             agg.conditional_counts(df, ["agent"], {"big": F.col("amt") > 20}).collect()}
     assert cond == {"A": 1, "B": 1}

@@ -35,7 +35,35 @@ def test_routed_queues_keep_their_order(spark, sf001, scratch):
         files = sorted(glob.glob(os.path.join(out, "lead_status_queues", f"route={route}", "*.parquet")))
         rows = pd.concat([pd.read_parquet(f) for f in files])
         assert "route" not in rows.columns and len(rows) > 0
-        keys = list(zip(rows["date"].isna(), rows["date"].fillna(pd.Timestamp(0).date()),
-                        rows["agent"] if route == "UNATTENDED_LEADS" else [""] * len(rows),
+        keys = list(zip(rows["agent"].fillna("") if route == "UNATTENDED_LEADS" else [""] * len(rows),
+                        rows["date"].isna(), rows["date"].fillna(pd.Timestamp(0).date()),
                         rows["row_seq"]))
         assert keys == sorted(keys)
+
+
+def test_routes_without_rows_lose_their_old_ones(spark, scratch):
+    from souqline.sources.sinks import write_routed
+    out = os.path.join(scratch, "routed")
+    write_routed(spark.createDataFrame([(1, "A"), (2, "B")], "x int, route string"), out)
+    write_routed(spark.createDataFrame([(3, "B")], "x int, route string"), out)
+    assert [(r.x, r.route) for r in spark.read.parquet(out).collect()] == [(3, "B")]
+
+
+def test_an_order_goes_once_to_each_manifest(spark):
+    # Made up: a KSA order whose product two UAE vendors sell.
+    from souqline.plans.logistics import manifest_routes
+    orders = spark.createDataFrame(
+        [(1, "KSA", None, "", "EM1", "OUD ROYAL", "CAMELEX"), (2, "UAE", None, "", "EM2", "OUD ROYAL", "")],
+        "row_seq long, tab string, tracking_number string, status string, em_number string, product1 string, delivery_agent string")
+    from souqline.plans.logistics import UAE_MANIFEST_VENDORS
+    vendors = spark.createDataFrame([("OUD ROYAL", v) for v in list(UAE_MANIFEST_VENDORS)[:2]], "product string, vendor string")
+    routes = [r.row_seq for r in manifest_routes(orders, vendors).collect()]
+    assert sorted(routes) == [1, 2, 2]
+
+
+def test_a_sale_is_one_row_and_its_flags_are_never_null(spark, sf001):
+    from pyspark.sql import functions as F
+    from souqline.plans.warehouse import fact_sales
+    rows = fact_sales(spark, sf001)
+    found = rows.agg(F.count("*"), F.countDistinct("row_seq"), F.count("conflict"), F.count("leakage")).first()
+    assert found[0] == found[1] == found[2] == found[3] > 0
