@@ -268,16 +268,16 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
         return (rows.join(groups.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left")
                 .withColumn(name, F.coalesce(name, node)))
 
-    placed = part_of(part_of(shared.filter("larger"), "node", "part"), "hub", "hub_part").select("token", "node", "place", "n", "part", "hub_part").checkpoint()
-    # Places of partners are bounded, so a row meets only a few ranges of them.
-    reach = F.floor((F.col("n") + F.col("n") * 100 / similarity) * (100 - similarity) / (100 + similarity)).cast("int") - F.col("place")
-    strays = (placed.filter((F.col("part") != F.col("hub_part")) & (reach >= 0))
-              .select("token", F.explode(F.sequence(F.lit(0), F.shiftright(reach, 4))).alias("range"),
-                      F.col("node").alias("u"), F.col("place").alias("u_place"), F.col("n").alias("u_n"), F.col("part").alias("u_part")))
-    others = placed.select("token", F.shiftright("place", 4).alias("range"), F.col("node").alias("v"), "place", "n", "part")
-    across = strays.join(others, (strays["token"] == others["token"]) & (strays["range"] == others["range"])
-                         & (F.col("part") != F.col("u_part"))
-                         & _possible(F.col("u_place"), F.col("u_n"), F.col("place"), F.col("n"), similarity)).select("u", "v")
+    placed = part_of(part_of(shared.filter("larger"), "node", "part"), "hub", "hub_part").select(
+        "token", "node", "place", "n", "part", "hub_part", "hub_place").checkpoint()
+    # Partners stand no further ahead than the hub, which leaves most chance meetings impossible.
+    longest = F.col("n") * (100 + similarity) / similarity * (100 - similarity) / (100 + similarity)
+    strays = (placed.filter((F.col("part") != F.col("hub_part")) & (F.col("place") + F.col("hub_place") <= longest))
+              .select("token", F.col("node").alias("u"), F.col("place").alias("u_place"), F.col("n").alias("u_n"), F.col("part").alias("u_part")))
+    others = placed.select("token", F.col("node").alias("v"), "place", "n", "part")
+    across = strays.join(others, "token").filter(
+        (F.col("part") != F.col("u_part"))
+        & _possible(F.col("u_place"), F.col("u_n"), F.col("place"), F.col("n"), similarity)).select("u", "v")
     links = links.unionByName(_links(across, signed, texts, size, similarity))
     groups = connected_components(links.select(F.explode(F.array("u", "v")).alias("node")), links)
 
