@@ -33,8 +33,48 @@ PAGE_LABELS = {
 NOT_AVAILABLE = "N/A"
 
 
-def _is_json_object(text: Column) -> Column:
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+def _complete_json(body: Column) -> Column:
+    """``body`` when it is one JSON value and nothing else, otherwise null.
+
+    The parser ignores text after the first value, so the body is read as one
+    item of a longer array, where such text breaks the array or adds items.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")
+    return F.when(F.size(items) == 2, body)
+
+
+def _is_json_object(value: Column) -> Column:
+    """Whether a variant holds an object (a text that looks like one does not count)."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def _object_entries(polls: DataFrame, *keep: str) -> DataFrame:
+    """(``keep``..., awb, _value, _is_obj): one row per key of JSON-object bodies.
+
+    Of a key repeated within one body, the last value counts.
+    """
+    body = _complete_json(F.col("body"))
+    text = F.from_json(body, "map<string,string>")
+    kinds = F.from_json(body, "map<string,variant>")
+    entries = polls.select(*keep, F.arrays_zip(
+        F.map_keys(text).alias("awb"), F.map_values(text).alias("value"),
+        F.transform(F.map_values(kinds), _is_json_object).alias("is_obj")).alias("_entries"))
+    awbs = F.col("_entries.awb")
+    last = F.filter("_entries", lambda e, i: ~F.array_contains(
+        F.slice(awbs, i + 2, F.size(awbs)), e["awb"]))
+    repeated = F.size(F.array_distinct(awbs)) < F.size(awbs)
+    return (entries.select(*keep, F.explode(F.when(repeated, last).otherwise(F.col("_entries")))
+                           .alias("_e"))
+                   .select(*keep, F.col("_e.awb").alias("awb"), F.col("_e.value").alias("_value"),
+                           F.col("_e.is_obj").alias("_is_obj")))
+
+
+def _array_entries(body: Column) -> Column:
+    """Text and kind of every item of a JSON-array body."""
+    whole = _complete_json(body)
+    return F.arrays_zip(
+        F.from_json(whole, "array<string>").alias("text"),
+        F.transform(F.from_json(whole, "array<variant>"), _is_json_object).alias("is_obj"))
 
 
 def distinct_polls(payloads: DataFrame, fmt: str) -> DataFrame:
@@ -51,11 +91,9 @@ def flatten_object_payloads(payloads: DataFrame) -> DataFrame:
     Bodies that are not JSON objects give no rows.
     """
     polls = distinct_polls(payloads, "object")
-    entries = polls.select("batch_id", "polled_at",
-                           F.explode(F.from_json("body", "map<string,string>"))
-                            .alias("awb", "_value"))
+    entries = _object_entries(polls, "batch_id", "polled_at")
     obj = F.from_json("_value", OBJECT_SCHEMA)
-    is_obj = _is_json_object(F.col("_value"))
+    is_obj = F.col("_is_obj")
     return (entries.withColumn("_obj", F.when(is_obj, obj))
                    .select(
         "batch_id", "polled_at", "awb",
@@ -74,10 +112,9 @@ def flatten_array_payloads(payloads: DataFrame) -> DataFrame:
     """One row per object item of JSON-array answers, with its 0-based position."""
     polls = distinct_polls(payloads, "array")
     items = polls.select("batch_id", "polled_at",
-                         F.posexplode(F.from_json("body", "array<string>"))
-                          .alias("position", "_item"))
-    items = items.filter(_is_json_object(F.col("_item"))).withColumn(
-        "_obj", F.from_json("_item", ARRAY_ITEM_SCHEMA))
+                         F.posexplode(_array_entries(F.col("body"))).alias("position", "_item"))
+    items = items.filter("_item.is_obj").withColumn(
+        "_obj", F.from_json("_item.text", ARRAY_ITEM_SCHEMA))
 
     def field(name):
         return F.coalesce(F.col(f"_obj.{name}"), F.lit(NOT_AVAILABLE))
@@ -96,6 +133,26 @@ def split_shipment_blocks(body: Column) -> Column:
     return F.split(body, r"(?i)(?=SHIPMENT NO\s*:\s*[0-9])")
 
 
+def shipment_number(block: Column) -> Column:
+    """Number in the ``SHIPMENT NO`` line that opens a block; '' for text before the first one."""
+    return F.regexp_extract(block, r"(?i)^SHIPMENT NO\s*:\s*([0-9][0-9A-Za-z]*)", 1)
+
+
+def numbers_in(text: Column) -> Column:
+    """Distinct words of ``text`` that hold a digit, as waybill numbers do."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Za-z]*[0-9][0-9A-Za-z]*"), F.lit(0)))
+
+
+def text_about(number: Column, text: Column) -> Column:
+    """What follows ``number`` in ``text``, up to the next number with as many characters."""
+    def word(pattern):
+        return F.concat(F.lit("(?<![0-9A-Za-z])"), pattern, F.lit("(?![0-9A-Za-z])"))
+
+    after = F.get(F.split(text, word(number), 2), F.lit(1))
+    alike = F.concat(F.lit("[0-9]{"), F.length(number).cast("string"), F.lit("}"))
+    return F.get(F.split(after, word(alike), 2), F.lit(0))
+
+
 def labelled_value(text: Column, labels: tuple[str, ...]) -> Column:
     """Text after the first label that has a value (the value may sit on the next line)."""
     out = None
@@ -129,11 +186,11 @@ def page_fields(text: Column) -> dict[str, Column]:
 
 def _array_items(body: Column) -> Column:
     """(awb, status) of the object items of a JSON-array answer, N/A when absent."""
-    items = F.filter(F.from_json(body, "array<string>"), lambda x: _is_json_object(x))
+    items = F.filter(_array_entries(body), lambda x: x["is_obj"])
     return F.transform(items, lambda x: F.struct(
-        F.coalesce(F.from_json(x, ARRAY_ITEM_SCHEMA)["airwaybillNumber"],
+        F.coalesce(F.from_json(x["text"], ARRAY_ITEM_SCHEMA)["airwaybillNumber"],
                    F.lit(NOT_AVAILABLE)).alias("awb"),
-        F.coalesce(F.from_json(x, ARRAY_ITEM_SCHEMA)["lastStatus"],
+        F.coalesce(F.from_json(x["text"], ARRAY_ITEM_SCHEMA)["lastStatus"],
                    F.lit(NOT_AVAILABLE)).alias("status")))
 
 
@@ -145,11 +202,10 @@ def poll_observations(polls: DataFrame, per_waybill: bool = False) -> DataFrame:
     with ``per_waybill`` one row per awb holding the status that sorts last.
     The work per row is bounded by the size of one courier batch.
     """
-    obj = polls.filter(F.col("format") == "object").select(
-        "batch_id", "polled_at", "format",
-        F.explode(F.from_json("body", "map<string,string>")).alias("awb", "_value"))
+    obj = _object_entries(polls.filter(F.col("format") == "object"),
+                          "batch_id", "polled_at", "format")
     obj = obj.select("batch_id", "polled_at", "format", "awb",
-                     F.when(_is_json_object(F.col("_value")),
+                     F.when(F.col("_is_obj"),
                             F.coalesce(F.from_json("_value", OBJECT_SCHEMA)["Status"],
                                        F.lit(NOT_AVAILABLE)))
                       .otherwise(F.lit("ERROR")).alias("status"))

@@ -84,13 +84,21 @@ def remarks_update_rows(crm: DataFrame) -> DataFrame:
     """Report 1 with remarks set to report 2's agent where a mismatch row shares the mobile.
 
     Nothing is inserted or deleted.  Among several mismatch rows for one mobile
-    the greatest report-2 row (nulls lowest), then the greatest report-1 row, wins.
+    the greatest report-2 row wins.  Each report is first reduced to its owners per
+    mobile, so a mobile repeated in both never makes all pairs of its rows.
     """
-    source = (owner_mismatch_rows(crm)
-              .filter(F.col("mobile").isNotNull())
-              .groupBy("mobile")
-              .agg(F.max(F.struct("row_seq_2", "row_seq", "agent_report_2")).alias("_w"))
-              .select(F.col("mobile").alias("_m"), F.col("_w.agent_report_2").alias("_new")))
+    phone, owner = trim_ws("mobile"), norm("agent_name")
+    first = (crm.filter(F.col("export_name") == "crm_report_1")
+                .groupBy(phone.alias("_m")).agg(F.min(owner).alias("_low"), F.max(owner).alias("_high"))
+                .filter(F.col("_m").isNotNull()))
+    second = (crm.filter((F.col("export_name") == "crm_report_2") & (phone != ""))
+                 .groupBy(phone.alias("_m"), owner.alias("_owner"))
+                 .agg(F.max("row_seq").alias("_seq")))
+    # An owner in report 2 mismatches unless every report-1 row of the mobile has the same one.
+    differs = (F.col("_owner") != F.col("_low")) | (F.col("_owner") != F.col("_high"))
+    source = (first.join(second, "_m", "left").filter(F.col("_seq").isNull() | differs)
+                   .groupBy("_m").agg(F.max(F.struct("_seq", "_owner")).alias("_w"))
+                   .select("_m", F.coalesce("_w._owner", F.lit("NOT IN REPORT 2")).alias("_new")))
     target = crm.filter(F.col("export_name") == "crm_report_1").select(
         "row_seq", "mobile", "agent_name", "remarks")
     joined = target.join(source, trim_ws("mobile") == F.col("_m"), "left")

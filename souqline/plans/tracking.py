@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from souqline.functions.text import norm, trim_ws
 from souqline.operators.ordering import first_per_key
 from souqline.operators.tracking import (flatten_array_payloads, flatten_object_payloads,
-                                         page_fields, split_shipment_blocks)
+                                         numbers_in, page_fields, shipment_number,
+                                         split_shipment_blocks, text_about)
 from souqline.plans import duck
 from souqline.plans.logistics import delivered_status
 from souqline.sources.tables import Tables
@@ -79,54 +80,50 @@ def tracking_from_array(spark: SparkSession, root: str) -> DataFrame:
 def page_tracking_rows(payloads: DataFrame, waybills: DataFrame) -> DataFrame:
     """Status, destination and dates of each requested waybill per poll of the page courier.
 
-    Each shipment block of a page goes to the first requested waybill (request
-    order) whose number appears in it as a digit run; the block-to-request
-    match is an equi-join on (batch, number), never a comparison of every
-    pair.  A requested waybill with no block but present in the page text is
-    read from 100 characters before it to 600 after; otherwise it is
-    NOT_FOUND.  A failed poll gives each requested waybill its error code.
+    A shipment block speaks for the number in its own ``SHIPMENT NO`` line (the
+    first block, where a page repeats one).  A requested waybill without a
+    block is read from the text that follows its number: up to the next number
+    of that length before the first block, and to the end of the line within
+    another shipment's block, so it never takes another parcel's status.
+    One that the page doesn't name is NOT_FOUND, and a failed poll gives every
+    requested waybill its error code.  ``source`` says which case applied:
+    block, text, not_found or error.
     """
-    polls = (payloads.filter(F.col("format") == "page")
-                     .select("batch_id", "polled_at", "error", "body").distinct())
-    requests = (landed_waybills(waybills)
-                .groupBy("batch_id", "waybill").agg(F.min("row_seq").alias("row_seq")))
-
-    blocks = (polls.filter(F.col("body").isNotNull())
-                   .select("batch_id", "polled_at",
-                           F.posexplode(split_shipment_blocks(F.col("body")))
-                            .alias("block_no", "block")))
-    tokens = blocks.select("batch_id", "polled_at", "block_no",
-                           F.explode(F.array_distinct(
-                               F.regexp_extract_all("block", F.lit("([0-9]+)"), 1)))
-                            .alias("waybill"))
-    claimed = (tokens.join(requests, ["batch_id", "waybill"])
-                     .groupBy("batch_id", "polled_at", "block_no")
-                     .agg(F.min_by("waybill", "row_seq").alias("waybill")))
-    from_blocks = (claimed.join(blocks, ["batch_id", "polled_at", "block_no"])
-                          .select("batch_id", "polled_at", "waybill",
-                                  *[v.alias(k) for k, v in page_fields(F.col("block")).items()],
-                                  F.lit("block").alias("source")))
-
-    per_poll = requests.join(polls, "batch_id")
-    found = from_blocks.select("batch_id", "polled_at", "waybill").distinct()
-    rest = per_poll.join(found, ["batch_id", "polled_at", "waybill"], "left_anti")
-    body = F.coalesce(F.col("body"), F.lit(""))
-    pos = F.expr("locate(waybill, coalesce(body, ''))")
-    start = F.greatest(pos - 100, F.lit(1))
-    window = body.substr(start, pos - start + 600)
-    failed = F.col("body").isNull()
-    on_page = pos > 0
-    fields = page_fields(window)
-    na = F.lit("N/A")
-    status = (F.when(failed, F.coalesce("error", F.lit("ERROR")))
-               .when(on_page, fields["status"]).otherwise(F.lit("NOT_FOUND")))
-    others = [F.when(~failed & on_page, fields[k]).otherwise(na).alias(k)
-              for k in ("destination", "expected_delivery", "pickup_date")]
-    source = (F.when(failed, F.lit("error")).when(on_page, F.lit("window"))
-               .otherwise(F.lit("not_found")))
-    rest_rows = rest.select("batch_id", "polled_at", "waybill", status.alias("status"),
-                            *others, source.alias("source"))
-    return from_blocks.unionByName(rest_rows)
+    poll, key = ["batch_id", "polled_at"], ["batch_id", "polled_at", "waybill"]
+    pages = payloads.filter(F.col("format") == "page")
+    requests = landed_waybills(waybills).select("batch_id", "waybill").distinct()
+    polls = pages.groupBy(*poll).agg(F.min("error").alias("error"),
+                                     F.max(F.col("body").isNotNull()).alias("answered"))
+    blocks = (pages.select(*poll, F.posexplode(split_shipment_blocks(F.col("body")))
+                                   .alias("block_no", "block"))
+                   .withColumn("owner", shipment_number(F.col("block"))))
+
+    def first_fields(rows, text, name):
+        fields = F.struct("block_no", *[v.alias(k) for k, v in page_fields(text).items()])
+        return rows.groupBy(*key).agg(F.min(fields).alias(name))
+
+    own = first_fields(blocks.filter("owner <> ''").withColumn("waybill", F.col("owner")),
+                       F.col("block"), "_own")
+    named = (blocks.select(*poll, "block_no", "owner",
+                           F.explode(numbers_in(F.col("block"))).alias("waybill"))
+                   .filter("waybill <> owner")
+                   .join(requests, ["batch_id", "waybill"])
+                   .groupBy(*key).agg(F.min("block_no").alias("block_no")))
+    about = text_about(F.col("waybill"), F.col("block"))
+    about = F.when(F.col("owner") == "", about).otherwise(F.substring_index(about, "\n", 1))
+    text = first_fields(named.join(blocks, [*poll, "block_no"]).withColumn("_about", about),
+                        F.col("_about"), "_text")
+
+    rows = (requests.join(polls, "batch_id").join(own, key, "left").join(text, key, "left")
+                    .withColumn("_found", F.when(F.col("answered"), F.coalesce("_own", "_text"))))
+    missing = F.when(F.col("answered"), F.lit("NOT_FOUND")).otherwise(
+        F.coalesce("error", F.lit("ERROR")))
+    return rows.select(
+        *key, F.coalesce("_found.status", missing).alias("status"),
+        *[F.coalesce(f"_found.{c}", F.lit("N/A")).alias(c)
+          for c in ("destination", "expected_delivery", "pickup_date")],
+        F.when(~F.col("answered"), "error").when(F.col("_own").isNotNull(), "block")
+         .when(F.col("_text").isNotNull(), "text").otherwise("not_found").alias("source"))
 
 
 def tracking_from_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from souqline.operators.tracking import flatten_array_payloads
+from souqline.operators.tracking import flatten_array_payloads, poll_observations
 from souqline.plans import calls, crm, identity, leads, logistics, tracking, warehouse
 from souqline.sources.tables import Tables
 
@@ -336,7 +336,7 @@ def test_transit_quantiles_within_tolerance(spark, sf001):
 
 def test_page_tracking_paths(spark):
     # Made-up courier pages and requests for the test.
-    page = ("TRACKING RESULTS\n\nSHIPMENT NO: 7000000001\nDESTINATION: RIYADH\n"
+    page = ("TRACKING RESULTS\n7000000005 in transit\n7000000006\nSTATUS: Delivered\n\nSHIPMENT NO: 7000000001\nDESTINATION: RIYADH\n"
             "EXPECTED DELIVERY: 01/07/2026\nPICKUP DATE: 28/06/2026\nCURRENT STATUS: In transit\n\n"
             "SHIPMENT NO: 7000000002\nDESTINATION:\nPICKUP DATE: 29/06/2026\n"
             "customer returned, not delivered\n\nNote: 7000000003 is on hold at JEDDAH\n")
@@ -347,15 +347,53 @@ def test_page_tracking_paths(spark):
         "batch_id long, format string, polled_at timestamp_ntz, error string, body string")
     waybills = spark.createDataFrame(
         [(5, 1, ["7000000001"]), (5, 2, ["7000000002"]), (5, 3, ["7000000003"]),
-         (5, 4, ["7000000004"]), (6, 5, ["7000000009"])],
+         (5, 4, ["7000000004"]), (6, 5, ["7000000009"]), (5, 6, ["7000000005"]),
+         (5, 7, ["7000000006"])],
         "batch_id long, row_seq long, cells array<string>")
     rows = {r.waybill: r for r in tracking.page_tracking_rows(payloads, waybills).collect()}
     assert (rows["7000000001"].status, rows["7000000001"].destination,
             rows["7000000001"].source) == ("In transit", "RIYADH", "block")
     assert (rows["7000000002"].status, rows["7000000002"].destination) == \
         ("Delivered", "PICKUP DATE: 29/06/2026")
-    # The window starts 100 characters before the number, inside the previous block.
-    assert (rows["7000000003"].source, rows["7000000003"].status) == ("window", "Delivered")
+    # Named in the block of a delivered parcel, whose status it must not take.
+    assert (rows["7000000003"].source, rows["7000000003"].status) == ("text", "N/A")
+    assert (rows["7000000005"].source, rows["7000000005"].status) == ("text", "In Transit")
+    assert (rows["7000000006"].source, rows["7000000006"].status) == ("text", "Delivered")
     assert (rows["7000000004"].source, rows["7000000004"].status) == ("not_found", "NOT_FOUND")
     assert (rows["7000000009"].source, rows["7000000009"].status) == ("error", "TIMEOUT")
-    assert len(rows) == 5
+    assert len(rows) == 7
+
+
+def test_json_answers_with_odd_bodies(spark):
+    # Made-up courier answers for the test.
+    bodies = [("object", '{"A1": {"Status": "old"}, "A2": "{not an object", "A1": {"Status": "new"}}'),
+              ("object", '{"A3": {"Status": "x"}} trailing'), ("object", '{"A4": {}}, {"A5": {}}'),
+              ("object", '{"A6": {"Status": "cut'), ("object", "null"), ("object", None),
+              ("array", '["{text", {"airwaybillNumber": "B1", "lastStatus": "ok"}, 3]'),
+              ("array", '[{"airwaybillNumber": "B2"}] trailing')]
+    payloads = spark.createDataFrame(
+        [(i, f, dt.datetime(2026, 6, 30, 9), None, b) for i, (f, b) in enumerate(bodies)],
+        "batch_id long, format string, polled_at timestamp_ntz, error string, body string")
+    waybills = spark.createDataFrame([], "batch_id long, row_seq long, cells array<string>")
+    objects = {(r.awb, r.status, r.comment)
+               for r in tracking.json_tracking_rows(payloads, waybills).collect()}
+    assert objects == {("A1", "new", ""), ("A2", "ERROR", "{not an object")}
+    latest = {(r.awb, r.status, r.observations)
+              for r in tracking.latest_status_rows(payloads).collect()}
+    assert latest == {("A1", "new", 1), ("A2", "ERROR", 1), ("B1", "ok", 1)}
+    streamed = {(r.awb, r.status) for r in poll_observations(payloads, per_waybill=True).collect()}
+    assert streamed == {("A1", "new"), ("A2", "ERROR"), ("B1", "ok")}
+
+
+def test_remarks_of_a_mobile_repeated_in_both_reports(spark):
+    # Made-up CRM rows: the first mobile fills thousands of rows of both reports.
+    n = 5000
+    hot = [(i, "crm_report_1", "050", "Amal", None) for i in range(n)]
+    hot += [(n + i, "crm_report_2", "050", "AMAL" if i else "Badr", None) for i in range(n)]
+    few = [(20001, "crm_report_1", "051", "Amal", "kept"), (20002, "crm_report_2", "051", "amal", None),
+           (20003, "crm_report_1", "052", "Amal", "old"), (20004, "crm_report_1", None, "Amal", "null")]
+    crm_export = spark.createDataFrame(
+        hot + few, "row_seq long, export_name string, mobile string, agent_name string, remarks string")
+    out = {r.row_seq: r.remarks for r in crm.remarks_update_rows(crm_export).collect()}
+    assert len(out) == n + 3 and {out[i] for i in range(n)} == {"BADR"}
+    assert (out[20001], out[20003], out[20004]) == ("kept", "NOT IN REPORT 2", "null")
