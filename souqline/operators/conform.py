@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,30 +43,35 @@ def normalize_headers(df: DataFrame, style: str = "upper") -> DataFrame:
     return df.toDF(*[header_name(c, style) for c in df.columns])
 
 
-def dedupe_headers(df: DataFrame, mode: str = "suffix") -> DataFrame:
-    """Make repeated headers unique: ``suffix`` gives X, X_1, X_2; ``first`` keeps the first."""
-    seen: dict[str, int] = {}
-    names, keep = [], []
+def dedupe_headers(df: DataFrame, mode: str = "suffix", sep: str = "_") -> DataFrame:
+    """Make repeated headers unique: ``suffix`` gives X, X_1, X_2; ``first`` keeps the first.
+
+    A suffixed name that another column already has is passed over.
+    """
+    if mode not in ("suffix", "first"):
+        raise ValueError(f"unknown dedupe mode {mode!r}")
+    taken, seen = set(df.columns), set()
+    names = {}
     for i, c in enumerate(df.columns):
-        n = seen.get(c, 0)
-        seen[c] = n + 1
-        if n == 0:
-            names.append(c)
-            keep.append(i)
+        if c not in seen:
+            names[i] = c
         elif mode == "suffix":
-            names.append(f"{c}_{n}")
-            keep.append(i)
-        elif mode != "first":
-            raise ValueError(f"unknown dedupe mode {mode!r}")
+            names[i] = next(n for n in (f"{c}{sep}{k}" for k in count(1)) if n not in taken)
+            taken.add(names[i])
+        seen.add(c)
     positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    return positional.select(*[F.col(f"_c{i}").alias(n) for i, n in zip(keep, names)])
+    return positional.select(*[F.col(f"_c{i}").alias(n) for i, n in names.items()])
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def drop_junk_columns(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Drop columns whose header is blank, only digits and dots, or listed in ``extra``."""
     extra = set(extra)
     keep = [c for c in df.columns if not _JUNK_HEADER.match(c.strip()) and c not in extra]
-    return df.select(*[F.col(f"`{c}`") for c in keep])
+    return df.select(*[_quoted(c) for c in keep])
 
 
 def resolve_column(df: DataFrame, candidates: Iterable[str], substring: bool = False) -> str | None:
@@ -102,7 +108,7 @@ def conform_schema(df: DataFrame, required: Iterable[str],
                 raise ValueError(f"required column {name!r} is missing")
             out.append(F.lit(None).cast("string").alias(name))
         else:
-            out.append(F.col(f"`{found}`").alias(name))
+            out.append(_quoted(found).alias(name))
     return df.select(*out)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from souqline.operators.conform import stamp_run
-from souqline.plans import calls, crm, leads, logistics, warehouse
+from souqline.plans import calls, crm, landing, leads, logistics, warehouse
 from souqline.plans.common import DEFAULT_DAY
 from souqline.sources.sinks import write_routed, write_snapshot
-from souqline.sources.tables import Tables
+from souqline.sources.tables import Tables, table_path
 
 
 def daily_lead_report(spark: SparkSession, root: str, out: str, day: str = DEFAULT_DAY) -> None:
@@ -122,7 +122,15 @@ def conformed_tables(spark: SparkSession, root: str, out: str) -> None:
     calls.write_conformed_calls(spark, root, os.path.join(out, "calls"))
 
 
+def sheet_exports(spark: SparkSession, root: str, out: str) -> None:
+    """Land the CSV tabs in ``lead_tabs`` and ``order_tabs`` as the tables ``leads`` and ``order_list``."""
+    write_snapshot(landing.landed_leads(spark, os.path.join(root, "lead_tabs")), table_path(out, "leads"))
+    write_snapshot(landing.landed_orders(spark, os.path.join(root, "order_tabs")),
+                   table_path(out, "order_list"))
+
+
 PUBLISHERS = {
+    "sheet_exports": sheet_exports,
     "daily_lead_report": daily_lead_report,
     "won_register": won_register,
     "funnel_master_tables": funnel_master_tables,

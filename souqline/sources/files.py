@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from souqline.operators.conform import header_name
+from souqline.operators.conform import (conform_schema, dedupe_headers, drop_junk_columns, header_name,
+                                        normalize_headers, union_sources)
+
+
+# A quoted header cell may hold line breaks; the whole header lies within these lines of a file.
+HEADER_LINES = 100
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -25,30 +32,51 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def scan_tabs(spark: SparkSession, root: str, include: Iterable[str] | None = None,
-              exclude: Iterable[str] | None = None, prefix: str | None = None,
-              fmt: str = "parquet") -> DataFrame:
-    """Many tabs of many workbooks as one table.
+def scan_tabs(spark: SparkSession, root: str, columns: Iterable[str],
+              aliases: Mapping[str, Iterable[str]] | None = None,
+              include: Iterable[str] | None = None, exclude: Iterable[str] | None = None,
+              prefix: str | None = None) -> DataFrame:
+    """CSV exports of many tabs of many workbooks as one table of text ``columns``.
 
     ``root`` holds ``workbook=<name>/tab=<name>/`` folders; tabs are chosen by
-    allow-list, deny-list or case-insensitive prefix.  The tab filter is on a
-    partition column, so unselected tabs are never listed or read.  Schemas of
-    different tabs are merged by name.
+    allow-list, deny-list or case-insensitive prefix.  Columns are matched by
+    name, so tabs may order, repeat or lack headers as they like: names are
+    compared in snake case, a second QTY is ``qty.1``, and a missing column is
+    null.  Tabs with the same header are read together.  Only the headers pass
+    through the driver, one short read per file.  Empty files are skipped.
+    The result also has ``workbook``, ``tab`` and ``landed_at``, when the file was written.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
-    else:
-        reader = reader.option("header", "true")
-    df = reader.load(root)
-    tab = F.col("tab").cast("string")
-    if include is not None:
-        df = df.filter(tab.isin(*list(include)))
-    if exclude is not None:
-        df = df.filter(~tab.isin(*list(exclude)))
-    if prefix is not None:
-        df = df.filter(F.lower(tab).startswith(prefix.lower()))
-    return df
+    include = None if include is None else set(include)
+    exclude = set(exclude or ())
+    reader = (spark.read.option("header", "true").option("multiLine", "true")
+                   .option("escape", '"').option("basePath", root))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for uri in sorted(spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()):
+        path = unquote(uri)
+        tab = unquote(re.search(r"/tab=([^/]*)/", path).group(1))
+        if (tab in exclude or (include is not None and tab not in include)
+                or not tab.lower().startswith((prefix or "").lower())):
+            continue
+        path = re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+        lines = [line + "\n" for line, in spark.read.text(path).take(HEADER_LINES)]
+        header = next(csv.reader(lines), None)
+        if header:
+            layouts.setdefault(tuple(h.lstrip("\ufeff") for h in header), []).append(path)
+
+    columns, lineage = list(columns), ["workbook", "tab", "landed_at"]
+    frames = [spark.createDataFrame([], ", ".join(f"{c} string" for c in [*columns, "workbook", "tab"])
+                                    + ", landed_at timestamp_ntz")]
+    for header, paths in layouts.items():
+        cells = [f"_c{i}" for i in range(len(header))]
+        schema = ", ".join(f"{c} string" for c in [*cells, "workbook", "tab"])
+        rows = reader.schema(schema).csv(paths).select(
+            *cells, "workbook", "tab",
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+        named = normalize_headers(rows.toDF(*header, *[f"_{c}" for c in lineage]), "snake")
+        named = drop_junk_columns(dedupe_headers(named, sep="."))
+        frames.append(conform_schema(named, [*columns, *lineage],
+                                     {**(aliases or {}), **{c: [f"_{c}"] for c in lineage}}))
+    return union_sources(frames)
 
 
 def scan_with_preamble(spark: SparkSession, path: str, header_row: int,

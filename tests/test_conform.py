@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from souqline import publish
 from souqline.operators import conform
 from souqline.sources import files
 
@@ -21,6 +22,11 @@ def test_headers_normalise_dedupe_and_drop_junk(spark):
     assert conform.header_name(" Customer Path / Channel ", "snake") == "customer_path_channel"
 
 
+def test_suffixed_header_avoids_a_name_in_use(spark):
+    df = spark.createDataFrame([("a", "b", "c")], ["x", "y", "z"]).toDF("X", "X", "X_1")
+    assert conform.dedupe_headers(df).columns == ["X", "X_2", "X_1"]
+
+
 def test_conform_schema_pads_skips_or_raises(spark):
     df = spark.createDataFrame([("x", "1")], ["Value", "agent"])
     out = conform.conform_schema(df, ["AGENT", "AMOUNT", "STATUS"], {"AMOUNT": ["VALUE"]})
@@ -139,15 +145,47 @@ def test_scan_csv_and_preamble(spark, scratch):
     assert {r.source_tag for r in tagged.collect()} == {"calls"}
 
 
-def test_scan_tabs_filters_partitions(spark, scratch):
-    root = os.path.join(scratch, "tabs")
-    for wb, tab, agent in [("W1", "ANA", "Ana"), ("W1", "BO", "Bo"), ("W2", "TEAM SHEET", "x")]:
-        spark.createDataFrame([(agent,)], ["agent"]).write.parquet(
-            os.path.join(root, f"workbook={wb}", f"tab={tab}"))
-    assert files.scan_tabs(spark, root).count() == 3
-    assert files.scan_tabs(spark, root, include=["ANA"]).count() == 1
-    assert files.scan_tabs(spark, root, exclude=["TEAM SHEET"]).count() == 2
-    assert files.scan_tabs(spark, root, prefix="team").count() == 1
+def save_tab(root, workbook, tab, text):
+    folder = os.path.join(root, f"workbook={workbook}", f"tab={tab}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_scan_tabs_chooses_tabs(spark, scratch):
+    for wb, tab in [("W1", "ANA"), ("W1", "2026-01"), ("W2", "TEAM SHEET [OLD]")]:
+        save_tab(scratch, wb, tab, "Agent\nx\n")
+
+    def tabs(**choice):
+        return {r.tab for r in files.scan_tabs(spark, scratch, ["agent"], **choice).collect()}
+
+    assert tabs() == {"ANA", "2026-01", "TEAM SHEET [OLD]"}
+    assert tabs(include=["ANA"]) == {"ANA"}
+    assert tabs(exclude=["TEAM SHEET [OLD]"]) == {"ANA", "2026-01"}
+    assert tabs(prefix="team") == {"TEAM SHEET [OLD]"}
+    assert tabs(include=[]) == set()
+
+
+def test_sheet_exports_land_by_column_name(spark, scratch):
+    # Made-up tabs: one in another order with repeated and blank headers, one lacking columns.
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    leads = os.path.join(root, "lead_tabs")
+    save_tab(leads, "JAN", "ANA", 'DATE,AGENT,PHONE NO 1,QTY,QTY,STATUS\n'
+                                  '1/1/2026,Ana,050,1,2,WON\n2/1/2026,Ana,"051\n052",3,,\n,,,,,\n')
+    save_tab(leads, "FEB", "BO", 'status , ,Agent,"Phone\nNo",7\nCOLD,junk,Bo,055,junk\n')
+    save_tab(leads, "FEB", "CY", "")
+    save_tab(os.path.join(root, "order_tabs"), "H1", "UAE",
+             'EMNUMBER,"TRACKING\nNUM",AMOUNT\nEM1,700,99\n')
+    publish.sheet_exports(spark, root, out)
+    got = spark.read.parquet(os.path.join(out, "leads.parquet")).orderBy("workbook", "row_seq")
+    assert [(r.workbook, r.tab, r.date, r.agent, r.phone_1, r.qty_1, r.qty_2, r.status)
+            for r in got.collect()] == [
+        ("FEB", "BO", None, "Bo", "055", None, None, "COLD"),
+        ("JAN", "ANA", "1/1/2026", "Ana", "050", "1", "2", "WON"),
+        ("JAN", "ANA", "2/1/2026", "Ana", "051\n052", "3", None, None)]
+    assert got.select("row_seq").distinct().count() == 3
+    order = spark.read.parquet(os.path.join(out, "order_list.parquet")).first()
+    assert (order.em_number, order.tracking_number, order.total) == ("EM1", "700", "99")
 
 
 def test_manifest_writer_layouts(spark, sf0001, scratch):
