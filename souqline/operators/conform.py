@@ -1,4 +1,4 @@
-"""Conforming hand-kept sheets: headers, schemas, missing markers, filters and stamps.
+"""Conforming hand-kept sheets: headers, schemas, blank rows, and the layout of written sheets.
 
 Sheet exports drift: headers repeat, carry newlines, are blank or numeric, and
 a tab may lack a column another tab has.  These operators bring such frames
@@ -16,8 +16,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import as_date, wall_clock_literal
-from souqline.functions.text import SENTINELS, is_blank, norm, trim_ws
+from souqline.functions.dates import wall_clock_literal
+from souqline.functions.text import is_blank, trim_ws
 
 _JUNK_HEADER = re.compile(r"^[0-9.]*$")
 
@@ -124,26 +124,9 @@ def union_sources(frames: Iterable[DataFrame | None]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Missing markers and row filters
+# Row filters
 # ---------------------------------------------------------------------------
 
-def drop_sentinels(df: DataFrame, cols: Iterable[str], profile: str = "strict") -> DataFrame:
-    """Drop rows where any listed column holds a missing-value word of the profile."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~norm(c).isin(*SENTINELS[profile])
-    return df.filter(cond)
-
-
-def mark_unmarked(df: DataFrame, cols: Iterable[str], label: str = "UNMARKED") -> DataFrame:
-    """Replace missing-category markers by ``label`` (values otherwise normalised)."""
-    out = df
-    for c in cols:
-        n = norm(c)
-        out = out.withColumn(c, F.when(n.isin(*SENTINELS["category"]), F.lit(label)).otherwise(n))
-    return out
-
-
 def require_nonblank(df: DataFrame, cols: Iterable[str], how: str = "all",
                      header_words: Mapping[str, str] | None = None) -> DataFrame:
     """Keep rows whose listed columns are all (or any) non-blank.
@@ -160,117 +143,10 @@ def require_nonblank(df: DataFrame, cols: Iterable[str], how: str = "all",
     return df.filter(cond)
 
 
-def filter_category(df: DataFrame, col: str, values: Iterable[str], negate: bool = False) -> DataFrame:
-    """Equality or IN on normalised text; NOT IN keeps blanks and nulls (read as '')."""
-    test = norm(col).isin(*[v.upper() for v in values])
-    return df.filter(~test if negate else test)
-
-
-def filter_period(df: DataFrame, date_col: str, as_of: str | dt.date | dt.datetime,
-                  period: str = "day", days: int = 0) -> DataFrame:
-    """Rows in a period ending at ``as_of``.
-
-    ``day``: that day; ``last_days``: the last ``days`` days with both ends
-    included (days + 1 dates); ``month``: the month of ``as_of``;
-    ``since_yesterday``: at or after 15:30 on the day before (a timestamp column).
-    """
-    c = F.col(date_col)
-    if period == "since_yesterday":
-        day = as_of.date() if isinstance(as_of, dt.datetime) else as_date(as_of)
-        start = dt.datetime.combine(day - dt.timedelta(days=1), dt.time(15, 30))
-        return df.filter(c >= wall_clock_literal(start))
-    day = as_of.date() if isinstance(as_of, dt.datetime) else as_date(as_of)
-    if period == "day":
-        return df.filter(c == F.lit(day))
-    if period == "last_days":
-        return df.filter(c.between(F.lit(day - dt.timedelta(days=days)), F.lit(day)))
-    if period == "month":
-        return df.filter((F.year(c) == day.year) & (F.month(c) == day.month))
-    raise ValueError(f"unknown period {period!r}")
-
-
-def filter_text(df: DataFrame, col: str, mode: str, text: str, negate: bool = False) -> DataFrame:
-    """Prefix, suffix or substring test; negated, blank cells are removed as well."""
-    c = F.col(col)
-    test = {"prefix": c.startswith(text), "suffix": c.endswith(text),
-            "contains": c.contains(text)}[mode]
-    return df.filter(~test & ~is_blank(col)) if negate else df.filter(test)
-
-
-def lead_flags(df: DataFrame) -> DataFrame:
-    """contacted / pending (LEAD with or without a phone), follow-up conversion,
-    unattended (blank call status), and the warehouse's conflict and leakage flags."""
-    path, status = norm("customer_path"), norm("status")
-    phone = trim_ws("phone_1")
-    has_phone = ~(phone.isNull() | phone.isin("", "0", "NAN", "NONE", "nan"))
-    return df.withColumns({
-        "contacted": (path == "LEAD") & has_phone,
-        "pending": (path == "LEAD") & ~has_phone,
-        "follow_up_converted": (path == "MISSED LEAD") & (status == "WON"),
-        "unattended": norm("call_status").isin(*SENTINELS["unattended"]),
-        "conflict": (status == "WON") & (path == "MISSED LEAD"),
-        "leakage": status == "COLD",
-    })
-
-
 # ---------------------------------------------------------------------------
-# Enrichment, alignment and presentation
+# Presentation
 # ---------------------------------------------------------------------------
 
-def left_enrich(left: DataFrame, right: DataFrame, on: list[str],
-                suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left join that suffixes clashing non-key names; duplicate right keys multiply rows."""
-    clash = (set(left.columns) & set(right.columns)) - set(on)
-    lcols = [F.col(f"`{c}`").alias(c + suffixes[0]) if c in clash else F.col(f"`{c}`")
-             for c in left.columns]
-    rcols = [F.col(f"`{c}`").alias(c + suffixes[1]) if c in clash else F.col(f"`{c}`")
-             for c in right.columns]
-    return left.select(*lcols).join(right.select(*rcols), on, "left")
-
-
-def align_metrics(base: DataFrame, others: Iterable[DataFrame], keys: list[str]) -> DataFrame:
-    """Left-join aggregates onto ``base`` by key and fill missing measures with 0.
-
-    Keys absent from ``base`` are not added.  Inputs should be aggregated per
-    key first, so the joins are one-to-one.
-    """
-    out = base
-    measures = []
-    for o in others:
-        measures += [c for c in o.columns if c not in keys]
-        out = out.join(o, keys, "left")
-    return out.fillna(0, subset=measures)
-
-
-def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Distinct non-null values of the listed columns."""
-    cols = list(cols)
-    return df.select(*cols).dropna(how="any").distinct()
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each value, largest first."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("count")).orderBy(
-        F.col("count").desc(), F.col(col))
-
-
-def with_grand_total(df: DataFrame, key: str, measures: Iterable[str],
-                     label: str = "TOTAL") -> DataFrame:
-    """Rows per ``key`` plus a last ``label`` row of column sums (one rollup; no rows in, none out)."""
-    measures = list(measures)
-    agg = df.rollup(key).agg(*[F.sum(m).alias(m) for m in measures],
-                             F.grouping(key).alias("_g"))
-    return (agg.select(F.when(F.col("_g") == 1, F.lit(label)).otherwise(F.col(key)).alias(key),
-                       *measures, "_g").orderBy("_g", key).drop("_g"))
-
-
-def sort_report(df: DataFrame, keys: Iterable[tuple[str, str]]) -> DataFrame:
-    """Multi-key sort, each key ``asc`` or ``desc``, nulls last."""
-    order = [F.col(k).asc_nulls_last() if d == "asc" else F.col(k).desc_nulls_last()
-             for k, d in keys]
-    return df.orderBy(*order)
-
-
 def blank_repeats(df: DataFrame, col: str, order_by: list[str], out_col: str | None = None) -> DataFrame:
     """Show ``col`` on the first row of each run of equal values only ('' elsewhere).
 

@@ -183,9 +183,10 @@ def lead_quality_table(leads: DataFrame, start: str = "2026-06-01",
         *[count_if(F.col("_call") == v).alias(n) for n, v in CALL_STATUSES])
 
 
-def lead_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Lead counts per region and product by status, language and call status for June 2026."""
-    return lead_quality_table(Tables(spark, root).leads)
+def lead_quality_report(spark: SparkSession, root: str, start: str = "2026-06-01",
+                        end: str = "2026-06-30") -> DataFrame:
+    """Lead counts per region and product by status, language and call status, both days included."""
+    return lead_quality_table(Tables(spark, root).leads, start, end)
 
 
 def lead_value_table(leads: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:

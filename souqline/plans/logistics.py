@@ -112,8 +112,11 @@ def with_vendor(orders: DataFrame, vendors: DataFrame) -> DataFrame:
 # Summaries
 # ---------------------------------------------------------------------------
 
-def logistics_summary_table(orders: DataFrame) -> DataFrame:
-    """Per order date: totals per country, courier, lane and status in one aggregate."""
+def logistics_summary_table(orders: DataFrame, dispatched: Column | None = None) -> DataFrame:
+    """Per order date: totals per country, courier, lane and status in one aggregate.
+
+    ``dispatched`` is what the column of that name counts (default: status DISPATCHED).
+    """
     o = valid_orders(orders)
     country, courier, status = F.col("country"), F.col("courier"), F.col("status")
     measures = [count_if(F.lit(True)).alias("total_orders")]
@@ -121,7 +124,9 @@ def logistics_summary_table(orders: DataFrame) -> DataFrame:
     measures += [count_if(courier == c).alias(_slug(c)) for c in COURIERS]
     measures += [count_if((country == a) & (courier == b)).alias(f"{_slug(a)}_{_slug(b)}")
                  for a, b in LANES]
-    measures += [count_if(status == s).alias(_slug(s)) for s in SUMMARY_STATUSES]
+    measures += [count_if(status == s).alias(_slug(s)) for s in SUMMARY_STATUSES[:-1]]
+    measures.append(count_if(status == "DISPATCHED" if dispatched is None else dispatched)
+                    .alias("dispatched"))
     return o.groupBy("date").agg(*measures).orderBy("date")
 
 
@@ -130,6 +135,15 @@ def logistics_summary(spark: SparkSession, root: str) -> DataFrame:
     return logistics_summary_table(Tables(spark, root).order_list)
 
 
+def tracked_orders_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily summary of orders that have a tracking number.
+
+    Such an order counts as dispatched until it is delivered, cancelled or returned.
+    """
+    tracked = Tables(spark, root).order_list.filter(trim_ws("tracking_number") != "")
+    return logistics_summary_table(tracked, ~F.col("status").isin(*SETTLED_STATUSES))
+
+
 def product_financials_table(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     o = with_vendor(valid_orders(orders), vendors).withColumn("_rev", amount_text("total"))
     status = F.col("status")
@@ -672,18 +686,21 @@ def _valid_orders_sql(need_date: bool = True) -> str:
             f"AND {duck.norm('product1')} <> ''{date_cond}")
 
 
-def _build_logistics_summary_sql() -> str:
+def _build_logistics_summary_sql(tracked: bool = False) -> str:
     cols = [f"{duck.count_if('TRUE')} AS total_orders"]
     cols += [f"{duck.count_if(f'country = {c!r}')} AS {_slug(c)}" for c in ORDER_COUNTRIES]
     cols += [f"{duck.count_if(f'courier = {c!r}')} AS {_slug(c)}" for c in COURIERS]
     cols += [f"{duck.count_if(f'country = {a!r} AND courier = {b!r}')} AS {_slug(a)}_{_slug(b)}"
              for a, b in LANES]
-    cols += [f"{duck.count_if(f'status = {s!r}')} AS {_slug(s)}" for s in SUMMARY_STATUSES]
+    cols += [f"{duck.count_if(f'status = {s!r}')} AS {_slug(s)}" for s in SUMMARY_STATUSES[:-1]]
+    dispatched = f"status NOT IN {SETTLED_STATUSES}" if tracked else "status = 'DISPATCHED'"
+    cols.append(f"{duck.count_if(dispatched)} AS dispatched")
+    chosen = f"{duck.trim('tracking_number')} <> ''" if tracked else "TRUE"
     return f"""
 SELECT date, {', '.join(cols)}
 FROM (SELECT {duck.read_date('date')} AS date, tab AS country,
              {duck.norm('delivery_agent')} AS courier, {duck.norm('status')} AS status
-      FROM order_list WHERE {_valid_orders_sql()})
+      FROM order_list WHERE {_valid_orders_sql()} AND {chosen})
 GROUP BY date
 """
 
@@ -806,6 +823,7 @@ GROUP BY courier, strftime(o, '%Y-%m')
 
 
 LOGISTICS_SUMMARY_SQL = _build_logistics_summary_sql()
+TRACKED_ORDERS_SUMMARY_SQL = _build_logistics_summary_sql(tracked=True)
 ORDER_STATUS_QUEUES_SQL = _build_order_status_queues_sql()
 PRODUCT_FINANCIALS_SQL = _build_product_financials_sql()
 ORDER_REFERENCE_DEDUPE_SQL = _build_order_reference_dedupe_sql()

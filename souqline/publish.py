@@ -12,10 +12,10 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from souqline.operators.conform import stamp_run
+from souqline.operators.conform import blank_repeats, render_text, stamp_run
 from souqline.plans import calls, crm, landing, leads, logistics, warehouse
 from souqline.plans.common import DEFAULT_DAY
-from souqline.sources.sinks import write_routed, write_snapshot
+from souqline.sources.sinks import export_csv, write_routed, write_snapshot
 from souqline.sources.tables import Tables, table_path
 
 
@@ -129,7 +129,17 @@ def sheet_exports(spark: SparkSession, root: str, out: str) -> None:
                    table_path(out, "order_list"))
 
 
+def tag_report(spark: SparkSession, root: str, out: str) -> None:
+    """The tag report as a CSV sheet in date order that shows each date on its first row only."""
+    rows = leads.tag_report(spark, root)
+    sheet = blank_repeats(rows, "date", ["source", "agent"], "shown").orderBy("date", "source", "agent")
+    export_csv(render_text(sheet.select(F.col("shown").alias("date"),
+                                        *[c for c in rows.columns if c != "date"])),
+               os.path.join(out, "tag_report"))
+
+
 PUBLISHERS = {
+    "tag_report": tag_report,
     "sheet_exports": sheet_exports,
     "daily_lead_report": daily_lead_report,
     "won_register": won_register,

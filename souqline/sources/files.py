@@ -9,14 +9,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from souqline.functions.text import trim_ws
 from souqline.operators.conform import (conform_schema, dedupe_headers, drop_junk_columns, header_name,
                                         normalize_headers, union_sources)
 
 
 # A quoted header cell may hold line breaks; the whole header lies within these lines of a file.
 HEADER_LINES = 100
+# One CSV record with its line end; line breaks inside quotes belong to the record.
+CSV_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n|(?:[^"\n]++|"[^"]*+")++$'
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -81,27 +84,34 @@ def scan_tabs(spark: SparkSession, root: str, columns: Iterable[str],
 
 def scan_with_preamble(spark: SparkSession, path: str, header_row: int,
                        style: str = "upper") -> DataFrame:
-    """A report export whose header sits on line ``header_row`` (1-based) under title rows.
+    """Report exports whose header is record ``header_row`` (1-based) under title rows.
 
-    Each file is read as text and cut into lines; lines after the header are
-    parsed as CSV records against the header, all as text (phone columns stay
-    text).  The file and 1-based line number of each record are kept.  Only
-    single-line records are supported.  The header line itself (one line of
-    the first file) is the only thing read on the driver.
+    Quoted cells may span lines, and every cell stays text (phone numbers too).
+    Each file is read by its own header; files are joined by column name.  The
+    file and record number of each row are kept.  Only the distinct headers
+    pass through the driver.
     """
-    lines = (spark.read.text(path, wholetext=True)
-                  .select(F.col("_metadata.file_path").alias("source_file"),
-                          F.posexplode(F.split("value", r"\r?\n")).alias("_pos", "_line")))
-    header = lines.filter(F.col("_pos") == header_row - 1).select("_line").first()
-    if header is None:
-        raise ValueError(f"no line {header_row} in {path}")
-    names = [header_name(h, style) or f"_c{i}" for i, h in enumerate(next(csv.reader([header[0]])))]
-    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(names))])
-    data = lines.filter((F.col("_pos") >= header_row) & (F.trim("_line") != ""))
-    parsed = data.select("source_file", (F.col("_pos") + 1).alias("line_no"),
-                         F.from_csv("_line", schema.simpleString()).alias("_r"))
-    return parsed.select("source_file", "line_no",
-                         *[F.col(f"_r._c{i}").alias(n) for i, n in enumerate(names)])
+    records = F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0))
+    reports = (spark.read.text(path, wholetext=True)
+                    .select(F.col("_metadata.file_path").alias("source_file"), records.alias("_records"))
+                    .withColumn("_header", F.get("_records", F.lit(header_row - 1))))
+    layouts = sorted(h for h, in reports.select("_header").distinct().collect() if h)
+    if not layouts:
+        raise ValueError(f"no record {header_row} in {path}")
+    rows = reports.select("source_file", "_header", F.posexplode("_records").alias("_pos", "_record"))
+    rows = rows.filter((F.col("_pos") >= header_row) & (trim_ws("_record") != ""))
+    frames = []
+    for header in layouts:
+        names = [header_name(h, style) or f"_c{i}"
+                 for i, h in enumerate(next(csv.reader(header.splitlines(keepends=True))))]
+        cells = ", ".join(f"_c{i} string" for i in range(len(names)))
+        parsed = (rows.filter(F.col("_header") == header)
+                      .select("source_file", (F.col("_pos") + 1).alias("line_no"),
+                              F.from_csv(F.regexp_replace("_record", r"\r?\n$", ""), cells,
+                                         {"escape": '"'}).alias("_r"))
+                      .select("source_file", "line_no", "_r.*"))
+        frames.append(dedupe_headers(parsed.toDF("source_file", "line_no", *names)))
+    return union_sources(frames)
 
 
 def tag_lineage(df: DataFrame, pattern: str | None = None, out_col: str = "source_tag") -> DataFrame:

@@ -50,71 +50,22 @@ def test_union_sources_by_name(spark):
         sorted([("1", "x", None), ("2", None, "y"), ("2", None, "y")], key=str)
 
 
-def test_sentinels_marks_and_nonblank(spark):
+def test_require_nonblank(spark):
     df = spark.createDataFrame([("A", "n/a"), (" 0 ", "x"), ("B", None), ("AGENT", "y"),
                                 (None, "z")], ["agent", "lang"])
-    assert conform.drop_sentinels(df, ["agent"]).count() == 3
-    marked = [r.lang for r in conform.mark_unmarked(df, ["lang"]).collect()]
-    assert marked == ["UNMARKED", "X", "UNMARKED", "Y", "Z"]
     kept = conform.require_nonblank(df, ["agent", "lang"], header_words={"agent": "agent"})
     assert [r.agent for r in kept.collect()] == ["A", " 0 "]
     either = conform.require_nonblank(df, ["agent", "lang"], how="any")
     assert either.count() == 5
 
 
-def test_filters(spark):
-    rows = [(dt.date(2026, 6, d), f"x{d}") for d in (1, 23, 29, 30)] + [(None, "")]
-    df = spark.createDataFrame(rows, "d date, t string")
-    assert conform.filter_period(df, "d", "2026-06-30").count() == 1
-    assert conform.filter_period(df, "d", "2026-06-30", "last_days", 7).count() == 3
-    assert conform.filter_period(df, "d", "2026-06-30", "month").count() == 4
-    assert conform.filter_text(df, "t", "prefix", "x2").count() == 2
-    assert conform.filter_text(df, "t", "contains", "2", negate=True).count() == 2
-    cat = spark.createDataFrame([(" lead ",), ("MISSED LEAD",), (None,)], ["p"])
-    assert conform.filter_category(cat, "p", ["LEAD"]).count() == 1
-    assert conform.filter_category(cat, "p", ["LEAD"], negate=True).count() == 2
-    ts = spark.createDataFrame([(dt.datetime(2026, 6, 29, 15, 29),),
-                                (dt.datetime(2026, 6, 29, 15, 30),)], "t timestamp_ntz")
-    assert conform.filter_period(ts, "t", dt.datetime(2026, 6, 30, 10), "since_yesterday").count() == 1
-
-
-def test_lead_flags(spark):
-    df = spark.createDataFrame([("LEAD", "0500000001", "won", ""),
-                                ("lead", "nan", "cold", "ANSWERED"),
-                                ("MISSED LEAD", None, "WON", None)],
-                               ["customer_path", "phone_1", "status", "call_status"])
-    got = [(r.contacted, r.pending, r.follow_up_converted, r.unattended, r.conflict, r.leakage)
-           for r in conform.lead_flags(df).collect()]
-    assert got == [(True, False, False, True, False, False),
-                   (False, True, False, False, False, True),
-                   (False, False, True, True, True, False)]
-
-
-def test_enrich_align_totals_and_presentation(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b")], ["k", "v"])
-    right = spark.createDataFrame([(1, "x"), (1, "y")], ["k", "v"])
-    enriched = conform.left_enrich(left, right, ["k"])
-    assert enriched.columns == ["k", "v_x", "v_y"] and enriched.count() == 3
-    other = spark.createDataFrame([(1, 5)], ["k", "orders"])
-    aligned = sorted(map(tuple, conform.align_metrics(left, [other], ["k"]).collect()))
-    assert aligned == [(1, "a", 5), (2, "b", 0)]
-    totals = conform.with_grand_total(spark.createDataFrame([("A", 2), ("B", 3)], ["agent", "n"]),
-                                      "agent", ["n"]).collect()
-    assert [tuple(r) for r in totals] == [("A", 2), ("B", 3), ("TOTAL", 5)]
-    empty = spark.createDataFrame([], "agent string, n long")
-    assert conform.with_grand_total(empty, "agent", ["n"]).count() == 0
-    vc = conform.value_counts(spark.createDataFrame([("x",), ("y",), ("y",)], ["s"]), "s")
-    assert [tuple(r) for r in vc.collect()] == [("y", 2), ("x", 1)]
-    dv = conform.distinct_values(spark.createDataFrame([("x",), (None,), ("x",)], ["s"]), ["s"])
-    assert dv.count() == 1
+def test_presentation(spark):
     report = spark.createDataFrame([(dt.date(2026, 1, 2), "B", 1), (dt.date(2026, 1, 2), "A", 2),
                                     (dt.date(2026, 1, 3), "A", 3)], "d date, agent string, n int")
     blanked = conform.blank_repeats(report, "d", ["agent"], "shown").orderBy("d", "agent")
     assert [r.shown for r in blanked.collect()] == ["2026-01-02", "", "2026-01-03"]
     text = conform.render_text(report.withColumn("x", F.lit(None).cast("int")))
     assert tuple(text.orderBy("n").first()) == ("2026-01-02", "B", "1", "")
-    sorted_rows = conform.sort_report(report, [("agent", "asc"), ("n", "desc")]).collect()
-    assert [r.n for r in sorted_rows] == [3, 2, 1]
     stamped = conform.stamp_run(report, dt.datetime(2026, 6, 30, 4, 45), "Asia/Kolkata")
     assert tuple(stamped.first())[:2] == ("2026-06-30", "10:15")
 
@@ -152,6 +103,17 @@ def save_tab(root, workbook, tab, text):
         f.write(text)
 
 
+def test_reports_under_title_rows_keep_their_own_headers(spark, scratch):
+    # Made-up exports: same columns in another order, and a cell with a line break.
+    for name, text in (("a", 'Calls\n\nName,Phone\n"Ana\nB ""x""",0501\n\nBo,0502\n'),
+                       ("b", "Calls\r\n\r\nPhone,Name\r\n0503,Cy")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = files.scan_with_preamble(spark, scratch, 3).collect()
+    assert {(r.line_no, r.NAME, r.PHONE) for r in rows} == {
+        (4, 'Ana\nB "x"', "0501"), (6, "Bo", "0502"), (4, "Cy", "0503")}
+
+
 def test_scan_tabs_chooses_tabs(spark, scratch):
     for wb, tab in [("W1", "ANA"), ("W1", "2026-01"), ("W2", "TEAM SHEET [OLD]")]:
         save_tab(scratch, wb, tab, "Agent\nx\n")

@@ -397,3 +397,59 @@ def test_remarks_of_a_mobile_repeated_in_both_reports(spark):
     out = {r.row_seq: r.remarks for r in crm.remarks_update_rows(crm_export).collect()}
     assert len(out) == n + 3 and {out[i] for i in range(n)} == {"BADR"}
     assert (out[20001], out[20003], out[20004]) == ("kept", "NOT IN REPORT 2", "null")
+
+
+def test_call_team_routes(spark):
+    # Made-up phone log and staff list for the test.
+    log = [("Ana - Sales", "ANSWERED"), ("ana - sales", "ANSWERED"), ("Bo - sales (102)", "UNANSWERED"),
+           ("Cy - sales", "ANSWERED"), ("Di - sales", "ANSWERED"), ("Eve - sales", "ANSWERED")]
+    roster = spark.createDataFrame(
+        [(" ANA ", "BDM 1", "SALES"), ("Bo", "BDM 2", "SALES"), ("Cy", "", "LOGISTICS"),
+         ("Di", "", "MANAGEMENT")], "agent string, team string, department string")
+    schema = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "calls.parquet")).schema
+    rows = [tuple({"call_id": str(i), "from_party": caller, "to_party": "0500000001", "status": status,
+                   "call_time": dt.datetime(2026, 6, 30, 9), "direction": "Outbound"}.get(f.name)
+                  for f in schema) for i, (caller, status) in enumerate(log)]
+    calls_log = spark.createDataFrame(rows, schema)
+    summary = {r.caller for r in calls.call_summary_table(calls_log).collect()}
+    got = {(r.route, r.caller) for r in calls.call_team_table(calls_log, roster).collect()}
+
+    def named(*names):
+        return {c for c in summary if c.lower().startswith(names)}
+
+    want = {("BDM 1", c) for c in named("ana")} | {("BDM 2", c) for c in named("bo")}
+    want |= {("LOGISTICS", c) for c in named("cy")}
+    want |= {("ALL", c) for c in summary - named("di")}
+    assert len(summary) >= 5 and got == want
+
+
+def test_vendor_matches_equal_brute_force(spark, odd):
+    from difflib import SequenceMatcher
+
+    def names(values):
+        return {" ".join(v.split()).upper() for v in values if v and v.strip()}
+
+    products = names(pdf(odd, "order_list")["product1"])
+    want = {}
+    for vendor, entries in pdf(odd, "product_vendors").groupby("vendor")["product"]:
+        for product in products:
+            score = max((1.0 if e == product else SequenceMatcher(None, e, product, autojunk=False).ratio()
+                         for e in names(entries)), default=0)
+            if score >= 0.82:
+                want[product, vendor] = round(score, 9)
+    got = {(r.product, r.vendor): round(r.score, 9)
+           for r in logistics.fuzzy_vendor_match(spark, odd).collect()}
+    assert want and got == want
+
+
+def test_reconciliation_flags_disagreement(spark):
+    # Made-up dispatch rows and courier answers for the test.
+    dispatch = spark.createDataFrame(
+        [(1, " 7001 ", "Delivered"), (2, "7002", "RTO"), (3, "7003", "dispatched"), (4, None, "x")],
+        "row_seq long, tracking_num string, status string")
+    body = json.dumps({"7001": {"Status": "Delivered"}, "7002": {"Status": "In transit"}})
+    payloads = spark.createDataFrame([(1, "object", dt.datetime(2026, 6, 30), None, body)],
+                                     "batch_id long, format string, polled_at timestamp_ntz, error string, body string")
+    got = {r.row_seq: (r.sheet_class, r.courier_class, r.mismatch)
+           for r in tracking.reconciliation_rows(dispatch, payloads).collect()}
+    assert got == {1: ("DELIVERED", "DELIVERED", False), 2: ("RETURNED", "OPEN", True)}

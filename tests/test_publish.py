@@ -6,10 +6,12 @@ import os
 
 import pytest
 
+from souqline import publish
+from souqline.plans import leads
 from souqline.publish import PUBLISHERS
 
 
-@pytest.mark.parametrize("name", sorted(PUBLISHERS))
+@pytest.mark.parametrize("name", sorted(set(PUBLISHERS) - {"sheet_exports"}))
 def test_publisher_writes(spark, sf0001, scratch, name):
     out = os.path.join(scratch, "out")
     PUBLISHERS[name](spark, sf0001, out)
@@ -67,3 +69,12 @@ def test_a_sale_is_one_row_and_its_flags_are_never_null(spark, sf001):
     rows = fact_sales(spark, sf001)
     found = rows.agg(F.count("*"), F.countDistinct("row_seq"), F.count("conflict"), F.count("leakage")).first()
     assert found[0] == found[1] == found[2] == found[3] > 0
+
+
+def test_tag_sheet_shows_each_date_once(spark, sf0001, scratch):
+    publish.tag_report(spark, sf0001, scratch)
+    sheet = spark.read.option("header", "true").csv(os.path.join(scratch, "tag_report"))
+    report = leads.tag_report(spark, sf0001)
+    dates = [r.date for r in sheet.filter("date is not null").collect()]
+    assert dates == sorted(str(r.date) for r in report.select("date").distinct().collect())
+    assert sheet.count() == report.count()

@@ -43,6 +43,7 @@ CASES = [
     (logistics, "fill_missing_country"),
     (logistics, "conform_orders"),
     (logistics, "validated_manifests"),
+    (logistics, "tracked_orders_summary"),
     (crm, "crm_owner_mismatch"),
     (crm, "crm_remarks_update"),
     (crm, "assign_leads"),
