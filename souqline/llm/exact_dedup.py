@@ -147,15 +147,15 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nulls = np.unpackbits(np.frombuffer(row["id_null"], np.uint8), count=n).astype(bool)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.frombuffer(row["ids"], "<i8"), pa.int64(), mask=nulls),
-                pa.array((row["chunk"] << 24) + np.arange(n), pa.int64()),
+                pa.array(np.full(n, row["chunk"], np.int64)), pa.array(np.arange(n)),
                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(32), n, [None, pa.py_buffer(row["digests"])]).cast(pa.binary()),
-                pa.array((shared | (counts > 1))[inverse])], names=["doc_id", "position", "digest", "suspect"])
+                pa.array((shared | (counts > 1))[inverse])], names=["doc_id", "chunk", "place", "digest", "suspect"])
 
 
 def suspects(prints: DataFrame, owners: int) -> DataFrame:
-    """(doc_id, position, digest, suspect) for every row of ``prints`` (doc_id, digest).
+    """(doc_id, chunk, place, digest, suspect) for every row of ``prints`` (doc_id, digest).
 
-    ``position`` is unique.  Rows with equal digests are always suspects; others
+    ``chunk`` and ``place`` together are unique.  Rows with equal digests are always suspects; others
     are only where the leading 64 bits of two digests agree.
     """
     owner_bits = max(0, int(owners - 1).bit_length())
@@ -167,7 +167,7 @@ def suspects(prints: DataFrame, owners: int) -> DataFrame:
     received = (answers.join(counts, ["chunk", "owner"]).groupBy("chunk")
                 .agg(F.collect_list(F.struct("owner", "n", "bitmap")).alias("answers")))
     return (packed.drop("messages").join(received, "chunk")
-            .mapInArrow(_mark, "doc_id long, position long, digest binary, suspect boolean"))
+            .mapInArrow(_mark, "doc_id long, chunk long, place long, digest binary, suspect boolean"))
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -192,13 +192,13 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
                 .filter("group_size > 1")
                 .select(F.unhex(F.sha2("text", 256)).alias("digest"), "group_size"))
     keepers = (marked.groupBy("digest")
-               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "position")).alias("first")))
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "chunk", "place")).alias("first")))
     # Written out, so that the join below can split the digest of a hot text.
     groups = verified.join(keepers, "digest").checkpoint()
     repeated = marked.join(groups, "digest", "left").select(
         "doc_id", F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("position") == F.col("first.position"), F.lit(True)).alias("kept"),
+        F.coalesce((F.col("chunk") == F.col("first.chunk")) & (F.col("place") == F.col("first.place")), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
     single = rows.filter(~F.col("suspect")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
