@@ -5,10 +5,14 @@ escape method C: the probability of a byte comes from the longest context in
 the trie that has seen it, and every context passed on the way costs an escape.
 Bytes that a longer context could have predicted are excluded from the shorter
 ones, so the probabilities of all 256 bytes sum to one.  The trie is counted
-over all training texts, then fixed.
+over all training texts, then fixed.  It stays distributed: all contexts that
+end in the same two bytes are in one task, which with the few shortest contexts
+is all that their bytes' probabilities depend on.
 
-The word model adds one to every count.  Frequent words are looked up in a table
-of fixed size that every task holds; the others are joined by hash.
+The word model adds one to every count.
+
+Frequent words and bytes in context are looked up in tables of fixed size that
+every task holds; the others are joined.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +32,10 @@ from souqline.sources.tables import read_table
 
 # Bytes of context.
 ORDER = 4
-# Nodes of the trie that tasks hold.  Where the corpus has more, the least count
-# of a node doubles until they fit.
-TRIE_NODES = 1 << 19
+# Bytes in context whose probabilities every task holds (8 MB and an index).
+COMMON_GRAMS = 1 << 19
+# Bytes in context that are coded at once; a batch is cut between pairs of last context bytes.
+CODED_GRAMS = 1 << 17
 # Words whose counts every task holds (2 MB).
 COMMON_WORDS = 1 << 17
 # Documents whose crc32 of doc_id leaves this remainder are never learned from.
@@ -121,11 +127,10 @@ class Trie:
             self.nodes.append(nodes)
             self.counts.append(sizes)
             self.contexts.append(contexts)
-            self.facts.append(np.stack([total, symbols, shorter])[:, contexts.order])
-        top = self.nodes[ORDER]
-        self.known = self._descend(top.keys[:-1]) if len(top.keys) > 1 else np.zeros(0)
+            # The last column is for contexts that were never seen.
+            self.facts.append(np.pad(np.stack([total, symbols, shorter])[:, contexts.order], ((0, 0), (0, 1))))
 
-    def _descend(self, grams: np.ndarray) -> np.ndarray:
+    def code(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each gram, from the longest context down."""
         result = np.zeros(len(grams))
         open_ = np.arange(len(grams))
@@ -134,33 +139,60 @@ class Trie:
             own = grams[open_] & np.uint64((1 << (8 * (level + 1))) - 1)
             context = self.contexts[level].find(own >> np.uint64(8))
             seen = context >= 0
-            total, symbols, shorter = np.where(seen, self.facts[level][:, context] if self.facts[level].size else 0.0, 0.0)
+            total, symbols, shorter = self.facts[level][:, context]
             left, left_symbols = total - gone, symbols - gone_symbols
             node = self.nodes[level].find(own)
             hit = node >= 0
             result[open_[hit]] += np.log10(self.counts[level][node[hit]] / (left + left_symbols)[hit])
             escape = ~hit & seen & (left_symbols > 0)
             result[open_[escape]] += np.log10(left_symbols[escape] / (left + left_symbols)[escape])
-            gone, gone_symbols = np.where(seen, shorter, 0.0)[~hit], np.where(seen, symbols, 0.0)[~hit]
+            gone, gone_symbols = shorter[~hit], symbols[~hit]
             open_ = open_[~hit]
         result[open_] -= np.log10(256 - gone_symbols)
         return result
 
-    def code(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte in its context."""
-        at = self.nodes[ORDER].find(grams)
-        hit = at >= 0
-        result = np.empty(len(grams))
-        result[hit] = self.known[at[hit]]
-        result[~hit] = self._descend(grams[~hit])
-        return result
+
+def _code(shared):
+    """Probabilities of the wanted grams, from rows sorted by the last two context bytes."""
+    def code(rows: pa.Table) -> pa.RecordBatch:
+        lower, lower_counts = shared.value
+        keys, counts = rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+        seen = counts > 0
+        orders, grams, sizes = [np.ones(len(lower), int)], [lower], [lower_counts]
+        for order, of, n in ((0, lower, lower_counts), *((k, keys[seen], counts[seen]) for k in range(2, ORDER + 1))):
+            names, back = np.unique(of & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+            orders.append(np.full(len(names), order))
+            grams.append(names)
+            sizes.append(np.bincount(back, n, len(names)))
+        wanted = keys[rows.column("wanted").to_numpy()]
+        codes = Trie(np.concatenate(orders), np.concatenate(grams), np.concatenate(sizes)).code(wanted)
+        return pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(codes)], names=["key", "code"])
+
+    def code_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= CODED_GRAMS:
+                table = pa.Table.from_batches(held)
+                pairs = table.column("pair").to_numpy()
+                cut = int(np.searchsorted(pairs, pairs[-1]))
+                if cut:
+                    yield code(table.slice(0, cut))
+                    held, size = table.slice(cut).to_batches(), size - cut
+        if size:
+            yield code(pa.Table.from_batches(held))
+    return code_all
 
 
 @dataclass
 class CorpusModel:
-    """What the training texts say: the trie, common words, and the totals of the word model."""
+    """What the training texts say: common grams and words, all others, and the totals of the word model."""
 
-    trie: Trie
+    common: HashedKeys
+    codes: np.ndarray  # log10 probabilities of the common grams
+    grams: DataFrame  # counts of all bytes in their longest context: key, n
+    lower: Broadcast  # counts of all bytes after one byte: grams, counts
     words: HashedKeys
     word_counts: np.ndarray
     texts: int
@@ -169,45 +201,57 @@ class CorpusModel:
     rare: DataFrame  # counts of the other words: key, n
 
     def shared(self) -> tuple:
-        return self.trie, self.words, self.word_counts
+        return self.common, self.codes, self.words, self.word_counts
+
+    def code(self, wanted: DataFrame) -> DataFrame:
+        """log10 probability (key, code) of every gram in column ``key``, seen in training or not."""
+        return _coded(self.grams.withColumn("wanted", F.lit(False)).unionByName(
+            wanted.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))), self.lower)
+
+
+def _coded(grams: DataFrame, lower: Broadcast) -> DataFrame:
+    pair = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).cast("int")
+    return (grams.select(pair.alias("pair"), "key", "n", "wanted").repartition("pair").sortWithinPartitions("pair")
+            .mapInArrow(_code(lower), "key long, code double"))
+
+
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` of the counts ``n`` reach."""
+    sizes = counts.agg(*[F.count_if(F.col("n") >= (1 << k)).alias(str(k)) for k in range(63)]).first()
+    return next((1 << k for k in range(63) if sizes[k] <= most), 1 << 62)
 
 
-def learn_corpus(texts: DataFrame, trie_nodes: int = TRIE_NODES, common_words: int = COMMON_WORDS) -> CorpusModel:
+def learn_corpus(texts: DataFrame, common_grams: int = COMMON_GRAMS, common_words: int = COMMON_WORDS) -> CorpusModel:
     """Count the words and bytes of every whole text in column ``text`` (null: empty).
 
-    Only nodes of the trie and common words come to the driver, both bounded by
-    the arguments.  The end of a text counts as a token.
+    Only common grams and words come to the driver, both bounded by the
+    arguments, which never change a score, and the 2**16 pairs of bytes.  The end
+    of a text counts as a token.
     """
-    shared_dir(texts.sparkSession)
+    spark = texts.sparkSession
+    shared_dir(spark)
     counted = (texts.select("text").mapInArrow(_count_corpus, "kind int, key long, n long")
                .groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint())
-    words, full = counted.filter("kind = 0").select("key", "n"), counted.filter("kind = 1")
-    nodes = None
-    for level in range(ORDER + 1):
-        mask = (1 << (8 * (level + 1))) - 1
-        part = (full.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-                .select(F.lit(level).alias("level"), "gram", "n"))
-        nodes = part if nodes is None else nodes.unionByName(part)
-    nodes = nodes.checkpoint()
-    sizes = nodes.agg(*[F.count_if(F.col("n") >= (1 << k)).alias(str(k)) for k in range(48)]).first()
-    least = next(1 << k for k in range(48) if sizes[k] <= trie_nodes)
-    kept = nodes.filter(F.col("n") >= least).toPandas()
-    trie = Trie(kept["level"].to_numpy(), kept["gram"].to_numpy(dtype=np.int64), kept["n"].to_numpy())
+    words, grams = (counted.filter(F.col("kind") == kind).select("key", "n") for kind in (0, 1))
+    pairs = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    lower = spark.sparkContext.broadcast((pairs["key"].to_numpy(dtype=np.int64).view(np.uint64), pairs["n"].to_numpy(dtype=np.int64)))
+    least = _least_count(grams, common_grams)
+    codes = _coded(grams.withColumn("wanted", F.col("n") >= least), lower).toPandas()
+    common = HashedKeys(codes["key"].to_numpy(dtype=np.int64).view(np.uint64))
     number, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
-    least = 1
-    if distinct > common_words:
-        sizes = words.agg(*[F.count_if(F.col("n") >= (1 << k)).alias(str(k)) for k in range(48)]).first()
-        least = next(1 << k for k in range(48) if sizes[k] <= common_words)
-    common = words.filter(F.col("n") >= least).toPandas()
-    table = HashedKeys(common["key"].to_numpy(dtype=np.int64).view(np.uint64))
+    least = _least_count(words, common_words)
+    frequent = words.filter(F.col("n") >= least).toPandas()
+    table = HashedKeys(frequent["key"].to_numpy(dtype=np.int64).view(np.uint64))
     ends = texts.count()
-    return CorpusModel(trie, table, common["n"].to_numpy(dtype=float)[table.order], ends, int(number) + ends,
+    return CorpusModel(common, codes["code"].to_numpy(dtype=float)[common.order], grams, lower,
+                       table, frequent["n"].to_numpy(dtype=float)[table.order], ends, int(number) + ends,
                        distinct + (ends > 0), words.filter(F.col("n") < least))
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, table, counts = shared.value
+        common, codes, table, counts = shared.value
+        codes = np.append(codes, 0.0)
         gain = np.append(np.log10(counts + 1), 0.0)
         for rows, data, offsets in slices(batches):
             words, ends = word_hashes(data, offsets)
@@ -218,11 +262,22 @@ def _score(shared):
             base = np.bincount(owners, gain[at], rows.num_rows)
             others = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
             grams, places = context_grams(data, offsets)
-            code = np.add.reduceat(trie.code(grams), places[:-1])
+            at = common.find(grams)
+            code = np.add.reduceat(codes[at], places[:-1])
+            # Each text's other grams once, with how often they occur.
+            left = np.flatnonzero(at < 0)
+            texts, left = np.searchsorted(places, left, side="right") - 1, grams[left]
+            order = np.lexsort((left, texts))
+            texts, left = texts[order], left[order]
+            first = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (left[1:] != left[:-1]))[:len(left)])
+            times = np.diff(np.append(first, len(left))).astype(np.int32)
+            missed = pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(texts[first], np.arange(rows.num_rows + 1)).astype(np.int32)),
+                pa.StructArray.from_arrays([pa.array(left[first].view(np.int64)), pa.array(times)], names=["key", "times"]))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(np.diff(ends) + 1), pa.array(running[ends[1:]] - running[ends[:-1]]),
-                 pa.array(base), pa.array(code), pa.ListArray.from_arrays(pa.array(others), pa.array(words[~known].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_common", "gain", "score", "others"])
+                 pa.array(base), pa.array(code), pa.ListArray.from_arrays(pa.array(others), pa.array(words[~known].view(np.int64))), missed],
+                names=["doc_id", "n_tokens", "n_common", "gain", "score", "others", "grams"])
     return score
 
 
@@ -237,15 +292,21 @@ def score_texts(documents: DataFrame, model: CorpusModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.shared())
     scored = (documents.select("doc_id", "text")
-              .mapInArrow(_score(shared), "doc_id long, n_tokens long, n_common long, gain double, score double, others array<long>")
+              .mapInArrow(_score(shared), "doc_id long, n_tokens long, n_common long, gain double, score double, "
+                                          "others array<long>, grams array<struct<key:long,times:int>>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    rest = (scored.select("row", F.explode("others").alias("key")).join(model.rare, "key")
-            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain")))
-    return scored.drop("others").join(rest, "row", "left").select(
+    rare = (scored.select("row", F.explode("others").alias("key")).join(model.rare, "key")
+            .select("row", F.lit(1).alias("n_rare"), F.log10(F.col("n") + 1).alias("rare_gain"), F.lit(0.0).alias("code")))
+    missed = scored.select("row", F.inline("grams"))
+    coded = (missed.join(model.code(missed.select("key").distinct()), "key")
+             .select("row", F.lit(0).alias("n_rare"), F.lit(0.0).alias("rare_gain"), (F.col("times") * F.col("code")).alias("code")))
+    rest = rare.unionByName(coded).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_rare", "rare_gain", "code")])
+    return scored.drop("others", "grams").join(rest, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(model.texts > 0))).alias("n_known"),
         (F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + F.lit(float(np.log10(model.texts + 1)))
-         - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"), "score")
+         - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"),
+        (F.col("score") + F.coalesce("code", F.lit(0.0))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
