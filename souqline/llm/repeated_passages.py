@@ -9,6 +9,11 @@ the edges of a passage, their text goes along, and each shard sorts its suffixes
 (see :mod:`souqline.llm.suffix_sort`).  Equal strings then stand side by side,
 and all but the earliest are repeats.
 
+An anchor with too many differing runs for one shard is divided: its strings are
+told apart by where in them the anchor stands, in halves, and by the bytes that
+all strings of a half have in common.  Halves are divided again where needed, down
+to single strings, so no phrase is too common to sort.
+
 A run that a task meets several times is sent once, so one that a third of
 all documents share costs one entry per task.
 """
@@ -33,19 +38,21 @@ LENGTH = 100
 ANCHOR_BYTES = 32
 # Text that is sorted at once; a shard is cut between anchors.
 SHARD_BYTES = 1 << 22
+# Runs that may share an anchor if they differ; about one shard of text.
+SHARED_RUNS = 1 << 14
 
 RANGE = "doc_id long, start long, end long"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring strings with one anchor: document, first start, last start, anchor hash.
+    """Runs of neighbouring strings with one anchor: document, first start, last start, anchor hash, anchor place.
 
     Starts count from the beginning of ``data``.  Strings within one document only.
     """
     gram, count = min(ANCHOR_BYTES, length), len(data)
     none = np.zeros(0, np.int64)
     if count < length:
-        return none, none, none, none.view(np.uint64)
+        return none, none, none, none.view(np.uint64), none
     sums = np.zeros(count + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(MULTIPLIER, count), out=sums[1:])
     hashes = mix((sums[gram:] - sums[:-gram]) * power_table(INVERSE, count)[:count - gram + 1])
@@ -65,7 +72,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -
     new[1:] = (owners[1:] != owners[:-1]) | (places[1:] != places[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts))[:len(first)] - 1
-    return owners[first], starts[first], starts[last], hashes[places[first]]
+    return owners[first], starts[first], starts[last], hashes[places[first]], places[first]
 
 
 def _contents(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -75,16 +82,68 @@ def _contents(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[begins]) * power_table(INVERSE, len(data) + 1)[begins] + (ends - begins).astype(np.uint64))
 
 
-def _count_runs(length: int):
+def divided_runs(data: np.ndarray, offsets: np.ndarray, length: int, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs as from :func:`anchored_runs`, divided while their anchor is ``crowded``.
+
+    Returns document, first start, last start, anchor hash, and the hash that
+    the anchor was divided from (0: none).  Equal strings still get equal anchors.
+    """
+    owners, first, last, anchors, places = anchored_runs(data, offsets, length)
+    # Least and most bytes that the strings of a run may have ahead of the anchor.
+    low, high = np.zeros(len(first), np.int64), np.full(len(first), length - min(ANCHOR_BYTES, length))
+    runs, done = (owners, first, last, anchors, np.zeros(len(first), np.uint64), places, low, high), []
+    while len(crowded):
+        divide = np.isin(runs[3], crowded) & (runs[6] < runs[7])
+        done.append([x[~divide] for x in runs])
+        if not divide.any():
+            break
+        owners, first, last, anchors, _, places, low, high = (x[divide] for x in runs)
+        middle = (low + high) // 2
+        halves = [(owners, np.maximum(first, places - middle), last, anchors, places, low, middle),
+                  (owners, first, np.minimum(last, places - middle - 1), anchors, places, middle + 1, high)]
+        owners, first, last, origins, places, low, high = (np.concatenate(x) for x in zip(*halves))
+        owners, first, last, origins, places, low, high = (x[first <= last] for x in (owners, first, last, origins, places, low, high))
+        common = _contents(data, places - low, places - high + length)
+        runs = owners, first, last, mix(common + (low * length + high + 1).astype(np.uint64)), origins, places, low, high
+    return tuple(np.concatenate(x) for x in zip(*done))[:5] if done else runs[:5]
+
+
+def _count_runs(length: int, crowded: np.ndarray, latest: np.ndarray):
+    """Distinct runs of each slice; only those divided from the ``latest`` crowded anchors, if there are any."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in slices(batches):
-            _, first, last, anchors = anchored_runs(data, offsets, length)
+            _, first, last, anchors, origins = divided_runs(data, offsets, length, crowded)
+            if len(latest):
+                first, last, anchors = (x[np.isin(origins, latest)] for x in (first, last, anchors))
             contents, at, counts = np.unique(_contents(data, first, last + length), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors[at].view(np.int64)), pa.array(contents.view(np.int64)),
                                               pa.array(counts > 1)], names=["anchor", "content", "again"])
     return count
 
 
+def _shared_runs(texts: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
+    """Contents of runs that are equal to others or differ from others of their anchor, and all crowded anchors."""
+    around = Window.partitionBy("anchor")
+    crowded = latest = np.zeros(0, np.uint64)
+    shared = None
+    # After so many halvings every string is on its own, and its runs cannot differ.
+    for left in range(length.bit_length(), -1, -1):
+        runs = (texts.mapInArrow(_count_runs(length, crowded, latest), "anchor long, content long, again boolean")
+                .repartition("anchor").groupBy("anchor", "content")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
+                .withColumn("differing", F.min("content").over(around) != F.max("content").over(around))
+                .withColumn("crowded", F.when(F.col("differing") & (F.sum("n").over(around) > SHARED_RUNS) & F.lit(left > 0), F.col("anchor")))
+                .select("content", ((F.col("n") > 1) | F.col("again")).alias("equal"), "differing", "crowded")
+                .filter("equal OR differing").checkpoint())
+        kept = runs.filter("crowded IS NULL").drop("crowded")
+        shared = kept if shared is None else shared.unionByName(kept)
+        latest = runs.filter("crowded IS NOT NULL").select("crowded").distinct().toPandas()["crowded"].to_numpy(dtype=np.int64).view(np.uint64)
+        if not len(latest):
+            break
+        crowded = np.concatenate([crowded, latest])
+    return shared, crowded
+
+
 _SLOT_SHIFT = 64 - (SIEVE_BITS - 1).bit_length()
 
 
@@ -111,10 +170,10 @@ def _send(shared, length: int):
     certain; it goes without its content.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equal, differing = shared.value
+        equal, differing, crowded = shared.value
         sent: dict[int, tuple[int, int]] = {}
         for rows, data, offsets in slices(batches):
-            owners, first, last, anchors = anchored_runs(data, offsets, length)
+            owners, first, last, anchors, _ = divided_runs(data, offsets, length, crowded)
             contents = _contents(data, first, last + length)
             compare = _marked(differing, contents)
             kept = compare | _marked(equal, contents)
@@ -130,6 +189,8 @@ def _send(shared, length: int):
                 else:
                     sent[content] = owner
                     texts.append(raw[a:b] if whole else None)
+            # Certain repeats meet no others, so they need not go where their anchor does.
+            anchors[known] = mix(ids[known] + starts[known])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64), mask=known), pa.array(ids),
                  pa.array(starts), pa.array(starts + ends - first), pa.array(texts, pa.binary())],
@@ -265,13 +326,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_dir(spark)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     long_enough = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    around = Window.partitionBy("anchor")
-    runs = (long_enough.mapInArrow(_count_runs(length), "anchor long, content long, again boolean")
-            .repartition("anchor").groupBy("anchor", "content")
-            .agg(((F.count(F.lit(1)) > 1) | F.max("again")).alias("equal"))
-            .withColumn("differing", F.min("content").over(around) != F.max("content").over(around))
-            .filter("equal OR differing").select("content", "equal", "differing").checkpoint())
-    bits = spark.sparkContext.broadcast((_bitmap(runs.filter("equal")), _bitmap(runs.filter("differing"))))
+    runs, crowded = _shared_runs(long_enough, length)
+    bits = spark.sparkContext.broadcast((_bitmap(runs.filter("equal")), _bitmap(runs.filter("differing")), crowded))
     ranges = (long_enough.mapInArrow(_send(bits, length), "anchor long, content long, doc_id long, start long, end long, text binary")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_judge(length), RANGE).checkpoint())
