@@ -82,6 +82,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each span, from one prefix sum over all of ``data``."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    values = data.astype(np.uint64)
+    values += np.uint64(1)
+    values *= power_table(MULTIPLIER, len(data))
+    np.cumsum(values, out=sums[1:])
+    # An empty span at the end of the data has no power of its own, and needs none.
+    return mix((sums[ends] - sums[starts]) * power_table(INVERSE, len(data) + 1)[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word, A-Z read as a-z, and the word offsets of each text.
@@ -98,13 +109,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:n] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    values = _LOWER[data].astype(np.uint64)
-    values += np.uint64(1)
-    values *= power_table(MULTIPLIER, n)
-    np.cumsum(values, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * power_table(INVERSE, n)[starts]
-    return mix(hashes), np.searchsorted(starts, offsets).astype(np.int64)
+    return span_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets).astype(np.int64)
 
 
 class HashedKeys:
