@@ -33,7 +33,7 @@ LEAST_COUNT = 10
 ABSORBED = 50
 SHARDS = 3
 UNKNOWN_LANGUAGE = "und"
-# Slots of the tables of scans, one byte each.
+# Slots of the tables of scans at most, one byte each.
 SLOTS = 1 << 24
 # Words whose phrases are counted together before they leave Python.
 COUNTED_WORDS = 1 << 20
@@ -198,7 +198,7 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
             if new.any():
                 reached[size - 1][new] = number
                 latest[size - 1] = number
-        shared.unpersist()
+        shared.destroy()
         number += 1
     return spark.read.schema(schema).parquet(*paths).groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
@@ -245,6 +245,9 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     texts = documents.select("text", language().alias("lang"))
     (texts.withColumn("part", F.spark_partition_id()).mapInArrow(_write_words(shards), SHARD_SCHEMA)
      .write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/words"))
+    sizes = (spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/words").select(F.inline("sizes"))
+             .groupBy("lang").agg(F.sum("n").alias("n")).checkpoint())
+    slots = min(slots, 1 << (4 * (sizes.agg(F.sum("n")).first()[0] or 1)).bit_length())
     counts = count_phrases(spark, folder, longest, least, shards, slots)
     names = [f"w{k}" for k in range(longest)]
     counts = counts.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "n").checkpoint()
@@ -274,8 +277,6 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
         spoken = (spoken.withColumn("next", F.get("words", F.lit(k))).join(word, "next", "left")
                   .withColumn("phrase", F.concat_ws(" ", F.nullif("phrase", F.lit("")), "more"))
                   .withColumn("lang", F.coalesce("lang", "own")).drop("next", "own", "more"))
-    sizes = (spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/words").select(F.inline("sizes"))
-             .groupBy("lang").agg(F.sum("n").alias("n")))
     return spoken.join(sizes, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -11,6 +11,7 @@ each of them.  A filter never misses a repeat, so wrong hits cost work, not resu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqline.llm.sieve import may_be_wanted
-from souqline.llm.textbytes import slices, span_hashes
+from souqline.llm.textbytes import mix, slices, span_hashes
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
@@ -37,18 +38,27 @@ PART_WORDS = 1 << 12
 _SPACES = " \t\n\x0b\x0c\r"
 
 
-def line_keys(texts: pa.Array, least: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Row, key and hash of every line with at least ``least`` code points.
+@dataclass
+class Lines:
+    """All lines of some texts, and what is compared of those that are long enough."""
 
-    The key is the line without white space around it, A-Z as a-z.
-    """
-    lines = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
-    keys = pc.ascii_lower(pc.utf8_trim(lines.flatten(), characters=_SPACES))
+    lists: pa.Array  # the lines of each text
+    long: np.ndarray  # places of the long ones among all lines
+    rows: np.ndarray  # their texts
+    keys: pa.Array  # without white space around them, A-Z as a-z
+    hashes: np.ndarray
+
+
+def lines_of(texts: pa.Array, least: int) -> Lines:
+    """Split texts (null: empty) at line feeds; lines of ``least`` code points or more are long."""
+    lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
+    keys = pc.ascii_lower(pc.utf8_trim(lists.flatten(), characters=_SPACES))
     long = pc.greater_equal(pc.utf8_length(keys), least)
     keys = pa.concat_arrays([keys.filter(long)])
-    offsets = np.frombuffer(keys.buffers()[1], np.int64)[keys.offset:keys.offset + len(keys) + 1] if len(keys) else np.zeros(1, np.int64)
-    data = np.frombuffer(keys.buffers()[2], np.uint8) if len(keys) and offsets[-1] else np.zeros(0, np.uint8)
-    return pc.list_parent_indices(lines).filter(long).to_numpy(), keys, span_hashes(data, offsets[:-1], offsets[1:])
+    offsets = np.frombuffer(keys.buffers()[1], np.int64)[:len(keys) + 1] if len(keys) else np.zeros(1, np.int64)
+    data = np.frombuffer(keys.buffers()[2], np.uint8) if offsets[-1] else np.zeros(0, np.uint8)
+    return Lines(lists, np.flatnonzero(long.to_numpy(zero_copy_only=False)), pc.list_parent_indices(lists).filter(long).to_numpy(),
+                 keys, span_hashes(data, offsets[:-1], offsets[1:]))
 
 
 class SeenFilters:
@@ -84,8 +94,8 @@ def _fill(words: int, least: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenFilters(words)
         for rows, _, _ in slices(batches):
-            owners, _, hashes = line_keys(rows.column("text"), least)
-            seen.add(owners, hashes)
+            lines = lines_of(rows.column("text"), least)
+            seen.add(lines.rows, lines.hashes)
         once, again = (x.reshape(-1, min(words, PART_WORDS)) for x in (seen.once, seen.again))
         for part in np.flatnonzero(once.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([once[part].tobytes()], pa.binary()),
@@ -128,30 +138,30 @@ def _suspects(shared, least: int):
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = shared.value
         for rows, _, _ in slices(batches):
-            owners, keys, hashes = line_keys(rows.column("text"), least)
-            at, bits = SeenFilters.place(hashes, len(again))
+            lines = lines_of(rows.column("text"), least)
+            at, bits = SeenFilters.place(lines.hashes, len(again))
             hit = np.flatnonzero((again[at] & bits) == bits)
-            # Lines of one document with equal hashes are told apart by the group-by.
-            lines = pa.table({"doc_id": rows.column("doc_id").take(pa.array(owners[hit])), "line": keys.take(pa.array(hit)).cast(pa.string())})
-            yield from lines.group_by(["doc_id", "line"]).aggregate([]).to_batches()
+            found = pa.table({"doc_id": rows.column("doc_id").take(pa.array(lines.rows[hit])), "hash": lines.hashes[hit].view(np.int64),
+                              "line": lines.keys.take(pa.array(hit)).cast(pa.string())})
+            yield from found.group_by(["doc_id", "hash", "line"]).aggregate([]).to_batches()
     return suspects
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the lines whose keys are listed beside them."""
-    for rows, _, _ in slices(batches):
-        kept, n_lines, n_dropped = [], [], []
-        for text, gone in zip(rows.column("text").cast(pa.binary()).to_pylist(), rows.column("gone").cast(pa.list_(pa.binary())).to_pylist()):
-            lines = (text or b"").split(b"\n")
-            left = lines
-            if gone:
-                gone = set(gone)
-                left = [line for line in lines if line.strip(_SPACES.encode()).lower() not in gone]
-            kept.append(b"\n".join(left))
-            n_lines.append(len(lines))
-            n_dropped.append(len(lines) - len(left))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_lines, pa.int64()),
-                                          pa.array(n_dropped, pa.int64())], names=["doc_id", "text", "n_lines", "n_dropped"])
+def _cut(least: int):
+    """Texts without the lines whose hashes are listed beside them."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, _ in slices(batches):
+            lines = lines_of(rows.column("text"), least)
+            gone = rows.column("gone")
+            in_text = lambda hashes, owners: mix(hashes + mix(owners))
+            stays = np.ones(len(lines.lists.flatten()), bool)
+            stays[lines.long[np.isin(in_text(lines.hashes, lines.rows),
+                                     in_text(gone.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(gone).to_numpy()))]] = False
+            ends = np.append(0, np.cumsum(stays))[np.append(0, np.cumsum(pc.list_value_length(lines.lists).to_numpy()))]
+            kept = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), lines.lists.flatten().filter(pa.array(stays)).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pc.binary_join(kept, "\n"), pc.list_value_length(lines.lists).cast(pa.int64()),
+                                              pa.array(np.diff(ends))], names=["doc_id", "text", "n_lines", "n_kept"])
+    return cut
 
 
 def drop_repeated_lines(documents: DataFrame, least: int = LEAST_LENGTH) -> DataFrame:
@@ -169,18 +179,22 @@ def drop_repeated_lines(documents: DataFrame, least: int = LEAST_LENGTH) -> Data
     shared_dir(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     again = spark.sparkContext.broadcast(repeated_hashes(texts, least))
-    suspects = texts.mapInArrow(_suspects(again, least), "doc_id long, line string").checkpoint()
+    suspects = texts.mapInArrow(_suspects(again, least), "doc_id long, hash long, line string").checkpoint()
     owner = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
     # Written out, so that the join can split a line that very many documents have.
     repeated = (suspects.groupBy("line").agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
                 .filter("first != last").select("line", F.col("first.doc_id").alias("keeper")).checkpoint())
     gone = (suspects.join(repeated, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("gone")).checkpoint())
+            .groupBy("doc_id").agg(F.collect_set("hash").alias("gone")).checkpoint())
     flagged = may_be_wanted(texts, gone, "doc_id", "touched")
     gone = gone.withColumnRenamed("doc_id", "owner")
-    touched = flagged.filter("touched").join(gone, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "gone")
-    untouched = flagged.filter("NOT touched").select("doc_id", "text", F.lit(None).cast("array<string>").alias("gone"))
-    return touched.unionByName(untouched).mapInArrow(_cut, "doc_id long, text string, n_lines long, n_dropped long")
+    touched = (flagged.filter("touched").join(gone, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
+               .select("doc_id", "text", F.coalesce("gone", F.array().cast("array<long>")).alias("gone"))
+               .mapInArrow(_cut(least), "doc_id long, text string, n_lines long, n_kept long")
+               .select("doc_id", "text", "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_dropped")))
+    text = F.coalesce("text", F.lit(""))
+    return touched.unionByName(flagged.filter("NOT touched").select(
+        "doc_id", text.alias("text"), (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

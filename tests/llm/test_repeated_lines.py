@@ -57,7 +57,7 @@ def test_full_filters_lose_nothing(spark, rows, monkeypatch):
 def test_few_single_lines_are_suspected(spark):
     table = spark.createDataFrame([(i, f"this line has number {i}") for i in range(20_000)], "doc_id long, text string").repartition(8)
     again = repeated_lines.repeated_hashes(table)
-    _, _, hashes = repeated_lines.line_keys(table.toArrow().column("text").combine_chunks(), 10)
+    hashes = repeated_lines.lines_of(table.toArrow().column("text").combine_chunks(), 10).hashes
     at, bits = repeated_lines.SeenFilters.place(hashes, len(again))
     assert ((again[at] & bits) == bits).mean() < 0.1
 
