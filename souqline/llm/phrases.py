@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ LONGEST = 3
 LEAST_COUNT = 10
 # A phrase is left out if this share (per cent) of its occurrences lies in one longer phrase.
 ABSORBED = 50
-SHARDS = 3
+SHARDS = 2
 UNKNOWN_LANGUAGE = "und"
 # Slots of the tables of scans at most, one byte each.
 SLOTS = 1 << 24
@@ -141,16 +142,21 @@ def _scan(shared, number: int, shards: int):
     return scan
 
 
+def _hash_of(batch: pa.RecordBatch, size: int) -> np.ndarray:
+    """Hashes of phrases whose words are in columns."""
+    words = [batch.column(f"w{k}").to_numpy().view(np.uint64) for k in range(size)]
+    hashes = words[0]
+    for word in words[1:]:
+        hashes = _extend(hashes, word)
+    return hashes
+
+
 def _mark(size: int, slots: int):
     """Bitmaps of the slots that phrases of ``size`` words have."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(-(-slots // _BITMAP_BITS) * _BITMAP_BITS, bool)
         for batch in batches:
-            words = [batch.column(f"w{k}").to_numpy().view(np.uint64) for k in range(size)]
-            hashes = words[0]
-            for word in words[1:]:
-                hashes = _extend(hashes, word)
-            seen[_slots(hashes, slots)] = True
+            seen[_slots(_hash_of(batch, size), slots)] = True
         bits = np.packbits(seen).reshape(-1, _BITMAP_BITS // 8)
         parts = np.flatnonzero(bits.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array([bits[p].tobytes() for p in parts], pa.binary())], names=["part", "bits"])
@@ -173,6 +179,26 @@ def _of_size(counts: DataFrame, size: int) -> DataFrame:
     return counts.filter(F.col(f"w{size}") == 0) if size < longest else counts
 
 
+def _with_marked(shared, size: int):
+    """Rows of the phrases of ``size`` words whose slots are marked."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array(marked[_slots(_hash_of(batch, size), len(marked))]))
+    return choose
+
+
+def _frequent(counts: DataFrame, size: int, least: int, scans: int, slots: int) -> DataFrame:
+    """Phrases of ``size`` words whose counts from at most ``scans`` scans add up to ``least``.
+
+    One of the counts must then be a fair share of ``least``, so others need not be added up.
+    """
+    own = _of_size(counts, size)
+    likely = counts.sparkSession.sparkContext.broadcast(_marked(own.filter(F.col("n") >= -(-least // scans)), size, slots))
+    return (own.mapInArrow(_with_marked(likely, size), own.schema).groupBy(*own.columns[:-1])
+            .agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+
+
 def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, shards: int, slots: int) -> DataFrame:
     """Phrases of up to ``longest`` words that occur ``least`` times: word hashes w0, w1, ... (0: none) and n.
 
@@ -182,25 +208,32 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
     names = [f"w{k}" for k in range(longest)]
     schema = ", ".join(f"{name} long" for name in [*names, "n"])
     reached = [np.full(slots, _NEVER, np.uint8) for _ in range(longest - 1)]
-    latest = [-1] * longest  # the last scan in which a phrase of this size, from 1 on, reached the threshold
+    latest = [-1] * (longest + 1)  # the last scan in which a phrase of this size reached the threshold
+    found: list[DataFrame] = []
     number, paths = 0, []
-    while number <= max(latest) + shards:
+    while len(found) < longest:
         shared = spark.sparkContext.broadcast(reached)
         paths.append(f"{folder}/counts/{number}")
         (words.filter(F.col("shard") == number % shards).select("words").mapInArrow(_scan(shared, number, shards), schema)
          .groupBy(*names).agg(F.sum("n").alias("n")).write.parquet(paths[-1]))
-        so_far = spark.read.schema(schema).parquet(*paths)
-        for size in range(1, longest):
-            if number > (latest[size - 2] if size > 1 else -1) + shards:
-                continue  # all of this size have been counted
-            frequent = _of_size(so_far, size).groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-            new = _marked(frequent, size, slots) & (reached[size - 1] == _NEVER)
-            if new.any():
-                reached[size - 1][new] = number
-                latest[size - 1] = number
         shared.destroy()
+        for size in range(1, longest + 1):
+            if size == len(found) + 1 and number >= latest[size - 1] + shards:
+                # All phrases of this size have been through a full cycle.
+                found.append(_frequent(spark.read.schema(schema).parquet(*paths), size, least, shards, slots).checkpoint())
+                frequent = found[-1]
+            elif size > len(found):
+                # Until then, those that this scan alone has counted often enough make longer ones count.
+                frequent = _of_size(spark.read.schema(schema).parquet(paths[-1]), size).filter(F.col("n") >= least)
+            else:
+                continue
+            if size < longest:
+                new = _marked(frequent, size, slots) & (reached[size - 1] == _NEVER)
+                if new.any():
+                    reached[size - 1][new] = number
+                    latest[size] = number
         number += 1
-    return spark.read.schema(schema).parquet(*paths).groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _spell(shared):
