@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.llm.sieve import may_be_wanted, sieve
+from souqline.llm.sieve import may_be_wanted, packed, sieve
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
@@ -212,24 +212,16 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     All columns are kept.  Only rows that may belong to a group of copies are
     shuffled with their texts.
     """
-    verdicts = exact_duplicates(documents).select("doc_id", "group_size", "kept", F.col("text_sha256").alias("_digest")).checkpoint()
-    copied = verdicts.filter("group_size > 1")
-    flagged = may_be_wanted(documents, copied.select("doc_id"), "doc_id", "_copied")
-    keepers = verdicts.filter("kept").select(F.col("doc_id").alias("_id"), F.col("_digest").alias("_kept"))
-    first = (flagged.filter("_copied").withColumn("_digest", F.sha2(collapse_spaces("text"), 256))
-             .join(keepers, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept")), "left_semi")
-             .dropDuplicates(["doc_id", "_digest"]))
-    return flagged.filter(~F.col("_copied")).drop("_copied").unionByName(first.drop("_copied", "_digest"))
+    verdicts = exact_duplicates(documents).select("doc_id", "group_size", "kept", F.col("text_sha256").alias("digest")).checkpoint()
+    rows = packed(documents).withColumn("doc_id", F.col("document.doc_id"))
+    flagged = may_be_wanted(rows, verdicts.filter("group_size > 1").select("doc_id"), "doc_id", "copied")
+    keepers = verdicts.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    first = (flagged.filter("copied").withColumn("digest", F.sha2(collapse_spaces("document.text"), 256))
+             .join(keepers, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+             .dropDuplicates(["doc_id", "digest"]))
+    return flagged.filter("NOT copied").select("document").unionByName(first.select("document")).select("document.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates among all rows of ``documents``."""
     return exact_duplicates(read_table(spark, root, "documents"))
-
-
-DOCUMENT_COPIES_SQL = """
-WITH t AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]+', ' ', 'g') AS text FROM documents),
-r AS (SELECT *, min(doc_id) OVER (PARTITION BY text) AS keep_id, count(*) OVER (PARTITION BY text) AS group_size,
-             row_number() OVER (PARTITION BY text ORDER BY doc_id) AS n FROM t)
-SELECT doc_id, keep_id, group_size, n = 1 AS kept, sha256(text) AS text_sha256 FROM r
-"""

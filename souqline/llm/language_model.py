@@ -259,7 +259,7 @@ def _score(shared):
             known = at >= 0
             running = np.concatenate([[0], np.cumsum(known)])
             owners = np.repeat(np.arange(rows.num_rows), np.diff(ends))
-            base = np.bincount(owners, gain[at], rows.num_rows)
+            base = np.bincount(owners, gain[at], rows.num_rows).astype(float)  # without words they would be integers
             others = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
             grams, places = context_grams(data, offsets)
             at = common.find(grams)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souqline.llm.sieve import packed
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
@@ -140,9 +141,9 @@ def sample_documents(documents: DataFrame, exponent: float = TARGET_EXPONENT,
                      budget: float = BUDGET, seed: int = 17) -> DataFrame:
     """The documents that :func:`sampling_plan` samples, with all their columns."""
     rates = cell_rates(_facts(documents), exponent, budget)
-    return (documents.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("_text_topic", text_topic("text"))
-            .join(rates, _same_cell("_text_topic")).filter(_drawn(seed) < F.col("_probability"))
-            .select(*[documents[c] for c in documents.columns]))
+    rows = packed(documents.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))).select(
+        "document", "document.doc_id", "document.source", "document.lang", text_topic("document.text").alias("topic"))
+    return rows.join(rates, _same_cell("topic")).filter(_drawn(seed) < F.col("_probability")).select("document.*")
 
 
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:

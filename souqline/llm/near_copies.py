@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.llm.sieve import may_be_wanted, sieve
+from souqline.llm.sieve import may_be_wanted, packed, sieve
 from souqline.llm.textbytes import buffer_of, mix, slices, word_hashes
 from souqline.operators.graph import connected_components
 from souqline.session import shared_dir
@@ -115,7 +115,9 @@ def _sign(shared, size: int, similarity: int):
             shingles, ends = shingle_sets(data, offsets, size)
             sizes = np.diff(ends)
             nodes = _fingerprints(shingles, ends)
-            first = np.array([n > 0 and not (node in seen or seen.add(node)) for node, n in zip(nodes, sizes)], bool)
+            # Texts are fetched by doc_id later, so a row without one can't stand for its set.
+            named = rows.column("doc_id").is_valid().to_pylist()
+            first = np.array([n > 0 and known and not (node in seen or seen.add(node)) for node, n, known in zip(nodes, sizes, named)], bool)
             owners = np.repeat(np.arange(len(sizes)), sizes)
             kept = first[owners]
             shingles, owners = shingles[kept], owners[kept]
@@ -132,8 +134,8 @@ def _sign(shared, size: int, similarity: int):
                 values = (shingles[taken].view(np.int64) if not number
                           else (keys[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 prefixes.append(pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(nodes, pa.binary()), pa.array(sizes.astype(np.int32)), *prefixes],
-                                             names=["doc_id", "node", "n", "prefix", "prefix_2", "prefix_3"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("digest"), pa.array(nodes, pa.binary()), pa.array(sizes.astype(np.int32)), *prefixes],
+                                             names=["doc_id", "digest", "node", "n", "prefix", "prefix_2", "prefix_3"])
     return sign
 
 
@@ -238,23 +240,14 @@ def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, sim
             .mapInArrow(_similar(size, similarity), "u binary, v binary").checkpoint())
 
 
-def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """Groups of documents connected by near-equal shingle sets.
-
-    ``documents`` needs doc_id (integer) and text; other columns are ignored.
-    Words are split at white space and compared with A-Z as a-z.  Two documents
-    are linked when their distinct shingles of ``size`` words have a Jaccard
-    similarity of at least ``similarity`` per cent.  Returns one row per input
-    row: doc_id, n_shingles, component_id (smallest doc_id that links lead to).
-    Null and empty texts have no shingles and are linked with nothing; a row
-    without a doc_id is linked only with texts of equal shingles.
-    """
+def _groups(documents: DataFrame, size: int, similarity: int) -> DataFrame:
+    """:func:`near_copies` with a column ``digest``, the hash of the row's text."""
     spark = documents.sparkSession
     shared_dir(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
     levels = spark.sparkContext.broadcast(shingle_frequencies(texts, size))
     signed = texts.mapInArrow(_sign(levels, size, similarity),
-                              "doc_id long, node binary, n int, prefix array<long>, prefix_2 array<int>, prefix_3 array<int>").checkpoint()
+                              "doc_id long, digest long, node binary, n int, prefix array<long>, prefix_2 array<int>, prefix_3 array<int>").checkpoint()
     shared = (signed.select("node", "n", F.posexplode("prefix").alias("place", "token"))
               .select("token", "node", "place", "n").repartition("token").sortWithinPartitions("token", "place", "node")
               .mapInArrow(_hubs, "token long, node binary, place int, n int, hub binary, hub_place int, hub_n int, larger boolean").checkpoint())
@@ -281,25 +274,46 @@ def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     links = links.unionByName(_links(across, signed, texts, size, similarity))
     groups = connected_components(links.select(F.explode(F.array("u", "v")).alias("node")), links)
 
-    rows = signed.select("doc_id", "node", "n")
+    rows = signed.select("doc_id", "digest", "node", "n")
     smallest = (rows.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
                 .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     ids = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
     named = smallest.join(ids, "component").select("node", "component_id").checkpoint()
     return rows.join(named, "node", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "digest", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """Groups of documents connected by near-equal shingle sets.
+
+    ``documents`` needs doc_id (integer) and text; other columns are ignored.
+    Words are split at white space and compared with A-Z as a-z.  Two documents
+    are linked when their distinct shingles of ``size`` words have a Jaccard
+    similarity of at least ``similarity`` per cent.  Returns one row per input
+    row: doc_id, n_shingles, component_id (smallest doc_id that links lead to).
+    Null and empty texts have no shingles and are linked with nothing; a row
+    without a doc_id is linked only with texts of equal shingles.
+    """
+    return _groups(documents, size, similarity).drop("digest")
 
 
 def drop_near_copies(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one of each group of near copies, the one with the smallest doc_id.
 
-    All columns are kept; rows without a doc_id stay.
+    All columns are kept.  Each row is judged by its own text, so a row stays if only
+    another one with the same doc_id is a near copy.  Rows without a doc_id stay, and so
+    do rows that repeat both doc_id and text of one that stays.
     """
-    others = (near_copies(documents, size, similarity).filter(F.col("doc_id") != F.col("component_id"))
-              .select("doc_id").distinct().checkpoint())
-    flagged = may_be_wanted(documents, others, "doc_id", "_copied")
-    kept = flagged.filter("_copied").join(others, "doc_id", "left_anti")
-    return flagged.filter(~F.col("_copied")).unionByName(kept).drop("_copied")
+    rows = (_groups(documents, size, similarity).filter("doc_id IS NOT NULL AND n_shingles > 0")
+            .select("doc_id", "digest", "component_id").distinct().checkpoint())
+    # Several texts of a group may have its smallest doc_id.
+    smallest = rows.filter("doc_id = component_id")
+    second = (smallest.join(smallest.groupBy("component_id").agg(F.min("digest").alias("first")), "component_id")
+              .filter("digest != first"))
+    others = rows.filter("doc_id != component_id").unionByName(second.drop("first")).select("doc_id", "digest").checkpoint()
+    flagged = may_be_wanted(packed(documents).withColumn("doc_id", F.col("document.doc_id").cast("long")), others.select("doc_id"), "doc_id", "copied")
+    kept = flagged.filter("copied").withColumn("digest", F.xxhash64("document.text")).join(others, ["doc_id", "digest"], "left_anti")
+    return flagged.filter("NOT copied").select("document").unionByName(kept.select("document")).select("document.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

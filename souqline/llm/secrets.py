@@ -9,7 +9,7 @@ row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souqline.session import shared_dir
@@ -32,28 +32,13 @@ OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 # Owners that may share a value that still counts as live.
 LIVE_OWNERS = 2
 
-SPAN = "struct<start:long,place:int,end:long,kind:string,value:string>"
 
-
-def _spans(text: Column, kind: str, place: int, pattern: str, group: int) -> Column:
-    """All matches as (start, place, end, kind, value), in code points, end exclusive.
-
-    Matches come in order, and none can occur between the end of one and its
-    own start, so each is found by looking on from where the last one ended.
-    """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-    def step(state: Column, match: Column) -> Column:
-        start = F.position(match, text, (state["at"] + 1).cast("int")).cast("long") - 1
-        end = start + F.char_length(match)
-        value = F.regexp_extract(match, pattern, group) if group else match
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
-                        F.lit(kind).alias("kind"), value.alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(matches, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step)
-    return F.when(F.size(matches) > 0, found["spans"]).otherwise(none)
+def _matches(text: Column, place: int, pattern: str) -> Column:
+    """All matches in order, each with the number of code points since the one before it."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    rows = F.zip_with(gaps, found, lambda gap, match: F.struct(F.lit(place).alias("place"), F.char_length(gap).cast("long").alias("gap"), match.alias("match")))
+    return F.when(F.size(found) > 0, rows).otherwise(F.array().cast("array<struct<place:int,gap:long,match:string>>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -77,34 +62,40 @@ def find_secrets(documents: DataFrame, owner: str | Column, repository: str | Co
     """
     shared_dir(documents.sparkSession)
     as_column = lambda c: F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(""))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    kinds = [_spans(F.col("text"), name, i, pattern, group) for i, (name, pattern, group) in enumerate(BASE_KINDS)]
-    opaque = F.filter(_spans(F.col("text"), "opaque", len(BASE_KINDS), OPAQUE, 0), lambda s: (
-        s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike("^(?:[0-9a-f]+|AKIA[A-Z0-9]+)$")))
+    kinds = [*((name, pattern) for name, pattern, _ in BASE_KINDS), ("opaque", OPAQUE)]
     found = (documents.select("doc_id", as_column(owner).alias("owner"), as_column(repository).alias("repository"),
-                              text.alias("text"))
-             .select("doc_id", "owner", "repository",
-                     F.filter(kinds[0], lambda s: F.char_length(s["value"]) >= ASSIGNED_LENGTH).alias("assign"),
-                     kinds[1].alias("access"), kinds[2].alias("hex"), opaque.alias("opaque"))
+                              F.concat(*[_matches(F.col("text"), place, pattern) for place, (_, pattern) in enumerate(kinds)]).alias("matches"))
              .withColumn("row", F.monotonically_increasing_id())
              .checkpoint())
-    candidates = (found.select("row", "owner", "repository", F.explode(F.concat("assign", "access", "hex", "opaque")).alias("span"))
-                  .withColumn("value", F.sha2("span.value", 256)))
+    # A match ends where all gaps and matches up to it end.
+    so_far = Window.partitionBy("row", "place").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.char_length("match")
+    value = F.when(F.col("place") == 0, F.regexp_extract("match", ASSIGNMENT, 1)).otherwise(F.col("match"))
+    opaque = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike("^(?:[0-9a-f]+|AKIA[A-Z0-9]+)$")
+    candidates = (found.select("row", "owner", "repository", F.posexplode("matches").alias("number", "found"))
+                  .select("row", "owner", "repository", "number", "found.*")
+                  .withColumn("end", F.sum(F.col("gap") + length).over(so_far))
+                  .filter(F.when(F.col("place") == 0, F.char_length(value) >= ASSIGNED_LENGTH)
+                          .when(F.col("place") == len(BASE_KINDS), opaque).otherwise(True))
+                  .select("row", "owner", "repository", F.sha2(value, 256).alias("value"),
+                          F.struct((F.col("end") - length).alias("start"), "place", "end",
+                                   F.get(F.array(*[F.lit(name) for name, _ in kinds]), "place").alias("kind")).alias("span")).checkpoint())
     spread = (candidates.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     live = F.col("owners") <= live_owners
+    place = F.col("span.place")
+    base = place < len(BASE_KINDS)
     judged = (candidates.join(spread, "value").groupBy("row").agg(
-        F.sum(live.cast("long")).alias("n_live"), F.sum((~live).cast("long")).alias("n_copied"),
-        F.max("repositories").alias("most_repositories"),
-        F.collect_list(F.when(live & (F.col("span.kind") == "opaque"), F.col("span"))).alias("extra")))
-    base = F.concat("assign", "access", "hex")
-    zero = F.lit(0).cast("long")
-    return found.join(judged, "row", "left").select(
-        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k, _, _ in BASE_KINDS],
-        F.sha2(_listed(base), 256).alias("base_sha256"),
-        _listed(F.concat(base, F.coalesce("extra", F.array().cast(f"array<{SPAN}>")))).alias("spans"),
-        *[F.coalesce(c, zero).alias(c) for c in ("n_live", "n_copied", "most_repositories")])
+        *[F.count_if(place == number).alias(f"n_{name}") for number, (name, _, _) in enumerate(BASE_KINDS)],
+        F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"), F.max("repositories").alias("most_repositories"),
+        F.sha2(_listed(F.collect_list(F.when(base, F.col("span")))), 256).alias("base_sha256"),
+        _listed(F.collect_list(F.when(base | live, F.col("span")))).alias("spans")))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return found.select("row", "doc_id").join(judged, "row", "left").select(
+        "doc_id", *[number(f"n_{name}") for name, _, _ in BASE_KINDS],
+        F.coalesce("base_sha256", F.sha2(F.lit(""), 256)).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
+        *map(number, ("n_live", "n_copied", "most_repositories")))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,11 @@ def may_be_wanted(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> Da
             .drop("_bucket", "_bits"))
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """All columns in one, ``document``, beside which helper columns may have any name."""
+    return documents.select(F.expr("struct(*)").alias("document"))
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of ``rows`` whose ``key`` may occur in ``wanted``; never loses one that does."""
     return may_be_wanted(rows, wanted, key, "_wanted").filter("_wanted").drop("_wanted")
