@@ -46,13 +46,18 @@ _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _OUTSIDE = _BREAK.copy()
 _OUTSIDE[[0x20, 0x09]] = True
 
-SHARD_SCHEMA = "shard int, words binary, sizes array<struct<lang:string,n:long>>"
+SHARD_SCHEMA = "shard int, lang string, code long, n long, words binary"
 
 
 def language(column: Column | str = "lang") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(UNKNOWN_LANGUAGE))
 
 
+def _salt(name: str) -> int:
+    """What tells the words of a language from those of others."""
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little")
+
+
 def _words_of(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hash (of word and language, never 0), piece, document, start and end of every word."""
     inside = ~_OUTSIDE[data]
@@ -64,27 +69,29 @@ def _words_of(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tu
     # Both grow along the text, so their sum tells pieces apart.
     pieces = np.cumsum(_BREAK[data])[starts] + owners if len(data) else starts
     codes = rows.column("lang").dictionary_encode()
-    salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little")
-                      for name in codes.dictionary.to_pylist()], np.uint64)[codes.indices.to_numpy()]
+    salts = np.array([_salt(name) for name in codes.dictionary.to_pylist()], np.uint64)[codes.indices.to_numpy()]
     hashes = mix(span_hashes(_LOWER[data], starts, ends) ^ salts[owners])
     return np.maximum(hashes, np.uint64(1)), pieces, owners, starts, ends
 
 
 def _write_words(shards: int):
-    """One row per slice of texts: its words with a 0 before each piece, and the words of each language."""
+    """One row per slice of texts and language: its words, with a 0 before each piece."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None
         for rows, data, offsets in slices(batches):
             shard = rows.column("part")[0].as_py() % shards if shard is None else (shard + 1) % shards
             hashes, pieces, owners, _, _ = _words_of(rows, data, offsets)
-            number = np.cumsum(np.append(1, pieces[1:] != pieces[:-1])[:len(pieces)])
-            words = np.zeros(len(hashes) + (number[-1] if len(number) else 0), np.uint64)
-            words[np.arange(len(hashes)) + number] = hashes
-            sizes = pa.table({"lang": rows.column("lang"), "n": np.bincount(owners, minlength=rows.num_rows)}).group_by("lang").aggregate([("n", "sum")])
-            sizes = [{"lang": r["lang"], "n": r["n_sum"]} for r in sizes.to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([words.tobytes()], pa.binary()),
-                 pa.array([sizes], pa.list_(pa.struct([("lang", pa.string()), ("n", pa.int64())])))], names=["shard", "words", "sizes"])
+            names = rows.column("lang").dictionary_encode()
+            spoken = names.indices.to_numpy()[owners]
+            for number, name in enumerate(names.dictionary.to_pylist()):
+                own = np.flatnonzero(spoken == number)
+                if len(own):
+                    before = np.cumsum(np.append(True, pieces[own[1:]] != pieces[own[:-1]]))
+                    words = np.zeros(len(own) + before[-1], np.uint64)
+                    words[np.arange(len(own)) + before] = hashes[own]
+                    yield pa.RecordBatch.from_pylist(
+                        [{"shard": shard, "lang": name, "code": int(np.uint64(_salt(name)).view(np.int64)), "n": len(own), "words": words.tobytes()}],
+                        schema=pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("code", pa.int64()), ("n", pa.int64()), ("words", pa.binary())]))
     return write
 
 
@@ -100,7 +107,9 @@ def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
 
 def _scan(shared, number: int, shards: int):
     """Counts of the phrases that scan ``number`` has to count, by their word hashes."""
-    def count(words: np.ndarray, reached: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def count(held: list[tuple[int, np.ndarray]], reached: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words = np.concatenate([own for _, own in held])
+        codes, ends = np.array([code for code, _ in held]), np.cumsum([len(own) for _, own in held])
         longest = len(reached) + 1
         hashes, at = words, np.flatnonzero(words)
         since = np.full(len(words), -1)
@@ -125,20 +134,20 @@ def _scan(shared, number: int, shards: int):
                 new[1:] |= column[1:] != column[:-1]
             first = np.flatnonzero(new)
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(c[first].view(np.int64)) for c in columns], *[pa.array(np.zeros(len(first), np.int64))] * (longest - size),
-                 pa.array(np.diff(np.append(first, len(due))))], names=[*[f"w{k}" for k in range(longest)], "n"])
+                [pa.array(codes[np.searchsorted(ends, due[first], side="right")], pa.int64()), *[pa.array(c[first].view(np.int64)) for c in columns], *[pa.array(np.zeros(len(first), np.int64))] * (longest - size),
+                 pa.array(np.diff(np.append(first, len(due))))], names=["code", *[f"w{k}" for k in range(longest)], "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for words in batch.column("words"):
-                held.append(np.frombuffer(words.as_buffer(), np.uint64))
-                size += len(held[-1])
+            for code, words in zip(batch.column("code").to_pylist(), batch.column("words")):
+                held.append((code, np.frombuffer(words.as_buffer(), np.uint64)))
+                size += len(held[-1][1])
                 if size >= COUNTED_WORDS:
-                    yield from count(np.concatenate(held), shared.value)
+                    yield from count(held, shared.value)
                     held, size = [], 0
         if size:
-            yield from count(np.concatenate(held), shared.value)
+            yield from count(held, shared.value)
     return scan
 
 
@@ -174,7 +183,7 @@ def _marked(phrases: DataFrame, size: int, slots: int) -> np.ndarray:
 
 def _of_size(counts: DataFrame, size: int) -> DataFrame:
     """Counts of the phrases of ``size`` words."""
-    longest = len(counts.columns) - 1
+    longest = len(counts.columns) - 2
     counts = counts.filter(F.col(f"w{size - 1}") != 0)
     return counts.filter(F.col(f"w{size}") == 0) if size < longest else counts
 
@@ -200,12 +209,12 @@ def _frequent(counts: DataFrame, size: int, least: int, scans: int, slots: int)
 
 
 def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, shards: int, slots: int) -> DataFrame:
-    """Phrases of up to ``longest`` words that occur ``least`` times: word hashes w0, w1, ... (0: none) and n.
+    """Phrases of up to ``longest`` words that occur ``least`` times: code of the language, word hashes w0, w1, ... (0: none) and n.
 
     ``folder`` holds the shards below ``words`` and takes the counts of each scan.
     """
     words = spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/words")
-    names = [f"w{k}" for k in range(longest)]
+    names = ["code", *[f"w{k}" for k in range(longest)]]
     schema = ", ".join(f"{name} long" for name in [*names, "n"])
     reached = [np.full(slots, _NEVER, np.uint8) for _ in range(longest - 1)]
     latest = [-1] * (longest + 1)  # the last scan in which a phrase of this size reached the threshold
@@ -214,7 +223,7 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
     while len(found) < longest:
         shared = spark.sparkContext.broadcast(reached)
         paths.append(f"{folder}/counts/{number}")
-        (words.filter(F.col("shard") == number % shards).select("words").mapInArrow(_scan(shared, number, shards), schema)
+        (words.filter(F.col("shard") == number % shards).select("code", "words").mapInArrow(_scan(shared, number, shards), schema)
          .groupBy(*names).agg(F.sum("n").alias("n")).write.parquet(paths[-1]))
         shared.destroy()
         for size in range(1, longest + 1):
@@ -237,19 +246,19 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
 
 
 def _spell(shared):
-    """Language and text of the words whose slots are marked, once for each task."""
+    """Texts of the words whose slots are marked, once for each task."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, known = shared.value, np.zeros(0, np.uint64)
         for rows, data, offsets in slices(batches):
-            hashes, _, owners, starts, ends = _words_of(rows, data, offsets)
+            hashes, _, _, starts, ends = _words_of(rows, data, offsets)
             hashes, first = np.unique(hashes, return_index=True)
             new = wanted[_slots(hashes, len(wanted))] & ~np.isin(hashes, known, assume_unique=True)
             hashes, first = hashes[new], first[new]
             known = np.concatenate([known, hashes])
             text = _LOWER[data].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), rows.column("lang").take(pa.array(owners[first])),
-                 pa.array([text[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())], names=["word", "lang", "text"])
+                [pa.array(hashes.view(np.int64)), pa.array([text[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())],
+                names=["word", "text"])
     return spell
 
 
@@ -261,7 +270,7 @@ def _score(a: Column, left: Column, right: Column) -> Column:
 
 
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, absorbed: int = ABSORBED,
-                 shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+                 most: int | None = None, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur at least ``least`` times in a language.
 
     ``documents`` needs text (null: empty) and lang (null: ``und``); other columns are
@@ -270,7 +279,8 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     and r (counts of its two parts where it is cut), n (all words of the language) and
     score: floor(1000000 a a / (l r)) at the cut that makes it least, of equal cuts the
     first.  A phrase is left out if a longer one that contains it is frequent enough and
-    has at least ``absorbed`` per cent of its count.  ``shards`` and ``slots`` (a power of
+    has at least ``absorbed`` per cent of its count.  With ``most``, rows that at least so
+    many of their language beat by score and then count are left out.  ``shards`` and ``slots`` (a power of
     two) never change the result.  No text, no rows.
     """
     spark = documents.sparkSession
@@ -278,12 +288,12 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     texts = documents.select("text", language().alias("lang"))
     (texts.withColumn("part", F.spark_partition_id()).mapInArrow(_write_words(shards), SHARD_SCHEMA)
      .write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/words"))
-    sizes = (spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/words").select(F.inline("sizes"))
-             .groupBy("lang").agg(F.sum("n").alias("n")).checkpoint())
+    sizes = (spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/words")
+             .groupBy("lang", "code").agg(F.sum("n").alias("n")).checkpoint())
     slots = min(slots, 1 << (4 * (sizes.agg(F.sum("n")).first()[0] or 1)).bit_length())
     counts = count_phrases(spark, folder, longest, least, shards, slots)
     names = [f"w{k}" for k in range(longest)]
-    counts = counts.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "n").checkpoint()
+    counts = counts.select("code", F.filter(F.array(*names), lambda w: w != 0).alias("words"), "n").checkpoint()
     longer = counts.filter(F.size("words") > 1)
 
     part = lambda start, size: F.slice("words", start, size)
@@ -292,34 +302,36 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
              .select("n", F.explode(F.expr("transform(sequence(1, size(words) - size + 1), i -> slice(words, i, size))")).alias("words"))
              .groupBy("words").agg(F.max("n").alias("most")))
     kept = longer.join(inner, "words", "left").filter(F.col("most").isNull() | (100 * F.col("most") < absorbed * F.col("n")))
-    cuts = kept.select("words", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size(words) - 1)")).alias("cut")).select(
-        "words", "a", "cut", part(1, F.col("cut")).alias("left"), part(F.col("cut") + 1, F.size("words")).alias("right"))
+    cuts = kept.select("code", "words", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size(words) - 1)")).alias("cut")).select(
+        "code", "words", "a", "cut", part(1, F.col("cut")).alias("left"), part(F.col("cut") + 1, F.size("words")).alias("right"))
     count_of = lambda side, name: counts.select(F.col("words").alias(side), F.col("n").alias(name))
     scored = (cuts.join(count_of("left", "l"), "left").join(count_of("right", "r"), "right")
               .withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
-              .groupBy("words", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-              .select("words", "a", "best.l", "best.r", "best.score").checkpoint())
+              .groupBy("code", "words", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
+              .select("code", "words", "a", "best.l", "best.r", "best.score"))
+    if most is not None:
+        place = F.rank().over(Window.partitionBy("code").orderBy(F.desc("score"), F.desc("a")))
+        scored = scored.withColumn("place", place).filter(F.col("place") <= most).drop("place")
+    scored = scored.checkpoint()
 
     singles = scored.select(F.explode("words").alias("w0")).distinct()
     wanted = spark.sparkContext.broadcast(_marked(singles, 1, slots))
-    spelled = (texts.mapInArrow(_spell(wanted), "word long, lang string, text string")
-               .groupBy("word").agg(F.min("lang").alias("lang"), F.min("text").alias("text"))).checkpoint()
-    spoken = scored.withColumn("phrase", F.lit("")).withColumn("lang", F.lit(None).cast("string"))
+    spelled = texts.mapInArrow(_spell(wanted), "word long, text string").groupBy("word").agg(F.min("text").alias("text")).checkpoint()
+    spoken = scored.withColumn("phrase", F.lit(""))
     for k in range(longest):
-        word = spelled.select(F.col("word").alias("next"), F.col("lang").alias("own"), F.col("text").alias("more"))
+        word = spelled.select(F.col("word").alias("next"), F.col("text").alias("more"))
         spoken = (spoken.withColumn("next", F.get("words", F.lit(k))).join(word, "next", "left")
-                  .withColumn("phrase", F.concat_ws(" ", F.nullif("phrase", F.lit("")), "more"))
-                  .withColumn("lang", F.coalesce("lang", "own")).drop("next", "own", "more"))
-    return spoken.join(sizes, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+                  .withColumn("phrase", F.concat_ws(" ", F.nullif("phrase", F.lit("")), "more")).drop("next", "more"))
+    return spoken.join(sizes, "code").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
-def best_phrases(found: DataFrame, most: int) -> DataFrame:
-    """The ``most`` best rows of each language by score, count and phrase, with their rank from 1."""
+def best_phrases(documents: DataFrame, most: int, **options) -> DataFrame:
+    """The ``most`` best :func:`collocations` of each language by score, count and phrase, with their rank from 1."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most).withColumn("rank", F.col("rank").cast("long"))
+    return (collocations(documents, most=most, **options).withColumn("rank", F.row_number().over(order).cast("long"))
+            .filter(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 best phrases of each language over all rows of ``documents``."""
-    return best_phrases(collocations(read_table(spark, root, "documents")), 2000).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best_phrases(read_table(spark, root, "documents"), 2000)

@@ -49,15 +49,14 @@ def rows():
 def test_phrases_match_brute_force(spark, rows, shards, longest):
     # A column named like one of the operator's own does no harm.
     table = spark.createDataFrame([(i, t, g, 1) for i, (g, t) in enumerate(rows)], "doc_id long, text string, lang string, words long").repartition(7)
-    found = phrases.best_phrases(phrases.collocations(table, longest=longest, shards=shards), 50)
-    got = found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()
+    got = phrases.best_phrases(table, 50, longest=longest, shards=shards).collect()
     assert sorted(map(tuple, got)) == by_brute_force(rows, 10, 50, longest)
 
 
 def test_shared_slots_miscount_nothing(spark, rows):
     expected = by_brute_force(rows, 10, 50)
     table = spark.createDataFrame(rows, "lang string, text string").repartition(5)
-    got = phrases.best_phrases(phrases.collocations(table, slots=8), 50).select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()
+    got = phrases.best_phrases(table, 50, slots=8).collect()
     assert sorted(map(tuple, got)) == expected
 
 
