@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import as_date, read_date
 from souqline.functions.phones import digits
 from souqline.functions.text import norm, trim_ws
 from souqline.operators.joins import small_side
 from souqline.operators.ordering import first_per_key, global_row_number
+from souqline.operators.period import in_period
 from souqline.plans import duck
 from souqline.plans.common import DEFAULT_DAY
 from souqline.sources.tables import Tables
@@ -25,8 +25,8 @@ def crm_mobiles(crm: DataFrame) -> DataFrame:
 
 def untracked_rows(leads: DataFrame, crm: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
     """The day's leads with a name and phone that no CRM export holds; first row per phone."""
-    rows = (leads.filter((read_date("date") == F.lit(as_date(day)))
-                         & F.col("name").isNotNull() & (F.col("name") != "")
+    rows = (in_period(leads, day)
+                 .filter(F.col("name").isNotNull() & (F.col("name") != "")
                          & F.col("phone_1").isNotNull() & (F.col("phone_1") != ""))
                  .select(trim_ws("phone_1").alias("phone"), "row_seq", "name", "agent",
                          "status", "product_1"))

@@ -20,6 +20,7 @@ from souqline.functions.phones import clean_phone, phone_key
 from souqline.functions.text import SENTINELS, has_value, norm, trim_ws
 from souqline.operators.asof import team_at
 from souqline.operators.joins import small_side
+from souqline.operators.period import between_days, in_period
 from souqline.plans import duck
 from souqline.plans.common import (CALL_STATUSES, DEFAULT_DAY, LANGUAGES, LEAD_STATUSES,
                                    POTENTIAL_STATUSES, agent_name_map, status_counts,
@@ -85,7 +86,7 @@ def _status_measures(status, call_status) -> list:
 def daily_lead_counts(leads: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
     """Per-agent landed, status and unattended counts for one day, with a TOTAL row."""
     day = as_date(day)
-    rows = (leads.filter((read_date("date") == F.lit(day)) & valid_lead(True, "strict"))
+    rows = (in_period(leads, day).filter(valid_lead(True, "strict"))
                  .select(norm("agent").alias("agent"), norm("status").alias("_status"),
                          norm("call_status").alias("_call")))
     agg = rows.rollup("agent").agg(*_status_measures(F.col("_status"), F.col("_call")),
@@ -170,9 +171,7 @@ def lead_quality_table(leads: DataFrame, start: str = "2026-06-01",
         n = norm(c)
         return F.when(n.isin(*SENTINELS["category"]), F.lit("UNMARKED")).otherwise(n)
 
-    d = read_date("date")
-    rows = (leads.filter(d.between(F.lit(as_date(start)), F.lit(as_date(end)))
-                         & valid_lead(True, "strict"))
+    rows = (between_days(leads, start, end).filter(valid_lead(True, "strict"))
                  .select(marked("country").alias("region"), marked("product_1").alias("product"),
                          marked("status").alias("_status"), marked("language").alias("_lang"),
                          marked("call_status").alias("_call")))
@@ -189,13 +188,12 @@ def lead_quality_report(spark: SparkSession, root: str, start: str = "2026-06-01
     return lead_quality_table(Tables(spark, root).leads, start, end)
 
 
-def lead_value_table(leads: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
-    """Leads and revenue per agent and price point, with agent and TOTAL subtotals.
+def lead_value_table(leads: DataFrame, day: str | dt.date = DEFAULT_DAY, days: int = 1) -> DataFrame:
+    """Leads and revenue per agent and price point over the ``days`` days up to ``day``.
 
     One ``cube(agent, price)`` gives all four grouping sets in one aggregate.
     """
-    rows = (leads.filter((read_date("date") == F.lit(as_date(day)))
-                         & has_value("phone_1", "strict"))
+    rows = (in_period(leads, day, days).filter(has_value("phone_1", "strict"))
                  .select(norm("agent").alias("agent"),
                          F.coalesce(plain_decimal("value"), F.lit(0).cast("decimal(18,2)"))
                           .alias("price")))
@@ -211,9 +209,9 @@ def lead_value_table(leads: DataFrame, day: str | dt.date = DEFAULT_DAY) -> Data
             .orderBy("_ga", "agent", F.col("price").asc_nulls_last()).drop("_ga"))
 
 
-def lead_value_report(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Per agent for one day: leads with a phone, revenue and a count per price point."""
-    return lead_value_table(Tables(spark, root).leads, day)
+def lead_value_report(spark: SparkSession, root: str, day: str = DEFAULT_DAY, days: int = 1) -> DataFrame:
+    """Per agent for one day, or the last few: leads with a phone, revenue and a count per price point."""
+    return lead_value_table(Tables(spark, root).leads, day, days)
 
 
 def status_queue_rows(leads: DataFrame) -> DataFrame:
@@ -305,9 +303,9 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
 def other_language_rows(leads: DataFrame, day: str | dt.date = DEFAULT_DAY,
                         main_language: str = "MALAYALAM") -> DataFrame:
     lang = norm("language")
-    return (leads.filter((read_date("date") == F.lit(as_date(day))) & valid_lead(False, "strict")
-                         & ~lang.isin("", "NAN") & ~lang.contains(main_language))
-                 .select("row_seq", "name", "phone_1", "language", "agent"))
+    return (in_period(leads, day)
+            .filter(valid_lead(False, "strict") & ~lang.isin("", "NAN") & ~lang.contains(main_language))
+            .select("row_seq", "name", "phone_1", "language", "agent"))
 
 
 def other_language_leads(spark: SparkSession, root: str, day: str = DEFAULT_DAY,

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from souqline.operators.conform import blank_repeats, render_text, stamp_run
+from souqline.operators.period import write_by_day
 from souqline.plans import calls, crm, landing, leads, logistics, warehouse
 from souqline.plans.common import DEFAULT_DAY
 from souqline.sources.sinks import export_csv, write_routed, write_snapshot
@@ -122,9 +123,14 @@ def conformed_tables(spark: SparkSession, root: str, out: str) -> None:
     calls.write_conformed_calls(spark, root, os.path.join(out, "calls"))
 
 
+def leads_by_day(spark: SparkSession, root: str, out: str) -> None:
+    """The ``leads`` table stored by day, so that reports of a few days read those days only."""
+    write_by_day(Tables(spark, root).leads, table_path(out, "leads"))
+
+
 def sheet_exports(spark: SparkSession, root: str, out: str) -> None:
     """Land the CSV tabs in ``lead_tabs`` and ``order_tabs`` as the tables ``leads`` and ``order_list``."""
-    write_snapshot(landing.landed_leads(spark, os.path.join(root, "lead_tabs")), table_path(out, "leads"))
+    write_by_day(landing.landed_leads(spark, os.path.join(root, "lead_tabs")), table_path(out, "leads"))
     write_snapshot(landing.landed_orders(spark, os.path.join(root, "order_tabs")),
                    table_path(out, "order_list"))
 
@@ -141,6 +147,7 @@ def tag_report(spark: SparkSession, root: str, out: str) -> None:
 PUBLISHERS = {
     "tag_report": tag_report,
     "sheet_exports": sheet_exports,
+    "leads_by_day": leads_by_day,
     "daily_lead_report": daily_lead_report,
     "won_register": won_register,
     "funnel_master_tables": funnel_master_tables,

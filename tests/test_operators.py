@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from souqline.operators.asof import team_at
-from souqline.operators.fuzzy import fuzzy_catalog_match, length_band, ratcliff_ratio
+from souqline.operators.fuzzy import candidate_pairs, fuzzy_catalog_match, length_band, ratcliff_ratio
 from souqline.operators.graph import connected_components
 from souqline.operators.ordering import (dense_ids_by_first_seen, dense_ids_by_value,
                                          fill_down_up, first_per_key, global_row_number)
@@ -123,6 +123,23 @@ def test_fuzzy_catalog_match_matches_brute_force(spark):
     assert got == want
 
 
+def test_fuzzy_candidates_reach_every_similar_pair(spark):
+    rnd = random.Random(5)
+    # Made-up names of few letters, so that many repeat character pairs.
+    name = lambda: "".join(rnd.choice("ABA ") for _ in range(rnd.randrange(1, 14)))
+    values, entries = {name() for _ in range(250)}, {name() for _ in range(60)}
+    for cutoff in (0.82, 0.7, 0.5):
+        found = fuzzy_catalog_match(spark.createDataFrame([(v,) for v in values], "p string"), "p",
+                                    spark.createDataFrame([(e, e) for e in entries], "entry string, own string"), "entry", "own", cutoff)
+        assert {(r.p, r.own) for r in found.collect()} == {(v, e) for v in values for e in entries if ratcliff_ratio(e, v) >= cutoff}
+
+
+def test_dissimilar_names_of_one_length_are_not_scored(spark):
+    values = spark.createDataFrame([("AMBER NIGHT",), ("OUDH ROYALE",)], "_value string")
+    entries = spark.createDataFrame([("AMBER LIGHT", "V1"), ("WHITE MUSKS", "V2")], "_entry string, _group string")
+    assert [tuple(r)[:2] for r in candidate_pairs(values, entries, 0.82).select("_value", "_entry").collect()] == [("AMBER NIGHT", "AMBER LIGHT")]
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(11)
     nodes = [f"{n:07d}" for n in rnd.sample(range(10_000_000), 200)]
