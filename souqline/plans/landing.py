@@ -7,8 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.operators.conform import require_nonblank
-from souqline.sources.files import scan_tabs
+from souqline.operators.conform import conform_schema, dedupe_headers, normalize_headers, require_nonblank
+from souqline.sources.files import scan_csv, scan_tabs, scan_with_preamble, tag_lineage
 
 LEAD_COLUMNS = ("ref_no", "country", "date", "agent", "customer_path", "name", "phone_1", "phone_2",
                 "product_1", "qty_1", "call_status", "notes", "status", "gender", "language", "city",
@@ -42,6 +42,18 @@ ORDER_ALIASES = {
     "total": ("value", "amount"),
 }
 
+# Report exports of the CRM have four title rows.
+CRM_HEADER_ROW = 5
+CRM_COLUMNS = ("mobile", "agent_name", "remarks", "exported_at")
+CRM_ALIASES = {
+    "mobile": ("mobile_no", "mobile_number", "phone", "phone_no"),
+    "agent_name": ("agent", "owner"),
+    "remarks": ("remark", "notes"),
+    "exported_at": ("export_date", "created_date", "date"),
+}
+CALL_COLUMNS = ("call_time", "call_id", "from_party", "to_party", "direction", "status", "talking", "call_activity_details")
+CALL_ALIASES = {"from_party": ("from",), "to_party": ("to",)}
+
 
 def landed_rows(spark: SparkSession, folder: str, columns: Iterable[str],
                 aliases: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -64,3 +76,20 @@ def landed_leads(spark: SparkSession, folder: str) -> DataFrame:
 def landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The ``order_list`` table from the CSV exports of order tabs."""
     return landed_rows(spark, folder, ORDER_COLUMNS, ORDER_ALIASES).drop("landed_at")
+
+
+def landed_crm_reports(spark: SparkSession, folder: str, header_row: int = CRM_HEADER_ROW) -> DataFrame:
+    """The ``crm_export`` table from CRM reports, CSV files with title rows above the header.
+
+    A report's file name gives ``export_name``.  Rows without a mobile are footers and are left out.
+    """
+    rows = tag_lineage(scan_with_preamble(spark, folder, header_row, style="snake"), r"/([^/]*)\.csv$", "export_name")
+    named = conform_schema(rows, ["export_name", *CRM_COLUMNS], CRM_ALIASES)
+    return require_nonblank(named, ["mobile"]).select(F.monotonically_increasing_id().alias("row_seq"), "*")
+
+
+def landed_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``calls`` table from the CSV exports of the phone system; overlapping exports repeat rows."""
+    rows = dedupe_headers(normalize_headers(scan_csv(spark, folder), "snake"), sep=".")
+    named = require_nonblank(conform_schema(rows, CALL_COLUMNS, CALL_ALIASES), ["call_id"])
+    return named.withColumn("call_time", F.try_to_timestamp("call_time").cast("timestamp_ntz"))

@@ -135,6 +135,16 @@ def sheet_exports(spark: SparkSession, root: str, out: str) -> None:
                    table_path(out, "order_list"))
 
 
+def crm_reports(spark: SparkSession, root: str, out: str) -> None:
+    """Land the CRM reports in ``crm_reports`` as the table ``crm_export``."""
+    write_snapshot(landing.landed_crm_reports(spark, os.path.join(root, "crm_reports")), table_path(out, "crm_export"))
+
+
+def call_exports(spark: SparkSession, root: str, out: str) -> None:
+    """Land the call logs in ``call_exports`` as the table ``calls``."""
+    write_snapshot(landing.landed_calls(spark, os.path.join(root, "call_exports")), table_path(out, "calls"))
+
+
 def tag_report(spark: SparkSession, root: str, out: str) -> None:
     """The tag report as a CSV sheet in date order that shows each date on its first row only."""
     rows = leads.tag_report(spark, root)
@@ -147,6 +157,8 @@ def tag_report(spark: SparkSession, root: str, out: str) -> None:
 PUBLISHERS = {
     "tag_report": tag_report,
     "sheet_exports": sheet_exports,
+    "crm_reports": crm_reports,
+    "call_exports": call_exports,
     "leads_by_day": leads_by_day,
     "daily_lead_report": daily_lead_report,
     "won_register": won_register,

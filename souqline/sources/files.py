@@ -14,13 +14,8 @@ from pyspark.sql.types import StructType
 from souqline.functions.text import trim_ws
 from souqline.operators.conform import (conform_schema, dedupe_headers, drop_junk_columns, header_name,
                                         normalize_headers, union_sources)
-
-
-# A quoted header cell may hold line breaks; the whole header lies within these lines of a file.
-HEADER_LINES = 100
-# One CSV record with its line end; line breaks inside quotes belong to the record.
-CSV_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n|(?:[^"\n]++|"[^"]*+")++$'
-
+from souqline.operators.joins import small_side
+from souqline.sources.records import csv_headers, csv_records
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A CSV export with a header row; quoted cells may span lines.
@@ -46,7 +41,7 @@ def scan_tabs(spark: SparkSession, root: str, columns: Iterable[str],
     name, so tabs may order, repeat or lack headers as they like: names are
     compared in snake case, a second QTY is ``qty.1``, and a missing column is
     null.  Tabs with the same header are read together.  Only the headers pass
-    through the driver, one short read per file.  Empty files are skipped.
+    through the driver, read by one job for all files.  Empty files are skipped.
     The result also has ``workbook``, ``tab`` and ``landed_at``, when the file was written.
     """
     include = None if include is None else set(include)
@@ -54,17 +49,13 @@ def scan_tabs(spark: SparkSession, root: str, columns: Iterable[str],
     reader = (spark.read.option("header", "true").option("multiLine", "true")
                    .option("escape", '"').option("basePath", root))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for uri in sorted(spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()):
+    for uri, header in csv_headers(spark, root):
         path = unquote(uri)
         tab = unquote(re.search(r"/tab=([^/]*)/", path).group(1))
         if (tab in exclude or (include is not None and tab not in include)
                 or not tab.lower().startswith((prefix or "").lower())):
             continue
-        path = re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
-        lines = [line + "\n" for line, in spark.read.text(path).take(HEADER_LINES)]
-        header = next(csv.reader(lines), None)
-        if header:
-            layouts.setdefault(tuple(h.lstrip("\ufeff") for h in header), []).append(path)
+        layouts.setdefault(header, []).append(re.sub(r"([\\\[\]{}*?])", r"\\\1", path))
 
     columns, lineage = list(columns), ["workbook", "tab", "landed_at"]
     frames = [spark.createDataFrame([], ", ".join(f"{c} string" for c in [*columns, "workbook", "tab"])
@@ -89,26 +80,23 @@ def scan_with_preamble(spark: SparkSession, path: str, header_row: int,
     Quoted cells may span lines, and every cell stays text (phone numbers too).
     Each file is read by its own header; files are joined by column name.  The
     file and record number of each row are kept.  Only the distinct headers
-    pass through the driver.
+    pass through the driver, and a large file is read by several tasks.
     """
-    records = F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(0))
-    reports = (spark.read.text(path, wholetext=True)
-                    .select(F.col("_metadata.file_path").alias("source_file"), records.alias("_records"))
-                    .withColumn("_header", F.get("_records", F.lit(header_row - 1))))
-    layouts = sorted(h for h, in reports.select("_header").distinct().collect() if h)
+    records = csv_records(spark, path)
+    headers = records.filter(F.col("record_no") == header_row).select("source_file", F.col("record").alias("_header"))
+    layouts = sorted(h for h, in headers.select("_header").distinct().collect() if h)
     if not layouts:
         raise ValueError(f"no record {header_row} in {path}")
-    rows = reports.select("source_file", "_header", F.posexplode("_records").alias("_pos", "_record"))
-    rows = rows.filter((F.col("_pos") >= header_row) & (trim_ws("_record") != ""))
+    rows = (records.filter((F.col("record_no") > header_row) & (trim_ws("record") != ""))
+                   .join(small_side(headers), "source_file"))
     frames = []
     for header in layouts:
         names = [header_name(h, style) or f"_c{i}"
                  for i, h in enumerate(next(csv.reader(header.splitlines(keepends=True))))]
         cells = ", ".join(f"_c{i} string" for i in range(len(names)))
         parsed = (rows.filter(F.col("_header") == header)
-                      .select("source_file", (F.col("_pos") + 1).alias("line_no"),
-                              F.from_csv(F.regexp_replace("_record", r"\r?\n$", ""), cells,
-                                         {"escape": '"'}).alias("_r"))
+                      .select("source_file", F.col("record_no").alias("line_no"),
+                              F.from_csv("record", cells, {"escape": '"'}).alias("_r"))
                       .select("source_file", "line_no", "_r.*"))
         frames.append(dedupe_headers(parsed.toDF("source_file", "line_no", *names)))
     return union_sources(frames)
@@ -120,7 +108,7 @@ def tag_lineage(df: DataFrame, pattern: str | None = None, out_col: str = "sourc
     ``pattern`` is a regular expression with one group over the file path, e.g.
     ``Summary_([0-9-]+)`` for the date in a tab name.
     """
-    out = df.withColumn("source_file", F.col("_metadata.file_path"))
+    out = df if "source_file" in df.columns else df.withColumn("source_file", F.col("_metadata.file_path"))
     if pattern:
         out = out.withColumn(out_col, F.regexp_extract("source_file", pattern, 1))
     return out

@@ -165,3 +165,36 @@ def test_manifest_writer_layouts(spark, sf0001, scratch):
     total = sum(files.scan_csv(spark, os.path.join(out, lab)).count()
                 for lab in ("ksa", "uae", "gulf") if os.path.exists(os.path.join(out, lab)))
     assert total == lines.count()
+
+
+def test_large_reports_are_read_by_several_tasks(spark, scratch):
+    # Made up: cells with line breaks, quotes and commas, cut anywhere by the size of a part.
+    rows = [(f"05{i:08d}", f'note {i}\nsecond line, with "quotes"' + "\n" * (i % 4), f"Ana {i}") for i in range(3000)]
+    quoted = lambda cell: '"' + cell.replace('"', '""') + '"'
+    os.makedirs(os.path.join(scratch, "in", "crm_reports"))
+    with open(os.path.join(scratch, "in", "crm_reports", "crm_report_1.csv"), "w", newline="") as f:
+        f.write("Agent report\n,,\n\n\nMOBILE,Remarks,AGENT NAME\n" + "".join(",".join(map(quoted, r)) + "\n" for r in rows) + ",Total 3000,\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.text(os.path.join(scratch, "in", "crm_reports")).rdd.getNumPartitions() > 5
+        publish.crm_reports(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(os.path.join(scratch, "out", "crm_export.parquet")).collect()
+    assert sorted((r.mobile, r.remarks, r.agent_name) for r in got) == rows
+    assert {(r.export_name, r.exported_at) for r in got} == {("crm_report_1", None)} and len({r.row_seq for r in got}) == len(rows)
+
+
+def test_call_exports_become_the_calls_table(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "in", "call_exports")
+    os.makedirs(folder)
+    # Made-up calls in the phone system's export format.
+    with open(os.path.join(folder, "march.csv"), "w") as f:
+        f.write('Call Time,Call ID,From,To,Direction,Status,Talking,Call Activity Details\n'
+                '2026-03-01 09:30:00,C1,Ana - Sales (101),+971500000001,Outbound,Answered,00:01:05,"rang\nanswered"\nsoon,C2,Bo (102),Desk (1),Internal,Busy,,\n,,,,,,,\n')
+    publish.call_exports(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
+    got = spark.read.parquet(os.path.join(scratch, "out", "calls.parquet"))
+    assert got.schema == spark.read.parquet(os.path.join(sf0001, "calls.parquet")).schema
+    assert [(str(r.call_time), r.call_id, r.from_party) for r in got.orderBy("call_id").collect()] == [
+        ("2026-03-01 09:30:00", "C1", "Ana - Sales (101)"), ("None", "C2", "Bo (102)")]

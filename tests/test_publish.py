@@ -11,7 +11,7 @@ from souqline.plans import leads
 from souqline.publish import PUBLISHERS
 
 
-@pytest.mark.parametrize("name", sorted(set(PUBLISHERS) - {"sheet_exports"}))
+@pytest.mark.parametrize("name", sorted(set(PUBLISHERS) - {"sheet_exports", "crm_reports", "call_exports"}))
 def test_publisher_writes(spark, sf0001, scratch, name):
     out = os.path.join(scratch, "out")
     PUBLISHERS[name](spark, sf0001, out)
