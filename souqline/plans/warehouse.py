@@ -9,6 +9,10 @@ are ever multiplied.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,19 +121,23 @@ def lead_stage_scores(spark: SparkSession, root: str) -> DataFrame:
         "row_seq", "stage", "funnel_rank", "probability", "source", "conflict", "leakage")
 
 
+def priced_sales(leads: DataFrame) -> DataFrame:
+    """Scored sales rows with the value in AED, null where none can be read."""
+    country = _lookup(upper_trim("country"), COUNTRY_NAMES, F.lit(DEFAULT_COUNTRY))
+    country = F.when(F.col("country").isNull(), F.lit(DEFAULT_COUNTRY)).otherwise(country)
+    return (scored_sales(leads).withColumn("country_c", country)
+            .withColumn("value_num", plain_decimal("value"))
+            .withColumn("value_aed", F.col("value_num").cast("double")
+                        * _lookup(F.col("country_c"), AED_RATES, F.lit(1.0))))
+
+
 def valued_sales(leads: DataFrame) -> DataFrame:
     """Scored sales rows with the value in AED, imputed from the mean won value when missing.
 
     The mean is one scalar aggregate over the clean rows; it is read once and
     applied as a literal, so no row is joined to it.
     """
-    rows = scored_sales(leads)
-    country = _lookup(upper_trim("country"), COUNTRY_NAMES, F.lit(DEFAULT_COUNTRY))
-    country = F.when(F.col("country").isNull(), F.lit(DEFAULT_COUNTRY)).otherwise(country)
-    rows = (rows.withColumn("country_c", country)
-                .withColumn("value_num", plain_decimal("value"))
-                .withColumn("value_aed", F.col("value_num").cast("double")
-                            * _lookup(F.col("country_c"), AED_RATES, F.lit(1.0))))
+    rows = priced_sales(leads)
     mean_won = (rows.filter(F.col("stage") == "won")
                     .agg(F.avg("value_aed").alias("m")).first()["m"])
     mean_won = float(mean_won) if mean_won is not None else 0.0
@@ -194,22 +202,6 @@ def won_not_dispatched(spark: SparkSession, root: str) -> DataFrame:
     return won_not_dispatched_rows(t.leads, t.dispatch)
 
 
-def one_row(*parts: DataFrame) -> DataFrame:
-    """Put several one-row results side by side without a join.
-
-    Each part is padded with nulls for the other parts' columns, the parts are
-    stacked, and one global ``max`` per column keeps the single non-null value.
-    """
-    fields = [f for p in parts for f in p.schema.fields]
-    padded = [p.select(*[F.col(f.name) if f.name in p.columns
-                         else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-              for p in parts]
-    stacked = padded[0]
-    for p in padded[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.agg(*[F.max(f.name).alias(f.name) for f in fields])
-
-
 # ---------------------------------------------------------------------------
 # Dispatch fact
 # ---------------------------------------------------------------------------
@@ -302,45 +294,48 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_table(leads: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """One row of headline figures.
+    """One row of headline figures, from one read of each table.
 
-    Money is summed over clean rows before any join.  The mean days to ship
-    over all (sale, dispatch) pairs sharing a reference is computed from
-    per-reference counts and date sums, so a reference repeated many times on
-    both sides never multiplies rows.
+    Both tables are first added up by reference, so a reference repeated many
+    times on both sides never multiplies rows: the mean days to ship over all
+    its (sale, dispatch) pairs follows from counts and sums of dates.  Missing
+    values count as the mean won value, which the same totals give.
     """
-    sales = valued_sales(leads)
-    stage, v = F.col("stage"), F.col("value_filled")
-    money = sales.agg(
-        F.coalesce(F.sum(F.when(stage == "won", v)), F.lit(0.0)).alias("won_revenue"),
-        F.coalesce(F.sum(F.when(stage.isin(*PIPELINE_STAGES), v * F.col("probability"))),
-                   F.lit(0.0)).alias("weighted_forecast"),
-        F.coalesce(F.sum(F.when(stage == "cold", v)), F.lit(0.0)).alias("leakage"),
-        count_if(F.col("conflict") == 1).alias("conflicts"))
-    facts = dispatch_facts(dispatch)
-    outcomes = facts.agg(
-        count_if(F.col("rto_flag") == 1).alias("rto_orders"),
-        count_if(F.col("is_cod_unpaid") == 1).alias("unpaid_orders"),
-        F.avg("days_in_transit").alias("avg_days_in_transit"),
-        F.avg("days_delivered_to_closed").alias("avg_days_delivered_to_closed"))
-
     epoch = F.lit("1970-01-01").cast("date")
-    sale_side = (sales.select(reference_key("ref_no").alias("ref"),
-                              F.datediff(read_date("date"), epoch).alias("_d"))
-                      .filter(F.col("_d").isNotNull() & (F.col("ref") != ""))
-                      .groupBy("ref").agg(F.count(F.lit(1)).alias("_a"),
-                                          F.sum("_d").alias("_sa")))
-    ship_side = (facts.select(F.upper("em_number").alias("ref"),
-                              F.datediff("dispatch_date", epoch).alias("_d"))
-                      .filter(F.col("_d").isNotNull() & (F.col("ref") != ""))
-                      .groupBy("ref").agg(F.count(F.lit(1)).alias("_b"),
-                                          F.sum("_d").alias("_sb")))
-    pairs = sale_side.join(ship_side, "ref")
-    ship = pairs.agg(
-        (F.sum(F.col("_a") * F.col("_sb") - F.col("_b") * F.col("_sa"))
-         / F.sum(F.col("_a") * F.col("_b"))).alias("avg_days_to_ship"))
-    return one_row(money, outcomes, ship.select(
-        F.col("avg_days_to_ship").cast("double").alias("avg_days_to_ship")))
+    stage, value, missing = F.col("stage"), F.col("value_aed"), F.col("value_aed").isNull()
+    weight = {"won": F.when(stage == "won", 1.0), "pipeline": F.when(stage.isin(*PIPELINE_STAGES), F.col("probability")),
+              "cold": F.when(stage == "cold", 1.0)}
+    day = F.datediff(read_date("date"), epoch)
+    reference = reference_key("ref_no")
+    sales = priced_sales(leads).groupBy(F.when(reference != "", reference).alias("ref")).agg(
+        # As decimals, so that the sums don't depend on the order of the rows.
+        *[F.sum((w * value).cast("decimal(28,9)")).alias(f"{name}_value") for name, w in weight.items()],
+        *[F.sum(F.when(missing, w)).alias(f"{name}_missing") for name, w in weight.items()],
+        count_if((stage == "won") & ~missing).alias("won_priced"), count_if(F.col("conflict") == 1).alias("conflicts"),
+        F.count(day).alias("sales"), F.sum(day).alias("sale_days"))
+
+    day = F.datediff("dispatch_date", epoch)
+    durations = ("days_in_transit", "days_delivered_to_closed")
+    reference = F.upper("em_number")
+    shipped = dispatch_facts(dispatch).groupBy(F.when(reference != "", reference).alias("ref")).agg(
+        count_if(F.col("rto_flag") == 1).alias("rto_orders"), count_if(F.col("is_cod_unpaid") == 1).alias("unpaid_orders"),
+        *[f(d).alias(f"{d}_{name}") for d in durations for name, f in (("sum", F.sum), ("n", F.count))],
+        F.count(day).alias("ships"), F.sum(day).alias("ship_days"))
+
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    totals = sales.join(shipped, "ref", "full").agg(
+        *[total(f"{name}_{kind}").cast("double").alias(f"{name}_{kind}") for name in weight for kind in ("value", "missing")],
+        *[total(c).cast("long").alias(c) for c in ("won_priced", "conflicts", "rto_orders", "unpaid_orders")],
+        *[F.sum(f"{d}_{kind}").alias(f"{d}_{kind}") for d in durations for kind in ("sum", "n")],
+        F.sum(F.col("sales") * F.col("ship_days") - F.col("ships") * F.col("sale_days")).alias("apart"),
+        F.sum(F.col("sales") * F.col("ships")).alias("pairs"))
+    mean_won = F.when(F.col("won_priced") > 0, F.col("won_value") / F.col("won_priced")).otherwise(0.0)
+    filled = lambda name: F.col(f"{name}_value") + F.col(f"{name}_missing") * mean_won
+    mean = lambda above, below: F.when(F.col(below) > 0, F.col(above) / F.col(below)).cast("double")
+    return totals.select(
+        filled("won").alias("won_revenue"), filled("pipeline").alias("weighted_forecast"), filled("cold").alias("leakage"),
+        "conflicts", "rto_orders", "unpaid_orders", *[mean(f"{d}_sum", f"{d}_n").alias(f"avg_{d}") for d in durations],
+        mean("apart", "pairs").alias("avg_days_to_ship"))
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -353,27 +348,41 @@ def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
 # Phone quality
 # ---------------------------------------------------------------------------
 
+def _phone_summary(samples: int):
+    """Per task: how many phones of each kind, and the first examples of each by row_seq."""
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, kept = {}, None
+        for batch in batches:
+            for kind in pc.value_counts(batch.column("kind")).to_pylist():
+                counts[kind["values"]] = counts.get(kind["values"], 0) + kind["counts"]
+            rows = pa.Table.from_batches([batch.filter(pc.not_equal(batch.column("example"), ""))])
+            rows = (pa.concat_tables([kept, rows]) if kept else rows).sort_by("row_seq")
+            kept = pa.concat_tables([rows.filter(pc.field("example") == name).slice(0, samples) for name in ("rescued", "cleared")])
+        if kept:
+            yield pa.RecordBatch.from_pylist([{"kinds": list(counts.items()), "examples": kept.select(["example", "row_seq", "phone_1"]).to_pylist()}], schema=pa.schema([
+                ("kinds", pa.map_(pa.string(), pa.int64())),
+                ("examples", pa.list_(pa.struct([("example", pa.string()), ("row_seq", pa.int64()), ("phone_1", pa.string())])))]))
+    return summarise
+
+
 def phone_quality_table(leads: DataFrame, samples: int = 10) -> DataFrame:
-    """Counts of valid, unusable and blank first phones of clean rows, with examples."""
-    raw = F.col("phone_1")
-    rows = clean_sales(leads).select("row_seq", "phone_1",
-                                     clean_phone("phone_1").alias("_clean"))
+    """Counts of valid, unusable and blank first phones of clean rows, with examples.
+
+    The table is read once: every task sends its counts and its first examples only.
+    """
+    raw, clean = F.col("phone_1"), F.col("_clean")
     # The text "nan" is what an empty cell becomes once a sheet is exported as
     # text, so it counts as blank; valid + unusable + blank is every clean row.
     blank = raw.isNull() | (trim_ws(raw) == "") | (F.lower(trim_ws(raw)) == "nan")
-    unusable = F.col("_clean").isNull() & ~blank
-    counts = rows.agg(count_if(F.col("_clean").isNotNull()).alias("valid"),
-                      count_if(unusable).alias("unusable"),
-                      count_if(blank).alias("blank"))
-
-    def first_rows(cond: Column, name: str) -> DataFrame:
-        top = rows.filter(cond).orderBy("row_seq").limit(samples)
-        return top.agg(F.transform(F.sort_array(F.collect_list(F.struct("row_seq", "phone_1"))),
-                                   lambda s: s["phone_1"]).alias(name))
-
-    rescued = first_rows(F.col("_clean").isNotNull() & raw.rlike("[A-Za-z]"), "rescued")
-    cleared = first_rows(unusable, "cleared")
-    return one_row(counts, rescued, cleared)
+    kind = F.when(clean.isNotNull(), "valid").when(blank, "blank").otherwise("unusable")
+    example = F.when(clean.isNotNull() & raw.rlike("[A-Za-z]"), "rescued").when(clean.isNull() & ~blank, "cleared").otherwise("")
+    parts = (clean_sales(leads).select("row_seq", "phone_1", clean_phone("phone_1").alias("_clean"))
+             .select("row_seq", "phone_1", kind.alias("kind"), example.alias("example"))
+             .mapInArrow(_phone_summary(samples), "kinds map<string,long>, examples array<struct<example:string,row_seq:long,phone_1:string>>"))
+    found = parts.agg(*[F.coalesce(F.sum(F.col("kinds")[name]), F.lit(0)).alias(name) for name in ("valid", "unusable", "blank")],
+                      F.sort_array(F.flatten(F.collect_list("examples"))).alias("_examples"))
+    first = lambda name: F.transform(F.slice(F.filter("_examples", lambda e: e["example"] == name), 1, samples), lambda e: e["phone_1"])
+    return found.select("valid", "unusable", "blank", first("rescued").alias("rescued"), first("cleared").alias("cleared"))
 
 
 def phone_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -556,7 +565,7 @@ FROM (SELECT row_seq, ref_no, date, agent, customer_path, {path} AS path, value,
 def _valued_sql() -> str:
     return f"""
 WITH s AS ({_scored_sql()}),
-m AS (SELECT coalesce(avg(value_aed) FILTER (WHERE stage = 'won'), 0) AS mean_won FROM s),
+m AS (SELECT coalesce(favg(value_aed) FILTER (WHERE stage = 'won'), 0) AS mean_won FROM s),
 v AS (SELECT s.*, CAST(value_aed IS NULL AS INTEGER) AS is_estimated,
              coalesce(value_aed, m.mean_won) AS value_filled FROM s, m)
 """
@@ -632,10 +641,10 @@ pairs AS (
   FROM v JOIN f ON upper({duck.trim('v.ref_no')}) = upper(f.em_number)
   WHERE upper(f.em_number) <> ''
 )
-SELECT coalesce((SELECT sum(value_filled) FROM v WHERE stage = 'won'), 0.0) AS won_revenue,
-       coalesce((SELECT sum(value_filled * probability) FROM v WHERE stage IN {pipeline}), 0.0)
+SELECT coalesce((SELECT fsum(value_filled) FROM v WHERE stage = 'won'), 0.0) AS won_revenue,
+       coalesce((SELECT fsum(value_filled * probability) FROM v WHERE stage IN {pipeline}), 0.0)
          AS weighted_forecast,
-       coalesce((SELECT sum(value_filled) FROM v WHERE stage = 'cold'), 0.0) AS leakage,
+       coalesce((SELECT fsum(value_filled) FROM v WHERE stage = 'cold'), 0.0) AS leakage,
        (SELECT CAST(count(*) AS BIGINT) FROM v WHERE conflict = 1) AS conflicts,
        (SELECT CAST(count(*) AS BIGINT) FROM f WHERE rto_flag = 1) AS rto_orders,
        (SELECT CAST(count(*) AS BIGINT) FROM f WHERE is_cod_unpaid = 1) AS unpaid_orders,

@@ -453,3 +453,10 @@ def test_reconciliation_flags_disagreement(spark):
     got = {r.row_seq: (r.sheet_class, r.courier_class, r.mismatch)
            for r in tracking.reconciliation_rows(dispatch, payloads).collect()}
     assert got == {1: ("DELIVERED", "DELIVERED", False), 2: ("RETURNED", "OPEN", True)}
+
+
+def test_headline_figures_read_each_table_once(spark, sf0001):
+    from souqline.plans import warehouse
+    for job, files in ((warehouse.executive_kpis, 2), (warehouse.phone_quality, 1)):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == files
