@@ -31,9 +31,9 @@ from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
 # Bytes of context.
-ORDER = 4
-# Bytes in context whose probabilities every task holds (8 MB and an index).
-COMMON_GRAMS = 1 << 19
+ORDER = 6
+# Bytes in context whose probabilities every task holds (32 MB and an index).
+COMMON_GRAMS = 1 << 21
 # Bytes in context that are coded at once; a batch is cut between pairs of last context bytes.
 CODED_GRAMS = 1 << 17
 # Words whose counts every task holds (2 MB).
