@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: filter, deduplicate, mix and encode it.
 
-Each stage reads what the one before it kept, as Parquet, so a failed run can be
-taken up again from any stage and no stage repeats the work of another.
+Each stage reads what the one before it kept, as Parquet, so no stage repeats the
+work of another.
 """
 
 from __future__ import annotations
