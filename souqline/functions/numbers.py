@@ -46,6 +46,13 @@ def plain_decimal(c: Column | str, dtype: str = MONEY) -> Column:
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(dtype))
 
 
+def unclear_amount(c: Column | str) -> Column:
+    """Whether an amount cell holds text that isn't a plain number equal to its digit-run sum."""
+    plain = plain_decimal(c)
+    blank = col_of(c).isNull() | (trim_ws(c) == "")
+    return F.when(blank, F.lit(False)).otherwise(plain.isNull() | (plain != amount_text(c)))
+
+
 def hms_seconds(c: Column | str) -> Column:
     """Seconds of an ``H:mm:ss`` duration (hours may exceed 23); null if unreadable."""
     s = trim_ws(c)

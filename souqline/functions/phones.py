@@ -54,6 +54,11 @@ def audit_key(c: Column | str) -> Column:
     return F.regexp_replace(digits(s), r"^0+", "")
 
 
+def without_gulf_code(key: Column) -> Column:
+    """``key`` without its leading Gulf country code, null when it has none."""
+    return F.when(F.substring(key, 1, 3).isin(*GULF_CODES), F.substr(key, F.lit(4)))
+
+
 def phone_category(key: Column) -> Column:
     """Indian (10 digits or prefix 91), Excluded (a Gulf code) or Other."""
     return (F.when((F.length(key) == 10) | key.startswith("91"), F.lit("Indian"))

@@ -82,25 +82,25 @@ def global_row_number(df: DataFrame, order_cols: list[str], out_col: str = "idx"
                       partitions: int | None = None) -> DataFrame:
     """Number all rows 0..n-1 in the total order of ``order_cols``.
 
-    The rows are range-partitioned on the order and checkpointed so partition
-    membership is fixed; per-partition counts (one row per partition) give each
-    partition its offset, and a local ``row_number`` finishes the job.  No step
-    puts the whole table in one task.  ``order_cols`` must be a total order.
+    The rows are range-partitioned, sorted and checkpointed with their place in
+    their partition; the sizes of the partitions (one row each) then give each
+    partition its offset.  The rows are shuffled once, and no step puts the
+    whole table in one task.  ``order_cols`` must be a total order.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).checkpoint(eager=True)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+                .withColumn("_pid", F.shiftright("_place", 33)))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w_off), F.lit(0))
                             .cast("bigint").alias("_off"))
-    w = Window.partitionBy("_pid").orderBy(*order_cols)
-    local = ranged.withColumn("_rn", F.row_number().over(w))
-    return (local.join(F.broadcast(offsets), "_pid")
-                 .withColumn(out_col, F.col("_off") + F.col("_rn") - 1)
-                 .drop("_pid", "_off", "_rn"))
+    return (placed.join(F.broadcast(offsets), "_pid")
+                  .withColumn(out_col, F.col("_off") + F.col("_place").bitwiseAND((1 << 33) - 1))
+                  .drop("_pid", "_off", "_place"))
 
 
 def dense_ids_by_first_seen(df: DataFrame, value_col: str, order_col: str,

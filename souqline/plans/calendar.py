@@ -42,14 +42,6 @@ def calendar_rows(days: DataFrame, peak_days=PEAK_DAYS_2026,
         F.month(d).isin(*peak_months).cast("int").alias("is_peak_month"))
 
 
-def date_dimension(spark: SparkSession, start: str = "2026-01-01", end: str = "2026-12-31",
-                   peak_days=PEAK_DAYS_2026, peak_months=PEAK_MONTHS) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive."""
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
-    return calendar_rows(days, peak_days, peak_months)
-
-
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Calendar of the whole years spanned by the readable lead dates."""
     span = (Tables(spark, root).leads.select(read_date("date").alias("_d"))

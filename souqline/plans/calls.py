@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import (month_of, read_dd_mm_yy, read_dmy_hm, wall_clock_literal,
+from souqline.functions.dates import (month_of, read_12h_time, read_dd_mm_yy, read_dmy_hm, wall_clock_literal,
                                       week_of_month)
 from souqline.functions.numbers import count_if, hms_seconds, plain_decimal, round_half_even
-from souqline.functions.phones import audit_key, digits, phone_category
-from souqline.functions.text import agent_part, caller_name, is_blank, trim_ws
+from souqline.functions.phones import GULF_CODES, audit_key, digits, phone_category, without_gulf_code
+from souqline.functions.text import agent_part, caller_name, is_blank, norm, trim_ws
 from souqline.operators.joins import small_side
 from souqline.plans import duck
 from souqline.sources.tables import Tables
@@ -19,6 +19,9 @@ from souqline.sources.tables import Tables
 CALL_COLUMNS = ("call_time", "call_id", "from_party", "to_party", "direction", "status",
                 "talking", "call_activity_details")
 
+# Shortest phone key that identifies a number.
+MIN_KEY_DIGITS = 7
+
 # Time zone the call team reads its reports in.
 REPORT_ZONE = "Asia/Kolkata"
 
@@ -230,6 +233,52 @@ def approx_talk_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return talk_time_quantiles(Tables(spark, root).calls)
 
 
+def response_time_rows(assignments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each assignment with its lead's first outbound call, and first answered one, from then on.
+
+    A lead's and a call's number match when they are equal, or equal once one
+    of them loses its Gulf country code.  Assignment times have no seconds, so
+    calls are first reduced to the earliest of each number and minute: a number
+    that very many rows share still brings few rows to the running minimum.
+    """
+    def numbered(rows: DataFrame, phone: str, *keep: Column | str) -> DataFrame:
+        return rows.select(audit_key(phone).alias("key"), *keep).filter(F.length("key") >= MIN_KEY_DIGITS)
+
+    def both_forms(rows: DataFrame) -> DataFrame:
+        forms = F.array(F.struct(F.col("key").alias("number"), F.lit(True).alias("whole")),
+                        F.struct(without_gulf_code(F.col("key")).alias("number"), F.lit(False).alias("whole")))
+        return rows.select("*", F.inline(forms)).filter("number IS NOT NULL")
+
+    leads = assignments.select("row_seq", norm("agent_name").alias("agent"), read_12h_time("assigned_at").alias("assigned_ts"),
+                               audit_key("lead_phone").alias("key"))
+    asked = both_forms(leads.filter((F.length("key") >= MIN_KEY_DIGITS) & F.col("assigned_ts").isNotNull())
+                       .select("key", F.col("assigned_ts").alias("minute")).distinct())
+    answered = F.when(F.lower("status") == "answered", F.col("call_time"))
+    seconds = F.make_dt_interval(secs=F.extract(F.lit("SECOND"), "call_time"))
+    dialled = both_forms(numbered(calls.filter("direction = 'Outbound'"), "to_party", "call_time", answered.alias("answered_at"))
+                         .groupBy("key", (F.col("call_time") - seconds).alias("minute"))
+                         .agg(F.min("call_time").alias("call_time"), F.min("answered_at").alias("answered_at")))
+    times = ("call_time", "answered_at")
+    # A whole number meets whole and shortened ones, a shortened one only whole ones.
+    events = dialled.select("number", "minute", F.lit(None).cast("string").alias("key"), F.lit(None).cast("boolean").alias("whole"),
+                            *times, *[F.when(F.col("whole"), F.col(c)).alias(f"whole_{c}") for c in times])
+    events = events.unionByName(asked, allowMissingColumns=True)
+    later = Window.partitionBy("number").orderBy(F.desc("minute")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = (events.select("key", "minute", *[
+                  F.when(F.col("whole"), F.min(c).over(later)).otherwise(F.min(f"whole_{c}").over(later)).alias(c) for c in times])
+              .filter("key IS NOT NULL").groupBy("key", F.col("minute").alias("assigned_ts"))
+              .agg(F.min("call_time").alias("first_call_at"), F.min("answered_at").alias("first_answered_at")))
+    waited = F.expr("CAST(CAST(first_call_at - assigned_ts AS INTERVAL MINUTE) AS BIGINT)")
+    return leads.join(firsts, ["key", "assigned_ts"], "left").select(
+        "row_seq", "agent", "assigned_ts", "first_call_at", "first_answered_at", waited.alias("minutes_waited"))
+
+
+def lead_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long each assigned lead waited for its first outbound call and its first answered one."""
+    t = Tables(spark, root)
+    return response_time_rows(t.assignments, t.calls)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating the results of the jobs above
 # ---------------------------------------------------------------------------
@@ -351,3 +400,22 @@ WHERE phone IS NOT NULL AND phone <> ''
 CONFORM_CALLS_SQL = _build_conform_calls_sql()
 MISSING_LEADS_SQL = _build_missing_leads_sql()
 CALL_LEAD_AUDIT_SQL = _build_call_lead_audit_sql()
+
+
+def _build_lead_response_times_sql() -> str:
+    cut = lambda key: f"CASE WHEN {key}[:3] IN {duck.in_list(GULF_CODES)} THEN {key}[4:] END"
+    return f"""
+WITH l AS (SELECT row_seq, {duck.norm('agent_name')} AS agent, {duck.read_12h_time('assigned_at')} AS assigned_ts,
+                  {duck.audit_key('lead_phone')} AS key FROM assignments),
+c AS (SELECT call_time, lower(status) = 'answered' AS answered, {duck.audit_key('to_party')} AS key
+      FROM calls WHERE direction = 'Outbound'),
+met AS (SELECT row_seq, min(call_time) AS first_call_at, min(call_time) FILTER (answered) AS first_answered_at
+        FROM l JOIN c ON call_time >= assigned_ts AND length(l.key) >= {MIN_KEY_DIGITS} AND length(c.key) >= {MIN_KEY_DIGITS}
+          AND (l.key = c.key OR l.key = {cut('c.key')} OR {cut('l.key')} = c.key) GROUP BY row_seq)
+SELECT row_seq, agent, assigned_ts, first_call_at, first_answered_at,
+       CAST(floor(epoch(first_call_at - assigned_ts) / 60) AS BIGINT) AS minutes_waited
+FROM l LEFT JOIN met USING (row_seq)
+"""
+
+
+LEAD_RESPONSE_TIMES_SQL = _build_lead_response_times_sql()

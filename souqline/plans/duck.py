@@ -68,6 +68,18 @@ def phone_key(x: str) -> str:
     return f"(CASE WHEN length({k}) >= 7 THEN {k} END)"
 
 
+def audit_key(x: str) -> str:
+    return f"regexp_replace({digits(f"regexp_replace({x}, '[.]0$', '')")}, '^0+', '')"
+
+
+def read_12h_time(x: str) -> str:
+    repaired = f"regexp_replace({trim(x)}, '([0-9]{{4}})([0-9])', '\\1 \\2')"
+    return (f"(CASE WHEN regexp_full_match({repaired}, "
+            f"'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}} ?[AaPp][Mm]') "
+            f"THEN try_strptime(upper(regexp_replace({repaired}, ' ?([AaPp][Mm])$', ' \\1')), "
+            f"'%d/%m/%Y %I:%M %p') END)")
+
+
 def hms_seconds(x: str) -> str:
     s = trim(x)
     pat = "'([0-9]+):([0-5][0-9]):([0-5][0-9])'"

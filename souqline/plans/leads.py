@@ -814,14 +814,9 @@ ORDER_DAY_SESSION_SQL = _build_order_day_session_sql()
 
 
 def _build_lead_business_day_sql() -> str:
-    repaired = f"regexp_replace({duck.trim('assigned_at')}, '([0-9]{{4}})([0-9])', '\\1 \\2')"
-    ts = (f"(CASE WHEN regexp_full_match({repaired}, "
-          f"'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}} ?[AaPp][Mm]') "
-          f"THEN try_strptime(upper(regexp_replace({repaired}, ' ?([AaPp][Mm])$', ' \\1')), "
-          f"'%d/%m/%Y %I:%M %p') END)")
     return f"""
 SELECT row_seq, ts AS assigned_ts, CAST(ts + INTERVAL 5 HOUR AS DATE) AS business_day
-FROM (SELECT row_seq, {ts} AS ts FROM assignments)
+FROM (SELECT row_seq, {duck.read_12h_time('assigned_at')} AS ts FROM assignments)
 """
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqline.functions.dates import as_date, month_of, read_date
-from souqline.functions.numbers import amount_text, count_if, plain_decimal, sum_if
+from souqline.functions.numbers import amount_text, count_if, plain_decimal, sum_if, unclear_amount
 from souqline.functions.phones import (digits, is_indian, local_part, phone_key,
                                        strict_local_part)
 from souqline.functions.text import norm, trim_ws
@@ -343,13 +343,8 @@ def order_reference_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_text_rows(orders: DataFrame) -> DataFrame:
-    digit_total = amount_text("total")
-    plain = plain_decimal("total")
-    blank = F.col("total").isNull() | (trim_ws("total") == "")
-    disagree = (F.when(blank, F.lit(False))
-                 .otherwise(plain.isNull() | (plain != digit_total)))
-    return orders.select("row_seq", "total", digit_total.alias("digit_total"),
-                         plain.alias("plain_total"), disagree.alias("disagree"))
+    return orders.select("row_seq", "total", amount_text("total").alias("digit_total"),
+                         plain_decimal("total").alias("plain_total"), unclear_amount("total").alias("disagree"))
 
 
 def amount_text_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -11,24 +11,30 @@ pass.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.functions.dates import read_date
-from souqline.functions.numbers import amount_text, plain_decimal
+from souqline.functions.dates import as_date, read_date
+from souqline.functions.numbers import amount_text, count_if, plain_decimal
 from souqline.functions.phones import clean_phone
 from souqline.functions.text import norm, trim_ws
+from souqline.operators.ordering import global_row_number
 from souqline.plans.logistics import delivered_status, ready_orders
+from souqline.plans.tracking import sheet_class
 from souqline.plans.warehouse import stage_of
 from souqline.sources.tables import Tables
 
 HASH_FEATURES = 1 << 12
 HOLDOUT_BUCKETS = 5
+# Backtests learn from what came before this day and score the rest.
+BACKTEST_START = "2026-06-01"
 
 
 def holdout_flag(key: str = "row_seq") -> F.Column:
@@ -127,6 +133,39 @@ def lead_win_propensity(spark: SparkSession, root: str) -> DataFrame:
     return win_propensity_scores(Tables(spark, root).leads)
 
 
+def score_bands(scored: DataFrame, score: str, rows: str, hits: str, bands: int) -> DataFrame:
+    """(band, ``rows``, ``hits``, mean of ``score``): rows cut into bands of equal size, highest scores first.
+
+    ``label`` tells which rows are hits.  Sizes differ by one at most, larger
+    bands first; ``row_seq`` breaks ties.  The ranks come from a distributed
+    numbering, so no task sorts all rows.
+    """
+    ranked = global_row_number(scored.select("row_seq", "label", score, (-F.col(score)).alias("_order")), ["_order", "row_seq"], "_rank")
+    size, larger = divmod(ranked.count(), bands)
+    edge, rank = larger * (size + 1), F.col("_rank")
+    band = F.when(rank < edge, F.floor(rank / (size + 1))).otherwise(larger + F.floor((rank - edge) / max(size, 1)))
+    return ranked.groupBy((band + 1).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias(rows), count_if(F.col("label") == 1).alias(hits),
+        # Rounded, so that bands of equal scores have equal means.
+        F.round(F.avg(score), 12).alias(f"mean_{score}"))
+
+
+def win_backtest(leads: DataFrame, since: str | dt.date = BACKTEST_START, bands: int = 10) -> DataFrame:
+    """Learn from leads that landed before ``since`` and score the later ones, as bands of falling scores."""
+    def labelled(rows: DataFrame) -> DataFrame:
+        return lead_features(rows).withColumn("label", F.coalesce(F.col("stage") == "won", F.lit(False)).cast("double"))
+
+    later = F.col("landed_at") >= F.lit(as_date(since)).cast("timestamp_ntz")
+    scored = _fit_or_base_rate(_pipeline(LEAD_CATEGORICAL, LEAD_NUMERIC), labelled(leads.filter(~later)),
+                               labelled(leads.filter(later)), "score")
+    return score_bands(scored, "score", "leads", "won", bands)
+
+
+def lead_score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether win scores learnt from earlier leads put the later winners first."""
+    return win_backtest(Tables(spark, root).past_leads)
+
+
 # ---------------------------------------------------------------------------
 # Return-to-origin risk
 # ---------------------------------------------------------------------------
@@ -139,14 +178,18 @@ def dispatch_training_rows(dispatch: DataFrame) -> DataFrame:
     """Dispatched orders with a known outcome: returned (1) or delivered (0)."""
     s = norm("status")
     returned = s.contains("RTO") | s.contains("CANCELLD&RETURN")
-    rows = dispatch.filter(returned | delivered_status(s)).select(
+    return dispatch_features(dispatch.filter(returned | delivered_status(s)), returned)
+
+
+def dispatch_features(dispatch: DataFrame, returned: Column) -> DataFrame:
+    """What is known of a shipment before it leaves, labelled by ``returned``."""
+    return dispatch.select(
         "row_seq", returned.cast("double").alias("label"),
         norm("delivery_agents").alias("courier"), norm("country").alias("country"),
         norm("product_1").alias("product"), norm("payment_method").alias("payment_method"),
         norm("agent").alias("agent"), norm("customer_path").alias("channel"),
         amount_text("value").cast("double").alias("amount"),
         (norm("product_2") != "").cast("double").alias("has_second_product"))
-    return rows
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -180,3 +223,18 @@ def rto_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """New orders with their learned risk of return to origin, to hold or confirm first."""
     t = Tables(spark, root)
     return rto_risk_scores(t.dispatch, t.order_list)
+
+
+def return_backtest(dispatch: DataFrame, since: str | dt.date = BACKTEST_START, bands: int = 5) -> DataFrame:
+    """Learn from closed shipments dated before ``since`` and score the later ones, as bands of falling risk."""
+    outcome = sheet_class(norm("status"))
+    closed = dispatch.filter(outcome != "OPEN")
+    later = read_date("date") >= F.lit(as_date(since))
+    scored = _fit_or_base_rate(_pipeline(ORDER_CATEGORICAL, ORDER_NUMERIC), dispatch_features(closed.filter(~later), outcome == "RETURNED"),
+                               dispatch_features(closed.filter(later), outcome == "RETURNED"), "risk")
+    return score_bands(scored, "risk", "shipments", "returned", bands)
+
+
+def return_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether return risks learnt from earlier shipments single out the later parcels that came back."""
+    return return_backtest(Tables(spark, root).tracked_dispatch)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souqline.functions.dates import as_date, wall_clock_literal
 from souqline.functions.text import norm, trim_ws
 from souqline.operators.ordering import first_per_key
 from souqline.operators.tracking import (flatten_array_payloads, flatten_object_payloads,
                                          numbers_in, page_fields, shipment_number,
                                          split_shipment_blocks, text_about)
 from souqline.plans import duck
+from souqline.plans.common import DEFAULT_DAY
 from souqline.plans.logistics import delivered_status
 from souqline.sources.tables import Tables
 
 WAYBILL_FIELDS = ("waybill", "date", "description", "name", "phone", "courier")
+# Status texts of answers that tell nothing about the shipment.
+NO_STATUS = ("error", "n/a", "not_found")
+# Days without a change after which an open shipment counts as stalled.
+STALLED_DAYS = 7
 
 
 def cell(i: int):
@@ -189,6 +197,45 @@ def tracking_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation_rows(t.dispatch, t.tracking_payloads)
 
 
+def courier_reports(payloads: DataFrame, waybills: DataFrame) -> DataFrame:
+    """(awb, polled_at, status) from all answers of successful polls that name a status.
+
+    Statuses are trimmed and lower-cased; of several in one poll the one that sorts last counts.
+    """
+    answered = payloads.filter("error IS NULL")
+    pages = page_tracking_rows(answered, waybills).select(F.col("waybill").alias("awb"), "status", "polled_at")
+    rows = tracking_observations(answered).select("awb", "status", "polled_at").unionByName(pages)
+    return (rows.withColumn("status", F.lower(trim_ws("status"))).filter(~F.col("status").isin(*NO_STATUS))
+                .groupBy("awb", "polled_at").agg(F.max("status").alias("status")))
+
+
+def stalled_rows(dispatch: DataFrame, payloads: DataFrame, waybills: DataFrame,
+                 as_of: str | dt.date = DEFAULT_DAY, days: int = STALLED_DAYS) -> DataFrame:
+    """Open shipments whose courier status has stayed the same for more than ``days`` days before ``as_of``.
+
+    ``since`` is the first poll of the last unbroken run of that status.
+    """
+    as_of = as_date(as_of)
+    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    reports = courier_reports(payloads.filter(F.col("polled_at") < wall_clock_literal(end)), waybills)
+    before = F.lag("status").over(Window.partitionBy("awb").orderBy("polled_at"))
+    runs = (reports.withColumn("starts", ~F.col("status").eqNullSafe(before)).groupBy("awb")
+            .agg(F.max_by("status", "polled_at").alias("status"), F.max(F.when(F.col("starts"), F.col("polled_at"))).alias("since"))
+            .withColumn("since", F.col("since").cast("timestamp_ntz"))
+            .withColumn("days", F.datediff(F.lit(as_of), F.to_date("since"))))
+    status = F.col("status")
+    stalled = runs.filter((F.col("days") > days) & ~status.isin("delivered", "cancelled") & ~status.contains("returned"))
+    shipped = (dispatch.select(trim_ws("tracking_num").alias("awb"), F.struct("row_seq", "em_number", "agent").alias("row"))
+               .groupBy("awb").agg(F.max("row").alias("row")))
+    return stalled.join(shipped, "awb").select("awb", "row.em_number", "row.agent", "status", "since", "days")
+
+
+def stalled_shipments(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_DAY) -> DataFrame:
+    """Dispatched shipments to chase with the courier, as their status has not moved for over a week."""
+    t = Tables(spark, root)
+    return stalled_rows(t.tracked_dispatch, t.tracking_payloads, t.waybills, as_of)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating the results of the jobs above
 # ---------------------------------------------------------------------------
@@ -298,19 +345,21 @@ TRACKING_FROM_JSON_SQL = _build_tracking_from_json_sql()
 LATEST_SHIPMENT_STATUS_SQL = _build_latest_shipment_status_sql()
 
 
+# Outcome class of a normalised sheet status in the column ``sheet_status``.
+SHEET_CLASS_SQL = ("CASE WHEN (sheet_status LIKE '%DELIVERED%' AND sheet_status NOT LIKE '%UNDELIVERED%') "
+                   "OR sheet_status IN ('DELIVERD/UNPAID', 'SALE CLOSED') THEN 'DELIVERED' "
+                   "WHEN sheet_status LIKE '%RTO%' OR sheet_status = 'CANCELLD&RETURN' THEN 'RETURNED' "
+                   "WHEN sheet_status LIKE '%CANCELL%' THEN 'CANCELLED' ELSE 'OPEN' END")
+
+
 def _build_tracking_reconciliation_sql() -> str:
-    s = "sheet_status"
-    sheet = (f"CASE WHEN ({s} LIKE '%DELIVERED%' AND {s} NOT LIKE '%UNDELIVERED%') "
-             f"OR {s} IN ('DELIVERD/UNPAID', 'SALE CLOSED') THEN 'DELIVERED' "
-             f"WHEN {s} LIKE '%RTO%' OR {s} = 'CANCELLD&RETURN' THEN 'RETURNED' "
-             f"WHEN {s} LIKE '%CANCELL%' THEN 'CANCELLED' ELSE 'OPEN' END")
     c = "lower(courier_status)"
     courier = (f"CASE WHEN {c} = 'delivered' THEN 'DELIVERED' WHEN {c} LIKE '%returned%' "
                f"THEN 'RETURNED' WHEN {c} = 'cancelled' THEN 'CANCELLED' ELSE 'OPEN' END")
     return f"""
 SELECT row_seq, tracking_num, sheet_status, courier_status, sheet_class, courier_class,
        sheet_class <> courier_class AS mismatch
-FROM (SELECT *, {sheet} AS sheet_class, {courier} AS courier_class FROM (
+FROM (SELECT *, {SHEET_CLASS_SQL} AS sheet_class, {courier} AS courier_class FROM (
   SELECT d.row_seq, d.tracking_num, d.sheet_status, l.status AS courier_status
   FROM (SELECT row_seq, {duck.trim('tracking_num')} AS tracking_num,
                {duck.norm('status')} AS sheet_status FROM dispatch) d

@@ -446,11 +446,11 @@ def dim_courier(spark: SparkSession, root: str) -> DataFrame:
 def write_star_schema(spark: SparkSession, root: str, out: str) -> None:
     """Write the sales and dispatch facts and the four dimensions as Parquet tables."""
     import os
-    from souqline.plans.calendar import date_dimension
+    from souqline.plans.calendar import dim_date
     tables = {
         "fact_sales": fact_sales(spark, root), "fact_dispatch": fact_dispatch(spark, root),
         "dim_agent": dim_agent(spark, root), "dim_product": dim_product(spark, root),
-        "dim_courier": dim_courier(spark, root), "dim_date": date_dimension(spark),
+        "dim_courier": dim_courier(spark, root), "dim_date": dim_date(spark, root),
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out, name))

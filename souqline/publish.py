@@ -135,6 +135,14 @@ def sheet_exports(spark: SparkSession, root: str, out: str) -> None:
                    table_path(out, "order_list"))
 
 
+def raw_tabs(spark: SparkSession, root: str, out: str) -> None:
+    """Land the table ``sheet_exports``: order-list tabs as one order table, all other tabs as one lead table."""
+    rows = landing.land_raw_tabs(spark, root)
+    is_order = F.col("tab").startswith(landing.ORDER_TAB_PREFIX)
+    write_snapshot(rows.filter(is_order), os.path.join(out, "raw_orders"))
+    write_snapshot(rows.filter(~is_order), os.path.join(out, "raw_leads"))
+
+
 def crm_reports(spark: SparkSession, root: str, out: str) -> None:
     """Land the CRM reports in ``crm_reports`` as the table ``crm_export``."""
     write_snapshot(landing.landed_crm_reports(spark, os.path.join(root, "crm_reports")), table_path(out, "crm_export"))
@@ -157,6 +165,7 @@ def tag_report(spark: SparkSession, root: str, out: str) -> None:
 PUBLISHERS = {
     "tag_report": tag_report,
     "sheet_exports": sheet_exports,
+    "raw_tabs": raw_tabs,
     "crm_reports": crm_reports,
     "call_exports": call_exports,
     "leads_by_day": leads_by_day,

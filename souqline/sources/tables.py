@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "leads", "legacy_sales", "assignments", "order_list", "dispatch", "calls",
     "call_snapshots", "crm_export", "waybills", "tracking_payloads",
-    "agent_roster", "product_vendors",
+    "agent_roster", "product_vendors", "past_leads", "tracked_dispatch", "sheet_exports",
 )
 
 

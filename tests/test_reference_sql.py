@@ -10,8 +10,8 @@ import os
 import duckdb
 import pytest
 
-from souqline.plans import (calendar, calls, crm, identity, leads, logistics, scorecard,
-                            tracking, warehouse)
+from souqline.plans import (calendar, calls, cash, crm, identity, landing, leads, logistics, quality, references,
+                            scorecard, tracking, warehouse)
 
 CASES = [
     (leads, "daily_lead_report"), (leads, "lead_report_by_date"), (leads, "team_dashboard"),
@@ -64,6 +64,9 @@ CASES = [
     (leads, "clean_lead_phones"), (leads, "conform_leads"), (leads, "weekly_funnel"),
     (warehouse, "phone_quality"), (calendar, "dim_date"), (logistics, "order_contact_numbers"),
     (identity, "customer_identity_groups"), (warehouse, "fact_sales"),
+    (references, "order_trail"), (references, "lead_source_outcomes"), (cash, "courier_cash_due"),
+    (quality, "unrecognised_values"), (calls, "lead_response_times"), (identity, "customer_profile"),
+    (landing, "land_raw_tabs"),
 ]
 
 
