@@ -7,7 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqline.functions.text import is_blank
+from souqline.functions.dates import read_dmy_hm
+from souqline.functions.text import is_blank, trim_ws
 from souqline.operators.conform import conform_schema, dedupe_headers, normalize_headers, require_nonblank
 from souqline.operators.joins import small_side
 from souqline.plans import duck
@@ -82,14 +83,26 @@ def landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return landed_rows(spark, folder, ORDER_COLUMNS, ORDER_ALIASES).drop("landed_at")
 
 
-def landed_crm_reports(spark: SparkSession, folder: str, header_row: int = CRM_HEADER_ROW) -> DataFrame:
+def landed_crm_reports(spark: SparkSession, folder: str, header_row: int = CRM_HEADER_ROW,
+                       name_pattern: str = r"/([^/]*)\.csv$") -> DataFrame:
     """The ``crm_export`` table from CRM reports, CSV files with title rows above the header.
 
-    A report's file name gives ``export_name``.  Rows without a mobile are footers and are left out.
+    ``export_name`` is what ``name_pattern`` finds in a file's path.  Reports with a
+    ROW_SEQ column keep its numbers.  Rows with neither such a number nor a mobile are
+    footers and are left out.
     """
-    rows = tag_lineage(scan_with_preamble(spark, folder, header_row, style="snake"), r"/([^/]*)\.csv$", "export_name")
-    named = conform_schema(rows, ["export_name", *CRM_COLUMNS], CRM_ALIASES)
-    return require_nonblank(named, ["mobile"]).select(F.monotonically_increasing_id().alias("row_seq"), "*")
+    rows = tag_lineage(scan_with_preamble(spark, folder, header_row, style="snake"), name_pattern, "export_name")
+    named = conform_schema(rows, ["export_name", "row_seq", *CRM_COLUMNS], CRM_ALIASES)
+    number = F.col("row_seq").try_cast("long")
+    return named.filter(number.isNotNull() | ~is_blank("mobile")).select(
+        F.coalesce(number, F.monotonically_increasing_id()).alias("row_seq"), "export_name", *CRM_COLUMNS)
+
+
+def typed_contacts(crm_export: DataFrame) -> DataFrame:
+    """Contacts with texts as typed ('' for none) and the export time, null unless it is dd/MM/yyyy HH:mm."""
+    two_digits = trim_ws("exported_at").rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$")
+    return crm_export.select("export_name", "row_seq", *[F.coalesce(c, F.lit("")).alias(c) for c in ("mobile", "agent_name", "remarks")],
+                             F.when(two_digits, read_dmy_hm("exported_at")).alias("exported_at"))
 
 
 def landed_calls(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def scan_with_preamble(spark: SparkSession, path: str, header_row: int,
         cells = ", ".join(f"_c{i} string" for i in range(len(names)))
         parsed = (rows.filter(F.col("_header") == header)
                       .select("source_file", F.col("record_no").alias("line_no"),
-                              F.from_csv("record", cells, {"escape": '"'}).alias("_r"))
+                              F.from_csv("record", cells, {"escape": '"', "multiLine": "true"}).alias("_r"))
                       .select("source_file", "line_no", "_r.*"))
         frames.append(dedupe_headers(parsed.toDF("source_file", "line_no", *names)))
     return union_sources(frames)

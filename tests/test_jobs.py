@@ -307,8 +307,9 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
 
 
 def test_calendar_counts(spark):
-    from souqline.plans.calendar import date_dimension
-    rows = date_dimension(spark).collect()
+    from souqline.plans.calendar import calendar_rows
+    days = spark.sql("SELECT explode(sequence(DATE '2026-01-01', DATE '2026-12-31')) AS date")
+    rows = calendar_rows(days).collect()
     assert len(rows) == 365
     assert sum(r.is_weekend for r in rows) == 104
     assert sum(r.is_peak_season for r in rows) == 26
