@@ -80,11 +80,14 @@ def scan_with_preamble(spark: SparkSession, path: str, header_row: int,
     Quoted cells may span lines, and every cell stays text (phone numbers too).
     Each file is read by its own header; files are joined by column name.  The
     file and record number of each row are kept.  Only the distinct headers
-    pass through the driver, and a large file is read by several tasks.
+    pass through the driver, and a large file is read by several tasks.  Without
+    any text at ``path`` there are no rows.
     """
     records = csv_records(spark, path)
     headers = records.filter(F.col("record_no") == header_row).select("source_file", F.col("record").alias("_header"))
     layouts = sorted(h for h, in headers.select("_header").distinct().collect() if h)
+    if not layouts and records.isEmpty():
+        return spark.createDataFrame([], "source_file string, line_no long")
     if not layouts:
         raise ValueError(f"no record {header_row} in {path}")
     rows = (records.filter((F.col("record_no") > header_row) & (trim_ws("record") != ""))
