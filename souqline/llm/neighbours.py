@@ -26,19 +26,21 @@ from pyspark.sql import functions as F
 from souqline.session import shared_dir
 from souqline.sources.tables import read_table
 
-# Near neighbours of high-dimensional vectors can be almost as far as the rest.
-# These wide cells find over 95 % of the nearest 20 even then.
-TABLES = 8
-FUNCTIONS = 3
-PROBES = 16
-# Cell width in units of the common vector length.
-WIDTH = 1.0
+# Settings of the grid from narrow cells to wide ones: tables, functions, cell width
+# in units of the common vector length, probes.  Where near vectors stand out from the
+# rest, narrow cells find them among a few per cent of all rows; where they hardly do,
+# only wide cells find most of them.
+SETTINGS = ((8, 8, 1.0, 64), (8, 6, 1.0, 64), (6, 4, 1.0, 32), (8, 3, 1.0, 16))
+# Queries that are compared with every row to choose a setting, and the share of their
+# nearest rows that it must find.
+TRIAL_QUERIES = 64
+TRIAL_RECALL = 0.95
 NEIGHBOURS = 20
 # Vectors of one cell that are compared at once; a fuller cell has more blocks.
 BLOCK_ROWS = 8_192
 
 
-def probe_sets(functions: int = FUNCTIONS, probes: int = PROBES) -> list[tuple[int, ...]]:
+def probe_sets(functions: int, probes: int) -> list[tuple[int, ...]]:
     """Sets of steps to neighbouring cells, most promising first.
 
     Step j is the j-th nearest of the 2 * functions cell borders.  The expected
@@ -57,8 +59,7 @@ def probe_sets(functions: int = FUNCTIONS, probes: int = PROBES) -> list[tuple[i
 class Grid:
     """The random projections of all tables, the same for one seed everywhere."""
 
-    def __init__(self, dimensions: int, length: float, tables: int = TABLES, functions: int = FUNCTIONS,
-                 width: float = WIDTH, probes: int = PROBES, seed: int = 5):
+    def __init__(self, dimensions: int, length: float, tables: int, functions: int, width: float, probes: int, seed: int = 5):
         random = np.random.default_rng(seed)
         self.directions = random.standard_normal((dimensions + 1, tables * functions)) / (width * length)
         self.shifts = random.random(tables * functions)
@@ -170,6 +171,34 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= count))
 
 
+SPREAD = "grid int, cell long, id long, vector binary"
+
+
+def _exact(queries: DataFrame, rows: DataFrame, dimensions: int, length: float, count: int) -> DataFrame:
+    """The nearest of all rows for each query, by comparing every pair in blocks."""
+    whole = Grid(dimensions, length, tables=1, functions=1, width=1e9, probes=1)
+    return _ranked(_compare(queries.mapInArrow(_in_cells(whole, dimensions, True), SPREAD).drop("cell"),
+                            rows.mapInArrow(_in_cells(whole, dimensions, False), SPREAD).drop("cell"), ["grid"], count), count)
+
+
+def fit_grid(queries: DataFrame, rows: DataFrame, dimensions: int, length: float, count: int = NEIGHBOURS) -> Grid:
+    """The grid with the narrowest cells that finds enough of the true neighbours of TRIAL_QUERIES queries.
+
+    Both tables have id and vector.  No more than ``count`` rows for each of these queries reach the driver.
+    """
+    trial = queries.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES).checkpoint()
+    found = _exact(trial, rows, dimensions, length, count).select("query_id", F.col("vec_id").alias("id"))
+    pairs = (found.join(rows.dropDuplicates(["id"]), "id")
+             .join(trial.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id").select("query", "vector").collect())
+    asked, near = (np.array([row[i] for row in pairs], float).reshape(-1, dimensions) for i in (0, 1))
+    for setting in SETTINGS:
+        grid = Grid(dimensions, length, *setting)
+        met = (grid.probes(asked) == grid.cells(near)[:, :, None]).any(axis=(1, 2))
+        if met.sum() >= TRIAL_RECALL * len(met):
+            break
+    return grid
+
+
 def nearest_neighbours(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
                        count: int = NEIGHBOURS) -> DataFrame:
     """The rows of ``table`` with the largest inner product for each row of ``queries``.
@@ -178,8 +207,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, key: str = "vec_id"
     ignored.  Returns query_id, rank (from 1), vec_id, score: nearest first,
     ties to the smaller id, never the query's own id.  Null and zero vectors,
     and those with null or infinite parts, are left out; rows repeated under one
-    id count once.  Candidates come from the cells a query visits; a query that
-    finds fewer than ``count`` there is compared with every row.
+    id count once.  Candidates come from the cells a query visits, as wide as
+    these vectors need (:func:`fit_grid`); a query that finds fewer than ``count``
+    there is compared with every row.
     """
     shared_dir(table.sparkSession)
     rows = usable_vectors(table, vector).filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -187,18 +217,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, key: str = "vec_id"
     dimensions, length = facts[0] or 1, float(facts[1] or 1.0) ** 0.5
     asked = usable_vectors(queries, vector).filter((F.size(vector) == dimensions) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    grid = Grid(dimensions, length)
-    schema = "grid int, cell long, id long, vector binary"
-    found = _ranked(_compare(asked.mapInArrow(_in_cells(grid, dimensions, True), schema),
-                             rows.mapInArrow(_in_cells(grid, dimensions, False), schema), ["grid", "cell"], count), count).checkpoint()
+    grid = fit_grid(asked, rows, dimensions, length, count)
+    found = _ranked(_compare(asked.mapInArrow(_in_cells(grid, dimensions, True), SPREAD),
+                             rows.mapInArrow(_in_cells(grid, dimensions, False), SPREAD), ["grid", "cell"], count), count).checkpoint()
     short = asked.select("id").distinct().join(
         found.filter(F.col("rank") == count).select(F.col("query_id").alias("id")), "id", "left_anti").checkpoint()
     if not short.isEmpty():
-        whole = Grid(dimensions, length, tables=1, width=1e9, probes=1)
-        rest = asked.join(short, "id").select("id", "vector")
-        more = _compare(rest.mapInArrow(_in_cells(whole, dimensions, True), schema).drop("cell"),
-                        rows.mapInArrow(_in_cells(whole, dimensions, False), schema).drop("cell"), ["grid"], count)
-        found = found.join(short.withColumnRenamed("id", "query_id"), "query_id", "left_anti").unionByName(_ranked(more, count))
+        more = _exact(asked.join(short, "id").select("id", "vector"), rows, dimensions, length, count)
+        found = found.join(short.withColumnRenamed("id", "query_id"), "query_id", "left_anti").unionByName(more)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
