@@ -37,7 +37,13 @@ UNKNOWN_LANGUAGE = "und"
 # Slots of the tables of scans at most, one byte each.
 SLOTS = 1 << 24
 # Words whose phrases are counted together before they leave Python.
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 19
+# Words in a row of a shard, but for the rest of its last piece.  Readers and writers hold thousands of rows at once.
+ROW_WORDS = 1 << 8
+# Counts that leave Python together.
+SENT_COUNTS = 1 << 16
+# Parts in which the phrases of a language are ranked before the best of each part are ranked together.
+RANKED_PARTS = 64
 
 _NEVER = 255
 _BITMAP_BITS = 1 << 15  # of one bitmap, as bitmap_or_agg merges them
@@ -75,7 +81,7 @@ def _words_of(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tu
 
 
 def _write_words(shards: int):
-    """One row per slice of texts and language: its words, with a 0 before each piece."""
+    """Rows of about ``ROW_WORDS`` words of one language, with a 0 before each piece; no piece is cut."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None
         for rows, data, offsets in slices(batches):
@@ -89,9 +95,14 @@ def _write_words(shards: int):
                     before = np.cumsum(np.append(True, pieces[own[1:]] != pieces[own[:-1]]))
                     words = np.zeros(len(own) + before[-1], np.uint64)
                     words[np.arange(len(own)) + before] = hashes[own]
-                    yield pa.RecordBatch.from_pylist(
-                        [{"shard": shard, "lang": name, "code": int(np.uint64(_salt(name)).view(np.int64)), "n": len(own), "words": words.tobytes()}],
-                        schema=pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("code", pa.int64()), ("n", pa.int64()), ("words", pa.binary())]))
+                    pieces_at = np.flatnonzero(words == 0)
+                    rows_at = pieces_at[np.unique(pieces_at // ROW_WORDS, return_index=True)[1]]
+                    parts = np.split(words, rows_at[1:])
+                    size = len(parts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(size, shard, np.int32)), pa.array([name] * size, pa.string()), pa.array(np.full(size, np.uint64(_salt(name)).view(np.int64))),
+                         pa.array(np.add.reduceat(words != 0, rows_at, dtype=np.int64)), pa.array([part.tobytes() for part in parts], pa.binary())],
+                        names=["shard", "lang", "code", "n", "words"])
     return write
 
 
@@ -111,31 +122,33 @@ def _scan(shared, number: int, shards: int):
         words = np.concatenate([own for _, own in held])
         codes, ends = np.array([code for code, _ in held]), np.cumsum([len(own) for _, own in held])
         longest = len(reached) + 1
-        hashes, at = words, np.flatnonzero(words)
-        since = np.full(len(words), -1)
+        # Where phrases of the current size start, their hashes and the scan since which they are due.
+        at = np.flatnonzero(words)
+        hashes, since = words[at], np.full(len(at), -1, np.int16)
         for size in range(1, longest + 1):
             if size > 1:
                 # Phrases that both begin and end with one that has reached the threshold.
                 table = reached[size - 2]
-                slots = table[_slots(hashes, len(table))].astype(np.int64)
-                at = at[(at + size - 1 < len(words))]
-                at = at[words[at + size - 1] > 0]
-                since = np.full(len(words), _NEVER)
-                since[at] = np.maximum(slots[at], slots[at + 1])
-                longer = np.zeros(len(words), np.uint64)
-                longer[at] = _extend(hashes[at], words[at + size - 1])
-                hashes = longer
-            due = at[(since[at] < number) & (number <= since[at] + shards)]
-            due = due[np.argsort(hashes[due])]
-            columns = [words[due + k] for k in range(size)]
+                slots = table[_slots(hashes, len(table))].astype(np.int16)
+                followed = np.flatnonzero(at[1:] == at[:-1] + 1)
+                since = np.maximum(slots[followed], slots[followed + 1])
+                at = at[followed]
+                hashes = _extend(hashes[followed], words[at + size - 1])
+            due = np.flatnonzero((since < number) & (number <= since + shards))
+            due = at[due[np.argsort(hashes[due])]]
             new = np.zeros(len(due), bool)
             new[:1] = True
-            for column in columns:
+            for k in range(size):
+                column = words[due + k]
                 new[1:] |= column[1:] != column[:-1]
             first = np.flatnonzero(new)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes[np.searchsorted(ends, due[first], side="right")], pa.int64()), *[pa.array(c[first].view(np.int64)) for c in columns], *[pa.array(np.zeros(len(first), np.int64))] * (longest - size),
-                 pa.array(np.diff(np.append(first, len(due))))], names=["code", *[f"w{k}" for k in range(longest)], "n"])
+            times, due = np.diff(np.append(first, len(due))), due[first]
+            for start in range(0, len(due), SENT_COUNTS):
+                sent = due[start:start + SENT_COUNTS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(codes[np.searchsorted(ends, sent, side="right")], pa.int64()), *[pa.array(words[sent + k].view(np.int64)) for k in range(size)],
+                     *[pa.array(np.zeros(len(sent), np.int64))] * (longest - size), pa.array(times[start:start + SENT_COUNTS])],
+                    names=["code", *[f"w{k}" for k in range(longest)], "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -269,6 +282,19 @@ def _score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", above, whole(left) * whole(right))
 
 
+def _leaders(scored: DataFrame, most: int) -> DataFrame:
+    """Rows that fewer than ``most`` others of their code beat by score and then count.
+
+    A row beaten so often within a part of its code is out already, so no task sorts a whole language.
+    """
+    order = [F.desc("score"), F.desc("a")]
+    part = F.pmod(F.xxhash64("words"), F.lit(RANKED_PARTS))
+    for keys in (["code", "part"], ["code"]):
+        scored = (scored.withColumn("part", part).withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+                  .filter(F.col("place") <= most).drop("part", "place"))
+    return scored
+
+
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, absorbed: int = ABSORBED,
                  most: int | None = None, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur at least ``least`` times in a language.
@@ -310,8 +336,7 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
               .groupBy("code", "words", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
               .select("code", "words", "a", "best.l", "best.r", "best.score"))
     if most is not None:
-        place = F.rank().over(Window.partitionBy("code").orderBy(F.desc("score"), F.desc("a")))
-        scored = scored.withColumn("place", place).filter(F.col("place") <= most).drop("place")
+        scored = _leaders(scored, most)
     scored = scored.checkpoint()
 
     singles = scored.select(F.explode("words").alias("w0")).distinct()

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +71,24 @@ def test_scores_of_large_counts_are_exact(spark):
 
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_no_buffer_grows_with_the_texts():
+    texts = pa.table({"text": ["one two, three four. " * 50_000, "five six; " * 20_000], "lang": ["en", "de"], "part": pa.array([0, 0], pa.int32())})
+    rows = pa.Table.from_batches(phrases._write_words(1)(texts.to_batches()))
+    assert pc.sum(rows["n"]).as_py() == 240_000
+    assert max(map(len, rows["words"].to_pylist())) <= 8 * (phrases.ROW_WORDS + 3)
+    many = np.arange(1, 300_001, dtype=np.uint64)
+    shared = SimpleNamespace(value=[np.zeros(1024, np.uint8)] * 2)
+    words = pa.record_batch({"code": pa.array([7], pa.int64()), "words": pa.array([many.tobytes()], pa.binary())})
+    sent = [batch.num_rows for batch in phrases._scan(shared, 1, 2)(iter([words]))]
+    assert max(sent) <= phrases.SENT_COUNTS and sum(sent) == 3 * len(many) - 3
+
+
+def test_leaders_are_found_without_sorting_a_language_in_one_task(spark):
+    rows = [(code, [i], i % 700, i % 11) for code in (1, 2) for i in range(6000)]
+    table = spark.createDataFrame(rows, "code long, words array<long>, score long, a long")
+    expected = [row for row in rows if sum(row[0] == other[0] and row[2:] < other[2:] for other in rows) < 5]
+    leaders = phrases._leaders(table, 5)
+    assert sorted(map(tuple, leaders.collect())) == sorted(expected)
+    assert "hashpartitioning(code" in (plan := leaders._jdf.queryExecution().toString()) and ", part" in plan
